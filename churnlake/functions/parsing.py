@@ -9,6 +9,18 @@ from churnlake.datasets import AMOUNT, DATE
 # The characters that cleaning deletes from an amount.
 AMOUNT_NOISE = "[^0-9.-]"
 
+# A decimal number with at most 16 digits before the point.
+PLAIN_AMOUNT = r"\A-?0*(?:[0-9]{1,16}(?:\.[0-9]*)?|\.[0-9]+)\z"
+
+
+def evaluate_once(value: Column) -> Column:
+    """``value`` as a column that can be filtered on without being computed a second time.
+
+    Spark moves a filter towards the scan by copying into it the expressions that it refers to,
+    which would parse every text twice. A filter can't move below a one-element generator.
+    """
+    return F.explode(F.array(value))
+
 
 def parse_date(text: Column) -> Column:
     """The date, if ``text`` is exactly ``yyyy-MM-dd`` and a real day.
@@ -39,7 +51,10 @@ def parse_amount(text: Column) -> Column:
     gives 1250.00 and ``(45.00)`` loses its sign. ``operators.quality.amount_formats`` measures
     how often that happens.
     """
-    return clean_amount(text).try_cast(AMOUNT.simpleString())
+    # Most amounts need no cleaning, and a cast that fails costs far more than a match that does.
+    cleaned = clean_amount(text)
+    number = F.when(text.rlike(PLAIN_AMOUNT), text).when(cleaned.rlike(PLAIN_AMOUNT), cleaned)
+    return number.try_cast(AMOUNT.simpleString())
 
 
 def parse_as(value: Column, data_type: DataType) -> Column:

@@ -19,14 +19,16 @@ PARTITION_STATISTICS_SCHEMA = (
 )
 
 
-def crawl(layer: Layer) -> list[str]:
+def crawl(layer: Layer, only_unregistered: bool = False) -> list[str]:
     """Register each Parquet folder of a layer in place, and return the folders' names.
 
     Columns and partitions are found in the files. Crawling again picks up new ones of both.
     """
     files = Files(layer.spark)
     layouts = {
-        name: _partition_columns(files, layer.path(name)) for name in files.data_folders(layer.base)
+        name: _partition_columns(files, layer.path(name))
+        for name in files.data_folders(layer.base)
+        if not (only_unregistered and layer.has(name))
     }
     found = [name for name, partitions in layouts.items() if partitions is not None]
 

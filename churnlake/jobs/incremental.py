@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import activity, star
 from churnlake.operators.customers import ATTRIBUTES, master_snapshot
-from churnlake.operators.ranking import with_position
 from churnlake.session import materialize_measuring
 from churnlake.sources.versioned import VersionedTable
 
@@ -104,16 +103,9 @@ def extend_dimension(
 
     New labels are keyed after the highest key so far, by first load and then by spelling.
     """
-    used = (
-        transactions.where(F.col(label.column).isNotNull())
-        .groupBy(label.column)
-        .agg(F.min("fecha_rutina").alias("first_load"))
-    )
+    used = star.labels_in_use(transactions, label)
     stored = table.read_like(used.withColumn(label.key, F.lit(0))).drop("categoria")
     (highest_key,) = stored.agg(F.coalesce(F.max(label.key), F.lit(0))).first()
-    unseen = used.join(stored, label.column, "left_anti")
-    added = with_position(unseen, ["first_load", label.column], label.key).withColumn(
-        label.key, (F.col(label.key) + highest_key).cast("int")
-    )
+    added = star.assign_keys(used.join(stored, label.column, "left_anti"), label, highest_key)
     extended = star.with_category(stored.unionByName(added), label, categories)
     table.commit(extended.select(label.key, label.column, "categoria", "first_load"))

@@ -1,16 +1,24 @@
-"""Store the unified view and the star schema, and read the stored model back."""
+"""Store the unified view and the star schema."""
 
 import logging
-from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.amounts import total
+from churnlake.datasets import TRANSACTIONS
 from churnlake.jobs.ingest import ingest_landing
-from churnlake.operators import reports
+from churnlake.jobs.reporting import (
+    CHANNEL_DIMENSION,
+    CHURN_FACT,
+    CUSTOMER_DIMENSION,
+    REACTIVATION_FACT,
+    TIME_DIMENSION,
+    TRANSACTION_FACT,
+    TYPE_DIMENSION,
+    StoredModel,
+)
 from churnlake.operators.star import Categories, transaction_fact
 from churnlake.run import Run
 from churnlake.session import run_together
@@ -20,22 +28,6 @@ logger = logging.getLogger(__name__)
 
 CUSTOMER_360 = "clientes_360"
 
-CUSTOMER_DIMENSION = "dim_cliente"
-TIME_DIMENSION = "dim_tiempo"
-CHANNEL_DIMENSION = "dim_canal"
-TYPE_DIMENSION = "dim_tipo_transaccion"
-TRANSACTION_FACT = "fact_transacciones"
-CHURN_FACT = "fact_abandono"
-REACTIVATION_FACT = "fact_reactivacion"
-
-DIMENSIONS = (CUSTOMER_DIMENSION, TIME_DIMENSION, CHANNEL_DIMENSION, TYPE_DIMENSION)
-FACT_AMOUNTS = {
-    TRANSACTION_FACT: "monto",
-    CHURN_FACT: "monto_total_historico",
-    REACTIVATION_FACT: "monto_post_reactivacion",
-}
-MODEL_TABLES = (*DIMENSIONS, *FACT_AMOUNTS)
-
 
 def build_customer_360(run: Run, target: Layer) -> int:
     """Store the unified view as of the run date, and return the number of customers."""
@@ -45,10 +37,14 @@ def build_customer_360(run: Run, target: Layer) -> int:
     return count
 
 
-def build_star_schema(run: Run, categories: Categories, target: Layer) -> dict[str, int]:
-    """Store and register the seven model tables, and return their row counts.
+def build_star_schema(
+    run: Run, categories: Categories, target: Layer, changed_since: date = date.min
+) -> dict[str, int]:
+    """Store and register the seven model tables, and return the rows written to each.
 
     The transaction fact is partitioned by the load of each row; the others, by the run date.
+    A load can't affect the keys of earlier ones, so the fact is written only from the first load
+    that ``changed_since`` the last build.
     """
 
     def store(tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -72,9 +68,10 @@ def build_star_schema(run: Run, categories: Categories, target: Layer) -> dict[s
 
     def store_transaction_tables() -> dict[str, int]:
         days, channels, types = run.transaction_dimensions(categories)
+        changed = run.transactions.where(F.col("fecha_rutina") >= changed_since)
         return store(
             {
-                TRANSACTION_FACT: transaction_fact(run.transactions, channels, types),
+                TRANSACTION_FACT: transaction_fact(changed, channels, types),
                 TIME_DIMENSION: days,
                 CHANNEL_DIMENSION: channels,
                 TYPE_DIMENSION: types,
@@ -89,13 +86,24 @@ def build_star_schema(run: Run, categories: Categories, target: Layer) -> dict[s
     return counts
 
 
+def update_star_schema(run: Run, categories: Categories, lake: Lake) -> dict[str, int]:
+    """``build_star_schema`` from a lake's typed layer, sparing the facts of unchanged loads."""
+    journal = lake.model.journal(TRANSACTION_FACT, "built_from")
+    built = set(journal.entries())
+    versions = lake.typed.run_versions(TRANSACTIONS.name)
+    changed = {load: version for load, version in versions.items() if version not in built}
+    counts = build_star_schema(run, categories, lake.model, min(changed, default=date.max))
+    journal.record(changed.values())
+    return counts
+
+
 def refresh_lake(
     landing: str,
     lake: Lake,
     run_date: date,
     categories: Categories,
     master_date: date | None = None,
-) -> "StoredModel":
+) -> StoredModel:
     """Bring every layer up to date with a landing folder, each after the one before.
 
     Only new uploads are landed and typed. It is safe to run again, also after a stop.
@@ -103,47 +111,5 @@ def refresh_lake(
     ingest_landing(landing, lake)
     run = Run(lake.typed, run_date, master_date)
     build_customer_360(run, lake.typed)
-    build_star_schema(run, categories, lake.model)
+    update_star_schema(run, categories, lake)
     return StoredModel(lake.model, run_date)
-
-
-@dataclass(frozen=True)
-class StoredModel:
-    """The registered star schema, as built for one run date."""
-
-    layer: Layer
-    run_date: date
-
-    def table(self, name: str) -> DataFrame:
-        """A table without other runs' rows, which would multiply every join."""
-        if name == TRANSACTION_FACT:
-            return self.layer.read(name)
-        return self.layer.read_run(name, self.run_date).drop("fecha_rutina")
-
-    def dashboard(self) -> DataFrame:
-        """The five executive figures."""
-        tables = (CUSTOMER_DIMENSION, TRANSACTION_FACT, CHURN_FACT, REACTIVATION_FACT)
-        return reports.dashboard(*map(self.table, tables), self.run_date)
-
-    def table_sizes(self) -> DataFrame:
-        """Each table's row count, in the layout of the dashboard."""
-        sizes = (
-            reports.metric_rows(self.table(name), {self.layer.prefix + name: F.count("*")})
-            for name in MODEL_TABLES
-        )
-        return reduce(DataFrame.union, sizes)
-
-    def control_totals(self) -> DataFrame:
-        """Each table's rows, distinct customers and total amount, to reconcile a build."""
-        return reduce(DataFrame.union, map(self._control_totals, MODEL_TABLES))
-
-    def _control_totals(self, name: str) -> DataFrame:
-        rows = self.table(name)
-        customers = F.count_distinct("id_cliente") if "id_cliente" in rows.columns else F.lit(None)
-        amount = total(FACT_AMOUNTS[name], precision=38) if name in FACT_AMOUNTS else F.lit(None)
-        return rows.agg(
-            F.lit(self.layer.prefix + name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            customers.cast("bigint").alias("n_customers"),
-            amount.cast("decimal(38,2)").alias("total_amount"),
-        )

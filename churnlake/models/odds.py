@@ -1,32 +1,35 @@
 """Measure how customer traits change the odds of being abandoned."""
 
+from datetime import date
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.metrics import ABANDONED
+from churnlake.functions.dates import days_since
+from churnlake.functions.metrics import CHURN_DAYS, age
 from churnlake.session import materialize_measuring, small_frame
 
 
-def churn_log_odds(view: DataFrame, channel_mix: DataFrame) -> DataFrame:
+def churn_log_odds(master: DataFrame, channel_mix: DataFrame, as_of: date) -> DataFrame:
     """The coefficients of a logistic regression of abandonment on four traits.
 
     Each is the change in log odds per unit of its term. The fit minimises the summed log loss
     plus half the squared coefficients. Coefficients are null unless both outcomes occur.
     """
     terms = {
-        "age_decades": F.col("edad") / 10,
-        "tenure_years": F.col("antiguedad_dias") / 365,
+        "age_decades": age("fecha_nacimiento", as_of) / 10,
+        "tenure_years": days_since("fecha_alta_cliente", as_of) / 365,
         "digital_share": F.col("digital_share"),
         "premium": F.col("segmento_cliente").eqNullSafe("Premium").cast("double"),
     }
     examples = (
-        view.dropna(subset=["edad", "antiguedad_dias"])
+        master.dropna(subset=["fecha_nacimiento", "fecha_alta_cliente"])
         .join(channel_mix, "id_cliente")
         .select(
             F.array(*terms.values()).alias("terms"),
-            (F.col("estado_cliente") == ABANDONED).cast("double").alias("label"),
+            (days_since("last_date", as_of) >= CHURN_DAYS).cast("double").alias("label"),
         )
     )
     examples, (n_customers, n_abandoned) = materialize_measuring(
@@ -45,4 +48,4 @@ def churn_log_odds(view: DataFrame, channel_mix: DataFrame) -> DataFrame:
         for term, coefficient in zip(["intercept", *terms], coefficients)
     ]
     schema = "term string, coefficient double, n_customers bigint, n_abandoned bigint"
-    return small_frame(view.sparkSession, rows, schema)
+    return small_frame(master.sparkSession, rows, schema)

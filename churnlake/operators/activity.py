@@ -6,12 +6,13 @@ customer. A window partition is therefore bounded by the calendar, however busy
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlake.functions.amounts import total
 from churnlake.functions.dates import days_since
 from churnlake.functions.metrics import CHURN_DAYS
+from churnlake.functions.parsing import evaluate_once
 
 # A block's active days are the bits of one bigint.
 MAX_BLOCK_DAYS = 64
@@ -22,14 +23,19 @@ def per_customer(*order: str) -> WindowSpec:
     return Window.partitionBy("id_cliente").orderBy(*order)
 
 
-def select_activity(transactions: DataFrame, as_of: date) -> DataFrame:
+def dated_rows(transactions: DataFrame) -> DataFrame:
+    """The typed transactions that have a valid date."""
+    day = F.col("fecha_transaccion")
+    return transactions.withColumn("fecha_transaccion", evaluate_once(day)).where(day.isNotNull())
+
+
+def select_activity(transactions: DataFrame, as_of: date | Column) -> DataFrame:
     """The typed transactions that count as activity: those with an id and a date up to ``as_of``.
 
     There is no transaction id to tell a repeat from a second purchase, so repeats count.
     """
-    return transactions.where(
-        F.col("id_cliente").isNotNull() & (F.col("fecha_transaccion") <= as_of)
-    )
+    identified = dated_rows(transactions).where(F.col("id_cliente").isNotNull())
+    return identified.where(F.col("fecha_transaccion") <= as_of)
 
 
 def customer_totals(activity: DataFrame, *also_by: str) -> DataFrame:
@@ -50,7 +56,7 @@ def running_totals(transactions: DataFrame, as_of: date) -> DataFrame:
     of its own, with that date as ``due_on``. The customer's current totals have a null one.
     """
     day = F.col("fecha_transaccion")
-    dated = transactions.where(F.col("id_cliente").isNotNull() & day.isNotNull())
+    dated = dated_rows(transactions).where(F.col("id_cliente").isNotNull())
     return customer_totals(dated.withColumn("due_on", F.when(day > as_of, day)), "due_on")
 
 

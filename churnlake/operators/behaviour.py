@@ -16,13 +16,13 @@ DIGITAL_CATEGORY = "digital"
 
 
 def channel_mix(activity: DataFrame, channel_categories: DataFrame) -> DataFrame:
-    """Per customer: how many channels they use, which one most, and their digital share."""
+    """Per customer: how many channels they use, which one most, digital share and last day."""
     channel, count = F.col("canal"), F.col("count")
     per_channel = (
         lookup_join(activity, channel_categories, ["canal"])
         .withColumn("is_digital", F.col("categoria").eqNullSafe(DIGITAL_CATEGORY))
         .groupBy("id_cliente", channel, "is_digital")
-        .count()
+        .agg(F.count("*").alias("count"), F.max("fecha_transaccion").alias("last_date"))
     )
     most_used_first = F.when(channel.isNotNull(), F.struct(-count, channel))
     digital = F.sum(F.when(F.col("is_digital"), count).otherwise(0))
@@ -31,6 +31,7 @@ def channel_mix(activity: DataFrame, channel_categories: DataFrame) -> DataFrame
         F.count(channel).alias("n_channels"),
         F.min_by(channel, most_used_first).alias("main_channel"),
         (digital / F.sum(count)).alias("digital_share"),
+        F.max("last_date").alias("last_date"),
     )
 
 

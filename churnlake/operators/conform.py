@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import DATE, Dataset
@@ -39,10 +39,14 @@ def select_run(raw: DataFrame, run_date: date) -> DataFrame:
     return stamp_run_date(raw.where(in_run), run_date)
 
 
+def typed_values(dataset: Dataset) -> list[Column]:
+    """An expression for each of the dataset's columns that types the raw column of that name."""
+    return [parse_as(F.col(name), kind).alias(name) for name, kind in dataset.types.items()]
+
+
 def type_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's columns, matched by name and typed, then the run date. No row is dropped."""
-    typed = [parse_as(F.col(name), kind).alias(name) for name, kind in dataset.types.items()]
-    return raw.select(*typed, "fecha_rutina")
+    return raw.select(*typed_values(dataset), "fecha_rutina")
 
 
 def stage_counts(**stages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.session import materialize_measuring
+from churnlake.session import materialize, materialize_measuring
 
 BROADCAST_SETTING = "spark.churnlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -65,10 +65,8 @@ def as_of_join(
     into minutes, each starting from the entry in force before it, so it spreads over many tasks.
     """
     values = [since, *(name for name in history.columns if name not in (*keys, since))]
-    entries = history.select(
-        *keys, F.col(since).alias("_time"), F.struct(*values).alias("_entry")
-    )
-    timeline = (
+    entries = history.select(*keys, F.col(since).alias("_time"), F.struct(*values).alias("_entry"))
+    timeline = materialize(
         rows.withColumns({"_time": F.col(at), "_is_row": F.lit(True)})
         .unionByName(entries, allowMissingColumns=True)
         .withColumn("_minute", F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01', _time)"))

@@ -1,8 +1,9 @@
 """The run dates of a table. There is at most one per calendar day, however large the table is."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.session import small_frame
@@ -13,9 +14,13 @@ def run_dates(table: DataFrame) -> list[date]:
     return sorted(day for (day,) in table.select("fecha_rutina").distinct().collect())
 
 
+def calendar_of(spark: SparkSession, loads: Sequence[date]) -> DataFrame:
+    """Each of the ordered run dates with its number and its neighbours, marked for broadcast."""
+    rows = list(zip(loads, range(len(loads)), [None, *loads], [*loads[1:], None]))
+    schema = "fecha_rutina date, load_no int, previous_load date, next_load date"
+    return F.broadcast(small_frame(spark, rows, schema))
+
+
 def load_calendar(table: DataFrame) -> DataFrame:
-    """Each run date with its ``previous_load`` and ``next_load``, marked for broadcast."""
-    days = run_dates(table)
-    rows = list(zip(days, [None, *days], [*days[1:], None]))
-    schema = "fecha_rutina date, previous_load date, next_load date"
-    return F.broadcast(small_frame(table.sparkSession, rows, schema))
+    """The ``calendar_of`` the table's run dates."""
+    return calendar_of(table.sparkSession, run_dates(table))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from churnlake.datasets import CUSTOMERS, DATASETS, TEXT, TRANSACTIONS, Dataset
 from churnlake.functions.amounts import total
-from churnlake.functions.parsing import AMOUNT_NOISE, parse_amount, parse_as, parse_date
+from churnlake.functions.parsing import AMOUNT_NOISE, evaluate_once, parse_amount, parse_as
 from churnlake.functions.text import dataset_name, normalize_text
+from churnlake.operators.conform import typed_values
+from churnlake.operators.loads import calendar_of, run_dates
 
 # Formats that amount cleaning misreads, in the order in which they are tested.
 MISREAD_AMOUNTS = {
@@ -20,21 +22,27 @@ MISREAD_AMOUNTS = {
 QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"?'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+MASK_BITS = 64
 
-def with_failed_checks(raw_transactions: DataFrame) -> DataFrame:
-    """Add ``reasons``: the checks that a raw transaction fails, comma-separated, or empty text."""
-    day = F.col("_day")
-    balance = F.col("saldo_cuenta")
+
+def split_by_validity(raw_transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The transactions that pass every check, typed, and the others, raw with their ``reasons``."""
+    day = F.col("typed.fecha_transaccion")
     checks = {
         "missing_id": F.coalesce(F.trim("id_cliente"), F.lit("")) == "",
         "bad_date": day.isNull(),
         "future_date": day > F.col("fecha_rutina"),
-        "bad_amount": parse_amount(F.col("monto")).isNull(),
-        "bad_balance": balance.isNotNull() & parse_amount(balance).isNull(),
+        "bad_amount": F.col("typed.monto").isNull(),
+        "bad_balance": F.col("saldo_cuenta").isNotNull() & F.col("typed.saldo_cuenta").isNull(),
     }
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
-    dated = raw_transactions.withColumn("_day", parse_date(F.col("fecha_transaccion")))
-    return dated.withColumn("reasons", reasons).drop("_day")
+    typed = evaluate_once(F.struct(*typed_values(TRANSACTIONS)))
+    checked = raw_transactions.withColumn("typed", typed).withColumn("reasons", reasons)
+    is_valid = F.col("reasons") == ""
+    return (
+        checked.where(is_valid).select("typed.*", "fecha_rutina"),
+        checked.where(~is_valid).drop("typed"),
+    )
 
 
 def load_sizes(table: DataFrame) -> DataFrame:
@@ -167,13 +175,24 @@ def orphan_ids(totals: DataFrame, known: DataFrame, snapshots: DataFrame) -> Dat
     )
 
 
-def repeated_rows(raw: DataFrame, dataset: Dataset = TRANSACTIONS) -> DataFrame:
-    """The rows that were delivered more than once, with their copies and the loads holding them."""
+def repeated_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The rows that were delivered more than once, with their copies and the loads holding them.
+
+    Each load is one bit of a mask. Counting bits takes a single shuffle of the table, where a
+    distinct count of loads would take two.
+    """
+    loads = run_dates(raw)
+    load_bit = F.expr(f"shiftleft(1L, load_no % {MASK_BITS})")
+    masks = (
+        F.bit_or(F.when(F.floor(F.col("load_no") / MASK_BITS) == word, load_bit).otherwise(0))
+        for word in range(len(loads) // MASK_BITS + 1)
+    )
     return (
-        raw.groupBy(*dataset.columns)
+        raw.join(calendar_of(raw.sparkSession, loads), "fecha_rutina")
+        .groupBy(*dataset.columns)
         .agg(
             F.count("*").alias("n_copies"),
-            F.count_distinct("fecha_rutina").alias("n_loads"),
+            sum(map(F.bit_count, masks)).cast("bigint").alias("n_loads"),
             F.min("fecha_rutina").alias("first_load"),
             F.max("fecha_rutina").alias("last_load"),
         )

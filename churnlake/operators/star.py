@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.amounts import total
 from churnlake.functions.dates import date_key, days_since, month_name
 from churnlake.functions.metrics import CHURN_DAYS, age
 from churnlake.operators.joins import lookup_join
 from churnlake.operators.ranking import with_position
+from churnlake.operators.rollup import rollup_with_customers
 
 UNLISTED_CATEGORY = "otro"
 
@@ -44,14 +44,14 @@ def customer_dimension(master: DataFrame, as_of: date) -> DataFrame:
 
 
 def dimension_values(transactions: DataFrame) -> DataFrame:
-    """A few rows with every label and the extreme dates of ``transactions``.
+    """A few rows with every label, its first load and the extreme dates of ``transactions``.
 
     They yield the same time, channel and type dimensions, at the cost of one scan for all three.
     """
     extremes = F.array(F.min("fecha_transaccion"), F.max("fecha_transaccion"))
     return (
         transactions.groupBy(CHANNEL.column, TRANSACTION_TYPE.column)
-        .agg(extremes.alias("fecha_transaccion"))
+        .agg(extremes.alias("fecha_transaccion"), F.min("fecha_rutina").alias("fecha_rutina"))
         .withColumn("fecha_transaccion", F.explode("fecha_transaccion"))
     )
 
@@ -75,11 +75,28 @@ def time_dimension(transactions: DataFrame) -> DataFrame:
     )
 
 
+def labels_in_use(transactions: DataFrame, label: Label) -> DataFrame:
+    """Each distinct spelling of a label, with the ``first_load`` that holds it."""
+    return (
+        transactions.where(F.col(label.column).isNotNull())
+        .groupBy(label.column)
+        .agg(F.min("fecha_rutina").alias("first_load"))
+    )
+
+
+def assign_keys(labels: DataFrame, label: Label, after: int = 0) -> DataFrame:
+    """Number ``labels_in_use`` by first load and then by spelling, starting ``after`` a key.
+
+    In that order a new load only appends keys, so the facts stored for older loads stay valid.
+    """
+    keyed = with_position(labels, ["first_load", label.column], "position")
+    key = (F.col("position") + after).cast("int").alias(label.key)
+    return keyed.select(key, label.column, "first_load")
+
+
 def label_keys(transactions: DataFrame, label: Label) -> DataFrame:
-    """Each distinct spelling of a label, keyed from 1 in code point order."""
-    spellings = transactions.select(label.column).dropna().distinct()
-    keyed = with_position(spellings, [label.column], label.key)
-    return keyed.select(F.col(label.key).cast("int"), label.column)
+    """The key and first load of each distinct spelling of a label."""
+    return assign_keys(labels_in_use(transactions, label), label)
 
 
 def with_category(keys: DataFrame, label: Label, categories: DataFrame) -> DataFrame:
@@ -91,7 +108,7 @@ def with_category(keys: DataFrame, label: Label, categories: DataFrame) -> DataF
 
 def label_dimension(transactions: DataFrame, label: Label, categories: DataFrame) -> DataFrame:
     """The channel or type dimension: key, label and category."""
-    return with_category(label_keys(transactions, label), label, categories)
+    return with_category(label_keys(transactions, label).drop("first_load"), label, categories)
 
 
 def transaction_fact(transactions: DataFrame, channels: DataFrame, types: DataFrame) -> DataFrame:
@@ -172,29 +189,14 @@ def resolve_fact(
 
 
 def volume_rollup(transactions: DataFrame, categories: Categories) -> DataFrame:
-    """Volume by year, month, channel category and type category, with subtotals.
-
-    ``depth`` is the number of those columns in use, which tells a subtotal from a null value.
-    """
+    """Volume by year, month, channel category and type category, with subtotals."""
     levels = ["tx_year", "tx_month", "categoria_canal", "categoria_tipo"]
     rows = transactions.withColumns(
         {"tx_year": F.year("fecha_transaccion"), "tx_month": F.month("fecha_transaccion")}
     )
     rows = _categorize(rows, CHANNEL, categories.channels, "categoria_canal")
     rows = _categorize(rows, TRANSACTION_TYPE, categories.types, "categoria_tipo")
-    by_customer = rows.groupBy(*levels, "id_cliente").agg(
-        F.count("*").alias("n_transactions"), F.sum("monto").alias("amount")
-    )
-    return (
-        by_customer.rollup(*levels)
-        .agg(
-            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("n_transactions").alias("n_transactions"),
-            F.count_distinct("id_cliente").alias("n_customers"),
-            total("amount").alias("amount"),
-        )
-        .select("depth", *levels, "n_transactions", "n_customers", "amount")
-    )
+    return rollup_with_customers(rows, levels)
 
 
 def _categorize(rows: DataFrame, label: Label, categories: DataFrame, name: str) -> DataFrame:

@@ -1,16 +1,21 @@
 """The past, rebuilt month by month and day by day."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlake.datasets import AMOUNT
 from churnlake.functions.dates import last_closed_month, month_end, month_number
 from churnlake.functions.metrics import CHURN_DAYS, INACTIVE_DAYS, STATUSES, customer_status
 from churnlake.operators.activity import active_blocks, per_customer
 
 NEW_CUSTOMER = "nuevo"
 
+# More than any two balances can differ by.
+BEYOND_ANY_BALANCE = Decimal(10**17)
+
 
 def monthly_status(activity: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The status of ``customers`` at every month end since their first activity.
@@ -54,13 +59,19 @@ def month_end_balances(activity: DataFrame, as_of: date) -> DataFrame:
 
     Transactions have no time of day, so the lowest balance of a day is taken as its last.
     """
-    latest_then_lowest = F.struct(-F.unix_date("fecha_transaccion"), "saldo_cuenta")
+    day = F.col("fecha_transaccion")
+
+    def day_weight(when: Column) -> Column:
+        return F.unix_date(when) * F.lit(BEYOND_ANY_BALANCE)
+
+    # Ranking by one number rather than by a struct keeps the aggregation from sorting every row.
+    latest_then_lowest = F.max(day_weight(day) - F.col("saldo_cuenta"))
     closing = (
         activity.where(F.col("saldo_cuenta").isNotNull())
         .groupBy("id_cliente", month_number("fecha_transaccion").alias("month"))
         .agg(
-            F.max("fecha_transaccion").alias("balance_date"),
-            F.min(latest_then_lowest)["saldo_cuenta"].alias("saldo"),
+            F.max(day).alias("balance_date"),
+            (day_weight(F.max(day)) - latest_then_lowest).cast(AMOUNT).alias("saldo"),
         )
         .withColumn("next_month", F.lead("month").over(per_customer("month")))
     )

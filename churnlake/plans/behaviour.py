@@ -27,7 +27,7 @@ FROM customer_view WHERE total_transacciones > 0
 def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many channels each customer uses, which one most, and what share is digital."""
     categories = open_categories(spark, folder).channels
-    return behaviour.channel_mix(open_run(spark, folder).activity, categories)
+    return behaviour.channel_mix(open_run(spark, folder).activity, categories).drop("last_date")
 
 
 CHANNEL_MIX_SQL = f"""

@@ -44,7 +44,7 @@ def explain_churn_odds(spark: SparkSession, folder: str) -> DataFrame:
     """How age, tenure, digital use and the Premium segment change the odds of abandonment."""
     run = open_run(spark, folder)
     mix = behaviour.channel_mix(run.activity, open_categories(spark, folder).channels)
-    return odds.churn_log_odds(run.customer_360, mix)
+    return odds.churn_log_odds(run.master, mix, RUN_DATE)
 
 
 def flag_unusual_behaviour(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from churnlake.functions.dates import MONTH_NAMES
 from churnlake.jobs import model
 from churnlake.operators import activity, star
 from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run
-from churnlake.session import materialize, run_together
+from churnlake.session import run_together
 from churnlake.sources.lake import Lake
 
 STAR_SQL = f"""
@@ -18,16 +18,16 @@ days AS (
     FROM calendar
 ),
 channels AS (
-    SELECT row_number() OVER (ORDER BY canal) AS canal_id, canal,
+    SELECT row_number() OVER (ORDER BY min(fecha_rutina), canal) AS canal_id, canal,
            coalesce(categoria, 'otro') AS categoria
-    FROM (SELECT DISTINCT canal FROM transactions WHERE canal IS NOT NULL)
-    LEFT JOIN canal_categorias USING (canal)
+    FROM transactions LEFT JOIN canal_categorias AS listed USING (canal)
+    WHERE canal IS NOT NULL GROUP BY canal, listed.categoria
 ),
 kinds AS (
-    SELECT row_number() OVER (ORDER BY tipo_transaccion) AS tipo_id, tipo_transaccion,
-           coalesce(categoria, 'otro') AS categoria
-    FROM (SELECT DISTINCT tipo_transaccion FROM transactions WHERE tipo_transaccion IS NOT NULL)
-    LEFT JOIN tipo_categorias USING (tipo_transaccion)
+    SELECT row_number() OVER (ORDER BY min(fecha_rutina), tipo_transaccion) AS tipo_id,
+           tipo_transaccion, coalesce(categoria, 'otro') AS categoria
+    FROM transactions LEFT JOIN tipo_categorias AS listed USING (tipo_transaccion)
+    WHERE tipo_transaccion IS NOT NULL GROUP BY tipo_transaccion, listed.categoria
 ),
 control_totals(table_name, n_rows, n_customers, total_amount) AS (
     SELECT 'ddv_fact_transacciones', count(*), count(DISTINCT id_cliente), coalesce(sum(monto), 0)
@@ -122,8 +122,7 @@ def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction, with its date and labels replaced by dimension keys."""
     transactions = open_run(spark, folder).transactions
     labels = (star.CHANNEL, star.TRANSACTION_TYPE)
-    in_use = materialize(transactions.select(*(label.column for label in labels)).distinct())
-    keys = run_together(spark, [partial(star.label_keys, in_use, label) for label in labels])
+    keys = run_together(spark, [partial(star.label_keys, transactions, label) for label in labels])
     return star.transaction_fact(transactions, *keys)
 
 

@@ -144,7 +144,7 @@ FROM totals ANTI JOIN master USING (id_cliente)
 
 def repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions delivered more than once, each copy of which the model counts."""
-    return quality.repeated_rows(TableFolder(spark, folder).raw(TRANSACTIONS.name))
+    return quality.repeated_rows(TableFolder(spark, folder).raw(TRANSACTIONS.name), TRANSACTIONS)
 
 
 REPEATED_TRANSACTIONS_SQL = """

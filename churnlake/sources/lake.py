@@ -62,6 +62,12 @@ class Layer:
         """One run date of a table. Only that partition and those columns are scanned."""
         return self.read(name).where(F.col("fecha_rutina") == run_date).select(*columns)
 
+    def run_versions(self, name: str) -> dict[date, str]:
+        """For each run date of a table, a label that changes whenever its files are rewritten."""
+        written_at = F.unix_millis(F.max("_metadata.file_modification_time"))
+        runs = self.read(name).groupBy("fecha_rutina").agg(written_at, F.count("*"))
+        return {day: f"{day}_{millis}_{rows}" for day, millis, rows in runs.collect()}
+
     def write(self, name: str, rows: DataFrame, partitions: Sequence[str] = BY_RUN_DATE) -> int:
         """Store a delivery, register it, and return its row count.
 
@@ -100,12 +106,15 @@ class Layer:
         path: str | None = None,
     ) -> None:
         """Register a table that lies in the layer, or at ``path``, creating the database."""
-        # Dropping a database deletes its folder, so that folder is kept apart from the tables.
-        home = Files(self.spark).qualified(join(self.base, ".databases", self.database))
-        catalog.create_database(self.spark, self.database, home)
+        self.create_database()
         location = path or self.path(name)
         catalog.register_table(self.spark, self.table(name), location, schema, partitions)
 
+    def create_database(self) -> None:
+        """Create the database unless it exists, in a folder whose loss would cost no data."""
+        home = Files(self.spark).qualified(join(self.base, ".databases", self.database))
+        catalog.create_database(self.spark, self.database, home)
+
     def journal(self, name: str, topic: str) -> "Journal":
         """A journal kept inside a table's folder, so that it moves and vanishes with the table."""
         return Journal(self.spark, join(self.path(name), f".{topic}"))
@@ -154,5 +163,9 @@ class Lake:
         """The star schema that reports read."""
         return self._layer("ddv", prefix="ddv_")
 
+    @property
+    def layers(self) -> tuple[Layer, Layer, Layer]:
+        return self.raw, self.typed, self.model
+
     def _layer(self, folder: str, prefix: str = "") -> Layer:
         return Layer(self.spark, join(self.root, folder), f"{self.name}_{folder}", prefix)

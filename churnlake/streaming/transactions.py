@@ -76,9 +76,8 @@ class ReactivationAlerts(StreamJob):
         return VersionedTable(self.spark, self.path("last_seen"))
 
     def start(self, transactions: DataFrame, churn_days: int = CHURN_DAYS) -> StreamingQuery:
-        usable = transactions.select("id_cliente", "fecha_transaccion", "fecha_rutina").where(
-            F.col("id_cliente").isNotNull() & (F.col("fecha_transaccion") <= F.col("fecha_rutina"))
-        )
+        days = transactions.select("id_cliente", "fecha_transaccion", "fecha_rutina")
+        usable = activity.select_activity(days, as_of=F.col("fecha_rutina"))
         return self._start(usable, partial(self._store_batch, churn_days))
 
     def _store_batch(self, churn_days: int, batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +123,7 @@ class DailyChannelTotals(StreamJob):
 
     def start(self, transactions: DataFrame) -> StreamingQuery:
         daily = (
-            transactions.where(F.col("fecha_transaccion").isNotNull())
+            activity.dated_rows(transactions)
             .groupBy(F.col("fecha_transaccion").alias("fecha"), "canal")
             .agg(
                 F.count("*").alias("n_transactions"),
