@@ -9,9 +9,6 @@ from churnlake.datasets import AMOUNT, DATE
 # The characters that cleaning deletes from an amount.
 AMOUNT_NOISE = "[^0-9.-]"
 
-# A decimal number with at most 16 digits before the point.
-PLAIN_AMOUNT = r"\A-?0*(?:[0-9]{1,16}(?:\.[0-9]*)?|\.[0-9]+)\z"
-
 
 def evaluate_once(value: Column) -> Column:
     """``value`` as a column that can be filtered on without being computed a second time.
@@ -51,10 +48,12 @@ def parse_amount(text: Column) -> Column:
     gives 1250.00 and ``(45.00)`` loses its sign. ``operators.quality.amount_formats`` measures
     how often that happens.
     """
-    # Most amounts need no cleaning, and a cast that fails costs far more than a match that does.
-    cleaned = clean_amount(text)
-    number = F.when(text.rlike(PLAIN_AMOUNT), text).when(cleaned.rlike(PLAIN_AMOUNT), cleaned)
-    return number.try_cast(AMOUNT.simpleString())
+    # Cleaning costs more than the cast. It can't change what a successful cast gives, unless the
+    # text has an exponent or digits of another script, so most amounts skip it.
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    as_it_is = F.when(is_ascii & ~text.contains("e") & ~text.contains("E"), text)
+    decimal = AMOUNT.simpleString()
+    return F.coalesce(as_it_is.try_cast(decimal), clean_amount(text).try_cast(decimal))
 
 
 def parse_as(value: Column, data_type: DataType) -> Column:

@@ -38,7 +38,7 @@ def build_customer_360(run: Run, target: Layer) -> int:
 
 
 def build_star_schema(
-    run: Run, categories: Categories, target: Layer, changed_since: date = date.min
+    run: Run, categories: Categories, target: Layer, changed_since: date | None = None
 ) -> dict[str, int]:
     """Store and register the seven model tables, and return the rows written to each.
 
@@ -68,7 +68,9 @@ def build_star_schema(
 
     def store_transaction_tables() -> dict[str, int]:
         days, channels, types = run.transaction_dimensions(categories)
-        changed = run.transactions.where(F.col("fecha_rutina") >= changed_since)
+        changed = run.transactions
+        if changed_since:
+            changed = changed.where(F.col("fecha_rutina") >= changed_since)
         return store(
             {
                 TRANSACTION_FACT: transaction_fact(changed, channels, types),
