@@ -1,22 +1,33 @@
 """Run the lake's jobs from a shell or a scheduler."""
 
+import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import TRANSACTIONS, dataset_for_table
-from churnlake.jobs import cataloging, ingest, land, model, typed
-from churnlake.jobs.reporting import REPORTS, StoredModel
+from churnlake.jobs import cataloging, incremental, land, model, scoring, typed
+from churnlake.jobs.reporting import REPORTS, StoredModel, reconcile_lake
+from churnlake.operators.conform import type_columns
 from churnlake.operators.star import CHANNEL, TRANSACTION_TYPE, Categories
+from churnlake.plans import ready_made_queries
 from churnlake.run import Run
-from churnlake.session import build_session
+from churnlake.session import build_session, materialize_measuring
 from churnlake.sources.categories import read_category_list
+from churnlake.sources.files import file_stream
 from churnlake.sources.lake import Lake
 from churnlake.sources.results import save_result
-from churnlake.streaming.files import watch_landing
+from churnlake.sources.table_folder import SCHEMAS
+from churnlake.streaming.files import NotifiedIngest, watch_landing
+from churnlake.streaming.transactions import follow_transactions
+from churnlake.streaming.uploads import follow_notifications
 
 SHOWN_ROWS = 100
 
@@ -26,18 +37,22 @@ OPTIONS = {
     "--table-name": {"required": True, "help": "clientes_transacciones or maestra_clientes"},
     "--database": {"help": "the database of the raw table; by default the lake's own"},
     "--landing": {"required": True, "help": "the folder that receives uploads"},
-    "--events": {"required": True, "help": "a Parquet table of upload notifications"},
+    "--events": {"required": True, "help": "a folder of upload notifications in Parquet files"},
     "--uploads": {"required": True, "help": "a Parquet table that lists the landing folder"},
+    "--feed": {"required": True, "help": "a folder to which raw transactions are only ever added"},
+    "--tables": {"help": "a folder of raw Parquet tables; by default the lake's raw layer"},
+    "--models": {"required": True, "help": "the folder of one training's models"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "as yyyy-MM-dd"},
     "--master-date": {
         "type": date.fromisoformat,
-        "help": "the master snapshot to use; by default that of the run date",
+        "help": "the master snapshot to use; by default the latest up to the run date",
     },
     "--channel-categories": {"help": "a CSV list of canal and categoria"},
     "--type-categories": {"help": "a CSV list of tipo_transaccion and categoria"},
     "--interval": {"help": "such as '5 minutes'; by default, stop once nothing is left"},
     "--results": {"help": "a new folder to save all rows in as CSV; by default, show the first"},
     "report": {"choices": sorted(REPORTS)},
+    "query": {"choices": sorted(ready_made_queries()), "metavar": "query", "help": "%(choices)s"},
     "statement": {"help": "Spark SQL; model tables need no database name"},
 }
 RUN_OPTIONS = ("--run-date", "--master-date")
@@ -68,28 +83,41 @@ def quarantine_command(lake: Lake, args: Namespace) -> None:
 
 def ingest_command(lake: Lake, args: Namespace) -> None:
     """Land and type the uploads that notifications announce."""
-    events, uploads = lake.spark.read.parquet(args.events), lake.spark.read.parquet(args.uploads)
-    ingest.ingest_notified(events, uploads, args.landing, lake)
+    job = NotifiedIngest.in_lake(lake, args.interval)
+    list_uploads = partial(lake.spark.read.parquet, args.uploads)
+    _await([job.start(_notifications(lake, args), list_uploads, args.landing, lake)])
 
 
 def watch_command(lake: Lake, args: Namespace) -> None:
     """Land and type uploads as they appear in the landing folder."""
-    queries = watch_landing(args.landing, lake, args.interval)
-    if args.interval:
-        lake.spark.streams.awaitAnyTermination()
-    for query in queries:
-        query.awaitTermination()
+    _await(watch_landing(args.landing, lake, args.interval))
+
+
+def monitor_command(lake: Lake, args: Namespace) -> None:
+    """Follow upload notifications: hourly counts, dead letters and readiness."""
+    _await(follow_notifications(_notifications(lake, args), lake, args.interval))
+
+
+def follow_command(lake: Lake, args: Namespace) -> None:
+    """Follow a feed of transactions: statuses, return alerts, and channel and segment totals."""
+    feed = file_stream(lake.spark).schema(TRANSACTIONS.raw_schema).parquet(args.feed)
+    transactions, customers = type_columns(feed, TRANSACTIONS), _run(lake, args).customer_dimension
+    _await(follow_transactions(transactions, customers, args.run_date, lake, args.interval))
+
+
+def merge_command(lake: Lake, args: Namespace) -> None:
+    """Merge new loads into the running totals and the table of all customers ever listed."""
+    incremental.merge_new_loads(lake, args.run_date)
 
 
 def unify_command(lake: Lake, args: Namespace) -> None:
     """Build the one-row-per-customer view."""
-    model.build_customer_360(Run(lake.typed, args.run_date, args.master_date), lake.typed)
+    model.build_customer_360(_run(lake, args), lake.typed)
 
 
 def model_command(lake: Lake, args: Namespace) -> None:
     """Build the star schema."""
-    run = Run(lake.typed, args.run_date, args.master_date)
-    model.update_star_schema(run, _categories(lake, args), lake)
+    model.update_star_schema(_run(lake, args), _categories(lake, args), lake)
 
 
 def refresh_command(lake: Lake, args: Namespace) -> None:
@@ -99,6 +127,26 @@ def refresh_command(lake: Lake, args: Namespace) -> None:
     _deliver(stored.dashboard(), args)
 
 
+def audit_command(lake: Lake, args: Namespace) -> None:
+    """Reconcile every load across the layers, and fail if any differs."""
+    loads, n_differing = materialize_measuring(
+        reconcile_lake(lake, args.run_date), F.count_if(~F.col("is_consistent"))
+    )
+    _deliver(loads.orderBy("is_consistent", "fecha_rutina"), args)
+    if n_differing:
+        raise SystemExit(f"loads that differ between layers: {n_differing}")
+
+
+def train_command(lake: Lake, args: Namespace) -> None:
+    """Train the churn, return and amount models, and show their quality."""
+    print(json.dumps(scoring.train_models(_run(lake, args), args.models), indent=2))
+
+
+def score_command(lake: Lake, args: Namespace) -> None:
+    """Store each customer's forecasts from trained models."""
+    scoring.score_customers(_run(lake, args), args.models, lake.model)
+
+
 def crawl_command(lake: Lake, args: Namespace) -> None:
     """Register the columns and partitions found in the lake's files."""
     for layer in lake.layers:
@@ -122,20 +170,38 @@ def sql_command(lake: Lake, args: Namespace) -> None:
     _deliver(lake.spark.sql(args.statement), args)
 
 
+def query_command(lake: Lake, args: Namespace) -> None:
+    """Run a ready-made analysis on raw tables."""
+    query = ready_made_queries()[args.query]
+    given = {"run_date": args.run_date, "master_date": args.master_date}
+    taken = inspect.signature(query).parameters
+    if args.master_date and "master_date" not in taken:
+        raise SystemExit(f"{args.query} takes no --master-date")
+    dates = {name: day for name, day in given.items() if name in taken}
+    _deliver(query(lake.spark, args.tables or lake.raw.base, **dates), args)
+
+
 COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "land": (land_command, ["--input", "--file-name", "--run-date"]),
     "type": (type_command, ["--database", "--table-name", "--run-date"]),
     "backfill": (backfill_command, ["--table-name"]),
     "quarantine": (quarantine_command, ["--run-date"]),
-    "ingest": (ingest_command, ["--landing", "--events", "--uploads"]),
+    "ingest": (ingest_command, ["--landing", "--events", "--uploads", "--interval"]),
     "watch": (watch_command, ["--landing", "--interval"]),
+    "monitor": (monitor_command, ["--events", "--interval"]),
+    "follow": (follow_command, ["--feed", *RUN_OPTIONS, "--interval"]),
+    "merge": (merge_command, ["--run-date"]),
     "unify": (unify_command, RUN_OPTIONS),
     "model": (model_command, MODEL_OPTIONS),
     "refresh": (refresh_command, ["--landing", *MODEL_OPTIONS, "--results"]),
+    "audit": (audit_command, ["--run-date", "--results"]),
+    "train": (train_command, ["--models", *RUN_OPTIONS]),
+    "score": (score_command, ["--models", *RUN_OPTIONS]),
     "crawl": (crawl_command, []),
     "stats": (stats_command, ["--table-name", "--results"]),
     "report": (report_command, ["report", "--run-date", "--results"]),
     "sql": (sql_command, ["statement", "--run-date", "--results"]),
+    "query": (query_command, ["query", "--tables", *RUN_OPTIONS, "--results"]),
 }
 
 
@@ -163,6 +229,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args.command(lake, args)
 
 
+def _run(lake: Lake, args: Namespace) -> Run:
+    return Run(lake.typed, args.run_date, args.master_date)
+
+
+def _notifications(lake: Lake, args: Namespace) -> DataFrame:
+    return file_stream(lake.spark).schema(SCHEMAS["upload_events"]).parquet(args.events)
+
+
+def _await(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all streams to end, but raise as soon as any of them fails."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
+
 def _categories(lake: Lake, args: Namespace) -> Categories:
     return Categories(
         read_category_list(lake.spark, args.channel_categories, CHANNEL.column),

@@ -13,6 +13,10 @@ from churnlake.sources import catalog
 from churnlake.sources.files import Files, join
 from churnlake.sources.lake import Layer
 
+COLUMNS_SCHEMA = (
+    "table_name string, column_name string, ordinal int, data_type string, "
+    "is_partition boolean, n_filled bigint"
+)
 PARTITION_STATISTICS_SCHEMA = (
     "table_name string, fecha_rutina date, location string, n_columns int, "
     "n_rows bigint, table_rows bigint, size_bytes bigint"
@@ -59,7 +63,8 @@ def describe_columns(layer: Layer, names: Sequence[str]) -> DataFrame:
         counted = rows.agg(F.array(*columns).alias("columns"))
         return counted.select(F.lit(layer.prefix + name).alias("table_name"), F.inline("columns"))
 
-    return reduce(DataFrame.union, map(describe, names))
+    no_columns = small_frame(layer.spark, [], COLUMNS_SCHEMA)
+    return reduce(DataFrame.union, map(describe, names), no_columns)
 
 
 def record_statistics(layer: Layer, names: Sequence[str]) -> DataFrame:

@@ -9,14 +9,37 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.operators import activity, star
 from churnlake.operators.customers import ATTRIBUTES, master_snapshot
 from churnlake.session import materialize_measuring
+from churnlake.sources.files import join
+from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
 
+RUNNING_TOTALS = "actividad_clientes"
+ALL_CUSTOMERS = "maestra_acumulada"
 REACTIVATION_KEY = ("id_cliente", "fecha_reactivacion")
 
 
+def merge_new_loads(lake: Lake, as_of: date) -> None:
+    """Bring a lake's running totals and its table of all customers up to its typed layer.
+
+    A load is merged once. Correcting it afterwards doesn't reach these two tables.
+    """
+    transactions, snapshots = lake.typed.read(TRANSACTIONS.name), lake.typed.read(CUSTOMERS.name)
+    loads = list(lake.typed.run_versions(TRANSACTIONS.name))
+    merge_activity(merged_table(lake, RUNNING_TOTALS), transactions, loads, as_of)
+    all_customers = merged_table(lake, ALL_CUSTOMERS)
+    for load in sorted(lake.typed.run_versions(CUSTOMERS.name)):
+        upsert_master(all_customers, snapshots, load)
+
+
+def merged_table(lake: Lake, name: str) -> VersionedTable:
+    """One of the tables that ``merge_new_loads`` keeps."""
+    return VersionedTable(lake.spark, join(lake.root, "merged", name))
+
+
 def merge_activity(
     table: VersionedTable, transactions: DataFrame, loads: Sequence[date], as_of: date
 ) -> list[date]:
@@ -25,13 +48,17 @@ def merge_activity(
     Only those loads and the stored totals are read. A row dated after ``as_of`` is held apart
     until its day comes, so the totals stay equal to those of a full pass as the date moves on.
     """
-    merged = table.notes().get("loads", [])
+    notes = table.notes()
+    merged = notes.get("loads", [])
     new_loads = sorted({load for load in loads if load.isoformat() not in merged})
-    if new_loads or not table.exists():
+    if as_of.isoformat() < notes.get("as_of", ""):
+        raise ValueError(f"the totals already count activity up to {notes['as_of']}")
+    if new_loads or as_of.isoformat() != notes.get("as_of"):
         delivered = transactions.where(F.col("fecha_rutina").isin(new_loads))
         added = activity.running_totals(delivered, as_of)
         totals = activity.settle_totals(table.read_like(added).unionByName(added), as_of)
-        table.commit(totals, loads=merged + [load.isoformat() for load in new_loads])
+        merged = merged + [load.isoformat() for load in new_loads]
+        table.commit(totals, loads=merged, as_of=as_of.isoformat())
     return new_loads
 
 

@@ -33,7 +33,7 @@ def build_customer_360(run: Run, target: Layer) -> int:
     """Store the unified view as of the run date, and return the number of customers."""
     count = target.replace_run(CUSTOMER_360, run.customer_360, run.run_date)
     if count == 0:
-        logger.warning("the master has no snapshot dated %s", run.master_date or run.run_date)
+        logger.warning("the master has no snapshot dated %s", run.snapshot_date)
     return count
 
 
@@ -44,7 +44,7 @@ def build_star_schema(
 
     The transaction fact is partitioned by the load of each row; the others, by the run date.
     A load can't affect the keys of earlier ones, so the fact is written only from the first load
-    that ``changed_since`` the last build.
+    that ``changed_since`` the last build. Its keys are those of the latest build's dimensions.
     """
 
     def store(tables: dict[str, DataFrame]) -> dict[str, int]:

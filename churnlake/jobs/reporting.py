@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.datasets import TRANSACTIONS
 from churnlake.functions.amounts import total
 from churnlake.operators import reports
-from churnlake.sources.lake import Layer
+from churnlake.operators.reconcile import reconcile_loads
+from churnlake.sources.lake import Lake, Layer
 
 CUSTOMER_DIMENSION = "dim_cliente"
 TIME_DIMENSION = "dim_tiempo"
@@ -26,6 +28,7 @@ FACT_AMOUNTS = {
     CHURN_FACT: "monto_total_historico",
     REACTIVATION_FACT: "monto_post_reactivacion",
 }
+FACT_KEYS = {"fecha_id": TIME_DIMENSION, "canal_id": CHANNEL_DIMENSION, "tipo_id": TYPE_DIMENSION}
 MODEL_TABLES = (*DIMENSIONS, *FACT_AMOUNTS)
 
 
@@ -55,6 +58,14 @@ class StoredModel:
                 )
             self.layer.spark.sql(f"CREATE OR REPLACE VIEW {views.table(name)} AS SELECT {rows}")
 
+    def churn_list(self) -> DataFrame:
+        """The abandoned customers, with names and segments."""
+        return reports.with_customer(self.table(CHURN_FACT), self.table(CUSTOMER_DIMENSION))
+
+    def return_list(self) -> DataFrame:
+        """The returns, with names and segments."""
+        return reports.with_customer(self.table(REACTIVATION_FACT), self.table(CUSTOMER_DIMENSION))
+
     def dashboard(self) -> DataFrame:
         """The five executive figures."""
         tables = (CUSTOMER_DIMENSION, TRANSACTION_FACT, CHURN_FACT, REACTIVATION_FACT)
@@ -84,20 +95,27 @@ class StoredModel:
         )
 
 
-def _on_tables(report: Callable[..., DataFrame], *names: str) -> Callable[[StoredModel], DataFrame]:
-    return lambda stored: report(*map(stored.table, names))
-
-
-REPORTS = {
-    "customer-preview": _on_tables(reports.customer_preview, CUSTOMER_DIMENSION),
-    "segment-sizes": _on_tables(reports.segment_sizes, CUSTOMER_DIMENSION),
-    "churn-list": _on_tables(reports.with_customer, CHURN_FACT, CUSTOMER_DIMENSION),
-    "top-churned": _on_tables(reports.top_churned, CHURN_FACT, CUSTOMER_DIMENSION),
-    "churn-by-segment": _on_tables(reports.churn_by_segment, CHURN_FACT, CUSTOMER_DIMENSION),
-    "churn-summary": _on_tables(reports.churn_summary, CHURN_FACT, CUSTOMER_DIMENSION),
-    "reactivations": _on_tables(
-        reports.latest_reactivations, REACTIVATION_FACT, CUSTOMER_DIMENSION
+def reconcile_lake(lake: Lake, run_date: date) -> DataFrame:
+    """``reconcile_loads`` for a lake's three layers, with the dimensions of one run date."""
+    model = StoredModel(lake.model, run_date)
+    return reconcile_loads(
+        lake.raw.read(TRANSACTIONS.name),
+        lake.typed.read(TRANSACTIONS.name),
+        model.table(TRANSACTION_FACT),
+        {key: model.table(name) for key, name in FACT_KEYS.items()},
+    )
+
+
+REPORTS: dict[str, Callable[[StoredModel], DataFrame]] = {
+    "customer-preview": lambda model: reports.customer_preview(model.table(CUSTOMER_DIMENSION)),
+    "segment-sizes": lambda model: reports.segment_sizes(model.table(CUSTOMER_DIMENSION)),
+    "churn-list": StoredModel.churn_list,
+    "top-churned": lambda model: reports.top_churned(model.churn_list()),
+    "churn-by-segment": lambda model: reports.churn_by_segment(model.churn_list()),
+    "churn-summary": lambda model: reports.churn_summary(model.churn_list()),
+    "reactivations": lambda model: reports.latest_reactivations(model.return_list()),
+    "reactivation-summary": lambda model: reports.reactivation_summary(
+        model.table(REACTIVATION_FACT)
     ),
-    "reactivation-summary": _on_tables(reports.reactivation_summary, REACTIVATION_FACT),
     "dashboard": StoredModel.dashboard,
 }

@@ -1,6 +1,6 @@
 """Describe customers as they looked on past days, together with what they did next."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ PERIOD_DAYS = 30
 
 # Outcomes are observed over this many periods, and snapshots lie this many periods apart.
 HORIZON_PERIODS = 2
+HORIZON = timedelta(days=HORIZON_PERIODS * PERIOD_DAYS)
 
 # The self-service channels, whose share of a customer's transactions is a feature.
 ONLINE_CHANNELS = ("app", "web")
@@ -104,7 +105,7 @@ def amount_features() -> list[Column]:
     typical_amount = F.expm1("mean_log_amount")
     still_there = F.exp(-F.col("idle_days") * (_daily_rate() / 4 + 1 / 120))
     estimates = [
-        typical_amount * _daily_rate() * HORIZON_PERIODS * PERIOD_DAYS,
+        typical_amount * _daily_rate() * HORIZON.days,
         typical_amount * (F.col("latest_count") + F.col("prior_count")),
         F.sort_array("past_amounts")[1].cast("double"),
     ]

@@ -9,10 +9,9 @@ import json
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Model
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +87,13 @@ def forecast_amount(snapshots: DataFrame, folder: str) -> Forecast:
     return _report(predictions, quality.asDict(), folder)
 
 
+def apply_saved(rows: DataFrame, inputs: Column, folder: str, name: str) -> DataFrame:
+    """Add the prediction of the model saved in ``folder`` for an array of its ``inputs``."""
+    model = GeneralizedLinearRegressionModel.load(join(folder, MODEL_FOLDER))
+    vectors = rows.withColumn("features", array_to_vector(inputs))
+    return model.setPredictionCol(name).transform(vectors).drop("features")
+
+
 def _forecast_event(snapshots: DataFrame, happens: Column, folder: str) -> Forecast:
     """A logistic model. It is convex, so the fit doesn't depend on row order or partitioning."""
     features = engagement_features()
@@ -122,12 +128,12 @@ def _training_set(examples: DataFrame, n_features: int, weight: Column) -> DataF
     return rows.select(array_to_vector(F.col("inputs")).alias("features"), "label", "weight")
 
 
-def _score_with_saved(model: Model, examples: DataFrame, folder: str) -> DataFrame:
-    path = join(folder, MODEL_FOLDER)
-    model.save(path)
+def _score_with_saved(
+    model: GeneralizedLinearRegressionModel, examples: DataFrame, folder: str
+) -> DataFrame:
+    model.save(join(folder, MODEL_FOLDER))
     at_cutoff = examples.where(F.col("snapshot") == 0)
-    vectors = at_cutoff.withColumn("features", array_to_vector(F.col("inputs")))
-    return type(model).load(path).transform(vectors)
+    return apply_saved(at_cutoff, F.col("inputs"), folder, "prediction")
 
 
 def _report(predictions: DataFrame, quality: dict, folder: str) -> Forecast:

@@ -14,6 +14,7 @@ from churnlake.sources.files import Files
 
 MEASURES = ("log_idle", "log_count", "log_amount")
 POINTS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,9 @@ def learn_grouping(measures: DataFrame, n_groups: int = 5, seed: int = 0) -> Gro
     if count == 0:
         return scaling
     # The first centres are sampled by position, so positions must follow from the data alone.
+    partitions = max(MIN_PARTITIONS, ceil(count / POINTS_PER_PARTITION))
     points = (
-        measures.repartition(ceil(count / POINTS_PER_PARTITION), "id_cliente")
+        measures.repartition(partitions, "id_cliente")
         .sortWithinPartitions("id_cliente")
         .select(array_to_vector(F.array(*scaling.point())).alias("features"))
     )

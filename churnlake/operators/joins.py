@@ -1,11 +1,12 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.session import materialize, materialize_measuring
+from churnlake.session import materialize, materialize_measuring, run_together
 
 BROADCAST_SETTING = "spark.churnlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -25,11 +26,15 @@ def lookup_join(
     The table is computed once and measured. Up to ``spark.churnlake.broadcastBytes`` it is
     broadcast and ``rows`` aren't shuffled at all. Beyond that, the join is salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    table, size = materialize_measuring(table, _size_in_bytes(table))
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return _join_by_size(rows, *_with_size(table), keys, how)
+
+
+def lookup_joins(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left ``lookup_join`` on each key to that key's table. The tables are computed at once."""
+    sized = run_together(rows.sparkSession, [partial(_with_size, t) for t in tables.values()])
+    for key, (table, size) in zip(tables, sized):
+        rows = _join_by_size(rows, table, size, [key], "left")
+    return rows
 
 
 def salted_join(
@@ -88,8 +93,17 @@ def as_of_join(
     )
 
 
-def _size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that errs on the large side: the rows as text, plus overhead per field."""
+def _with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized table and its bytes, erring on the large side: as text, plus overhead."""
     as_text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
     row_bytes = F.octet_length(as_text) + FIELD_OVERHEAD_BYTES * len(table.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    return materialize_measuring(table, F.coalesce(F.sum(row_bytes), F.lit(0)))
+
+
+def _join_by_size(
+    rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str
+) -> DataFrame:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if size <= limit:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)

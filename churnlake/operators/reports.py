@@ -13,6 +13,9 @@ from churnlake.functions.amounts import mean
 from churnlake.functions.dates import MONTH_NAMES
 from churnlake.functions.metrics import ABANDONED, CHURN_DAYS, INACTIVE_DAYS
 
+# What a list of customers shows of each.
+LISTED_COLUMNS = ("id_cliente", "nombre_completo", "segmento_cliente")
+
 
 def customer_preview(customers: DataFrame, limit: int = 10) -> DataFrame:
     """The first customers by id."""
@@ -29,22 +32,19 @@ def segment_sizes(customers: DataFrame) -> DataFrame:
 
 
 def with_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """The churn or reactivation fact, with each customer's name and segment after the id."""
-    named = customers.select("id_cliente", "nombre_completo", "segmento_cliente")
-    return named.join(fact, "id_cliente")
+    """The churn or reactivation fact as a list: with name and segment after each id."""
+    return customers.select(*LISTED_COLUMNS).join(fact, "id_cliente")
 
 
-def top_churned(churn: DataFrame, customers: DataFrame, limit: int = 20) -> DataFrame:
+def top_churned(churn_list: DataFrame, limit: int = 20) -> DataFrame:
     """The abandoned customers who have been idle longest."""
-    listed = with_customer(churn, customers)
-    return listed.orderBy(F.desc("dias_sin_transaccion"), "id_cliente").limit(limit)
+    return churn_list.orderBy(F.desc("dias_sin_transaccion"), "id_cliente").limit(limit)
 
 
-def churn_by_segment(churn: DataFrame, customers: DataFrame) -> DataFrame:
+def churn_by_segment(churn_list: DataFrame) -> DataFrame:
     """Per segment: how many left, for how long, and what they were worth. Worst segment first."""
     return (
-        with_customer(churn, customers)
-        .groupBy("segmento_cliente")
+        churn_list.groupBy("segmento_cliente")
         .agg(
             F.count("*").alias("clientes_abandonados"),
             F.avg("dias_sin_transaccion").alias("promedio_dias_abandono"),
@@ -55,13 +55,11 @@ def churn_by_segment(churn: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def churn_summary(churn: DataFrame, customers: DataFrame) -> DataFrame:
+def churn_summary(churn_list: DataFrame) -> DataFrame:
     """One row: how many are abandoned, for how long on average, and the segment with most."""
     segment = F.col("segmento_cliente")
-    segments = (
-        with_customer(churn, customers)
-        .groupBy(segment)
-        .agg(F.count("*").alias("customers"), F.sum("dias_sin_transaccion").alias("idle_days"))
+    segments = churn_list.groupBy(segment).agg(
+        F.count("*").alias("customers"), F.sum("dias_sin_transaccion").alias("idle_days")
     )
     worst_first = F.struct(-F.col("customers"), segment.isNull(), segment)
     return segments.agg(
@@ -73,12 +71,11 @@ def churn_summary(churn: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def latest_reactivations(
-    reactivations: DataFrame, customers: DataFrame, min_transactions: int = 2, limit: int = 20
+    return_list: DataFrame, min_transactions: int = 2, limit: int = 20
 ) -> DataFrame:
     """The latest returns that led to at least ``min_transactions`` transactions."""
-    successful = reactivations.where(F.col("transacciones_post_reactivacion") >= min_transactions)
-    listed = with_customer(successful, customers)
-    return listed.orderBy(F.desc("fecha_reactivacion"), "id_cliente").limit(limit)
+    successful = return_list.where(F.col("transacciones_post_reactivacion") >= min_transactions)
+    return successful.orderBy(F.desc("fecha_reactivacion"), "id_cliente").limit(limit)
 
 
 def reactivation_summary(reactivations: DataFrame) -> DataFrame:

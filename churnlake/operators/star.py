@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.dates import date_key, days_since, month_name
 from churnlake.functions.metrics import CHURN_DAYS, age
-from churnlake.operators.joins import lookup_join
+from churnlake.operators.joins import lookup_joins
 from churnlake.operators.ranking import with_position
 from churnlake.operators.rollup import rollup_with_customers
 
@@ -16,14 +16,16 @@ UNLISTED_CATEGORY = "otro"
 
 
 class Label(NamedTuple):
-    """A text column of the transactions, and the key that replaces it in the fact."""
+    """A text column of the transactions, its key in the fact, and its category in flat tables."""
 
     column: str
     key: str
+    category: str
 
 
-CHANNEL = Label("canal", "canal_id")
-TRANSACTION_TYPE = Label("tipo_transaccion", "tipo_id")
+CHANNEL = Label("canal", "canal_id", "categoria_canal")
+TRANSACTION_TYPE = Label("tipo_transaccion", "tipo_id", "categoria_tipo")
+LABELS = (CHANNEL, TRANSACTION_TYPE)
 
 
 class Categories(NamedTuple):
@@ -113,10 +115,11 @@ def label_dimension(transactions: DataFrame, label: Label, categories: DataFrame
 
 def transaction_fact(transactions: DataFrame, channels: DataFrame, types: DataFrame) -> DataFrame:
     """Every typed transaction, with its date and labels replaced by dimension keys."""
-    keyed = transactions
-    for label, dimension in ((CHANNEL, channels), (TRANSACTION_TYPE, types)):
-        keyed = lookup_join(keyed, dimension.select(*label), [label.column])
-    return keyed.select(
+    keys = {
+        label.column: dimension.select(label.column, label.key)
+        for label, dimension in zip(LABELS, (channels, types))
+    }
+    return lookup_joins(transactions, keys).select(
         "id_cliente",
         date_key("fecha_transaccion").alias("fecha_id"),
         CHANNEL.key,
@@ -128,15 +131,15 @@ def transaction_fact(transactions: DataFrame, channels: DataFrame, types: DataFr
 
 
 def churn_fact(
-    totals: DataFrame, known: DataFrame, as_of: date, churn_days: int = CHURN_DAYS
+    totals: DataFrame, customers: DataFrame, as_of: date, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """The known customers idle for ``churn_days`` or more, with their history totals."""
+    """The ``customers`` idle for ``churn_days`` or more: their columns, then history totals."""
     idle_days = days_since("ultima_transaccion", as_of)
     return (
         totals.where(idle_days >= churn_days)
-        .join(known, "id_cliente")
+        .join(customers, "id_cliente")
         .select(
-            "id_cliente",
+            *customers.columns,
             idle_days.alias("dias_sin_transaccion"),
             "ultima_transaccion",
             F.col("total_transacciones").alias("transacciones_historicas"),
@@ -145,13 +148,13 @@ def churn_fact(
     )
 
 
-def reactivation_fact(episodes: DataFrame, known: DataFrame) -> DataFrame:
-    """Every return of a known customer, with the activity up to their next absence."""
+def reactivation_fact(episodes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every return of the ``customers``: their columns, then the activity until they next left."""
     return (
         episodes.where(F.col("episode") > 1)
-        .join(known, "id_cliente")
+        .join(customers, "id_cliente")
         .select(
-            "id_cliente",
+            *customers.columns,
             F.col("gap_days").alias("dias_abandono"),
             F.col("first_date").alias("fecha_reactivacion"),
             F.col("n_transactions").alias("transacciones_post_reactivacion"),
@@ -167,12 +170,10 @@ def resolve_fact(
     dimensions = {
         "id_cliente": customers,
         "fecha_id": days.select("fecha_id", "fecha", "nombre_mes"),
-        CHANNEL.key: channels.withColumnRenamed("categoria", "categoria_canal"),
-        TRANSACTION_TYPE.key: types.withColumnRenamed("categoria", "categoria_tipo"),
+        CHANNEL.key: channels.withColumnRenamed("categoria", CHANNEL.category),
+        TRANSACTION_TYPE.key: types.withColumnRenamed("categoria", TRANSACTION_TYPE.category),
     }
-    for key, dimension in dimensions.items():
-        fact = lookup_join(fact, dimension, [key])
-    return fact.select(
+    return lookup_joins(fact, dimensions).select(
         "id_cliente",
         "nombre_completo",
         "edad",
@@ -190,18 +191,13 @@ def resolve_fact(
 
 def volume_rollup(transactions: DataFrame, categories: Categories) -> DataFrame:
     """Volume by year, month, channel category and type category, with subtotals."""
-    levels = ["tx_year", "tx_month", "categoria_canal", "categoria_tipo"]
-    rows = transactions.withColumns(
-        {"tx_year": F.year("fecha_transaccion"), "tx_month": F.month("fecha_transaccion")}
-    )
-    rows = _categorize(rows, CHANNEL, categories.channels, "categoria_canal")
-    rows = _categorize(rows, TRANSACTION_TYPE, categories.types, "categoria_tipo")
-    return rollup_with_customers(rows, levels)
-
-
-def _categorize(rows: DataFrame, label: Label, categories: DataFrame, name: str) -> DataFrame:
-    category = F.when(
-        F.col(label.column).isNotNull(), F.coalesce("categoria", F.lit(UNLISTED_CATEGORY))
-    )
-    listed = lookup_join(rows, categories, [label.column])
-    return listed.withColumn(name, category).drop("categoria")
+    lists = {
+        label.column: listed.withColumnRenamed("categoria", label.category)
+        for label, listed in zip(LABELS, categories)
+    }
+    levels = {"tx_year": F.year("fecha_transaccion"), "tx_month": F.month("fecha_transaccion")}
+    for label in LABELS:
+        category = F.coalesce(label.category, F.lit(UNLISTED_CATEGORY))
+        levels[label.category] = F.when(F.col(label.column).isNotNull(), category)
+    rows = lookup_joins(transactions, lists).withColumns(levels)
+    return rollup_with_customers(rows, list(levels))

@@ -1,6 +1,27 @@
 """Ready-made queries over a folder of Parquet tables, each called as ``query(spark, folder)``.
 
-Queries that store tables do so in a new scratch lake and return what they read back from it.
-A ``*_SQL`` constant beside a query states the same result in DuckDB's dialect; the tests compare
-the two.
+Those whose answer depends on the day also take a ``run_date``. Queries that store tables do so in
+a new scratch lake and return what they read back from it. A ``*_SQL`` constant beside a query
+states the same result in DuckDB's dialect; the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by name."""
+    topics = (topic.name for topic in pkgutil.iter_modules(__path__) if topic.name != "inputs")
+    modules = [import_module(f"{__name__}.{topic}") for topic in topics]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }

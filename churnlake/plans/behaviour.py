@@ -1,15 +1,17 @@
 """Queries that describe, estimate, sample and link customers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlake.operators import behaviour, identity, reports, sketches
-from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run
+from churnlake.operators import behaviour, identity, sketches
+from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run, open_transactions
 from churnlake.sources.lake import Lake
 
 
-def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every customer's score from 1 to 5 on recency, frequency and amount."""
-    return behaviour.rfm_scores(open_run(spark, folder).customer_360)
+    return behaviour.rfm_scores(open_run(spark, folder, run_date).customer_360)
 
 
 RFM_SCORES_SQL = f"""
@@ -24,10 +26,10 @@ FROM customer_view WHERE total_transacciones > 0
 """
 
 
-def customer_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+def customer_channel_mix(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How many channels each customer uses, which one most, and what share is digital."""
-    categories = open_categories(spark, folder).channels
-    return behaviour.channel_mix(open_run(spark, folder).activity, categories).drop("last_date")
+    run, categories = open_run(spark, folder, run_date), open_categories(spark, folder)
+    return behaviour.channel_mix(run.activity, categories.channels).drop("last_date")
 
 
 CHANNEL_MIX_SQL = f"""
@@ -40,10 +42,10 @@ LEFT JOIN canal_categorias USING (canal) GROUP BY id_cliente
 """
 
 
-def churn_by_last_channel(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_last_channel(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Where customers were last seen, and how often that ended in abandonment."""
-    run = open_run(spark, folder)
-    return behaviour.churn_by_last_contact(run.activity, run.known_ids, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return behaviour.churn_by_last_contact(run.activity, run.known_ids, run_date)
 
 
 CHURN_BY_LAST_CONTACT_SQL = f"""
@@ -56,30 +58,35 @@ WHERE fecha_transaccion = ultima_transaccion GROUP BY canal, tipo_transaccion
 """
 
 
-def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Estimated distinct customers per month and channel, with totals, from stored sketches."""
     layer, name = Lake.scratch(spark).model, "resumen_clientes_activos"
-    layer.replace_run(name, sketches.customer_sketches(open_run(spark, folder).activity), RUN_DATE)
-    return sketches.active_customers(layer.read_run(name, RUN_DATE))
+    summaries = sketches.customer_sketches(open_run(spark, folder, run_date).activity)
+    layer.replace_run(name, summaries, run_date)
+    return sketches.active_customers(layer.read_run(name, run_date))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper percentiles of amounts per transaction type and channel."""
-    return sketches.amount_quantiles(open_run(spark, folder).transactions)
+    return sketches.amount_quantiles(open_transactions(spark, folder))
 
 
 def approx_busiest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that dominate each load and distort its totals."""
-    return sketches.busiest_customers(open_run(spark, folder).transactions)
+    return sketches.busiest_customers(open_transactions(spark, folder))
 
 
-def sample_churned_by_segment(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def sample_churned_by_segment(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, seed: int = 0
+) -> DataFrame:
     """The abandoned customers, with a random tenth of each segment held out as a control group."""
-    run = open_run(spark, folder)
-    abandoned = reports.with_customer(run.churn_fact, run.customer_dimension)
-    return behaviour.control_group(abandoned, seed=seed)
+    return behaviour.control_group(open_run(spark, folder, run_date).churn_list, seed=seed)
 
 
-def link_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+def link_customer_identities(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The person behind each customer id, so that registering again isn't mistaken for churn."""
-    return identity.link_identities(open_run(spark, folder).customer_360)
+    return identity.link_identities(open_run(spark, folder, run_date).customer_360)

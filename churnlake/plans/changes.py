@@ -8,17 +8,27 @@ from pyspark.sql import functions as F
 from churnlake.jobs import incremental
 from churnlake.operators import activity, master_history, star
 from churnlake.operators.loads import run_dates
-from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run
+from churnlake.plans.inputs import (
+    RUN_DATE,
+    VIEWS_SQL,
+    open_categories,
+    open_run,
+    open_snapshots,
+    open_transactions,
+)
 from churnlake.session import scratch_folder
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
 
 
 def merge_reactivation_fact(
-    spark: SparkSession, folder: str, earlier_run: date = date(2024, 11, 15)
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    earlier_run: date = date(2024, 11, 15),
 ) -> DataFrame:
     """What happens to each stored return when the fact moves from an earlier run to this one."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     arrived = run.transactions.where(F.col("fecha_rutina") <= earlier_run)
     spells = activity.episodes(activity.select_activity(arrived, earlier_run), earlier_run)
     table = VersionedTable(spark, scratch_folder(spark))
@@ -55,11 +65,13 @@ FROM old_fact FULL JOIN reactivations AS new USING (id_cliente, fecha_reactivaci
 """
 
 
-def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_customer_master(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Every customer ever listed, after applying the master's snapshots one by one."""
-    snapshots = open_run(spark, folder).snapshots
+    snapshots = open_snapshots(spark, folder)
     table = VersionedTable(spark, scratch_folder(spark))
-    for load in run_dates(snapshots) or [RUN_DATE]:
+    for load in run_dates(snapshots) or [run_date]:
         incremental.upsert_master(table, snapshots, load)
     return table.read()
 
@@ -77,7 +89,7 @@ def extend_channel_dimension(
     spark: SparkSession, folder: str, first_build_before: date = date(2024, 1, 1)
 ) -> DataFrame:
     """The channel dimension built from the older loads and then extended with the newer ones."""
-    transactions = open_run(spark, folder).transactions
+    transactions = open_transactions(spark, folder)
     categories = open_categories(spark, folder).channels
     table = VersionedTable(spark, scratch_folder(spark))
     is_older = F.col("fecha_rutina") < first_build_before
@@ -96,7 +108,7 @@ WHERE canal IS NOT NULL GROUP BY canal, canal_categorias.categoria
 
 def master_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes between successive snapshots of the master."""
-    return master_history.snapshot_changes(open_run(spark, folder).snapshots)
+    return master_history.snapshot_changes(open_snapshots(spark, folder))
 
 
 APPEARANCES_SQL = """
@@ -128,12 +140,14 @@ WHERE changed_columns IS DISTINCT FROM ''
 """
 
 
-def customer_history_versions(spark: SparkSession, folder: str) -> DataFrame:
+def customer_history_versions(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The stored customer dimension with one version per period of unchanged segment and city."""
     layer, name = Lake.scratch(spark).model, "dim_cliente_historia"
-    versions = master_history.attribute_versions(open_run(spark, folder).snapshots)
-    layer.replace_run(name, versions, RUN_DATE)
-    return layer.read_run(name, RUN_DATE, versions.columns)
+    versions = master_history.attribute_versions(open_snapshots(spark, folder))
+    layer.replace_run(name, versions, run_date)
+    return layer.read_run(name, run_date, versions.columns)
 
 
 CUSTOMER_VERSIONS_SQL = f"""
@@ -150,10 +164,12 @@ FROM islands GROUP BY id_cliente, segmento_cliente, ciudad, island
 """
 
 
-def volume_by_historic_segment(spark: SparkSession, folder: str) -> DataFrame:
+def volume_by_historic_segment(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Monthly volume by the segment that each customer had at the time of the transaction."""
-    run = open_run(spark, folder)
-    return master_history.volume_by_segment_at_the_time(run.activity, run.snapshots, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return master_history.volume_by_segment_at_the_time(run.activity, run.snapshots, run_date)
 
 
 HISTORIC_SEGMENT_VOLUME_SQL = f"""

@@ -67,3 +67,36 @@ SELECT event_id, record_no, record ->> '$.s3.bucket.name' AS bucket_name,
        {REASON_SQL} IS NULL AS accepted
 FROM records
 """
+
+
+def upload_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each upload is loaded, replaced, empty or unrecognised, and if it was announced."""
+    read = TableFolder(spark, folder).raw
+    uploads, lines = read("landing_files"), read("landing_lines")
+    return events.upload_outcomes(uploads, lines, read("upload_events"))
+
+
+UPLOAD_OUTCOMES_SQL = f"""
+WITH {VERDICTS_SQL},
+notices AS (
+    SELECT last(upload_id ORDER BY uploaded_at, upload_id) AS upload_id
+    FROM verdicts JOIN landing_files USING (bucket_name, object_key)
+    WHERE reason IS NULL AND uploaded_at <= event_time GROUP BY event_id
+),
+described AS (
+    SELECT *, {dataset_sql("object_key")} AS name, uploaded_at::DATE AS fecha_rutina,
+           if(name IN ('clientes_transacciones', 'maestra_clientes'), name, NULL) AS dataset,
+           (SELECT count(*) FROM landing_lines WHERE upload_id = landing_files.upload_id
+                AND line_no <> 1 AND trim(line_text, ' ') <> '') AS n_rows
+    FROM landing_files
+),
+winners AS (
+    SELECT dataset, fecha_rutina, last(upload_id ORDER BY uploaded_at, upload_id) AS loaded_upload
+    FROM described WHERE n_rows > 0 GROUP BY dataset, fecha_rutina
+)
+SELECT upload_id, object_key, dataset, fecha_rutina, n_rows,
+       CASE WHEN dataset IS NULL THEN 'unrecognised' WHEN n_rows = 0 THEN 'empty'
+            WHEN upload_id = loaded_upload THEN 'loaded' ELSE 'replaced' END AS outcome,
+       loaded_upload, upload_id IN (SELECT upload_id FROM notices) AS announced
+FROM described LEFT JOIN winners USING (dataset, fecha_rutina)
+"""

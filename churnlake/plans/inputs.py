@@ -2,18 +2,30 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.operators.star import Categories
 from churnlake.run import Run
 from churnlake.sources.table_folder import TableFolder
 
+# The run date of a query that is given none.
 RUN_DATE = date(2024, 12, 15)
 
 
-def open_run(spark: SparkSession, folder: str) -> Run:
-    """The folder's two datasets, typed as they are read, as of the run date."""
-    return Run(TableFolder(spark, folder), RUN_DATE)
+def open_run(spark: SparkSession, folder: str, run_date: date) -> Run:
+    """The folder's two datasets, typed as they are read, with the master of that very run date."""
+    return Run(TableFolder(spark, folder), run_date, master_date=run_date)
+
+
+def open_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """All loads of the folder's transactions, typed."""
+    return TableFolder(spark, folder).read(TRANSACTIONS.name)
+
+
+def open_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """All loads of the folder's customer master, typed."""
+    return TableFolder(spark, folder).read(CUSTOMERS.name)
 
 
 def open_categories(spark: SparkSession, folder: str) -> Categories:

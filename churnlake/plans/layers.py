@@ -29,9 +29,9 @@ RAW_TABLES = {
 }
 
 
-def type_transactions_run(spark: SparkSession, folder: str) -> DataFrame:
+def type_transactions_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The run's transactions with dates and exact amounts, as stored by the typing job."""
-    return _typed_run(TableFolder(spark, folder), "clientes_transacciones")
+    return _typed_run(TableFolder(spark, folder), "clientes_transacciones", run_date)
 
 
 TYPED_TRANSACTIONS_RUN_SQL = f"""
@@ -39,9 +39,9 @@ WITH {VIEWS_SQL} SELECT * FROM transactions WHERE fecha_rutina = {RUN_DATE_SQL}
 """
 
 
-def type_customers_run(spark: SparkSession, folder: str) -> DataFrame:
+def type_customers_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The run's master snapshot with birth and sign-up dates, as stored by the typing job."""
-    return _typed_run(TableFolder(spark, folder), "maestra_clientes")
+    return _typed_run(TableFolder(spark, folder), "maestra_clientes", run_date)
 
 
 TYPED_CUSTOMERS_RUN_SQL = f"""
@@ -49,9 +49,11 @@ WITH {VIEWS_SQL} SELECT * FROM snapshots WHERE fecha_rutina = {RUN_DATE_SQL}
 """
 
 
-def type_alternate_date_layout(spark: SparkSession, folder: str) -> DataFrame:
+def type_alternate_date_layout(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The typed run of an older system's transactions, whose run date is a text named fecha."""
-    return _typed_run(TableFolder(spark, folder), "legacy_transacciones")
+    return _typed_run(TableFolder(spark, folder), "legacy_transacciones", run_date)
 
 
 TYPED_LEGACY_TRANSACTIONS_SQL = typed_transactions_sql(
@@ -60,9 +62,9 @@ TYPED_LEGACY_TRANSACTIONS_SQL = typed_transactions_sql(
 )
 
 
-def type_undated_layout(spark: SparkSession, folder: str) -> DataFrame:
+def type_undated_layout(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """An older system's master, which has no run date, typed and stamped with this run's."""
-    return _typed_run(TableFolder(spark, folder), "legacy_clientes")
+    return _typed_run(TableFolder(spark, folder), "legacy_clientes", run_date)
 
 
 TYPED_LEGACY_CUSTOMERS_SQL = typed_customers_sql(
@@ -70,15 +72,14 @@ TYPED_LEGACY_CUSTOMERS_SQL = typed_customers_sql(
 )
 
 
-def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each raw table's rows in all, in the run, and as read back after typing."""
     tables = TableFolder(spark, folder)
 
     def counts(name: str) -> DataFrame:
         raw = tables.raw(name)
-        stages = conform.stage_counts(
-            table=raw, run=conform.select_run(raw, RUN_DATE), typed=_typed_run(tables, name)
-        )
+        run, stored = conform.select_run(raw, run_date), _typed_run(tables, name, run_date)
+        stages = conform.stage_counts(table=raw, run=run, typed=stored)
         return stages.select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, run_together(spark, [partial(counts, n) for n in RAW_TABLES]))
@@ -118,21 +119,24 @@ TYPED_HISTORY_SQL = typed_transactions_sql("clientes_transacciones")
 
 
 def read_load_columns(
-    spark: SparkSession, folder: str, table_name: str = " Clientes_Transacciones "
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    table_name: str = " Clientes_Transacciones ",
 ) -> DataFrame:
     """Two columns of one load, read from the registered typed history by a loosely spelled name."""
     layer = Lake.scratch(spark).typed
     layer.write(TRANSACTIONS.name, TableFolder(spark, folder).read(TRANSACTIONS.name))
-    return layer.read_run(table_name, RUN_DATE, ["id_cliente", "monto"])
+    return layer.read_run(table_name, run_date, ["id_cliente", "monto"])
 
 
 LOAD_COLUMNS_SQL = f"SELECT id_cliente, monto FROM ({TYPED_TRANSACTIONS_RUN_SQL})"
 
 
-def _typed_run(tables: TableFolder, name: str) -> DataFrame:
+def _typed_run(tables: TableFolder, name: str, run_date: date) -> DataFrame:
     """Register a raw table where it lies, under its dataset's name, and run the typing job."""
     dataset = RAW_TABLES[name]
     lake = Lake.scratch(tables.spark)
     lake.raw.register(dataset.name, tables.raw(name).schema, partitions=(), path=tables.path(name))
-    typed.type_run(lake.raw.database, dataset.name, RUN_DATE, lake.typed)
-    return lake.typed.read_run(dataset.name, RUN_DATE)
+    typed.type_run(lake.raw.database, dataset.name, run_date, lake.typed)
+    return lake.typed.read_run(dataset.name, run_date)

@@ -1,57 +1,81 @@
 """Queries that learn from customer behaviour."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.jobs import scoring
 from churnlake.models import features, forecasts, groups, habits, odds
 from churnlake.operators import behaviour
 from churnlake.plans.inputs import RUN_DATE, open_categories, open_run
 from churnlake.run import Run
 from churnlake.session import scratch_folder
 from churnlake.sources.files import join
+from churnlake.sources.lake import Lake
 from churnlake.sources.table_folder import TableFolder
 
-# Forecasts are made one horizon before the run date, so that their outcomes are known, and for
-# the customers of the last master snapshot before then.
-CUTOFF = RUN_DATE - timedelta(days=features.HORIZON_PERIODS * features.PERIOD_DAYS)
-MASTER_DATE_AT_CUTOFF = date(2024, 9, 15)
+# Forecasts are made one horizon before the run date, so that their outcomes are known. They are
+# for the customers of a master snapshot from before then, by default this one.
+MASTER_DATE = date(2024, 9, 15)
 
 
-def predict_churn(spark: SparkSession, folder: str) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, master_date: date = MASTER_DATE
+) -> DataFrame:
     """Each current customer's chance of making no transaction in the next 60 days."""
-    return forecasts.forecast_churn(_snapshots(spark, folder), scratch_folder(spark)).predictions
+    snapshots = _snapshots(TableFolder(spark, folder), run_date, master_date)
+    return forecasts.forecast_churn(snapshots, scratch_folder(spark)).predictions
 
 
-def predict_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+def predict_reactivation(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, master_date: date = MASTER_DATE
+) -> DataFrame:
     """Each abandoned customer's chance of coming back in the next 60 days."""
-    forecast = forecasts.forecast_reactivation(_snapshots(spark, folder), scratch_folder(spark))
-    return forecast.predictions
+    snapshots = _snapshots(TableFolder(spark, folder), run_date, master_date)
+    return forecasts.forecast_reactivation(snapshots, scratch_folder(spark)).predictions
 
 
-def predict_customer_amount(spark: SparkSession, folder: str) -> DataFrame:
+def predict_customer_amount(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, master_date: date = MASTER_DATE
+) -> DataFrame:
     """How much each customer will transact in the next 60 days."""
-    return forecasts.forecast_amount(_snapshots(spark, folder), scratch_folder(spark)).predictions
+    snapshots = _snapshots(TableFolder(spark, folder), run_date, master_date)
+    return forecasts.forecast_amount(snapshots, scratch_folder(spark)).predictions
 
 
-def cluster_customer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+def score_current_customers(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The stored forecasts for the 60 days after the run date, from freshly trained models."""
+    run, layer = open_run(spark, folder, run_date), Lake.scratch(spark).model
+    models = scratch_folder(spark)
+    scoring.train_models(run, models)
+    scoring.score_customers(run, models, layer)
+    return layer.read_run(scoring.CUSTOMER_SCORES, run_date).drop("fecha_rutina")
+
+
+def cluster_customer_behaviour(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Five behavioural groups of customers, learned from recency, frequency and amount."""
     path = join(scratch_folder(spark), "grouping.json")
-    return groups.group_customers(open_run(spark, folder).customer_360, path)
+    return groups.group_customers(open_run(spark, folder, run_date).customer_360, path)
 
 
-def explain_churn_odds(spark: SparkSession, folder: str) -> DataFrame:
+def explain_churn_odds(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How age, tenure, digital use and the Premium segment change the odds of abandonment."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     mix = behaviour.channel_mix(run.activity, open_categories(spark, folder).channels)
-    return odds.churn_log_odds(run.master, mix, RUN_DATE)
+    return odds.churn_log_odds(run.master, mix, run_date)
 
 
-def flag_unusual_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+def flag_unusual_behaviour(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each customer's breaks from their usual rhythm, amounts and channels."""
-    return habits.habit_breaks(open_run(spark, folder).activity, RUN_DATE)
+    return habits.habit_breaks(open_run(spark, folder, run_date).activity, run_date)
 
 
-def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(TableFolder(spark, folder), RUN_DATE, MASTER_DATE_AT_CUTOFF)
-    return features.behaviour_snapshots(run.activity, run.known_ids, CUTOFF)
+def _snapshots(tables: TableFolder, run_date: date, master_date: date) -> DataFrame:
+    run = Run(tables, run_date, master_date)
+    return features.behaviour_snapshots(run.activity, run.known_ids, run_date - features.HORIZON)

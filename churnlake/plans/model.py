@@ -1,15 +1,20 @@
 """Queries for the unified view, the dimensions and the facts."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.datasets import DATASETS, TRANSACTIONS
 from churnlake.functions.dates import MONTH_NAMES
 from churnlake.jobs import model
+from churnlake.jobs.reporting import StoredModel, reconcile_lake
 from churnlake.operators import activity, star
-from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run
+from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run, open_transactions
+from churnlake.run import Run
 from churnlake.session import run_together
 from churnlake.sources.lake import Lake
+from churnlake.sources.table_folder import TableFolder
 
 STAR_SQL = f"""
 days AS (
@@ -47,43 +52,43 @@ control_totals(table_name, n_rows, n_customers, total_amount) AS (
 )"""
 
 
-def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+def customer_activity(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each id's transaction count, total amount and first and last day, from one full pass."""
-    return open_run(spark, folder).totals
+    return open_run(spark, folder, run_date).totals
 
 
 CUSTOMER_TOTALS_SQL = f"WITH {VIEWS_SQL} SELECT * FROM totals"
 
 
-def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+def customer_360(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored unified view: master data, activity, age, tenure and status per customer."""
     layer = Lake.scratch(spark).typed
-    model.build_customer_360(open_run(spark, folder), layer)
-    return layer.read_run(model.CUSTOMER_360, RUN_DATE).drop("fecha_rutina")
+    model.build_customer_360(open_run(spark, folder, run_date), layer)
+    return layer.read_run(model.CUSTOMER_360, run_date).drop("fecha_rutina")
 
 
 CUSTOMER_360_SQL = f"WITH {VIEWS_SQL} SELECT * FROM customer_view"
 
 
-def activity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def activity_gaps(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each customer's active days, with the days since the previous one."""
-    return activity.active_days(open_run(spark, folder).activity)
+    return activity.active_days(open_run(spark, folder, run_date).activity)
 
 
 ACTIVE_DAYS_SQL = f"WITH {VIEWS_SQL} SELECT * FROM active_days"
 
 
-def activity_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def activity_episodes(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each customer's spells of activity, separated by 60 idle days or more."""
-    return open_run(spark, folder).episodes.drop("gap_days")
+    return open_run(spark, folder, run_date).episodes.drop("gap_days")
 
 
 EPISODES_SQL = f"WITH {VIEWS_SQL} SELECT * EXCLUDE (gap_days) FROM episodes"
 
 
-def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+def dim_customer(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The customer dimension, unique by id."""
-    return open_run(spark, folder).customer_dimension
+    return open_run(spark, folder, run_date).customer_dimension
 
 
 CUSTOMER_DIMENSION_SQL = f"""
@@ -93,7 +98,7 @@ WITH {VIEWS_SQL} SELECT id_cliente, nombre_completo, edad, segmento_cliente FROM
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar dimension, from the first transaction date to the last."""
-    return star.time_dimension(open_run(spark, folder).transactions)
+    return star.time_dimension(open_transactions(spark, folder))
 
 
 TIME_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM days"
@@ -102,7 +107,7 @@ TIME_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM days"
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
     """The channel dimension: every spelling in use, with a key and a category."""
     categories = open_categories(spark, folder).channels
-    return star.label_dimension(open_run(spark, folder).transactions, star.CHANNEL, categories)
+    return star.label_dimension(open_transactions(spark, folder), star.CHANNEL, categories)
 
 
 CHANNEL_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM channels"
@@ -110,7 +115,7 @@ CHANNEL_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM channels"
 
 def dim_transaction_type(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction type dimension: every spelling in use, with a key and a category."""
-    transactions = open_run(spark, folder).transactions
+    transactions = open_transactions(spark, folder)
     categories = open_categories(spark, folder).types
     return star.label_dimension(transactions, star.TRANSACTION_TYPE, categories)
 
@@ -120,10 +125,9 @@ TYPE_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM kinds"
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction, with its date and labels replaced by dimension keys."""
-    transactions = open_run(spark, folder).transactions
-    labels = (star.CHANNEL, star.TRANSACTION_TYPE)
-    keys = run_together(spark, [partial(star.label_keys, transactions, label) for label in labels])
-    return star.transaction_fact(transactions, *keys)
+    transactions = open_transactions(spark, folder)
+    numberings = [partial(star.label_keys, transactions, label) for label in star.LABELS]
+    return star.transaction_fact(transactions, *run_together(spark, numberings))
 
 
 TRANSACTION_FACT_SQL = f"""
@@ -134,35 +138,57 @@ FROM transactions LEFT JOIN channels USING (canal) LEFT JOIN kinds USING (tipo_t
 """
 
 
-def fact_churn(spark: SparkSession, folder: str) -> DataFrame:
+def fact_churn(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The customers with no transaction for 60 days or more, with their history totals."""
-    return open_run(spark, folder).churn_fact
+    return open_run(spark, folder, run_date).churn_fact
 
 
 CHURN_FACT_SQL = f"WITH {VIEWS_SQL} SELECT * FROM churn"
 
 
-def fact_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+def fact_reactivation(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every return of a customer after 60 idle days or more, with the activity that followed."""
-    return open_run(spark, folder).reactivation_fact
+    return open_run(spark, folder, run_date).reactivation_fact
 
 
 REACTIVATION_FACT_SQL = f"WITH {VIEWS_SQL} SELECT * FROM reactivations"
 
 
-def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Control totals of the seven model tables, after storing and registering them."""
     layer = Lake.scratch(spark).model
-    model.build_star_schema(open_run(spark, folder), open_categories(spark, folder), layer)
-    return model.StoredModel(layer, RUN_DATE).control_totals()
+    run = open_run(spark, folder, run_date)
+    model.build_star_schema(run, open_categories(spark, folder), layer)
+    return StoredModel(layer, run_date).control_totals()
 
 
 CONTROL_TOTALS_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM control_totals"
 
 
-def star_resolved_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_layers(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Per load, whether its rows and money reached the typed layer and the fact unchanged."""
+    tables, lake = TableFolder(spark, folder), Lake.scratch(spark)
+    raw_path = tables.path(TRANSACTIONS.name)
+    lake.raw.register(TRANSACTIONS.name, TRANSACTIONS.raw_schema, partitions=(), path=raw_path)
+    run_together(spark, [partial(lake.typed.write, name, tables.read(name)) for name in DATASETS])
+    model.update_star_schema(Run(lake.typed, run_date), open_categories(spark, folder), lake)
+    return reconcile_lake(lake, run_date)
+
+
+RECONCILED_LOADS_SQL = f"""
+WITH {VIEWS_SQL}
+SELECT fecha_rutina, count(*) AS raw_rows, count(*) AS typed_rows, count(*) AS fact_rows,
+       coalesce(sum(monto), 0) AS typed_amount, typed_amount AS fact_amount,
+       0 AS unresolved_rows, true AS is_consistent
+FROM transactions GROUP BY fecha_rutina
+"""
+
+
+def star_resolved_transactions(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The transaction fact resolved against all four dimensions, as one flat table."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     days, channels, types = run.transaction_dimensions(open_categories(spark, folder))
     fact = star.transaction_fact(run.transactions, channels, types)
     return star.resolve_fact(fact, run.customer_dimension, days, channels, types)
@@ -183,7 +209,7 @@ LEFT JOIN kinds USING (tipo_transaccion)
 
 def star_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Volume by year, month, channel category and type category, with subtotals."""
-    return star.volume_rollup(open_run(spark, folder).transactions, open_categories(spark, folder))
+    return star.volume_rollup(open_transactions(spark, folder), open_categories(spark, folder))
 
 
 VOLUME_ROLLUP_SQL = f"""

@@ -1,5 +1,6 @@
 """Queries about the quality of what was loaded."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,14 @@ from churnlake.jobs import typed
 from churnlake.operators import lateness, quality
 from churnlake.operators.loads import load_calendar
 from churnlake.plans.events import dataset_sql
-from churnlake.plans.inputs import VIEWS_SQL, amount_sql, date_sql, open_run
+from churnlake.plans.inputs import (
+    RUN_DATE,
+    VIEWS_SQL,
+    amount_sql,
+    date_sql,
+    open_run,
+    open_transactions,
+)
 from churnlake.sources.lake import Lake
 from churnlake.sources.table_folder import TableFolder
 
@@ -126,9 +134,9 @@ FROM maestra_clientes
 """
 
 
-def orphan_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_customer_ids(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The ids that transact but are missing from the current master, and so from the reports."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     return quality.orphan_ids(run.totals, run.known_ids, run.snapshots)
 
 
@@ -156,7 +164,7 @@ FROM clientes_transacciones GROUP BY ALL HAVING count(*) > 1
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, how many transactions arrive late and by how many days."""
-    transactions = open_run(spark, folder).transactions
+    transactions = open_transactions(spark, folder)
     return lateness.arrival_profile(transactions, load_calendar(transactions))
 
 
@@ -176,9 +184,11 @@ JOIN loads USING (fecha_rutina) GROUP BY fecha_rutina
 """
 
 
-def churn_undone_by_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+def churn_undone_by_late_rows(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Customers reported abandoned at a past run only because their rows hadn't arrived yet."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     return lateness.false_churn(run.activity, load_calendar(run.transactions))
 
 

@@ -1,5 +1,7 @@
 """The business reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators import reports
@@ -9,9 +11,11 @@ from churnlake.sources.files import join
 from churnlake.sources.results import read_result, save_result
 
 
-def report_customer_preview(spark: SparkSession, folder: str) -> DataFrame:
+def report_customer_preview(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The first ten customers by id."""
-    return reports.customer_preview(open_run(spark, folder).customer_dimension)
+    return reports.customer_preview(open_run(spark, folder, run_date).customer_dimension)
 
 
 CUSTOMER_PREVIEW_SQL = f"""
@@ -20,9 +24,9 @@ SELECT id_cliente, nombre_completo, edad, segmento_cliente FROM master ORDER BY
 """
 
 
-def report_segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def report_segment_sizes(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Customers per segment, largest first."""
-    return reports.segment_sizes(open_run(spark, folder).customer_dimension)
+    return reports.segment_sizes(open_run(spark, folder, run_date).customer_dimension)
 
 
 SEGMENT_SIZES_SQL = f"""
@@ -30,10 +34,9 @@ WITH {VIEWS_SQL} SELECT segmento_cliente, count(*) AS total_clientes FROM master
 """
 
 
-def export_churn_list(spark: SparkSession, folder: str) -> DataFrame:
+def export_churn_list(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every abandoned customer with name and history, as read back from a saved CSV report."""
-    run = open_run(spark, folder)
-    report = reports.with_customer(run.churn_fact, run.customer_dimension)
+    report = open_run(spark, folder, run_date).churn_list
     results = join(scratch_folder(spark), "clientes_abandonados")
     save_result(report, results)
     return read_result(spark, results, report.schema)
@@ -46,19 +49,19 @@ FROM churn JOIN master USING (id_cliente)
 """
 
 
-def report_top_churned(spark: SparkSession, folder: str) -> DataFrame:
+def report_top_churned(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 20 abandoned customers who have been idle longest."""
-    run = open_run(spark, folder)
-    return reports.top_churned(run.churn_fact, run.customer_dimension)
+    return reports.top_churned(open_run(spark, folder, run_date).churn_list)
 
 
 TOP_CHURNED_SQL = f"{CHURN_LIST_SQL} ORDER BY dias_sin_transaccion DESC, id_cliente LIMIT 20"
 
 
-def report_churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def report_churn_by_segment(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Segments by number of abandoned customers, with their idle days and historic amount."""
-    run = open_run(spark, folder)
-    return reports.churn_by_segment(run.churn_fact, run.customer_dimension)
+    return reports.churn_by_segment(open_run(spark, folder, run_date).churn_list)
 
 
 CHURN_BY_SEGMENT_SQL = f"""
@@ -70,10 +73,9 @@ FROM customer_view WHERE estado_cliente = 'abandonado' GROUP BY ALL
 """
 
 
-def report_churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+def report_churn_summary(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How many customers are abandoned, for how long, and which segment has most of them."""
-    run = open_run(spark, folder)
-    return reports.churn_summary(run.churn_fact, run.customer_dimension)
+    return reports.churn_summary(open_run(spark, folder, run_date).churn_list)
 
 
 CHURN_SUMMARY_SQL = f"""
@@ -89,10 +91,9 @@ FROM churn
 """
 
 
-def report_reactivations(spark: SparkSession, folder: str) -> DataFrame:
+def report_reactivations(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 20 latest returns that led to at least two transactions."""
-    run = open_run(spark, folder)
-    return reports.latest_reactivations(run.reactivation_fact, run.customer_dimension)
+    return reports.latest_reactivations(open_run(spark, folder, run_date).return_list)
 
 
 LATEST_REACTIVATIONS_SQL = f"""
@@ -104,9 +105,11 @@ ORDER BY fecha_reactivacion DESC, id_cliente LIMIT 20
 """
 
 
-def report_reactivation_summary(spark: SparkSession, folder: str) -> DataFrame:
+def report_reactivation_summary(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """How many customers came back, how long they were away and what they did afterwards."""
-    return reports.reactivation_summary(open_run(spark, folder).reactivation_fact)
+    return reports.reactivation_summary(open_run(spark, folder, run_date).reactivation_fact)
 
 
 REACTIVATION_SUMMARY_SQL = f"""
@@ -119,12 +122,12 @@ FROM reactivations
 """
 
 
-def report_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def report_dashboard(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The five executive figures: customers, activity, abandoned, reactivated and amount."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     churn, reactivations = run.customer_facts()
     return reports.dashboard(
-        run.customer_dimension, run.transactions, churn, reactivations, RUN_DATE
+        run.customer_dimension, run.transactions, churn, reactivations, run_date
     )
 
 
@@ -141,9 +144,9 @@ figures(metrica, valor) AS (
 DASHBOARD_SQL = f"WITH {VIEWS_SQL}, {FIGURES_SQL} SELECT * FROM figures"
 
 
-def churn_rate_cube(spark: SparkSession, folder: str) -> DataFrame:
+def churn_rate_cube(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The churn rate for every combination of segment, city and age band."""
-    return reports.churn_rate_cube(open_run(spark, folder).customer_360)
+    return reports.churn_rate_cube(open_run(spark, folder, run_date).customer_360)
 
 
 CHURN_RATE_CUBE_SQL = f"""
@@ -157,9 +160,9 @@ GROUP BY CUBE (segmento_cliente, ciudad, age_band) HAVING count(*) > 0
 """
 
 
-def at_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
+def at_risk_customers(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each segment's 20 most valuable customers who are close to being abandoned."""
-    return reports.at_risk_customers(open_run(spark, folder).customer_360)
+    return reports.at_risk_customers(open_run(spark, folder, run_date).customer_360)
 
 
 AT_RISK_CUSTOMERS_SQL = f"""

@@ -1,5 +1,7 @@
 """Queries that follow customers through time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.operators import retention, timeline
@@ -20,18 +22,20 @@ statuses AS (
 )"""
 
 
-def monthly_status_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_status_snapshots(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each customer's churn status at every past month end."""
-    run = open_run(spark, folder)
-    return timeline.monthly_status(run.activity, run.known_ids, RUN_DATE).drop("previous_status")
+    run = open_run(spark, folder, run_date)
+    return timeline.monthly_status(run.activity, run.known_ids, run_date).drop("previous_status")
 
 
 MONTHLY_STATUS_SQL = f"WITH {VIEWS_SQL}, {STATUSES_SQL} SELECT * FROM statuses"
 
 
-def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_balances(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each account's last known balance at every month end, carried through idle months."""
-    return timeline.month_end_balances(open_run(spark, folder).activity, RUN_DATE)
+    return timeline.month_end_balances(open_run(spark, folder, run_date).activity, run_date)
 
 
 MONTH_END_BALANCES_SQL = f"""
@@ -43,10 +47,10 @@ WHERE saldo_cuenta IS NOT NULL GROUP BY id_cliente, month_end
 """
 
 
-def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def status_transitions(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Month-to-month moves between statuses, which give monthly churn and reactivation rates."""
-    run = open_run(spark, folder)
-    statuses = timeline.monthly_status(run.activity, run.known_ids, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    statuses = timeline.monthly_status(run.activity, run.known_ids, run_date)
     return timeline.status_transitions(statuses)
 
 
@@ -64,17 +68,19 @@ FROM moves GROUP BY month_end, from_status, to_status
 """
 
 
-def project_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+def project_status_mix(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each segment's expected active, inactive and abandoned customers for twelve months."""
-    run = open_run(spark, folder)
+    run = open_run(spark, folder, run_date)
     segments = run.master.select("id_cliente", "segmento_cliente")
-    statuses = timeline.monthly_status(run.activity, segments, RUN_DATE)
-    return timeline.project_statuses(statuses, RUN_DATE)
+    statuses = timeline.monthly_status(run.activity, segments, run_date)
+    return timeline.project_statuses(statuses, run_date)
 
 
-def rolling_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_active_customers(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """For every day, the customers active on it, in the last 30 days and in the last 60."""
-    return timeline.rolling_active(open_run(spark, folder).activity, RUN_DATE)
+    return timeline.rolling_active(open_run(spark, folder, run_date).activity, run_date)
 
 
 ROLLING_ACTIVE_SQL = f"""
@@ -92,10 +98,10 @@ FROM (SELECT fecha, unnest(range(length)) AS idle FROM stretches) GROUP BY 1
 """
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The share of each sign-up month's customers who transact in each later month."""
-    run = open_run(spark, folder)
-    return retention.cohort_retention(run.activity, run.master, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return retention.cohort_retention(run.activity, run.master, run_date)
 
 
 COHORT_RETENTION_SQL = f"""
@@ -111,10 +117,12 @@ FROM members JOIN active_days USING (id_cliente) WHERE fecha >= cohort_month GRO
 """
 
 
-def reactivation_before_after(spark: SparkSession, folder: str) -> DataFrame:
+def reactivation_before_after(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each returning customer's first 30 days back, beside their last 30 before leaving."""
-    run = open_run(spark, folder)
-    return retention.around_returns(run.activity, run.known_ids, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return retention.around_returns(run.activity, run.known_ids, run_date)
 
 
 AROUND_RETURNS_SQL = f"""
@@ -132,10 +140,10 @@ GROUP BY id_cliente, fecha_reactivacion, left_on
 """
 
 
-def churn_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def churn_threshold_sweep(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Abandonments and returns under thresholds other than 60 days, to test that rule."""
-    run = open_run(spark, folder)
-    return retention.threshold_sweep(run.activity, run.known_ids, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return retention.threshold_sweep(run.activity, run.known_ids, run_date)
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -154,10 +162,10 @@ SELECT *, n_returns / nullif(n_returns + n_abandoned, 0) AS return_rate FROM cou
 """
 
 
-def churn_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+def churn_survival_curve(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per segment, the share of customers not yet abandoned by days since their first activity."""
-    run = open_run(spark, folder)
-    return retention.survival_curve(run.episodes, run.customer_dimension, RUN_DATE)
+    run = open_run(spark, folder, run_date)
+    return retention.survival_curve(run.episodes, run.customer_dimension, run_date)
 
 
 SURVIVAL_CURVE_SQL = f"""

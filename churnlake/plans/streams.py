@@ -1,5 +1,7 @@
 """Queries that stream a table through a streaming job and return the table that it keeps."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.datasets import TRANSACTIONS
@@ -49,10 +51,12 @@ FROM verdicts WHERE reason IS NULL GROUP BY 1, 2
 """
 
 
-def stream_customer_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_status(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each customer's totals and churn status, kept current from the stream."""
     job = CustomerStatus(spark, scratch_folder(spark))
-    job.start(_transactions(spark, folder), RUN_DATE).awaitTermination()
+    job.start(_transactions(spark, folder), run_date).awaitTermination()
     return job.statuses.read()
 
 
@@ -104,11 +108,13 @@ FROM transactions WHERE fecha_transaccion IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_segment_sliding_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_segment_sliding_volume(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Each segment's volume over four-week windows that start every Monday."""
     job = SegmentVolume(spark, scratch_folder(spark))
-    customers = open_run(spark, folder).customer_dimension
-    job.start(_transactions(spark, folder), customers, RUN_DATE).awaitTermination()
+    customers = open_run(spark, folder, run_date).customer_dimension
+    job.start(_transactions(spark, folder), customers, run_date).awaitTermination()
     return job.windows.read()
 
 

@@ -6,10 +6,13 @@ from functools import cached_property, partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.functions.metrics import CHURN_DAYS
 from churnlake.operators import activity, customers, star
+from churnlake.operators.loads import run_dates
+from churnlake.operators.reports import LISTED_COLUMNS
 from churnlake.session import materialize, run_together
 
 
@@ -30,7 +33,7 @@ class Run:
     """Wires the operators together for one run date. Its properties are lazy DataFrames.
 
     The run date is the day from which ages and idle days are counted. Customers come from the
-    master snapshot of that same day, unless ``master_date`` names another.
+    master snapshot of ``master_date``, or else from the latest one up to the run date.
     """
 
     source: TypedTables
@@ -48,9 +51,16 @@ class Run:
         """Every load of the customer master. Each is complete in itself."""
         return self.source.read(CUSTOMERS.name)
 
+    @cached_property
+    def snapshot_date(self) -> date:
+        if self.master_date:
+            return self.master_date
+        so_far = self.snapshots.where(F.col("fecha_rutina") <= self.run_date)
+        return max(run_dates(so_far), default=self.run_date)
+
     @cached_property
     def master(self) -> DataFrame:
-        return customers.master_snapshot(self.snapshots, self.master_date or self.run_date)
+        return customers.master_snapshot(self.snapshots, self.snapshot_date)
 
     @cached_property
     def known_ids(self) -> DataFrame:
@@ -84,6 +94,17 @@ class Run:
     def reactivation_fact(self) -> DataFrame:
         return star.reactivation_fact(self.episodes, self.known_ids)
 
+    @cached_property
+    def churn_list(self) -> DataFrame:
+        """The churn fact with names and segments, from a single join."""
+        named = self.master.select(*LISTED_COLUMNS)
+        return star.churn_fact(self.totals, named, self.run_date, self.churn_days)
+
+    @cached_property
+    def return_list(self) -> DataFrame:
+        """The reactivation fact with names and segments, from a single join."""
+        return star.reactivation_fact(self.episodes, self.master.select(*LISTED_COLUMNS))
+
     def customer_facts(self) -> tuple[DataFrame, DataFrame]:
         """The churn and reactivation facts from one pass over the transactions, made now."""
         spells = materialize(self.episodes)

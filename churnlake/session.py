@@ -21,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task holds few run dates, so it can write each to its own file without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Jobs share most of their generated code. These two let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression dominates short queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def join(folder: str, *names: str) -> str:
@@ -10,6 +11,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file. Spark's default skips those a week old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class Files:
     """The few Hadoop file system calls that DataFrame readers and writers don't cover."""
 
@@ -22,6 +29,10 @@ class Files:
         system, target = self._resolve(path)
         return system.exists(target)
 
+    def is_folder(self, path: str) -> bool:
+        system, target = self._resolve(path)
+        return system.exists(target) and system.getFileStatus(target).isDirectory()
+
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         system, target = self._resolve(path)

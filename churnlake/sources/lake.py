@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnlake.functions.text import base_name
 from churnlake.session import scratch_folder
 from churnlake.sources import catalog
 from churnlake.sources.files import Files, join
@@ -63,10 +64,18 @@ class Layer:
         return self.read(name).where(F.col("fecha_rutina") == run_date).select(*columns)
 
     def run_versions(self, name: str) -> dict[date, str]:
-        """For each run date of a table, a label that changes whenever its files are rewritten."""
-        written_at = F.unix_millis(F.max("_metadata.file_modification_time"))
-        runs = self.read(name).groupBy("fecha_rutina").agg(written_at, F.count("*"))
-        return {day: f"{day}_{millis}_{rows}" for day, millis, rows in runs.collect()}
+        """For each run date of a table, a label that changes whenever its files are rewritten.
+
+        Every write gives its files new names, so listing them is enough and none is opened.
+        """
+        if not Files(self.spark).exists(self.path(name)):
+            return {}
+        files = self.spark.read.load(self.path(name), "binaryFile")
+        if "fecha_rutina" not in files.columns:
+            return {}
+        fingerprint = F.hex(F.bit_xor(F.xxhash64(base_name(F.col("path")))))
+        runs = files.groupBy("fecha_rutina").agg(fingerprint)
+        return {day: f"{day}_{label}" for day, label in runs.collect()}
 
     def write(self, name: str, rows: DataFrame, partitions: Sequence[str] = BY_RUN_DATE) -> int:
         """Store a delivery, register it, and return its row count.
@@ -167,5 +176,9 @@ class Lake:
     def layers(self) -> tuple[Layer, Layer, Layer]:
         return self.raw, self.typed, self.model
 
+    def stream_folder(self, name: str) -> str:
+        """Where a streaming job keeps its checkpoint and its tables."""
+        return join(self.root, "streams", name)
+
     def _layer(self, folder: str, prefix: str = "") -> Layer:
         return Layer(self.spark, join(self.root, folder), f"{self.name}_{folder}", prefix)

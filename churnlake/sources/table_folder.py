@@ -1,4 +1,4 @@
-"""A folder of raw tables, one ``<name>.parquet`` file or directory each."""
+"""A folder of raw Parquet tables, such as an export or a lake's raw layer."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.datasets import DATASETS
 from churnlake.operators.conform import type_columns
-from churnlake.sources.files import join
+from churnlake.sources.files import Files, file_stream, join
 
 # Tables with a fixed layout. Any other table's schema is taken from its files.
 SCHEMAS = {name: dataset.raw_schema for name, dataset in DATASETS.items()} | {
@@ -28,7 +28,9 @@ class TableFolder:
     folder: str
 
     def path(self, name: str) -> str:
-        return join(self.folder, f"{name}.parquet")
+        """The file or folder ``<name>.parquet`` if there is one, or else the folder ``<name>``."""
+        suffixed = join(self.folder, f"{name}.parquet")
+        return suffixed if Files(self.spark).exists(suffixed) else join(self.folder, name)
 
     def raw(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -41,6 +43,8 @@ class TableFolder:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = join(self.folder, f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        path = self.path(name)
+        if not Files(self.spark).is_folder(path):
+            # A file stream refuses the path of a single file, but takes a pattern that matches it.
+            path = join(self.folder, f"{{{name}.parquet}}")
+        return file_stream(self.spark).schema(SCHEMAS[name]).parquet(path)

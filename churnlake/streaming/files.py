@@ -1,14 +1,15 @@
-"""Ingest CSV uploads as they appear in the landing folder."""
+"""Ingest CSV uploads as they appear in the landing folder, or as they are announced."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import DATASETS, Dataset
-from churnlake.jobs.ingest import ingest_loads
+from churnlake.jobs.ingest import ingest_loads, ingest_notified, register_dataset
 from churnlake.jobs.land import latest_loads, upload_requests
-from churnlake.sources.files import join
+from churnlake.sources.files import file_stream, join
 from churnlake.sources.lake import Lake
 from churnlake.sources.landing import read_uploads
 from churnlake.streaming.sinks import StreamJob
@@ -22,29 +23,50 @@ class DatasetIngest(StreamJob):
     or whether the files of one upload fall into different batches.
     """
 
+    name = "dataset_ingest"
+
     def start(
         self, landing: str, dataset: Dataset, lake: Lake, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        lines = read_uploads(reader.option("maxFileAge", "36500d"), landing, dataset)
+        lines = read_uploads(file_stream(self.spark, files_per_batch), landing, dataset)
         ingest = partial(ingest_loads, landing, dataset, lake=lake, repeat=True)
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             ingest(latest_loads(upload_requests(batch)))
 
-        ingest([])
+        register_dataset(dataset, lake)
         return self._start(lines.select("uploaded_at", "upload_id"), store_batch)
 
 
+class NotifiedIngest(StreamJob):
+    """Lands and types the upload behind each valid notification, as soon as that arrives.
+
+    A late or redelivered notification never displaces a newer one's load, so neither the order
+    of notifications nor a replayed batch changes the lake.
+    """
+
+    name = "notified_ingest"
+
+    def start(
+        self, events: DataFrame, list_uploads: Callable[[], DataFrame], landing: str, lake: Lake
+    ) -> StreamingQuery:
+        """``list_uploads`` is called for every batch, so that it can show the newest uploads."""
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            ingest_notified(batch, list_uploads(), landing, lake)
+
+        for dataset in DATASETS.values():
+            register_dataset(dataset, lake)
+        return self._start(events, store_batch)
+
+
 def watch_landing(
     landing: str, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
     """Start, or resume, one ingest stream per dataset."""
+    folder = lake.stream_folder(DatasetIngest.name)
     return [
-        DatasetIngest(lake.spark, join(lake.root, "streams", name), interval).start(
+        DatasetIngest(lake.spark, join(folder, name), interval).start(
             landing, dataset, lake, files_per_batch
         )
         for name, dataset in DATASETS.items()

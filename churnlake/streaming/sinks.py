@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from churnlake.session import persisted
 from churnlake.sources.files import Files, join
-from churnlake.sources.lake import overwrite_partitions
+from churnlake.sources.lake import Lake, overwrite_partitions
 from churnlake.sources.versioned import VersionedTable
 
 
@@ -22,10 +23,17 @@ class StreamJob:
     ``"5 minutes"``, it processes what has arrived and then stops.
     """
 
+    name: ClassVar[str]
+
     spark: SparkSession
     folder: str
     interval: str | None = None
 
+    @classmethod
+    def in_lake(cls, lake: Lake, interval: str | None = None):
+        """The job at its usual place in a lake, to start it or to read its tables."""
+        return cls(lake.spark, lake.stream_folder(cls.name), interval)
+
     def path(self, name: str) -> str:
         return join(self.folder, name)
 
@@ -103,6 +111,10 @@ class UpsertedTable:
         A stop while partitions are being swapped could lose their unchanged rows. So the new
         partitions are first saved whole beside the table, and a replay publishes that copy.
         """
+        if not Files(self.spark).exists(self.path):
+            gathered = changes.hint("rebalance", self.partition)
+            overwrite_partitions(gathered, self.path, [self.partition])
+            return
         staged = VersionedTable(self.spark, join(self.path, ".staged", str(batch_id)))
         with persisted(changes):
             touched = [value for (value,) in changes.select(self.partition).distinct().collect()]

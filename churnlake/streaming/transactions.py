@@ -16,6 +16,7 @@ from churnlake.functions.dates import days_since
 from churnlake.functions.metrics import CHURN_DAYS, customer_status
 from churnlake.operators import activity
 from churnlake.session import persisted
+from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming.sinks import (
     AppendedTable,
@@ -32,6 +33,8 @@ class CustomerStatus(StreamJob):
     The job can be resumed with a later ``as_of``, which takes effect with the next batch.
     """
 
+    name = "customer_status"
+
     @cached_property
     def statuses(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path("statuses"))
@@ -63,6 +66,8 @@ class ReactivationAlerts(StreamJob):
     reduced before any shuffle and nothing runs in Python.
     """
 
+    name = "reactivation_alerts"
+
     @cached_property
     def alerts(self) -> AppendedTable:
         schema = (
@@ -113,6 +118,8 @@ class ReactivationAlerts(StreamJob):
 class DailyChannelTotals(StreamJob):
     """Keeps totals per day and channel. A late row corrects the day that it belongs to."""
 
+    name = "daily_channel_totals"
+
     @cached_property
     def totals(self) -> UpsertedTable:
         schema = (
@@ -142,6 +149,8 @@ class SegmentVolume(StreamJob):
     key and works whether or not the customer dimension is small enough to broadcast.
     """
 
+    name = "segment_volume"
+
     @cached_property
     def windows(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path("windows"))
@@ -168,3 +177,19 @@ class SegmentVolume(StreamJob):
             .drop("monday")
         )
         add_to_totals(self.windows, increments, ["window_start", "segmento_cliente"], batch_id)
+
+
+def follow_transactions(
+    transactions: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    lake: Lake,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Start, or resume, all four jobs in their folders of a lake."""
+    return [
+        CustomerStatus.in_lake(lake, interval).start(transactions, as_of),
+        ReactivationAlerts.in_lake(lake, interval).start(transactions),
+        DailyChannelTotals.in_lake(lake, interval).start(transactions),
+        SegmentVolume.in_lake(lake, interval).start(transactions, customers, as_of),
+    ]

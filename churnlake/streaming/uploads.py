@@ -14,6 +14,7 @@ from churnlake.datasets import CUSTOMERS, TRANSACTIONS, Dataset
 from churnlake.functions.text import base_name
 from churnlake.operators.events import validate_events
 from churnlake.session import persisted
+from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming.sinks import AppendedTable, StreamJob, UpsertedTable, add_to_totals
 
@@ -21,6 +22,8 @@ from churnlake.streaming.sinks import AppendedTable, StreamJob, UpsertedTable, a
 class UploadMonitor(StreamJob):
     """Counts distinct notifications per hour and outcome, and keeps the rejected ones."""
 
+    name = "upload_monitor"
+
     @cached_property
     def hourly(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path("hourly"))
@@ -39,7 +42,7 @@ class UploadMonitor(StreamJob):
             "reason",
             F.when(accepted, F.col("size_bytes")).otherwise(0).alias("size_bytes"),
         )
-        return self._start(verdicts.dropDuplicates(["event_id"]), self._store_batch)
+        return self._start(_first_deliveries(verdicts), self._store_batch, output_mode="update")
 
     def _store_batch(self, verdicts: DataFrame, batch_id: int) -> None:
         midnight = F.col("event_time").cast("date").cast("timestamp_ntz")
@@ -58,6 +61,8 @@ class UploadMonitor(StreamJob):
 class UploadReadiness(StreamJob):
     """Tracks when each bucket's two daily files came. The model can run once both have."""
 
+    name = "upload_readiness"
+
     @cached_property
     def readiness(self) -> UpsertedTable:
         schema = (
@@ -84,5 +89,27 @@ class UploadReadiness(StreamJob):
         return self._start(arrivals, self.readiness.upsert, output_mode="update")
 
 
+def follow_notifications(
+    events: DataFrame, lake: Lake, interval: str | None = None
+) -> list[StreamingQuery]:
+    """Start, or resume, both jobs in their folders of a lake."""
+    return [job.in_lake(lake, interval).start(events) for job in (UploadMonitor, UploadReadiness)]
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, once: in the first batch that holds it.
+
+    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation
+    merges them before the shuffle. A batch keeps its timestamp when it is replayed.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _first_arrival(dataset: Dataset) -> Column:
     return F.min(F.when(base_name(F.col("object_key")) == dataset.file_name, F.col("event_time")))

@@ -26,7 +26,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Rows sorted with nulls last. Floats are left out of the order, as they may differ a little."""
+    """Rows sorted with nulls last. Floats may differ a little, so they don't affect the order."""
 
     def key(row: tuple) -> list:
         return [(value is None, value) for value in row if not isinstance(value, float)]
