@@ -1,5 +1,7 @@
-"""Compare Spark results with DuckDB's."""
+"""Inspect Spark results and compare them with DuckDB's."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -16,8 +18,10 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    return connect(folder).sql(sql).fetchall()
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

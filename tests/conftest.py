@@ -48,3 +48,10 @@ def no_broadcasts(spark):
     """Make every table count as too large to broadcast, as most would on a real cluster."""
     with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def no_coalescing(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

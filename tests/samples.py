@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlake.datasets import CUSTOMERS, DATASETS, TRANSACTIONS
 from churnlake.operators.conform import type_columns
@@ -109,6 +110,12 @@ def event(event_id: int, at: str, body: str | None) -> tuple:
     return (event_id, datetime.fromisoformat(at), body)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows``, except that one of the tasks that compute them fails."""
+    survives = F.assert_true(F.spark_partition_id() == 0, "simulated stop").isNull()
+    return rows.coalesce(1).repartition(2).where(survives)
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below a folder. Their names differ with every write."""
     return set(Path(folder).rglob("part-*.parquet"))
