@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import TRANSACTIONS, dataset_for_table
-from churnlake.jobs import cataloging, incremental, land, model, scoring, typed
+from churnlake.jobs import cataloging, incremental, ingest, land, model, scoring, typed
 from churnlake.jobs.reporting import REPORTS, StoredModel, reconcile_lake
 from churnlake.operators.conform import type_columns
 from churnlake.operators.star import CHANNEL, TRANSACTION_TYPE, Categories
@@ -25,7 +25,7 @@ from churnlake.sources.files import file_stream
 from churnlake.sources.lake import Lake
 from churnlake.sources.results import save_result
 from churnlake.sources.table_folder import SCHEMAS
-from churnlake.streaming.files import NotifiedIngest, watch_landing
+from churnlake.streaming.files import LandingIngest, NotifiedIngest
 from churnlake.streaming.transactions import follow_transactions
 from churnlake.streaming.uploads import follow_notifications
 
@@ -69,6 +69,11 @@ def type_command(lake: Lake, args: Namespace) -> None:
     typed.type_run(args.database or lake.raw.database, args.table_name, args.run_date, lake.typed)
 
 
+def load_command(lake: Lake, args: Namespace) -> None:
+    """Land one CSV file and type it."""
+    ingest.ingest_file(args.input, args.file_name or args.input, lake, args.run_date)
+
+
 def backfill_command(lake: Lake, args: Namespace) -> None:
     """Type every load of a raw table, resuming an earlier attempt."""
     dataset = dataset_for_table(args.table_name)
@@ -84,13 +89,13 @@ def quarantine_command(lake: Lake, args: Namespace) -> None:
 def ingest_command(lake: Lake, args: Namespace) -> None:
     """Land and type the uploads that notifications announce."""
     job = NotifiedIngest.in_lake(lake, args.interval)
-    list_uploads = partial(lake.spark.read.parquet, args.uploads)
-    _await([job.start(_notifications(lake, args), list_uploads, args.landing, lake)])
+    known_uploads = partial(lake.spark.read.parquet, args.uploads)
+    _await([job.start(_notifications(lake, args), known_uploads, args.landing, lake)])
 
 
 def watch_command(lake: Lake, args: Namespace) -> None:
     """Land and type uploads as they appear in the landing folder."""
-    _await(watch_landing(args.landing, lake, args.interval))
+    _await([LandingIngest.in_lake(lake, args.interval).start(args.landing, lake)])
 
 
 def monitor_command(lake: Lake, args: Namespace) -> None:
@@ -184,6 +189,7 @@ def query_command(lake: Lake, args: Namespace) -> None:
 COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "land": (land_command, ["--input", "--file-name", "--run-date"]),
     "type": (type_command, ["--database", "--table-name", "--run-date"]),
+    "load": (load_command, ["--input", "--file-name", "--run-date"]),
     "backfill": (backfill_command, ["--table-name"]),
     "quarantine": (quarantine_command, ["--run-date"]),
     "ingest": (ingest_command, ["--landing", "--events", "--uploads", "--interval"]),

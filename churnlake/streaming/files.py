@@ -1,41 +1,38 @@
 """Ingest CSV uploads as they appear in the landing folder, or as they are announced."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlake.datasets import DATASETS, Dataset
-from churnlake.jobs.ingest import ingest_loads, ingest_notified, register_dataset
-from churnlake.jobs.land import latest_loads, upload_requests
-from churnlake.sources.files import file_stream, join
+from churnlake.datasets import DATASETS
+from churnlake.jobs.ingest import ingest_notified, ingest_requests, register_dataset
+from churnlake.jobs.land import upload_requests
+from churnlake.sources.files import file_stream
 from churnlake.sources.lake import Lake
-from churnlake.sources.landing import read_uploads
+from churnlake.sources.landing import list_uploads
 from churnlake.streaming.sinks import StreamJob
 
 
-class DatasetIngest(StreamJob):
-    """Lands and types the uploads of one dataset.
+class LandingIngest(StreamJob):
+    """Watches a landing folder, and lands and types each recognised upload.
 
-    A batch shows which uploads have data. Each day's latest is then loaded whole from the landing
-    folder, unless the lake holds a newer one. So it doesn't matter in which order uploads arrive,
-    or whether the files of one upload fall into different batches.
+    A batch names the new files. Each day's latest upload among them is read whole, as CSV with
+    its dataset's schema, unless the lake holds a newer one. So it doesn't matter in which order
+    uploads arrive, or whether the files of one upload fall into different batches.
     """
 
-    name = "dataset_ingest"
+    name = "landing_ingest"
 
-    def start(
-        self, landing: str, dataset: Dataset, lake: Lake, files_per_batch: int | None = None
-    ) -> StreamingQuery:
-        lines = read_uploads(file_stream(self.spark, files_per_batch), landing, dataset)
-        ingest = partial(ingest_loads, landing, dataset, lake=lake, repeat=True)
+    def start(self, landing: str, lake: Lake, files_per_batch: int | None = None) -> StreamingQuery:
+        uploads = list_uploads(file_stream(self.spark, files_per_batch), landing)
 
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            ingest(latest_loads(upload_requests(batch)))
+        def store_batch(requests: DataFrame, batch_id: int) -> None:
+            ingest_requests(requests, landing, lake, repeat=True)
 
-        register_dataset(dataset, lake)
-        return self._start(lines.select("uploaded_at", "upload_id"), store_batch)
+        for dataset in DATASETS.values():
+            register_dataset(dataset, lake)
+        return self._start(upload_requests(uploads), store_batch)
 
 
 class NotifiedIngest(StreamJob):
@@ -48,26 +45,13 @@ class NotifiedIngest(StreamJob):
     name = "notified_ingest"
 
     def start(
-        self, events: DataFrame, list_uploads: Callable[[], DataFrame], landing: str, lake: Lake
+        self, events: DataFrame, known_uploads: Callable[[], DataFrame], landing: str, lake: Lake
     ) -> StreamingQuery:
-        """``list_uploads`` is called for every batch, so that it can show the newest uploads."""
+        """``known_uploads`` is called for every batch, so that it can show the newest uploads."""
 
         def store_batch(batch: DataFrame, batch_id: int) -> None:
-            ingest_notified(batch, list_uploads(), landing, lake)
+            ingest_notified(batch, known_uploads(), landing, lake)
 
         for dataset in DATASETS.values():
             register_dataset(dataset, lake)
         return self._start(events, store_batch)
-
-
-def watch_landing(
-    landing: str, lake: Lake, interval: str | None = None, files_per_batch: int | None = None
-) -> list[StreamingQuery]:
-    """Start, or resume, one ingest stream per dataset."""
-    folder = lake.stream_folder(DatasetIngest.name)
-    return [
-        DatasetIngest(lake.spark, join(folder, name), interval).start(
-            landing, dataset, lake, files_per_batch
-        )
-        for name, dataset in DATASETS.items()
-    ]

@@ -5,8 +5,10 @@ import random
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from churnlake.operators.conform import type_columns
 from churnlake.operators.star import Categories
 from churnlake.run import Run
 from churnlake.session import small_frame
+from churnlake.sources.files import file_stream
 from churnlake.sources.landing import upload_folder
 from churnlake.sources.table_folder import SCHEMAS
 
@@ -93,6 +96,21 @@ def write_parquet(rows: DataFrame, path: Path) -> None:
     pq.write_table(rows.toArrow(), path)
 
 
+class Feed:
+    """A folder that receives one of the input tables, a file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str):
+        self._spark, self._folder, self._table = spark, folder, table
+        folder.mkdir()
+
+    def add(self, rows) -> None:
+        number = len(list(self._folder.iterdir()))
+        write_parquet(frame(self._spark, self._table, rows), self._folder / f"{number}.parquet")
+
+    def stream(self) -> DataFrame:
+        return file_stream(self._spark).schema(SCHEMAS[self._table]).parquet(str(self._folder))
+
+
 def upload(landing: str, upload_id: int, key: str, at: str, *lines: str, part: int = 0) -> None:
     """Put a CSV file with a header and these lines in a landing folder."""
     folder = Path(upload_folder(landing, key, datetime.fromisoformat(at), upload_id))
@@ -116,6 +134,14 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1).repartition(2).where(survives)
 
 
+@contextmanager
+def stopping_at(owner, step: str):
+    """Make the enclosed job stop when it reaches a function of a module or class."""
+    with patch.object(owner, step, side_effect=RuntimeError("simulated stop")):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below a folder. Their names differ with every write."""
     return set(Path(folder).rglob("part-*.parquet"))
