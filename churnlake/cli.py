@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import TRANSACTIONS, dataset_for_table
 from churnlake.jobs import cataloging, incremental, ingest, land, model, scoring, typed
+from churnlake.jobs.live_tables import LIVE_TABLES
 from churnlake.jobs.reporting import REPORTS, StoredModel, reconcile_lake
 from churnlake.operators.conform import type_columns
 from churnlake.operators.star import CHANNEL, TRANSACTION_TYPE, Categories
@@ -52,6 +53,7 @@ OPTIONS = {
     "--interval": {"help": "such as '5 minutes'; by default, stop once nothing is left"},
     "--results": {"help": "a new folder to save all rows in as CSV; by default, show the first"},
     "report": {"choices": sorted(REPORTS)},
+    "table": {"choices": sorted(LIVE_TABLES)},
     "query": {"choices": sorted(ready_made_queries()), "metavar": "query", "help": "%(choices)s"},
     "statement": {"help": "Spark SQL; model tables need no database name"},
 }
@@ -111,7 +113,7 @@ def follow_command(lake: Lake, args: Namespace) -> None:
 
 
 def merge_command(lake: Lake, args: Namespace) -> None:
-    """Merge new loads into the running totals and the table of all customers ever listed."""
+    """Merge new and corrected loads into the running totals, returns and list of customers."""
     incremental.merge_new_loads(lake, args.run_date)
 
 
@@ -168,6 +170,11 @@ def report_command(lake: Lake, args: Namespace) -> None:
     _deliver(REPORTS[args.report](StoredModel(lake.model, args.run_date)), args)
 
 
+def show_command(lake: Lake, args: Namespace) -> None:
+    """Read a table that merges or a stream keep current."""
+    _deliver(LIVE_TABLES[args.table](lake), args)
+
+
 def sql_command(lake: Lake, args: Namespace) -> None:
     """Run SQL on the stored model of one run date."""
     StoredModel(lake.model, args.run_date).publish(lake.name)
@@ -206,6 +213,7 @@ COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "crawl": (crawl_command, []),
     "stats": (stats_command, ["--table-name", "--results"]),
     "report": (report_command, ["report", "--run-date", "--results"]),
+    "show": (show_command, ["table", "--results"]),
     "sql": (sql_command, ["statement", "--run-date", "--results"]),
     "query": (query_command, ["query", "--tables", *RUN_OPTIONS, "--results"]),
 }

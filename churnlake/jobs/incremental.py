@@ -1,38 +1,44 @@
 """Merge new loads into stored tables instead of rereading history.
 
 Every merge commits a new version of a ``VersionedTable``, and applying it again changes nothing.
+``loads`` maps each offered run date to a label of its content, as ``Layer.run_versions`` does.
+A load that comes again under another label has been corrected.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import CUSTOMERS, TRANSACTIONS
-from churnlake.operators import activity, star
-from churnlake.operators.customers import ATTRIBUTES, master_snapshot
+from churnlake.operators import running, star
+from churnlake.run import Run
 from churnlake.session import materialize_measuring
 from churnlake.sources.files import join
 from churnlake.sources.lake import Lake
-from churnlake.sources.versioned import VersionedTable
+from churnlake.sources.versioned import Version, VersionedTable
+
+logger = logging.getLogger(__name__)
 
 RUNNING_TOTALS = "actividad_clientes"
+RUNNING_EPISODES = "episodios_clientes"
+REACTIVATIONS = "reactivaciones"
 ALL_CUSTOMERS = "maestra_acumulada"
+
 REACTIVATION_KEY = ("id_cliente", "fecha_reactivacion")
+BEFORE_ANY_LOAD = date(1970, 1, 1)
 
 
 def merge_new_loads(lake: Lake, as_of: date) -> None:
-    """Bring a lake's running totals and its table of all customers up to its typed layer.
-
-    A load is merged once. Correcting it afterwards doesn't reach these two tables.
-    """
-    transactions, snapshots = lake.typed.read(TRANSACTIONS.name), lake.typed.read(CUSTOMERS.name)
-    loads = list(lake.typed.run_versions(TRANSACTIONS.name))
-    merge_activity(merged_table(lake, RUNNING_TOTALS), transactions, loads, as_of)
-    all_customers = merged_table(lake, ALL_CUSTOMERS)
-    for load in sorted(lake.typed.run_versions(CUSTOMERS.name)):
-        upsert_master(all_customers, snapshots, load)
+    """Bring a lake's totals, returns and table of all customers up to its typed layer."""
+    run, table = Run(lake.typed, as_of), partial(merged_table, lake)
+    loads = lake.typed.run_versions(TRANSACTIONS.name)
+    merge_activity(table(RUNNING_TOTALS), run.transactions, loads, as_of)
+    merge_reactivations(table(REACTIVATIONS), table(RUNNING_EPISODES), run, loads)
+    upsert_master(table(ALL_CUSTOMERS), run.snapshots, lake.typed.run_versions(CUSTOMERS.name))
 
 
 def merged_table(lake: Lake, name: str) -> VersionedTable:
@@ -40,31 +46,53 @@ def merged_table(lake: Lake, name: str) -> VersionedTable:
     return VersionedTable(lake.spark, join(lake.root, "merged", name))
 
 
+def final_loads(run_dates: Iterable[date]) -> dict[date, str]:
+    """The ``loads`` of a source that never corrects one."""
+    return dict.fromkeys(run_dates, "final")
+
+
 def merge_activity(
-    table: VersionedTable, transactions: DataFrame, loads: Sequence[date], as_of: date
+    table: VersionedTable, transactions: DataFrame, loads: Mapping[date, str], as_of: date
 ) -> list[date]:
-    """Add the ``loads`` that the stored per-customer totals don't include yet, and return them.
+    """Merge ``loads`` into stored per-customer totals, and return the run dates that were read.
 
-    Only those loads and the stored totals are read. A row dated after ``as_of`` is held apart
-    until its day comes, so the totals stay equal to those of a full pass as the date moves on.
+    The table's ``running.due_rows`` always equal the totals of one pass over all merged loads.
     """
-    notes = table.notes()
-    merged = notes.get("loads", [])
-    new_loads = sorted({load for load in loads if load.isoformat() not in merged})
-    if as_of.isoformat() < notes.get("as_of", ""):
-        raise ValueError(f"the totals already count activity up to {notes['as_of']}")
-    if new_loads or as_of.isoformat() != notes.get("as_of"):
-        delivered = transactions.where(F.col("fecha_rutina").isin(new_loads))
-        added = activity.running_totals(delivered, as_of)
-        totals = activity.settle_totals(table.read_like(added).unionByName(added), as_of)
-        merged = merged + [load.isoformat() for load in new_loads]
-        table.commit(totals, loads=merged, as_of=as_of.isoformat())
-    return new_loads
+    summarize = partial(running.partial_totals, as_of=as_of)
+    settle = partial(running.settle_totals, as_of=as_of)
+    return _merge_loads(table, transactions, loads, summarize, settle, as_of)
+
 
+def merge_reactivations(
+    fact: VersionedTable, episodes: VersionedTable, run: Run, loads: Mapping[date, str]
+) -> DataFrame:
+    """Bring a stored reactivation fact up to a run, and return the changes of ``merge_fact``.
 
-def merged_activity(table: VersionedTable) -> DataFrame:
-    """One row per customer from the table that ``merge_activity`` keeps."""
-    return table.read().where(F.col("due_on").isNull()).drop("due_on")
+    The fact follows from the ``episodes`` table, into which the loads are merged first. A late
+    row that falls in an absence joins two episodes there, and so cancels a return.
+    """
+    rule = {"as_of": run.run_date, "churn_days": run.churn_days}
+    summarize = partial(running.partial_episodes, **rule)
+    settle = partial(running.settle_episodes, **rule)
+    # Under another threshold, what was merged before is as outdated as a corrected load.
+    labelled = {load: f"{label} at {run.churn_days} days" for load, label in loads.items()}
+    _merge_loads(episodes, run.transactions, labelled, summarize, settle, run.run_date)
+    returns = star.reactivation_fact(running.due_rows(episodes.read()), run.known_ids)
+    return merge_fact(fact, returns, REACTIVATION_KEY)
+
+
+def upsert_master(
+    table: VersionedTable, snapshots: DataFrame, loads: Mapping[date, str]
+) -> list[date]:
+    """Apply snapshots to a table of every customer ever listed, and return those that were read.
+
+    A customer keeps the attributes of the latest snapshot that lists them, in whatever order the
+    snapshots are applied. One who is absent from the latest snapshot stays, as not ``is_current``.
+    """
+    applied = map(date.fromisoformat, table.notes().get("loads", {}))
+    latest_load = max([*applied, *loads], default=BEFORE_ANY_LOAD)
+    settle = partial(running.settle_customers, latest_load=latest_load)
+    return _merge_loads(table, snapshots, loads, running.listed_customers, settle, latest_load)
 
 
 def merge_fact(table: VersionedTable, fact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,38 +119,10 @@ def merge_fact(table: VersionedTable, fact: DataFrame, keys: Sequence[str]) -> D
     changes, n_changed = materialize_measuring(changes, F.count_if(F.col("change_type") != "keep"))
     if n_changed or not table.exists():
         table.commit(changes.where(F.col("change_type") != "delete").select(*fact.columns))
+    logger.info("merged %d changes into %s", n_changed, table.path)
     return changes
 
 
-def upsert_master(table: VersionedTable, snapshots: DataFrame, load: date) -> None:
-    """Apply one snapshot of the typed master to a table of every customer ever listed.
-
-    A customer keeps the attributes of the latest snapshot that lists them, in whatever order the
-    snapshots are applied. One who is absent from the latest snapshot stays, as not ``is_current``.
-    """
-    applied = table.notes().get("loads", [])
-    if load.isoformat() in applied:
-        return
-    latest_load = max([load, *map(date.fromisoformat, applied)])
-    listed = master_snapshot(snapshots, load).withColumns(
-        {"first_load": F.lit(load), "last_load": F.lit(load)}
-    )
-    customers = (
-        table.read_like(listed)
-        .drop("is_current")
-        .unionByName(listed)
-        .groupBy("id_cliente")
-        .agg(
-            F.max_by(F.struct(*ATTRIBUTES), "last_load").alias("latest"),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-        .select("id_cliente", "latest.*", "first_load", "last_load")
-        .withColumn("is_current", F.col("last_load") == latest_load)
-    )
-    table.commit(customers, loads=[*applied, load.isoformat()])
-
-
 def extend_dimension(
     table: VersionedTable, transactions: DataFrame, label: star.Label, categories: DataFrame
 ) -> None:
@@ -136,3 +136,38 @@ def extend_dimension(
     added = star.assign_keys(used.join(stored, label.column, "left_anti"), label, highest_key)
     extended = star.with_category(stored.unionByName(added), label, categories)
     table.commit(extended.select(label.key, label.column, "categoria", "first_load"))
+
+
+def _merge_loads(
+    table: VersionedTable,
+    source: DataFrame,
+    loads: Mapping[date, str],
+    summarize: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame], DataFrame],
+    as_of: date,
+) -> list[date]:
+    """Summarize the loads that the table lacks and settle them with its rows.
+
+    A load can't be taken out of a summary again. So after a correction, the merge starts from
+    the newest version that doesn't hold the replaced load, or from nothing if none is left.
+    """
+    noted = table.notes()
+    if as_of.isoformat() < noted.get("as_of", ""):
+        raise ValueError(f"{table.path} already counts activity up to {noted['as_of']}")
+    wanted = noted.get("loads", {}) | {load.isoformat(): label for load, label in loads.items()}
+    notes = {"loads": wanted, "as_of": as_of.isoformat()}
+    if notes == noted:
+        return []
+
+    def is_still_valid(version: Version) -> bool:
+        return version.notes["loads"].items() <= wanted.items()
+
+    base = next(filter(is_still_valid, table.history()), None)
+    included = base.notes["loads"] if base else {}
+    missing = sorted(date.fromisoformat(load) for load in wanted if load not in included)
+    rows = summarize(source.where(F.col("fecha_rutina").isin(missing)))
+    if base:
+        rows = rows.unionByName(table.read(base).select(*rows.columns))
+    table.commit(settle(rows), **notes)
+    logger.info("merged %d loads into %s", len(missing), table.path)
+    return missing

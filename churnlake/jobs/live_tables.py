@@ -1,0 +1,29 @@
+"""Read the tables that merges and streams keep current in a lake."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from churnlake.jobs.incremental import ALL_CUSTOMERS, REACTIVATIONS, RUNNING_TOTALS, merged_table
+from churnlake.operators.running import due_rows
+from churnlake.sources.lake import Lake
+from churnlake.streaming.transactions import (
+    CustomerStatus,
+    DailyChannelTotals,
+    ReactivationAlerts,
+    SegmentVolume,
+)
+from churnlake.streaming.uploads import UploadMonitor, UploadReadiness
+
+LIVE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
+    "customer-totals": lambda lake: due_rows(merged_table(lake, RUNNING_TOTALS).read()),
+    "reactivations": lambda lake: merged_table(lake, REACTIVATIONS).read(),
+    "all-customers": lambda lake: merged_table(lake, ALL_CUSTOMERS).read(),
+    "customer-status": lambda lake: CustomerStatus.in_lake(lake).statuses.read(),
+    "return-alerts": lambda lake: ReactivationAlerts.in_lake(lake).alerts.read(),
+    "channel-totals": lambda lake: DailyChannelTotals.in_lake(lake).totals.read(),
+    "segment-volume": lambda lake: SegmentVolume.in_lake(lake).windows.read(),
+    "hourly-uploads": lambda lake: UploadMonitor.in_lake(lake).hourly.read(),
+    "dead-letters": lambda lake: UploadMonitor.in_lake(lake).dead_letters.read(),
+    "upload-readiness": lambda lake: UploadReadiness.in_lake(lake).readiness.read(),
+}

@@ -57,12 +57,12 @@ def build_star_schema(
         return dict(zip(tables, run_together(target.spark, writes)))
 
     def store_customer_tables() -> dict[str, int]:
-        churn, reactivations = run.customer_facts()
+        shared = run.in_one_pass()
         return store(
             {
-                CUSTOMER_DIMENSION: run.customer_dimension,
-                CHURN_FACT: churn,
-                REACTIVATION_FACT: reactivations,
+                CUSTOMER_DIMENSION: shared.customer_dimension,
+                CHURN_FACT: shared.churn_fact,
+                REACTIVATION_FACT: shared.reactivation_fact,
             }
         )
 
@@ -111,7 +111,7 @@ def refresh_lake(
     Only new uploads are landed and typed. It is safe to run again, also after a stop.
     """
     ingest_landing(landing, lake)
-    run = Run(lake.typed, run_date, master_date)
+    run = Run(lake.typed, run_date, master_date).in_one_pass()
     build_customer_360(run, lake.typed)
     update_star_schema(run, categories, lake)
     return StoredModel(lake.model, run_date)

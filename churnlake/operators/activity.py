@@ -29,16 +29,20 @@ def dated_rows(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("fecha_transaccion", evaluate_once(day)).where(day.isNotNull())
 
 
+def identified_rows(transactions: DataFrame) -> DataFrame:
+    """The typed transactions that have both a valid date and an id."""
+    return dated_rows(transactions).where(F.col("id_cliente").isNotNull())
+
+
 def select_activity(transactions: DataFrame, as_of: date | Column) -> DataFrame:
     """The typed transactions that count as activity: those with an id and a date up to ``as_of``.
 
     There is no transaction id to tell a repeat from a second purchase, so repeats count.
     """
-    identified = dated_rows(transactions).where(F.col("id_cliente").isNotNull())
-    return identified.where(F.col("fecha_transaccion") <= as_of)
+    return identified_rows(transactions).where(F.col("fecha_transaccion") <= as_of)
 
 
-def customer_totals(activity: DataFrame, *also_by: str) -> DataFrame:
+def customer_totals(activity: DataFrame, *also_by: Column) -> DataFrame:
     """Per customer: transaction count, total amount, first and last day, and latest load."""
     return activity.groupBy("id_cliente", *also_by).agg(
         F.count("*").alias("total_transacciones"),
@@ -49,29 +53,6 @@ def customer_totals(activity: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def running_totals(transactions: DataFrame, as_of: date) -> DataFrame:
-    """``customer_totals`` for jobs that see each transaction only once.
-
-    A transaction dated after ``as_of`` isn't activity yet, but will be. It is totalled in a row
-    of its own, with that date as ``due_on``. The customer's current totals have a null one.
-    """
-    day = F.col("fecha_transaccion")
-    dated = dated_rows(transactions).where(F.col("id_cliente").isNotNull())
-    return customer_totals(dated.withColumn("due_on", F.when(day > as_of, day)), "due_on")
-
-
-def settle_totals(partial_totals: DataFrame, as_of: date) -> DataFrame:
-    """Fold together each customer's ``running_totals`` rows that are due by ``as_of``."""
-    still_due_on = F.when(F.col("due_on") > as_of, F.col("due_on")).alias("due_on")
-    return partial_totals.groupBy("id_cliente", still_due_on).agg(
-        F.sum("total_transacciones").alias("total_transacciones"),
-        total("monto_total").alias("monto_total"),
-        F.min("primera_transaccion").alias("primera_transaccion"),
-        F.max("ultima_transaccion").alias("ultima_transaccion"),
-        F.max("last_load").alias("last_load"),
-    )
-
-
 def active_days(activity: DataFrame) -> DataFrame:
     """One row per customer and active day, with the gap since the previous one."""
     return (
@@ -135,9 +116,10 @@ def episodes(activity: DataFrame, as_of: date, churn_days: int = CHURN_DAYS) ->
 
 
 def episode_totals(spells: DataFrame) -> DataFrame:
-    """Per-customer totals from ``episodes``, which saves a second pass over the transactions."""
+    """``customer_totals`` without the latest load, from ``episodes`` instead of transactions."""
     return spells.groupBy("id_cliente").agg(
         F.sum("n_transactions").alias("total_transacciones"),
         total("amount").alias("monto_total"),
+        F.min("first_date").alias("primera_transaccion"),
         F.max("last_date").alias("ultima_transaccion"),
     )

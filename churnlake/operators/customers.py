@@ -1,8 +1,9 @@
 """The customer master and the unified view built on it."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import CUSTOMERS
@@ -12,31 +13,38 @@ from churnlake.functions.metrics import CHURN_DAYS, age, customer_status, monthl
 ATTRIBUTES = [name for name in CUSTOMERS.columns if name != "id_cliente"]
 
 
-def resolve_repeats(customers: DataFrame) -> DataFrame:
-    """One row per id in each snapshot of the typed master. Rows without an id are dropped.
+def preferred_attributes(*above_all: Column) -> Column:
+    """An aggregate that picks the attributes of one of an id's rows, as a struct.
 
-    The row with the latest sign-up wins, then the one with the smallest other attributes, nulls
-    last throughout. It is an aggregate, so an id repeated millions of times is reduced map-side.
+    The row with the smallest ``above_all`` wins, then the one with the latest sign-up, then the
+    one with the smallest other attributes, nulls last throughout.
     """
     preferences = [
+        *above_all,
         -F.unix_date("fecha_alta_cliente"),
         *(F.col(name) for name in ATTRIBUTES if name != "fecha_alta_cliente"),
     ]
     rank = F.struct(*(part for value in preferences for part in (value.isNull(), value)))
+    return F.min_by(F.struct(*ATTRIBUTES), rank)
+
+
+def resolve_repeats(customers: DataFrame, within: Sequence[str] = ("fecha_rutina",)) -> DataFrame:
+    """One row per id ``within`` each snapshot of the typed master. Rows without an id are dropped.
+
+    It is an aggregate, so an id that is repeated millions of times is reduced map-side.
+    """
     return (
         customers.where(F.col("id_cliente").isNotNull())
-        .groupBy("id_cliente", "fecha_rutina")
-        .agg(F.min_by(F.struct(*ATTRIBUTES), rank).alias("chosen"))
-        .select("id_cliente", "chosen.*", "fecha_rutina")
+        .groupBy("id_cliente", *within)
+        .agg(preferred_attributes().alias("chosen"))
+        .select("id_cliente", "chosen.*", *within)
     )
 
 
 def master_snapshot(customers: DataFrame, snapshot_date: date) -> DataFrame:
     """The customers of one load of the typed master, one row per id."""
-    snapshot = customers.where(F.col("fecha_rutina") == snapshot_date)
-    # As a constant the date drops out of the grouping, so later joins on the id reuse the shuffle.
-    snapshot = snapshot.withColumn("fecha_rutina", F.lit(snapshot_date))
-    return resolve_repeats(snapshot).drop("fecha_rutina")
+    # Grouping by the id alone lets a later join on the id reuse this shuffle.
+    return resolve_repeats(customers.where(F.col("fecha_rutina") == snapshot_date), within=())
 
 
 def customer_360(

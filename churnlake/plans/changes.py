@@ -1,12 +1,13 @@
 """Queries about change over loads: merges into stored tables and the history of the master."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.jobs import incremental
-from churnlake.operators import activity, master_history, star
+from churnlake.operators import master_history, star
 from churnlake.operators.loads import run_dates
 from churnlake.plans.inputs import (
     RUN_DATE,
@@ -29,11 +30,11 @@ def merge_reactivation_fact(
 ) -> DataFrame:
     """What happens to each stored return when the fact moves from an earlier run to this one."""
     run = open_run(spark, folder, run_date)
-    arrived = run.transactions.where(F.col("fecha_rutina") <= earlier_run)
-    spells = activity.episodes(activity.select_activity(arrived, earlier_run), earlier_run)
-    table = VersionedTable(spark, scratch_folder(spark))
-    table.commit(star.reactivation_fact(spells, run.known_ids))
-    return incremental.merge_fact(table, run.reactivation_fact, incremental.REACTIVATION_KEY)
+    fact, episodes = (VersionedTable(spark, scratch_folder(spark)) for _ in range(2))
+    loads = incremental.final_loads(run_dates(run.transactions))
+    arrived = incremental.final_loads(load for load in loads if load <= earlier_run)
+    incremental.merge_reactivations(fact, episodes, replace(run, run_date=earlier_run), arrived)
+    return incremental.merge_reactivations(fact, episodes, run, loads)
 
 
 REACTIVATION_CHANGES_SQL = f"""
@@ -65,14 +66,13 @@ FROM old_fact FULL JOIN reactivations AS new USING (id_cliente, fecha_reactivaci
 """
 
 
-def upsert_customer_master(
-    spark: SparkSession, folder: str, run_date: date = RUN_DATE
-) -> DataFrame:
+def upsert_customer_master(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer ever listed, after applying the master's snapshots one by one."""
     snapshots = open_snapshots(spark, folder)
     table = VersionedTable(spark, scratch_folder(spark))
-    for load in run_dates(snapshots) or [run_date]:
-        incremental.upsert_master(table, snapshots, load)
+    deliveries = [incremental.final_loads([load]) for load in run_dates(snapshots)]
+    for delivery in deliveries or [{}]:
+        incremental.upsert_master(table, snapshots, delivery)
     return table.read()
 
 

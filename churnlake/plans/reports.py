@@ -124,10 +124,9 @@ FROM reactivations
 
 def report_dashboard(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The five executive figures: customers, activity, abandoned, reactivated and amount."""
-    run = open_run(spark, folder, run_date)
-    churn, reactivations = run.customer_facts()
+    run = open_run(spark, folder, run_date).in_one_pass()
     return reports.dashboard(
-        run.customer_dimension, run.transactions, churn, reactivations, run_date
+        run.customer_dimension, run.transactions, run.churn_fact, run.reactivation_fact, run_date
     )
 
 

@@ -1,6 +1,6 @@
 """The lake as seen on one run date: typed inputs, and every view that follows from them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 from typing import NamedTuple, Protocol
@@ -40,6 +40,15 @@ class Run:
     run_date: date
     master_date: date | None = None
     churn_days: int = CHURN_DAYS
+    keeps_episodes: bool = False
+
+    def in_one_pass(self) -> "Run":
+        """The same run for a job that needs several of its per-customer views.
+
+        The first of them to be asked for scans the history and keeps the episodes in the shared
+        folder. The totals, the unified view and both customer facts then follow from those.
+        """
+        return self if self.keeps_episodes else replace(self, keeps_episodes=True)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -72,11 +81,14 @@ class Run:
 
     @cached_property
     def totals(self) -> DataFrame:
+        if self.keeps_episodes:
+            return activity.episode_totals(self.episodes)
         return activity.customer_totals(self.activity)
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return activity.episodes(self.activity, self.run_date, self.churn_days)
+        episodes = activity.episodes(self.activity, self.run_date, self.churn_days)
+        return materialize(episodes) if self.keeps_episodes else episodes
 
     @cached_property
     def customer_360(self) -> DataFrame:
@@ -105,15 +117,6 @@ class Run:
         """The reactivation fact with names and segments, from a single join."""
         return star.reactivation_fact(self.episodes, self.master.select(*LISTED_COLUMNS))
 
-    def customer_facts(self) -> tuple[DataFrame, DataFrame]:
-        """The churn and reactivation facts from one pass over the transactions, made now."""
-        spells = materialize(self.episodes)
-        totals = activity.episode_totals(spells)
-        return (
-            star.churn_fact(totals, self.known_ids, self.run_date, self.churn_days),
-            star.reactivation_fact(spells, self.known_ids),
-        )
-
     def transaction_dimensions(self, categories: star.Categories) -> TransactionDimensions:
         """The time, channel and type dimensions from one pass over the transactions, made now."""
         values = materialize(star.dimension_values(self.transactions))

@@ -2,6 +2,8 @@
 
 import json
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,12 @@ from churnlake.sources.files import Files, join
 COMMIT_FILE = "_commit.json"
 
 
+class Version(NamedTuple):
+    folder: str
+    schema: StructType
+    notes: dict
+
+
 class VersionedTable:
     """A table with one writer, stored as numbered folders of which the newest complete one counts.
 
@@ -31,16 +39,22 @@ class VersionedTable:
         self._keep = keep
         self._written: list[str] = []
 
+    def history(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
+        for folder in map(self._folder, sorted(self._numbers(), reverse=True)):
+            if self._files.exists(join(folder, COMMIT_FILE)):
+                commit = json.loads(self._files.read_text(join(folder, COMMIT_FILE)))
+                yield Version(folder, StructType.fromJson(commit["schema"]), commit["notes"])
+
     def exists(self) -> bool:
         return self._current() is not None
 
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        folder = self._current()
-        if folder is None:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one."""
+        version = version or self._current()
+        if version is None:
             raise FileNotFoundError(f"{self.path} has no complete version")
-        schema = StructType.fromJson(self._commit_of(folder)["schema"])
-        return self._spark.read.schema(schema).parquet(folder)
+        return self._spark.read.schema(version.schema).parquet(version.folder)
 
     def read_like(self, template: DataFrame) -> DataFrame:
         """The current rows; before the first commit, no rows with the columns of ``template``."""
@@ -48,8 +62,8 @@ class VersionedTable:
 
     def notes(self) -> dict:
         """What was noted with the current version."""
-        folder = self._current()
-        return self._commit_of(folder)["notes"] if folder else {}
+        version = self._current()
+        return version.notes if version else {}
 
     def commit(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the current version. They may be derived from the one before."""
@@ -67,9 +81,8 @@ class VersionedTable:
         while len(self._written) > keep:
             self._files.remove_own_folder(self._written.pop(0))
 
-    def _current(self) -> str | None:
-        newest_first = map(self._folder, sorted(self._numbers(), reverse=True))
-        return next((f for f in newest_first if self._files.exists(join(f, COMMIT_FILE))), None)
+    def _current(self) -> Version | None:
+        return next(self.history(), None)
 
     def _numbers(self) -> list[int]:
         names = self._files.names(self.path)
@@ -77,6 +90,3 @@ class VersionedTable:
 
     def _folder(self, number: int) -> str:
         return join(self.path, f"v{number:08d}")
-
-    def _commit_of(self, folder: str) -> dict:
-        return json.loads(self._files.read_text(join(folder, COMMIT_FILE)))

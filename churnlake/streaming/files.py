@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlake.datasets import DATASETS
 from churnlake.jobs.ingest import ingest_notified, ingest_requests, register_dataset
 from churnlake.jobs.land import upload_requests
-from churnlake.sources.files import file_stream
 from churnlake.sources.lake import Lake
-from churnlake.sources.landing import list_uploads
+from churnlake.sources.landing import watch_uploads
 from churnlake.streaming.sinks import StreamJob
 
 
@@ -25,7 +24,7 @@ class LandingIngest(StreamJob):
     name = "landing_ingest"
 
     def start(self, landing: str, lake: Lake, files_per_batch: int | None = None) -> StreamingQuery:
-        uploads = list_uploads(file_stream(self.spark, files_per_batch), landing)
+        uploads = watch_uploads(self.spark, landing, files_per_batch)
 
         def store_batch(requests: DataFrame, batch_id: int) -> None:
             ingest_requests(requests, landing, lake, repeat=True)

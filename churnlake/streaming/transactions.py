@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlake.functions.amounts import total
 from churnlake.functions.dates import days_since
 from churnlake.functions.metrics import CHURN_DAYS, customer_status
-from churnlake.operators import activity
+from churnlake.operators import activity, running
 from churnlake.session import persisted
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
@@ -41,12 +41,12 @@ class CustomerStatus(StreamJob):
 
     def start(self, transactions: DataFrame, as_of: date) -> StreamingQuery:
         # The whole state is published, since a status also changes when a customer does nothing.
-        totals = activity.running_totals(transactions, as_of)
+        totals = running.partial_totals(transactions, as_of)
         return self._start(totals, partial(self._publish, as_of), output_mode="complete")
 
     def _publish(self, as_of: date, totals: DataFrame, batch_id: int) -> None:
         idle_days = days_since("ultima_transaccion", as_of)
-        current = activity.settle_totals(totals, as_of).where(F.col("due_on").isNull())
+        current = running.due_rows(running.settle_totals(totals, as_of))
         statuses = current.select(
             "id_cliente",
             "total_transacciones",

@@ -56,8 +56,8 @@ def test_both_facts_count_from_exactly_60_days(run):
         ("C1", 280, TODAY, 1, 10),
         ("C5", 121, date(2024, 6, 1), 1, 60),
     ]
-    assert [rows_of(run.churn_fact), rows_of(run.reactivation_fact)] == [churned, returns]
-    assert list(map(rows_of, run.customer_facts())) == [churned, returns]
+    for views in (run, run.in_one_pass()):
+        assert [rows_of(views.churn_fact), rows_of(views.reactivation_fact)] == [churned, returns]
 
 
 @pytest.mark.parametrize(

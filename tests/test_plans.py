@@ -38,6 +38,7 @@ BANK_QUERIES = {
     model.fact_churn: model.CHURN_FACT_SQL,
     model.fact_reactivation: model.REACTIVATION_FACT_SQL,
     model.build_star_schema: model.CONTROL_TOTALS_SQL,
+    model.reconcile_layers: model.RECONCILED_LOADS_SQL,
     model.star_resolved_transactions: model.RESOLVED_TRANSACTIONS_SQL,
     model.star_volume_rollup: model.VOLUME_ROLLUP_SQL,
     reports.report_customer_preview: reports.CUSTOMER_PREVIEW_SQL,
@@ -88,6 +89,7 @@ QUERIES = BANK_QUERIES | {
     layers.stage_row_counts: layers.STAGE_ROW_COUNTS_SQL,
     events.dispatch_upload_events: events.DISPATCHED_EVENTS_SQL,
     events.upload_record_manifest: events.RECORD_MANIFEST_SQL,
+    events.upload_outcomes: events.UPLOAD_OUTCOMES_SQL,
     cataloging.catalog_schema_drift: cataloging.COMBINED_LAYOUTS_SQL,
     quality.csv_shape_audit: quality.CSV_SHAPES_SQL,
     streams.stream_upload_monitor: streams.HOURLY_UPLOADS_SQL,
@@ -105,6 +107,7 @@ QUERIES_WITHOUT_SQL = [
     learning.predict_churn,
     learning.predict_reactivation,
     learning.predict_customer_amount,
+    learning.score_current_customers,
     learning.cluster_customer_behaviour,
     learning.flag_unusual_behaviour,
 ]
