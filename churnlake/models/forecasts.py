@@ -26,9 +26,11 @@ MODEL_FOLDER = "model"
 QUALITY_FILE = "quality.json"
 
 RIDGE_PENALTY = 3e-4
-PRIOR_WEIGHT = 1e-3
 REWEIGHTING_STEPS = 3
 
+# What an example of the prior weighs. A logistic fit that doesn't settle tries the next value.
+PRIOR_WEIGHTS = (0.1, 1.0, 10.0, 100.0)
+
 
 class Forecast(NamedTuple):
     predictions: DataFrame
@@ -66,7 +68,7 @@ def forecast_amount(snapshots: DataFrame, folder: str) -> Forecast:
     estimate = F.lit(0.0)
     for _ in range(REWEIGHTING_STEPS):
         weight = 1 / (F.abs(F.col("label") - estimate) + error_floor)
-        model = regression.fit(_training_set(examples, len(features), weight))
+        model = regression.fit(_training_set(examples, len(features), weight, PRIOR_WEIGHTS[0]))
         estimate = sum(F.col("inputs")[i] * float(c) for i, c in enumerate(model.coefficients))
 
     predictions = _score_with_saved(model, examples, folder).select(
@@ -95,15 +97,9 @@ def apply_saved(rows: DataFrame, inputs: Column, folder: str, name: str) -> Data
 
 
 def _forecast_event(snapshots: DataFrame, happens: Column, folder: str) -> Forecast:
-    """A logistic model. It is convex, so the fit doesn't depend on row order or partitioning."""
     features = engagement_features()
     examples = _examples(snapshots, features, happens)
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=RIDGE_PENALTY, weightCol="weight", tol=1e-4
-    )
-    with persisted(_training_set(examples, len(features), F.lit(1.0))) as training:
-        model = regression.fit(training)
-
+    model = _fit_logistic(examples, len(features))
     scored = _score_with_saved(model, examples, folder)
     outcome = F.col("label") == 1
     customers, events = scored.agg(F.count("*"), F.count_if(outcome)).first()
@@ -113,16 +109,38 @@ def _forecast_event(snapshots: DataFrame, happens: Column, folder: str) -> Forec
     return _report(scored.select("id_cliente", "idle_days", outcome, "prediction"), quality, folder)
 
 
+def _fit_logistic(examples: DataFrame, n_features: int) -> GeneralizedLinearRegressionModel:
+    """A fit that has settled, and so doesn't depend on row order or partitioning."""
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, weightCol="weight", tol=1e-4
+    )
+    for prior_weight in PRIOR_WEIGHTS:
+        with persisted(_training_set(examples, n_features, F.lit(1.0), prior_weight)) as training:
+            model = regression.fit(training)
+        if model.summary.numIterations < regression.getMaxIter():
+            return model
+    raise RuntimeError("the logistic regression doesn't converge under any prior")
+
+
 def _examples(snapshots: DataFrame, features: list[Column], label: Column) -> DataFrame:
     columns = {"inputs": F.array(*features), "label": label.cast("double")}
     return materialize(snapshots.withColumns(columns))
 
 
-def _training_set(examples: DataFrame, n_features: int, weight: Column) -> DataFrame:
-    """The earlier snapshots, and a faint prior that keeps the fit defined for a short history."""
+def _training_set(
+    examples: DataFrame, n_features: int, weight: Column, prior_weight: float
+) -> DataFrame:
+    """The earlier snapshots, and a faint prior that keeps the fit defined for a short history.
+
+    The prior has both outcomes at the origin and one step along each feature. No line can then
+    separate the outcomes, which would send the coefficients to infinity.
+    """
     observed = examples.where(F.col("snapshot") > 0).select("inputs", "label", weight)
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), n_features), F.col("id").cast("double"), F.lit(PRIOR_WEIGHT)
+    axes = F.lit(list(range(n_features)))
+    prior = examples.sparkSession.range(0, n_features + 1, numPartitions=1).select(
+        F.transform(axes, lambda axis: (axis == F.col("id")).cast("double")),
+        F.explode(F.lit([0.0, 1.0])),
+        F.lit(prior_weight),
     )
     rows = observed.union(prior).toDF("inputs", "label", "weight")
     return rows.select(array_to_vector(F.col("inputs")).alias("features"), "label", "weight")
