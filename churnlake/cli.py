@@ -119,12 +119,12 @@ def merge_command(lake: Lake, args: Namespace) -> None:
 
 def unify_command(lake: Lake, args: Namespace) -> None:
     """Build the one-row-per-customer view."""
-    model.build_customer_360(_run(lake, args), lake.typed)
+    model.build_customer_360(_merged_run(lake, args), lake.typed)
 
 
 def model_command(lake: Lake, args: Namespace) -> None:
     """Build the star schema."""
-    model.update_star_schema(_run(lake, args), _categories(lake, args), lake)
+    model.update_star_schema(_merged_run(lake, args), _categories(lake, args), lake)
 
 
 def refresh_command(lake: Lake, args: Namespace) -> None:
@@ -247,6 +247,10 @@ def _run(lake: Lake, args: Namespace) -> Run:
     return Run(lake.typed, args.run_date, args.master_date)
 
 
+def _merged_run(lake: Lake, args: Namespace) -> Run:
+    return incremental.merged_run(lake, args.run_date, args.master_date)
+
+
 def _notifications(lake: Lake, args: Namespace) -> DataFrame:
     return file_stream(lake.spark).schema(SCHEMAS["upload_events"]).parquet(args.events)
 

@@ -7,6 +7,7 @@ A load that comes again under another label has been corrected.
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.operators import running, star
 from churnlake.run import Run
-from churnlake.session import materialize_measuring
+from churnlake.session import materialize_measuring, run_together
 from churnlake.sources.files import join
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import Version, VersionedTable
@@ -25,6 +26,7 @@ logger = logging.getLogger(__name__)
 
 RUNNING_TOTALS = "actividad_clientes"
 RUNNING_EPISODES = "episodios_clientes"
+DIMENSION_VALUES = "valores_dimensiones"
 REACTIVATIONS = "reactivaciones"
 ALL_CUSTOMERS = "maestra_acumulada"
 
@@ -32,6 +34,18 @@ REACTIVATION_KEY = ("id_cliente", "fecha_reactivacion")
 BEFORE_ANY_LOAD = date(1970, 1, 1)
 
 
+def merged_run(lake: Lake, run_date: date, master_date: date | None = None) -> Run:
+    """A run of the lake with both of its summaries brought up to date from the new loads alone."""
+    run = Run(lake.typed, run_date, master_date)
+    loads = lake.typed.run_versions(TRANSACTIONS.name)
+    merges = [
+        partial(merge_episodes, merged_table(lake, RUNNING_EPISODES), run, loads),
+        partial(merge_dimension_values, merged_table(lake, DIMENSION_VALUES), run, loads),
+    ]
+    episodes, values = run_together(lake.spark, merges)
+    return replace(run, stored_episodes=episodes, stored_dimension_values=values)
+
+
 def merge_new_loads(lake: Lake, as_of: date) -> None:
     """Bring a lake's totals, returns and table of all customers up to its typed layer."""
     run, table = Run(lake.typed, as_of), partial(merged_table, lake)
@@ -42,7 +56,7 @@ def merge_new_loads(lake: Lake, as_of: date) -> None:
 
 
 def merged_table(lake: Lake, name: str) -> VersionedTable:
-    """One of the tables that ``merge_new_loads`` keeps."""
+    """One of the tables that merges keep in a lake."""
     return VersionedTable(lake.spark, join(lake.root, "merged", name))
 
 
@@ -63,6 +77,24 @@ def merge_activity(
     return _merge_loads(table, transactions, loads, summarize, settle, as_of)
 
 
+def merge_episodes(table: VersionedTable, run: Run, loads: Mapping[date, str]) -> DataFrame:
+    """Merge ``loads`` into stored episodes of activity, and return those up to the run date."""
+    rule = {"as_of": run.run_date, "churn_days": run.churn_days}
+    summarize = partial(running.partial_episodes, **rule)
+    settle = partial(running.settle_episodes, **rule)
+    # Under another threshold, what was merged before is as outdated as a corrected load.
+    labelled = {load: f"{label} at {run.churn_days} days" for load, label in loads.items()}
+    _merge_loads(table, run.transactions, labelled, summarize, settle, run.run_date)
+    return running.due_rows(table.read())
+
+
+def merge_dimension_values(table: VersionedTable, run: Run, loads: Mapping[date, str]) -> DataFrame:
+    """Merge ``loads`` into stored ``star.dimension_values``, and return them."""
+    summarize = settle = star.dimension_values
+    _merge_loads(table, run.transactions, loads, summarize, settle, run.run_date)
+    return table.read()
+
+
 def merge_reactivations(
     fact: VersionedTable, episodes: VersionedTable, run: Run, loads: Mapping[date, str]
 ) -> DataFrame:
@@ -71,13 +103,7 @@ def merge_reactivations(
     The fact follows from the ``episodes`` table, into which the loads are merged first. A late
     row that falls in an absence joins two episodes there, and so cancels a return.
     """
-    rule = {"as_of": run.run_date, "churn_days": run.churn_days}
-    summarize = partial(running.partial_episodes, **rule)
-    settle = partial(running.settle_episodes, **rule)
-    # Under another threshold, what was merged before is as outdated as a corrected load.
-    labelled = {load: f"{label} at {run.churn_days} days" for load, label in loads.items()}
-    _merge_loads(episodes, run.transactions, labelled, summarize, settle, run.run_date)
-    returns = star.reactivation_fact(running.due_rows(episodes.read()), run.known_ids)
+    returns = star.reactivation_fact(merge_episodes(episodes, run, loads), run.known_ids)
     return merge_fact(fact, returns, REACTIVATION_KEY)
 
 
@@ -148,19 +174,18 @@ def _merge_loads(
 ) -> list[date]:
     """Summarize the loads that the table lacks and settle them with its rows.
 
-    A load can't be taken out of a summary again. So after a correction, the merge starts from
-    the newest version that doesn't hold the replaced load, or from nothing if none is left.
+    Nothing can be taken out of a summary again. So the merge starts from the newest version that
+    holds no replaced load and no day after ``as_of``, or from nothing if there is none.
     """
     noted = table.notes()
-    if as_of.isoformat() < noted.get("as_of", ""):
-        raise ValueError(f"{table.path} already counts activity up to {noted['as_of']}")
     wanted = noted.get("loads", {}) | {load.isoformat(): label for load, label in loads.items()}
     notes = {"loads": wanted, "as_of": as_of.isoformat()}
     if notes == noted:
         return []
 
     def is_still_valid(version: Version) -> bool:
-        return version.notes["loads"].items() <= wanted.items()
+        held = version.notes
+        return held["loads"].items() <= wanted.items() and held["as_of"] <= notes["as_of"]
 
     base = next(filter(is_still_valid, table.history()), None)
     included = base.notes["loads"] if base else {}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import TRANSACTIONS
+from churnlake.jobs.incremental import merged_run
 from churnlake.jobs.ingest import ingest_landing
 from churnlake.jobs.reporting import (
     CHANNEL_DIMENSION,
@@ -108,10 +109,11 @@ def refresh_lake(
 ) -> StoredModel:
     """Bring every layer up to date with a landing folder, each after the one before.
 
-    Only new uploads are landed and typed. It is safe to run again, also after a stop.
+    Only new uploads are landed and typed, and only their transactions are read: the rest of the
+    history is known from stored summaries. It is safe to run again, also after a stop.
     """
     ingest_landing(landing, lake)
-    run = Run(lake.typed, run_date, master_date).in_one_pass()
+    run = merged_run(lake, run_date, master_date)
     build_customer_360(run, lake.typed)
     update_star_schema(run, categories, lake)
     return StoredModel(lake.model, run_date)

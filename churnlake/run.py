@@ -34,21 +34,24 @@ class Run:
 
     The run date is the day from which ages and idle days are counted. Customers come from the
     master snapshot of ``master_date``, or else from the latest one up to the run date.
+
+    Two summaries spare the scans of the history where they are given. The totals, the unified
+    view and both customer facts follow from ``stored_episodes``; the time, channel and type
+    dimensions, from ``stored_dimension_values``.
     """
 
     source: TypedTables
     run_date: date
     master_date: date | None = None
     churn_days: int = CHURN_DAYS
-    keeps_episodes: bool = False
+    stored_episodes: DataFrame | None = None
+    stored_dimension_values: DataFrame | None = None
 
     def in_one_pass(self) -> "Run":
-        """The same run for a job that needs several of its per-customer views.
-
-        The first of them to be asked for scans the history and keeps the episodes in the shared
-        folder. The totals, the unified view and both customer facts then follow from those.
-        """
-        return self if self.keeps_episodes else replace(self, keeps_episodes=True)
+        """The same run with its episodes stored, for a job that needs several views of them."""
+        if self.stored_episodes is not None:
+            return self
+        return replace(self, stored_episodes=materialize(self.episodes))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -81,14 +84,15 @@ class Run:
 
     @cached_property
     def totals(self) -> DataFrame:
-        if self.keeps_episodes:
-            return activity.episode_totals(self.episodes)
+        if self.stored_episodes is not None:
+            return activity.episode_totals(self.stored_episodes)
         return activity.customer_totals(self.activity)
 
     @cached_property
     def episodes(self) -> DataFrame:
-        episodes = activity.episodes(self.activity, self.run_date, self.churn_days)
-        return materialize(episodes) if self.keeps_episodes else episodes
+        if self.stored_episodes is not None:
+            return self.stored_episodes
+        return activity.episodes(self.activity, self.run_date, self.churn_days)
 
     @cached_property
     def customer_360(self) -> DataFrame:
@@ -118,8 +122,10 @@ class Run:
         return star.reactivation_fact(self.episodes, self.master.select(*LISTED_COLUMNS))
 
     def transaction_dimensions(self, categories: star.Categories) -> TransactionDimensions:
-        """The time, channel and type dimensions from one pass over the transactions, made now."""
-        values = materialize(star.dimension_values(self.transactions))
+        """The time, channel and type dimensions, made now with at most one scan of the history."""
+        values = self.stored_dimension_values
+        if values is None:
+            values = materialize(star.dimension_values(self.transactions))
         channels, types = run_together(
             values.sparkSession,
             [

@@ -50,8 +50,9 @@ def test_merged_totals_equal_those_of_one_pass(bank, table):
         assert incremental.merge_activity(table, run.transactions, loads, as_of) == list(loads)
         assert incremental.merge_activity(table, run.transactions, loads, as_of) == []
     assert rows_of(due_rows(table.read())) == rows_of(run.totals)
-    with pytest.raises(ValueError, match="already counts activity"):
-        incremental.merge_activity(table, run.transactions, {}, ago(1))
+
+    incremental.merge_activity(table, run.transactions, {}, ago(30))
+    assert rows_of(due_rows(table.read())) == rows_of(replace(run, run_date=ago(30)).totals)
 
 
 def test_merged_returns_equal_those_of_one_pass_under_any_threshold(bank, table, episodes):

@@ -16,9 +16,11 @@ from tests.comparison import rows_of
 from tests.samples import (
     TODAY,
     ago,
+    awkward_bank,
     categories,
     customer,
     data_files,
+    run_of,
     stopping_at,
     transaction,
     typed_customers,
@@ -50,11 +52,33 @@ def test_a_lake_refreshed_after_a_correction_and_a_stop_equals_a_new_one(spark,
     assert refresh(lake).table(CHURN_FACT).count() == 0
     assert yesterday < data_files(lake.root)
 
-    built_once = Lake(spark, f"{lake.root}-new", f"{lake.name}_new")
+    built_once = Lake.scratch(spark)
     refresh(built_once)
     assert contents(lake) == contents(built_once)
 
 
+def test_a_later_run_opens_no_earlier_load_and_equals_a_full_build(spark, lake, landing):
+    transactions, customers = awkward_bank(seed=6).values()
+    history = typed_transactions(spark, transactions)
+    is_older = history.fecha_rutina <= ago(61)
+    lake.typed.write(CUSTOMERS.name, typed_customers(spark, customers))
+    lake.typed.write(TRANSACTIONS.name, history.where(is_older))
+    model.refresh_lake(landing, lake, ago(61), categories(spark))
+
+    for path in data_files(lake.typed.path(TRANSACTIONS.name)):
+        path.write_text("deliberately corrupted for the test")
+    lake.typed.write(TRANSACTIONS.name, history.where(~is_older))
+    refreshed = model.refresh_lake(landing, lake, TODAY, categories(spark))
+
+    run = run_of(spark, transactions, customers)
+    built_once = StoredModel(Lake.scratch(spark).model, TODAY)
+    model.build_star_schema(run, categories(spark), built_once.layer)
+    for name in MODEL_TABLES:
+        assert rows_of(refreshed.table(name)) == rows_of(built_once.table(name)), name
+    view = lake.typed.read_run(model.CUSTOMER_360, TODAY, run.customer_360.columns)
+    assert rows_of(view) == rows_of(run.customer_360)
+
+
 def test_correcting_an_old_load_is_noticed_and_rekeys_the_later_facts(spark, lake):
     def store(*rows: tuple) -> None:
         lake.typed.write(TRANSACTIONS.name, typed_transactions(spark, rows))
