@@ -1,10 +1,14 @@
 """Find the customer ids that belong to one person."""
 
+from datetime import date
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.functions.amounts import total
+from churnlake.functions.dates import days_since
+from churnlake.functions.metrics import customer_status
 from churnlake.functions.text import squeeze
 from churnlake.operators.components import connected_components
 from churnlake.operators.joins import lookup_join
@@ -67,3 +71,32 @@ def link_identities(view: DataFrame) -> DataFrame:
         F.coalesce("n_ids", F.lit(1)).alias("n_ids"),
         F.coalesce("idle_days", "dias_sin_transaccion").alias("person_idle_days"),
     )
+
+
+def recover_misspelled_ids(totals: DataFrame, known: DataFrame, as_of: date) -> DataFrame:
+    """The ``known`` customers who also transact under their id in another case or padding.
+
+    Each gets the activity that reports miss, and their status without and with it. A spelling
+    that would fit several known ids is credited to none.
+    """
+    is_known = F.col("listed").isNotNull()
+    last_date = F.col("ultima_transaccion")
+
+    def status_after(day: Column) -> Column:
+        return customer_status(days_since(F.max(day), as_of))
+
+    return (
+        totals.join(known.withColumn("listed", F.lit(True)), "id_cliente", "full")
+        .groupBy(F.upper(F.trim("id_cliente")).alias("plain_id"))
+        .agg(
+            F.count_if(is_known).alias("n_known"),
+            F.max(F.when(is_known, F.col("id_cliente"))).alias("id_cliente"),
+            F.count_if(~is_known).alias("n_spellings"),
+            F.sum(F.when(~is_known, F.col("total_transacciones"))).alias("missed_transactions"),
+            total(F.when(~is_known, F.col("monto_total"))).alias("missed_amount"),
+            status_after(F.when(is_known, last_date)).alias("reported_status"),
+            status_after(last_date).alias("corrected_status"),
+        )
+        .where((F.col("n_known") == 1) & (F.col("n_spellings") > 0))
+        .drop("plain_id", "n_known")
+    )

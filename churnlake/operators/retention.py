@@ -44,8 +44,13 @@ def around_returns(
     whole_episode = Window.partitionBy("id_cliente", "episode")
     in_head = F.datediff(day, "first_date") < days
     in_tail = F.datediff("last_date", day) < days
+    all_days = per_customer("fecha").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
     episode_ends = (
         number_episodes(active_days(activity), "fecha", churn_days)
+        .withColumn("longest_gap", F.max("gap_days").over(all_days))
+        .where(F.col("longest_gap") >= churn_days)
         .withColumns(
             {
                 "first_date": F.min(day).over(whole_episode),
@@ -133,3 +138,49 @@ def survival_curve(
         .select("segmento_cliente", "duration_days", "n_at_risk", "n_abandoned", "n_censored")
         .withColumn("survival", F.product(staying_share).over(segment.orderBy("duration_days")))
     )
+
+
+def return_chances(
+    episodes: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    churn_days: int = CHURN_DAYS,
+    band_days: int = 30,
+) -> DataFrame:
+    """Per segment, the chance that a customer idle for so many days returns within ``band_days``.
+
+    It is a life table over all absences of ``churn_days`` or more. An absence that is still
+    going on has been watched for only part of its last band, and counts half there.
+    """
+    next_gap = F.lead("gap_days").over(per_customer("episode"))
+    length = F.coalesce("next_gap", days_since("last_date", as_of))
+    last_band = (length - (length - churn_days) % band_days).alias("last_band")
+    endings = (
+        episodes.withColumn("next_gap", next_gap)
+        .where(length >= churn_days)
+        .join(customers, "id_cliente")
+        .groupBy("segmento_cliente", last_band)
+        .agg(F.count("*").alias("n_ended"), F.count("next_gap").alias("n_returned"))
+    )
+    longest_first = Window.partitionBy("segmento_cliente").orderBy(F.desc("last_band"))
+    # A row also stands for the bands just below it, in which no absence ends.
+    first_band = F.lead(F.col("last_band") + band_days, default=churn_days).over(longest_first)
+
+    def in_last_band(count: Column) -> Column:
+        return F.when(F.col("idle_days") == F.col("last_band"), count).otherwise(0)
+
+    watched = F.col("n_absences") - F.col("n_still_away") / 2
+    return (
+        endings.withColumns(
+            {"first_band": first_band, "n_absences": F.sum("n_ended").over(longest_first)}
+        )
+        .withColumn("idle_days", F.explode(F.sequence("first_band", "last_band", F.lit(band_days))))
+        .select(
+            "segmento_cliente",
+            "idle_days",
+            in_last_band(F.col("n_returned")).alias("n_returned"),
+            in_last_band(F.col("n_ended") - F.col("n_returned")).alias("n_still_away"),
+            "n_absences",
+        )
+        .withColumn("return_chance", F.col("n_returned") / watched)
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.datasets import AMOUNT
+from churnlake.functions.amounts import total
 from churnlake.functions.dates import last_closed_month, month_end, month_number
 from churnlake.functions.metrics import CHURN_DAYS, INACTIVE_DAYS, STATUSES, customer_status
 from churnlake.operators.activity import active_blocks, per_customer
@@ -80,6 +81,41 @@ def month_end_balances(activity: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def volume_bridge(activity: DataFrame, as_of: date) -> DataFrame:
+    """Split each closed month's change in total amount by what the customers behind it did.
+
+    Against the month before, a customer is ``new``, has ``resumed`` or ``stopped``, or ``grew``,
+    ``shrank`` or stayed ``level``. A month's ``amount_change`` values add up to its whole change.
+    """
+    month, amount, in_month_order = F.col("month"), F.col("amount"), per_customer("month")
+    months_since = month - F.lag(month).over(in_month_order)
+    change = amount - F.when(months_since == 1, F.lag(amount).over(in_month_order)).otherwise(0)
+    movement = (
+        F.when(months_since.isNull(), "new")
+        .when(months_since > 1, "resumed")
+        .when(change > 0, "grew")
+        .when(change < 0, "shrank")
+        .otherwise("level")
+    )
+    stops = ~F.lead(month).over(in_month_order).eqNullSafe(month + 1)
+
+    def entry(when: Column, kind: Column, size: Column) -> Column:
+        return F.struct(when.alias("month"), kind.alias("movement"), size.alias("change"))
+
+    entries = F.array(
+        entry(month, movement, change), F.when(stops, entry(month + 1, F.lit("stopped"), -amount))
+    )
+    return (
+        activity.groupBy("id_cliente", month_number("fecha_transaccion").alias("month"))
+        .agg(total("monto").alias("amount"))
+        .select(entries.alias("entries"))
+        .select(F.inline("entries"))
+        .where(month <= last_closed_month(as_of))
+        .groupBy(month_end(month).alias("month_end"), "movement")
+        .agg(F.count("*").alias("n_customers"), total("change").alias("amount_change"))
+    )
+
+
 def status_transitions(statuses: DataFrame) -> DataFrame:
     """Per month of ``monthly_status``: the customers making each move, and the move's rate."""
     same_origin = Window.partitionBy("month_end", "from_status")

@@ -32,7 +32,7 @@ CRAWLED_COLUMNS_SQL = f"WITH {VIEWS_SQL}\n" + "\nUNION ALL\n".join(
     f"""SELECT '{prefix}{name}' AS table_name, '{field.name}' AS column_name, {ordinal} AS ordinal,
                '{field.dataType.simpleString()}' AS data_type,
                {field.name == "fecha_rutina"} AS is_partition, count({field.name}) AS n_filled
-        FROM {relation}"""
+        FROM {relation} HAVING count(*) > 0"""
     for name, view in zip(DATASETS, ("transactions", "snapshots"))
     for prefix, relation, schema in (
         ("rdv_", name, DATASETS[name].raw_schema),

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.datasets import CUSTOMERS, DATASETS, TRANSACTIONS
 from churnlake.jobs import typed
-from churnlake.operators import lateness, quality
+from churnlake.operators import drift, identity, lateness, quality
 from churnlake.operators.loads import load_calendar
 from churnlake.plans.events import dataset_sql
 from churnlake.plans.inputs import (
     RUN_DATE,
+    RUN_DATE_SQL,
     VIEWS_SQL,
     amount_sql,
     date_sql,
     open_run,
     open_transactions,
+    status_sql,
 )
 from churnlake.sources.lake import Lake
 from churnlake.sources.table_folder import TableFolder
@@ -96,6 +98,36 @@ FROM cells GROUP BY table_name, fecha_rutina, column_name
 """
 
 
+def load_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads whose channels, types or amount sizes break with those of the load before."""
+    return drift.load_drift(open_transactions(spark, folder))
+
+
+LOAD_DRIFT_SQL = f"""
+WITH {VIEWS_SQL},
+loads AS (
+    SELECT fecha_rutina, count(*) AS n_rows, lag(count(*)) OVER in_order AS previous_rows,
+           lead(fecha_rutina) OVER in_order AS next_load
+    FROM transactions GROUP BY fecha_rutina WINDOW in_order AS (ORDER BY fecha_rutina)
+),
+cells AS (
+    SELECT *, unnest(['canal', 'tipo_transaccion', 'monto']) AS column_name,
+           unnest([canal, tipo_transaccion, floor(log10(greatest(abs(monto), 0.1)))::VARCHAR])
+               AS cell
+    FROM transactions JOIN loads USING (fecha_rutina)
+),
+differences AS (
+    SELECT load AS fecha_rutina, column_name, sum(weight) AS difference, min(weight) > 0 AS is_new
+    FROM (SELECT *, unnest([fecha_rutina, next_load]) AS load, unnest([1, -1]) / n_rows AS weight
+          FROM cells)
+    GROUP BY load, column_name, cell
+)
+SELECT fecha_rutina, column_name, n_rows, previous_rows, count(*) FILTER (is_new) AS n_new_values,
+       sum(abs(difference)) / 2 AS drift, drift >= {drift.SUSPECT_DRIFT} AS is_suspect
+FROM differences JOIN loads USING (fecha_rutina) WHERE previous_rows > 0 GROUP BY 1, 2, 3, 4
+"""
+
+
 def amount_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per load, how many amounts the cleaning rule loses or silently misreads."""
     return quality.amount_formats(TableFolder(spark, folder).raw(TRANSACTIONS.name))
@@ -150,6 +182,33 @@ FROM totals ANTI JOIN master USING (id_cliente)
 """
 
 
+def misspelled_customer_ids(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Customers whose status and totals miss transactions filed under a padded or recased id."""
+    run = open_run(spark, folder, run_date)
+    return identity.recover_misspelled_ids(run.totals, run.known_ids, run_date)
+
+
+MISSPELLED_IDS_SQL = f"""
+WITH {VIEWS_SQL},
+owners AS (
+    SELECT *, upper(trim(id_cliente, ' ')) AS plain_id FROM customer_view
+    QUALIFY count(*) OVER (PARTITION BY plain_id) = 1
+),
+strays AS (
+    SELECT upper(trim(id_cliente, ' ')) AS plain_id, count(DISTINCT id_cliente) AS n_spellings,
+           count(*) AS missed_transactions, coalesce(sum(monto), 0) AS missed_amount,
+           {RUN_DATE_SQL} - max(fecha_transaccion) AS idle_days
+    FROM activity ANTI JOIN master USING (id_cliente) GROUP BY plain_id
+)
+SELECT id_cliente, n_spellings, missed_transactions, missed_amount,
+       estado_cliente AS reported_status,
+       {status_sql("least(dias_sin_transaccion, idle_days)")} AS corrected_status
+FROM owners JOIN strays USING (plain_id)
+"""
+
+
 def repeated_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions delivered more than once, each copy of which the model counts."""
     return quality.repeated_rows(TableFolder(spark, folder).raw(TRANSACTIONS.name), TRANSACTIONS)

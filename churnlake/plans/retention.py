@@ -182,3 +182,51 @@ SELECT *, product(1 - n_abandoned / n_at_risk)
               OVER (PARTITION BY segmento_cliente ORDER BY duration_days) AS survival
 FROM exits
 """
+
+
+def return_chance_by_absence(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How the chance of a return fades as an absence grows, to time win-back campaigns."""
+    run = open_run(spark, folder, run_date)
+    return retention.return_chances(run.episodes, run.customer_dimension, run_date)
+
+
+RETURN_CHANCES_SQL = f"""
+WITH {VIEWS_SQL},
+absences AS (
+    SELECT id_cliente, dias_abandono AS length, true AS is_over FROM reactivations
+    UNION ALL SELECT id_cliente, dias_sin_transaccion, false FROM churn
+)
+SELECT segmento_cliente, idle_days,
+       count(*) FILTER (length < idle_days + 30 AND is_over) AS n_returned,
+       count(*) FILTER (length < idle_days + 30 AND NOT is_over) AS n_still_away,
+       count(*) AS n_absences, n_returned / (n_absences - n_still_away / 2) AS return_chance
+FROM (SELECT *, unnest(generate_series(60, length, 30)) AS idle_days FROM absences)
+JOIN master USING (id_cliente) GROUP BY segmento_cliente, idle_days
+"""
+
+
+def monthly_volume_bridge(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much of each month's change in volume is due to new, returning and leaving customers."""
+    return timeline.volume_bridge(open_run(spark, folder, run_date).activity, run_date)
+
+
+VOLUME_BRIDGE_SQL = f"""
+WITH {VIEWS_SQL},
+months AS (
+    SELECT id_cliente, last_day(fecha) AS month_end, sum(amount) AS amount
+    FROM active_days GROUP BY ALL
+),
+months_before AS (
+    SELECT id_cliente, last_day(month_end + 1) AS month_end, amount AS earlier FROM months
+)
+SELECT month_end,
+       CASE WHEN month_end = last_day(primera_transaccion) THEN 'new'
+            WHEN earlier IS NULL THEN 'resumed' WHEN amount IS NULL THEN 'stopped'
+            WHEN amount > earlier THEN 'grew' WHEN amount < earlier THEN 'shrank'
+            ELSE 'level' END AS movement,
+       count(*) AS n_customers, sum(coalesce(amount, 0) - coalesce(earlier, 0)) AS amount_change
+FROM months FULL JOIN months_before USING (id_cliente, month_end) JOIN totals USING (id_cliente)
+WHERE month_end <= {RUN_DATE_SQL} GROUP BY ALL
+"""

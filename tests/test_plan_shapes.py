@@ -6,31 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlake.operators import activity, behaviour, retention, timeline
-from churnlake.plans import model, ready_made_queries, reports
+from churnlake.plans import model, reports
 from tests.comparison import physical_plan
 from tests.samples import TODAY
 
-# Their results are small, or computed where they are stored, so their final plans show nothing.
-STORING_TOPICS = ("cataloging", "layers", "learning", "streams")
-
-QUERIES = {
-    name: query
-    for name, query in ready_made_queries().items()
-    if not query.__module__.endswith(STORING_TOPICS)
-}
-
 
 @pytest.fixture(scope="module")
 def folder(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_calls_python_row_by_row(spark, folder, name):
-    plan = physical_plan(QUERIES[name](spark, folder))
-    assert re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list", plan) == []
-
-
 def test_the_churn_fact_reads_only_what_it_needs(spark, folder):
     plan = physical_plan(model.fact_churn(spark, folder))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

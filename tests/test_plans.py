@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL: on sample tables, on awkward ones and on empty ones."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,11 +14,12 @@ from churnlake.plans import (
     learning,
     model,
     quality,
+    ready_made_queries,
     reports,
     retention,
     streams,
 )
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.samples import awkward_bank, categories, frame, settings, write_parquet
 
 # The queries that need only the two datasets and the category lists.
@@ -57,6 +60,8 @@ BANK_QUERIES = {
     quality.amount_format_audit: quality.AMOUNT_FORMATS_SQL,
     quality.normalize_customer_text: quality.NORMALIZED_CUSTOMERS_SQL,
     quality.orphan_customer_ids: quality.ORPHAN_IDS_SQL,
+    quality.misspelled_customer_ids: quality.MISSPELLED_IDS_SQL,
+    quality.load_mix_drift: quality.LOAD_DRIFT_SQL,
     quality.repeated_transactions: quality.REPEATED_TRANSACTIONS_SQL,
     quality.late_arrival_profile: quality.ARRIVAL_PROFILE_SQL,
     quality.churn_undone_by_late_rows: quality.FALSE_CHURN_SQL,
@@ -74,6 +79,8 @@ BANK_QUERIES = {
     retention.reactivation_before_after: retention.AROUND_RETURNS_SQL,
     retention.churn_threshold_sweep: retention.THRESHOLD_SWEEP_SQL,
     retention.churn_survival_curve: retention.SURVIVAL_CURVE_SQL,
+    retention.return_chance_by_absence: retention.RETURN_CHANCES_SQL,
+    retention.monthly_volume_bridge: retention.VOLUME_BRIDGE_SQL,
     behaviour.rfm_scores: behaviour.RFM_SCORES_SQL,
     behaviour.customer_channel_mix: behaviour.CHANNEL_MIX_SQL,
     behaviour.churn_by_last_channel: behaviour.CHURN_BY_LAST_CONTACT_SQL,
@@ -117,6 +124,12 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+def unscalable_steps(result) -> list[str]:
+    """The steps of a plan that pair all rows, gather whole groups or call Python row by row."""
+    steps = "CartesianProduct|NestedLoopJoin|collect_list|BatchEvalPython"
+    return re.findall(steps, physical_plan(result))
+
+
 @pytest.fixture(scope="module")
 def awkward_folder(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -135,10 +148,24 @@ def empty_folder(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_no_query_is_left_out():
+    tested = {*QUERIES, *QUERIES_WITHOUT_SQL, learning.explain_churn_odds}
+    assert tested == set(ready_made_queries().values())
+
+
 @each(QUERIES)
 def test_on_sample_tables(spark, data_root, query):
     folder = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, QUERIES[query])
+    result = query(spark, folder)
+    assert unscalable_steps(result) == []
+    assert_matches_sql(result, folder, QUERIES[query])
+
+
+@each(QUERIES_WITHOUT_SQL)
+def test_sample_tables_give_rows(spark, data_root, query):
+    result = query(spark, str(data_root / "sf0.001"))
+    assert unscalable_steps(result) == []
+    assert result.collect()
 
 
 @each(BANK_QUERIES)
