@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.session import materialize, materialize_measuring, run_together
@@ -18,6 +19,23 @@ HOT_SHARE = 0.002
 FIELD_OVERHEAD_BYTES = 16
 
 
+class MeasuredTable(NamedTuple):
+    rows: DataFrame
+    fits_broadcast: bool
+
+
+def measure_table(table: DataFrame) -> MeasuredTable:
+    """Materialize a table and compare its size with ``spark.churnlake.broadcastBytes``.
+
+    The size errs on the large side: that of every value as text, plus overhead.
+    """
+    as_text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
+    row_bytes = F.octet_length(as_text) + FIELD_OVERHEAD_BYTES * len(table.columns)
+    rows, size = materialize_measuring(table, F.coalesce(F.sum(row_bytes), F.lit(0)))
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return MeasuredTable(rows, size <= limit)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -26,14 +44,14 @@ def lookup_join(
     The table is computed once and measured. Up to ``spark.churnlake.broadcastBytes`` it is
     broadcast and ``rows`` aren't shuffled at all. Beyond that, the join is salted.
     """
-    return _join_by_size(rows, *_with_size(table), keys, how)
+    return _join_by_size(rows, measure_table(table), keys, how)
 
 
 def lookup_joins(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A left ``lookup_join`` on each key to that key's table. The tables are computed at once."""
-    sized = run_together(rows.sparkSession, [partial(_with_size, t) for t in tables.values()])
-    for key, (table, size) in zip(tables, sized):
-        rows = _join_by_size(rows, table, size, [key], "left")
+    measurements = [partial(measure_table, table) for table in tables.values()]
+    for key, table in zip(tables, run_together(rows.sparkSession, measurements)):
+        rows = _join_by_size(rows, table, [key], "left")
     return rows
 
 
@@ -43,18 +61,25 @@ def salted_join(
     """A shuffle join that spreads each hot key of ``rows`` over all reducers.
 
     Hot keys are found in one pass with bounded memory, and only their rows of ``table`` are
-    replicated. The salt is the number of the partition that a row comes from, so a task that is
-    run again sends every row to the same place, and even identical rows are spread out.
+    replicated. A row's salt is the number of its reducer. For a hot key it follows from the
+    partition that the row comes from, so a task that is run again sends every row to the same
+    place, and even identical rows are spread out.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    n_reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal keys hash alike only if they have the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
     is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    home = F.pmod(key_hash, F.lit(n_reducers)).cast("int")
+    everywhere = F.sequence(F.lit(0), F.lit(n_reducers - 1))
+
+    def sent_to(side: DataFrame, reducer: Column) -> DataFrame:
+        return side.withColumn("_salt", reducer).repartitionById(n_reducers, "_salt")
+
+    salted = sent_to(rows, F.when(is_hot, F.spark_partition_id() % n_reducers).otherwise(home))
+    replicated = sent_to(table, F.explode(F.when(is_hot, everywhere).otherwise(F.array(home))))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -93,17 +118,9 @@ def as_of_join(
     )
 
 
-def _with_size(table: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized table and its bytes, erring on the large side: as text, plus overhead."""
-    as_text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
-    row_bytes = F.octet_length(as_text) + FIELD_OVERHEAD_BYTES * len(table.columns)
-    return materialize_measuring(table, F.coalesce(F.sum(row_bytes), F.lit(0)))
-
-
 def _join_by_size(
-    rows: DataFrame, table: DataFrame, size: int, keys: Sequence[str], how: str
+    rows: DataFrame, table: MeasuredTable, keys: Sequence[str], how: str
 ) -> DataFrame:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    if table.fits_broadcast:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    return salted_join(rows, table.rows, keys, how)

@@ -115,16 +115,16 @@ class UpsertedTable:
             gathered = changes.hint("rebalance", self.partition)
             overwrite_partitions(gathered, self.path, [self.partition])
             return
-        staged = VersionedTable(self.spark, join(self.path, ".staged", str(batch_id)))
+        staged = VersionedTable(self.spark, join(self.path, ".staged"))
         with persisted(changes):
             touched = [value for (value,) in changes.select(self.partition).distinct().collect()]
             if not touched:
                 return
-            if not staged.exists():
+            if not is_applied(staged, batch_id):
                 stored = self.read().where(F.col(self.partition).isin(touched))
                 same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
                 merged = stored.join(changes, same_key, "left_anti").unionByName(changes)
-                staged.commit(merged.hint("rebalance", self.partition))
+                staged.commit(merged.hint("rebalance", self.partition), batch_id=batch_id)
         overwrite_partitions(staged.read(), self.path, [self.partition])
         staged.remove_own_versions()
 

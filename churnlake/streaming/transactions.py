@@ -15,6 +15,7 @@ from churnlake.functions.amounts import total
 from churnlake.functions.dates import days_since
 from churnlake.functions.metrics import CHURN_DAYS, customer_status
 from churnlake.operators import activity, running
+from churnlake.operators.joins import MeasuredTable, measure_table
 from churnlake.session import persisted
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
@@ -145,8 +146,8 @@ class DailyChannelTotals(StreamJob):
 class SegmentVolume(StreamJob):
     """Keeps each segment's volume in four-week windows, one of which starts every Monday.
 
-    A batch is reduced to customer-weeks before it meets the customers, so the join has no hot
-    key and works whether or not the customer dimension is small enough to broadcast.
+    The customers are fixed when the job starts. If they are too many to broadcast, a batch is
+    reduced to customer-weeks before it meets them, so that the join has no hot key.
     """
 
     name = "segment_volume"
@@ -158,21 +159,28 @@ class SegmentVolume(StreamJob):
     def start(self, transactions: DataFrame, customers: DataFrame, as_of: date) -> StreamingQuery:
         day = F.col("fecha_transaccion")
         by_week = activity.select_activity(transactions, as_of).select(
-            "id_cliente", F.date_sub(day, F.weekday(day)).alias("monday"), "monto"
+            "id_cliente",
+            F.date_sub(day, F.weekday(day)).alias("monday"),
+            F.lit(1).alias("n_transactions"),
+            F.col("monto").alias("amount"),
         )
-        segments = customers.select("id_cliente", "segmento_cliente")
+        segments = measure_table(customers.select("id_cliente", "segmento_cliente"))
         return self._start(by_week, partial(self._store_batch, segments))
 
-    def _store_batch(self, segments: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        customer_weeks = batch.groupBy("id_cliente", "monday").agg(
-            F.count("*").alias("n_transactions"), F.sum("monto").alias("amount")
-        )
+    def _store_batch(self, segments: MeasuredTable, batch: DataFrame, batch_id: int) -> None:
+        def weekly(rows: DataFrame, key: str) -> DataFrame:
+            return rows.groupBy(key, "monday").agg(
+                F.sum("n_transactions").alias("n_transactions"), total("amount").alias("amount")
+            )
+
+        if segments.fits_broadcast:
+            enriched = batch.join(F.broadcast(segments.rows), "id_cliente")
+        else:
+            enriched = weekly(batch, "id_cliente").join(segments.rows, "id_cliente")
         # Windows are aligned to 1970-01-01, a Thursday, and four days later is a Monday.
         window = F.window(F.col("monday").cast("timestamp_ntz"), "28 days", "7 days", "4 days")
         increments = (
-            segments.join(customer_weeks, "id_cliente")
-            .groupBy("monday", "segmento_cliente")
-            .agg(F.sum("n_transactions").alias("n_transactions"), total("amount").alias("amount"))
+            weekly(enriched, "segmento_cliente")
             .withColumn("window_start", window["start"].cast("date"))
             .drop("monday")
         )

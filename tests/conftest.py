@@ -10,7 +10,7 @@ from churnlake.sources.lake import Lake
 from tests.samples import settings
 
 # Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
 
 
 @pytest.fixture(scope="session")

@@ -23,7 +23,7 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    return spark.range(500).selectExpr("int(id) AS key", "id * 2 AS value")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -39,6 +39,7 @@ def test_salting_spreads_hot_and_null_keys(skewed, table, no_broadcasts, no_coal
     joined = salted_join(skewed, table, ["key"])
     sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
     assert max(sizes.values()) < 1.25 * 6000 / 8
+    assert physical_plan(joined).count(") Exchange") == 2
 
 
 def test_salting_refuses_joins_that_it_would_falsify(skewed, table):

@@ -111,7 +111,7 @@ def test_statistics_are_recorded_and_never_left_stale(spark, lake):
         size = sum(path.stat().st_size for path in data_files(lake.raw.path(location)))
         expected.append((NAME, day, location, 7, n_rows, 3, size))
     assert rows_of(cataloging.record_statistics(lake.raw, [NAME])) == expected
-    assert "3 rows" in catalog.describe(spark, lake.raw.table(NAME))["statistics"]
+    assert catalog.describe(spark, lake.raw.table(NAME))["statistics"]["num_rows"] == 3
     lake.raw.write(NAME, loads(spark, C2=[2]))
     assert "statistics" not in catalog.describe(spark, lake.raw.table(NAME))
 
