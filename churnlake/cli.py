@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import TRANSACTIONS, dataset_for_table
 from churnlake.jobs import cataloging, incremental, ingest, land, model, scoring, typed
-from churnlake.jobs.live_tables import LIVE_TABLES
 from churnlake.jobs.reporting import REPORTS, StoredModel, reconcile_lake
+from churnlake.live_tables import LIVE_TABLES
 from churnlake.operators.conform import type_columns
 from churnlake.operators.star import CHANNEL, TRANSACTION_TYPE, Categories
 from churnlake.plans import ready_made_queries

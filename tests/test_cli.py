@@ -10,8 +10,8 @@ import pytest
 
 from churnlake import cli
 from churnlake.datasets import CUSTOMERS, TRANSACTIONS
-from churnlake.jobs.live_tables import LIVE_TABLES
 from churnlake.jobs.reporting import REPORTS
+from churnlake.live_tables import LIVE_TABLES
 from tests.samples import (
     TODAY,
     Feed,

@@ -201,3 +201,12 @@ def test_planted_breaks_of_habit_are_flagged_and_little_else(spark):
         ("switcher", "channel", True),
     ]
     assert len(flagged) <= 4 + 3
+
+
+def test_warned_customers_go_on_to_leave_far_more_often(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    then = learning.flag_unusual_behaviour(spark, folder, CUTOFF).where("idle_days < 60")
+    left = (F.col("ultima_transaccion") <= CUTOFF).cast("double")
+    outcomes = then.join(open_run(spark, folder, TODAY).totals, "id_cliente")
+    rates = dict(outcomes.groupBy("early_warning").agg(F.avg(left)).collect())
+    assert rates[True] > 3 * rates[False]
