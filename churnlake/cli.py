@@ -182,6 +182,12 @@ def sql_command(lake: Lake, args: Namespace) -> None:
     _deliver(lake.spark.sql(args.statement), args)
 
 
+def queries_command(lake: Lake, args: Namespace) -> None:
+    """List the ready-made analyses and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def query_command(lake: Lake, args: Namespace) -> None:
     """Run a ready-made analysis on raw tables."""
     query = ready_made_queries()[args.query]
@@ -215,6 +221,7 @@ COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "report": (report_command, ["report", "--run-date", "--results"]),
     "show": (show_command, ["table", "--results"]),
     "sql": (sql_command, ["statement", "--run-date", "--results"]),
+    "queries": (queries_command, []),
     "query": (query_command, ["query", "--tables", *RUN_OPTIONS, "--results"]),
 }
 

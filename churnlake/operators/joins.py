@@ -21,19 +21,19 @@ FIELD_OVERHEAD_BYTES = 16
 
 class MeasuredTable(NamedTuple):
     rows: DataFrame
-    fits_broadcast: bool
+    size_bytes: int
 
+    def fits_in_memory(self, n_parts: int = 1) -> bool:
+        """Whether the table, or an equal part of it, is within the broadcast limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit) * n_parts
 
-def measure_table(table: DataFrame) -> MeasuredTable:
-    """Materialize a table and compare its size with ``spark.churnlake.broadcastBytes``.
 
-    The size errs on the large side: that of every value as text, plus overhead.
-    """
+def measure_table(table: DataFrame) -> MeasuredTable:
+    """The materialized table and its bytes, erring on the large side: as text, plus overhead."""
     as_text = F.concat_ws("", *(table[name].cast("string") for name in table.columns))
     row_bytes = F.octet_length(as_text) + FIELD_OVERHEAD_BYTES * len(table.columns)
-    rows, size = materialize_measuring(table, F.coalesce(F.sum(row_bytes), F.lit(0)))
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return MeasuredTable(rows, size <= limit)
+    return MeasuredTable(*materialize_measuring(table, F.coalesce(F.sum(row_bytes), F.lit(0))))
 
 
 def lookup_join(
@@ -67,7 +67,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
-    n_reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_reducers = _n_reducers(rows)
     # Equal keys hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
@@ -121,6 +121,12 @@ def as_of_join(
 def _join_by_size(
     rows: DataFrame, table: MeasuredTable, keys: Sequence[str], how: str
 ) -> DataFrame:
-    if table.fits_broadcast:
+    if table.fits_in_memory():
         return rows.join(F.broadcast(table.rows), list(keys), how)
-    return salted_join(rows, table.rows, keys, how)
+    # Where each reducer can hold its part of the table, the many rows needn't be sorted.
+    strategy = "shuffle_hash" if table.fits_in_memory(_n_reducers(rows)) else "merge"
+    return salted_join(rows, table.rows.hint(strategy), keys, how)
+
+
+def _n_reducers(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,8 @@
 """Measure what permissive loading and typing let through."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,21 +30,23 @@ MASK_BITS = 64
 
 def split_by_validity(raw_transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The transactions that pass every check, typed, and the others, raw with their ``reasons``."""
-    day = F.col("typed.fecha_transaccion")
+    typed_names = [f"typed_{name}" for name in TRANSACTIONS.columns]
+    day = F.col("typed_fecha_transaccion")
     checks = {
         "missing_id": F.coalesce(F.trim("id_cliente"), F.lit("")) == "",
         "bad_date": day.isNull(),
         "future_date": day > F.col("fecha_rutina"),
-        "bad_amount": F.col("typed.monto").isNull(),
-        "bad_balance": F.col("saldo_cuenta").isNotNull() & F.col("typed.saldo_cuenta").isNull(),
+        "bad_amount": F.col("typed_monto").isNull(),
+        "bad_balance": F.col("saldo_cuenta").isNotNull() & F.col("typed_saldo_cuenta").isNull(),
     }
+    fails_any = reduce(or_, checks.values()).eqNullSafe(True)
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
-    typed = evaluate_once(F.struct(*typed_values(TRANSACTIONS)))
-    checked = raw_transactions.withColumn("typed", typed).withColumn("reasons", reasons)
-    is_valid = F.col("reasons") == ""
+    typed = raw_transactions.withColumns(dict(zip(typed_names, typed_values(TRANSACTIONS))))
+    checked = typed.withColumn("fails", evaluate_once(fails_any))
+    valid = checked.where(~F.col("fails")).select(*typed_names, "fecha_rutina")
     return (
-        checked.where(is_valid).select("typed.*", "fecha_rutina"),
-        checked.where(~is_valid).drop("typed"),
+        valid.toDF(*TRANSACTIONS.typed_schema.names),
+        checked.where("fails").select(*raw_transactions.columns, reasons.alias("reasons")),
     )
 
 

@@ -173,7 +173,7 @@ class SegmentVolume(StreamJob):
                 F.sum("n_transactions").alias("n_transactions"), total("amount").alias("amount")
             )
 
-        if segments.fits_broadcast:
+        if segments.fits_in_memory():
             enriched = batch.join(F.broadcast(segments.rows), "id_cliente")
         else:
             enriched = weekly(batch, "id_cliente").join(segments.rows, "id_cliente")

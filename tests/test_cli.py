@@ -115,7 +115,9 @@ def test_sql_sees_one_run_of_the_model_by_its_plain_names(built):
     ]
 
 
-def test_a_ready_made_query_runs_on_the_raw_layer(built):
+def test_a_ready_made_query_is_listed_and_runs_on_the_raw_layer(built, capsys):
+    built.run("queries")
+    assert "fact_churn: The customers with no transaction" in capsys.readouterr().out
     assert built.rows("query", "fact_churn", *RUN) == [["C2", "60", "2024-10-16", "1", "200.00"]]
     with pytest.raises(SystemExit, match="takes no --master-date"):
         built.run("query", "dim_time", *RUN, "--master-date", TODAY)

@@ -1,6 +1,7 @@
 """The skew-proof building blocks against their plain equivalents."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -27,11 +28,14 @@ def table(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("limit, broadcasts", [("1000000", True), ("1000", False)])
-def test_a_lookup_broadcasts_only_within_its_limit(spark, skewed, table, how, limit, broadcasts):
+@pytest.mark.parametrize(
+    "limit, join",
+    [("1000000", "BroadcastHashJoin"), ("10000", "ShuffledHashJoin"), ("1000", "SortMergeJoin")],
+)
+def test_a_lookup_holds_in_memory_only_what_fits_its_limit(spark, skewed, table, how, limit, join):
     with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(skewed, table, ["key"], how)
-        assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcasts
+        assert set(re.findall(r"\w+Join", physical_plan(joined))) == {join}
         assert rows_of(joined) == rows_of(skewed.join(table, "key", how))
 
 
