@@ -26,12 +26,17 @@ def parse_date(text: Column) -> Column:
     one-digit fields and times of day. Pinning the length, the dashes and both ends rules those
     out, and leaves the digits and the calendar for the cast to check.
     """
+
+    def byte(position: int) -> Column:
+        """Unlike a character, a byte is found without decoding those before it."""
+        return F.substring(text.cast("binary"), position, 1)
+
     well_formed = (
         (F.octet_length(text) == 10)
         & (text >= "0001")
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
+        & (byte(5) == b"-")
+        & (byte(8) == b"-")
+        & byte(10).between(b"0", b"9")
     )
     return F.when(well_formed, text.try_cast("date"))
 

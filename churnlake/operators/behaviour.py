@@ -18,14 +18,12 @@ DIGITAL_CATEGORY = "digital"
 def channel_mix(activity: DataFrame, channel_categories: DataFrame) -> DataFrame:
     """Per customer: how many channels they use, which one most, digital share and last day."""
     channel, count = F.col("canal"), F.col("count")
-    per_channel = (
-        lookup_join(activity, channel_categories, ["canal"])
-        .withColumn("is_digital", F.col("categoria").eqNullSafe(DIGITAL_CATEGORY))
-        .groupBy("id_cliente", channel, "is_digital")
-        .agg(F.count("*").alias("count"), F.max("fecha_transaccion").alias("last_date"))
+    uses = activity.groupBy("id_cliente", channel).agg(
+        F.count("*").alias("count"), F.max("fecha_transaccion").alias("last_date")
     )
+    per_channel = lookup_join(uses, channel_categories, ["canal"])
     most_used_first = F.when(channel.isNotNull(), F.struct(-count, channel))
-    digital = F.sum(F.when(F.col("is_digital"), count).otherwise(0))
+    digital = F.sum(F.when(F.col("categoria") == DIGITAL_CATEGORY, count).otherwise(0))
     return per_channel.groupBy("id_cliente").agg(
         F.sum(count).alias("n_transactions"),
         F.count(channel).alias("n_channels"),
