@@ -44,6 +44,7 @@ OPTIONS = {
     "--tables": {"help": "a folder of raw Parquet tables; by default the lake's raw layer"},
     "--models": {"required": True, "help": "the folder of one training's models"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "as yyyy-MM-dd"},
+    "--since": {"required": True, "type": date.fromisoformat, "help": "an earlier run date"},
     "--master-date": {
         "type": date.fromisoformat,
         "help": "the master snapshot to use; by default the latest up to the run date",
@@ -106,7 +107,7 @@ def monitor_command(lake: Lake, args: Namespace) -> None:
 
 
 def follow_command(lake: Lake, args: Namespace) -> None:
-    """Follow a feed of transactions: statuses, return alerts, and channel and segment totals."""
+    """Follow a feed of transactions: statuses, alerts, and channel and segment totals."""
     feed = file_stream(lake.spark).schema(TRANSACTIONS.raw_schema).parquet(args.feed)
     transactions, customers = type_columns(feed, TRANSACTIONS), _run(lake, args).customer_dimension
     _await(follow_transactions(transactions, customers, args.run_date, lake, args.interval))
@@ -170,6 +171,11 @@ def report_command(lake: Lake, args: Namespace) -> None:
     _deliver(REPORTS[args.report](StoredModel(lake.model, args.run_date)), args)
 
 
+def changes_command(lake: Lake, args: Namespace) -> None:
+    """List the customers whose status has changed since an earlier run."""
+    _deliver(model.changed_customers(lake.typed, args.since, args.run_date), args)
+
+
 def show_command(lake: Lake, args: Namespace) -> None:
     """Read a table that merges or a stream keep current."""
     _deliver(LIVE_TABLES[args.table](lake), args)
@@ -219,6 +225,7 @@ COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "crawl": (crawl_command, []),
     "stats": (stats_command, ["--table-name", "--results"]),
     "report": (report_command, ["report", "--run-date", "--results"]),
+    "changes": (changes_command, ["--since", "--run-date", "--results"]),
     "show": (show_command, ["table", "--results"]),
     "sql": (sql_command, ["statement", "--run-date", "--results"]),
     "queries": (queries_command, []),

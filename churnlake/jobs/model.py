@@ -20,6 +20,7 @@ from churnlake.jobs.reporting import (
     TYPE_DIMENSION,
     StoredModel,
 )
+from churnlake.operators.customers import status_changes
 from churnlake.operators.star import Categories, transaction_fact
 from churnlake.run import Run
 from churnlake.session import run_together
@@ -38,6 +39,16 @@ def build_customer_360(run: Run, target: Layer) -> int:
     return count
 
 
+def changed_customers(layer: Layer, earlier_run: date, run_date: date) -> DataFrame:
+    """The customers whose status differs between the stored unified views of two runs."""
+    views = {day: layer.read_run(CUSTOMER_360, day) for day in (earlier_run, run_date)}
+    for day, view in views.items():
+        if view.isEmpty():
+            raise LookupError(f"{CUSTOMER_360} has no customers for {day}")
+    compared = status_changes(views[earlier_run], views[run_date])
+    return compared.where(~F.col("status_before").eqNullSafe(F.col("status_after")))
+
+
 def build_star_schema(
     run: Run, categories: Categories, target: Layer, changed_since: date | None = None
 ) -> dict[str, int]:

@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame
 from churnlake.jobs.incremental import ALL_CUSTOMERS, REACTIVATIONS, RUNNING_TOTALS, merged_table
 from churnlake.operators.running import due_rows
 from churnlake.sources.lake import Lake
-from churnlake.streaming.transactions import (
-    CustomerStatus,
-    DailyChannelTotals,
-    ReactivationAlerts,
-    SegmentVolume,
-)
+from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
+from churnlake.streaming.transactions import CustomerStatus, DailyChannelTotals, SegmentVolume
 from churnlake.streaming.uploads import UploadMonitor, UploadReadiness
 
 LIVE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
@@ -21,6 +17,7 @@ LIVE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
     "all-customers": lambda lake: merged_table(lake, ALL_CUSTOMERS).read(),
     "customer-status": lambda lake: CustomerStatus.in_lake(lake).statuses.read(),
     "return-alerts": lambda lake: ReactivationAlerts.in_lake(lake).alerts.read(),
+    "churn-alerts": lambda lake: AbandonmentAlerts.in_lake(lake).alerts.read(),
     "channel-totals": lambda lake: DailyChannelTotals.in_lake(lake).totals.read(),
     "segment-volume": lambda lake: SegmentVolume.in_lake(lake).windows.read(),
     "hourly-uploads": lambda lake: UploadMonitor.in_lake(lake).hourly.read(),

@@ -12,12 +12,13 @@ from typing import NamedTuple
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.metrics import CHURN_DAYS
 from churnlake.models.features import amount_features, engagement_features
-from churnlake.session import materialize, persisted
+from churnlake.operators.ranking import with_position
+from churnlake.session import materialize, materialize_measuring, persisted
 from churnlake.sources.files import Files, join
 
 logger = logging.getLogger(__name__)
@@ -89,6 +90,28 @@ def forecast_amount(snapshots: DataFrame, folder: str) -> Forecast:
     return _report(predictions, quality.asDict(), folder)
 
 
+def churn_lift(predictions: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Cut the result of ``forecast_churn`` into equal bands, riskiest first, and check each.
+
+    ``leavers_reached`` is the share of all leavers that a campaign down to that band would reach.
+    """
+    scored, (n_customers, n_leavers) = materialize_measuring(
+        predictions, F.array(F.count("*"), F.count_if("churned"))
+    )
+    ranked = with_position(scored, [F.desc("churn_probability"), "id_cliente"], "position")
+    band = F.ceil(F.col("position") * n_bands / n_customers).cast("int").alias("band")
+    leavers_so_far = F.sum("n_churned").over(Window.orderBy("band"))
+    return (
+        ranked.groupBy(band)
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.count_if("churned").alias("n_churned"),
+            F.sum("churn_probability").alias("expected_churned"),
+        )
+        .withColumn("leavers_reached", F.try_divide(leavers_so_far, F.lit(n_leavers)))
+    )
+
+
 def apply_saved(rows: DataFrame, inputs: Column, folder: str, name: str) -> DataFrame:
     """Add the prediction of the model saved in ``folder`` for an array of its ``inputs``."""
     model = GeneralizedLinearRegressionModel.load(join(folder, MODEL_FOLDER))

@@ -11,8 +11,8 @@ from churnlake.functions.metrics import CHURN_DAYS, INACTIVE_DAYS
 # A habit is learned from at least this many transactions.
 MIN_HISTORY = 10
 
-# At a steady rate, a silence of this many usual gaps comes about once in a hundred times.
-UNUSUAL_SILENCE = 4.6
+# At a steady rate, a silence of this many usual gaps comes about once in twenty times.
+UNUSUAL_SILENCE = 3.0
 
 # Standard deviations from which a change in amounts or channels is unusual.
 UNUSUAL_CHANGE = 3.0
@@ -26,8 +26,8 @@ def habit_breaks(activity: DataFrame, as_of: date, recent_days: int = INACTIVE_D
 
     ``silence_score`` is the current silence in usual gaps. ``amount_score`` and ``channel_score``
     compare the last ``recent_days`` with everything before, in standard deviations. A score is
-    null without enough history. ``flags`` names the unusual ones, and ``early_warning`` marks
-    flagged customers who aren't abandoned yet.
+    null without enough history. ``flags`` names the unusual ones. ``early_warning`` marks flagged
+    customers who aren't abandoned yet, unless all that changed is that their amounts rose.
     """
     sums = _habit_sums(activity, days_since("fecha_transaccion", as_of) < recent_days)
     count = F.col("usual_count") + F.col("recent_count")
@@ -35,12 +35,13 @@ def habit_breaks(activity: DataFrame, as_of: date, recent_days: int = INACTIVE_D
     mean_gap = F.greatest(F.try_divide(F.datediff("last_date", "first_date"), count - 1), F.lit(1))
     usual_gap = F.when(count >= MIN_HISTORY, mean_gap)
     idle_days = days_since("last_date", as_of)
-    flags = F.concat_ws(
-        ",",
-        F.when(F.col("silence_score") >= UNUSUAL_SILENCE, "rhythm"),
-        F.when(F.abs("amount_score") >= UNUSUAL_CHANGE, "amount"),
-        F.when(F.col("channel_score") >= UNUSUAL_CHANGE, "channel"),
-    )
+    breaks = {
+        "rhythm": F.col("silence_score") >= UNUSUAL_SILENCE,
+        "amount": F.abs("amount_score") >= UNUSUAL_CHANGE,
+        "channel": F.col("channel_score") >= UNUSUAL_CHANGE,
+    }
+    flags = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in breaks.items()))
+    warns = breaks["rhythm"] | breaks["channel"] | (F.col("amount_score") <= -UNUSUAL_CHANGE)
     return (
         sums.select(
             "id_cliente",
@@ -52,7 +53,7 @@ def habit_breaks(activity: DataFrame, as_of: date, recent_days: int = INACTIVE_D
             _channel_score().alias("channel_score"),
         )
         .withColumn("flags", flags)
-        .withColumn("early_warning", (F.col("flags") != "") & (F.col("idle_days") < CHURN_DAYS))
+        .withColumn("early_warning", warns.eqNullSafe(True) & (F.col("idle_days") < CHURN_DAYS))
     )
 
 
@@ -70,19 +71,18 @@ def _habit_sums(activity: DataFrame, is_recent: Column) -> DataFrame:
     }
     per_channel = (
         activity.withColumns({"is_recent": is_recent, "log_amount": F.log1p(F.abs("monto"))})
-        .groupBy("id_cliente", "canal")
+        .groupBy("id_cliente", F.lower(F.trim("canal")))
         .agg(
             F.min("fecha_transaccion").alias("first_date"),
             F.max("fecha_transaccion").alias("last_date"),
             *(value.alias(name) for name, value in additive.items()),
         )
     )
-    recent_count = F.col("recent_count")
     return per_channel.groupBy("id_cliente").agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         F.count("*").alias("n_channels"),
-        F.sum(recent_count**2 / (recent_count + F.col("usual_count"))).alias("concentration"),
+        F.sum(_split_likelihood()).alias("likelihood_by_channel"),
         *(F.sum(name).alias(name) for name in additive),
     )
 
@@ -98,12 +98,19 @@ def _amount_score() -> Column:
     return F.when(n_usual >= MIN_HISTORY, change / standard_error)
 
 
+def _split_likelihood() -> Column:
+    """The log likelihood of a row's usual and recent counts at the share that fits them best."""
+    usual, recent = F.col("usual_count"), F.col("recent_count")
+    return sum(F.when(n > 0, n * F.log(n / (usual + recent))).otherwise(0) for n in (usual, recent))
+
+
 def _channel_score() -> Column:
-    """Pearson's chi-square for recent against usual channels, as a Wilson-Hilferty z-score."""
-    usual, recent = F.col("usual_count").cast("double"), F.col("recent_count").cast("double")
-    excess = F.greatest(F.col("concentration") - recent**2 / (usual + recent), F.lit(0))
-    chi_square = F.try_divide(excess * (usual + recent) ** 2, usual * recent)
+    """A likelihood-ratio test of recent against usual channels, as a Wilson-Hilferty z-score.
+
+    Pearson's statistic would call every single use of a rare channel a break.
+    """
+    chi_square = 2 * F.greatest(F.col("likelihood_by_channel") - _split_likelihood(), F.lit(0))
     freedom = F.greatest(F.col("n_channels") - 1, F.lit(1))
     variance = 2 / (9 * freedom)
     score = (F.cbrt(chi_square / freedom) - 1 + variance) / F.sqrt(variance)
-    return F.when(usual >= MIN_HISTORY, score)
+    return F.when(F.col("usual_count") >= MIN_HISTORY, score)

@@ -27,6 +27,13 @@ def predict_churn(
     return forecasts.forecast_churn(snapshots, scratch_folder(spark)).predictions
 
 
+def churn_score_lift(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, master_date: date = MASTER_DATE
+) -> DataFrame:
+    """How many leavers a campaign aimed at each riskiest tenth of customers would have reached."""
+    return forecasts.churn_lift(predict_churn(spark, folder, run_date, master_date))
+
+
 def predict_reactivation(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, master_date: date = MASTER_DATE
 ) -> DataFrame:

@@ -10,12 +10,8 @@ from churnlake.plans.events import VERDICTS_SQL
 from churnlake.plans.inputs import RUN_DATE, RUN_DATE_SQL, VIEWS_SQL, open_run, status_sql
 from churnlake.session import scratch_folder
 from churnlake.sources.table_folder import TableFolder
-from churnlake.streaming.transactions import (
-    CustomerStatus,
-    DailyChannelTotals,
-    ReactivationAlerts,
-    SegmentVolume,
-)
+from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
+from churnlake.streaming.transactions import CustomerStatus, DailyChannelTotals, SegmentVolume
 from churnlake.streaming.uploads import UploadMonitor, UploadReadiness
 
 
@@ -93,6 +89,27 @@ QUALIFY dias_abandono >= 60
 """
 
 
+def stream_abandonment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each customer who becomes abandoned, raised by the first load that shows it."""
+    job = AbandonmentAlerts(spark, scratch_folder(spark))
+    job.start(_transactions(spark, folder)).awaitTermination()
+    return job.alerts.read()
+
+
+ABANDONMENT_ALERTS_SQL = f"""
+WITH {VIEWS_SQL}
+SELECT id_cliente, max(fecha_transaccion) AS ultima_transaccion,
+       run_date - ultima_transaccion AS dias_sin_transaccion, run_date AS fecha_rutina
+FROM transactions
+JOIN (SELECT DISTINCT fecha_rutina AS run_date FROM transactions)
+    ON transactions.fecha_rutina <= run_date
+WHERE id_cliente IS NOT NULL AND fecha_transaccion <= transactions.fecha_rutina
+GROUP BY id_cliente, run_date
+QUALIFY dias_sin_transaccion >= 60
+    AND lag(dias_sin_transaccion, 1, 0) OVER (PARTITION BY id_cliente ORDER BY run_date) < 60
+"""
+
+
 def stream_daily_channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per day and channel, with late rows counted on their own day."""
     job = DailyChannelTotals(spark, scratch_folder(spark))

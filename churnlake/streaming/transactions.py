@@ -7,25 +7,19 @@ watermark would drop real transactions. State is bounded by customers or by the
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions.amounts import total
 from churnlake.functions.dates import days_since
-from churnlake.functions.metrics import CHURN_DAYS, customer_status
+from churnlake.functions.metrics import customer_status
 from churnlake.operators import activity, running
 from churnlake.operators.joins import MeasuredTable, measure_table
-from churnlake.session import persisted
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
-from churnlake.streaming.sinks import (
-    AppendedTable,
-    StreamJob,
-    UpsertedTable,
-    add_to_totals,
-    is_applied,
-)
+from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
+from churnlake.streaming.sinks import StreamJob, UpsertedTable, add_to_totals
 
 
 class CustomerStatus(StreamJob):
@@ -59,63 +53,6 @@ class CustomerStatus(StreamJob):
         self.statuses.commit(statuses, batch_id=batch_id)
 
 
-class ReactivationAlerts(StreamJob):
-    """Raises an alert, once, when a load shows that an abandoned customer is back.
-
-    Loads must arrive whole and in order. The state is each customer's last active day. It is
-    kept in a table rather than in a per-group function, so that a busy account's rows are
-    reduced before any shuffle and nothing runs in Python.
-    """
-
-    name = "reactivation_alerts"
-
-    @cached_property
-    def alerts(self) -> AppendedTable:
-        schema = (
-            "id_cliente string, fecha_reactivacion date, previous_date date, "
-            "dias_abandono int, fecha_rutina date"
-        )
-        return AppendedTable(self.spark, self.path("alerts"), schema)
-
-    @cached_property
-    def last_seen(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("last_seen"))
-
-    def start(self, transactions: DataFrame, churn_days: int = CHURN_DAYS) -> StreamingQuery:
-        days = transactions.select("id_cliente", "fecha_transaccion", "fecha_rutina")
-        usable = activity.select_activity(days, as_of=F.col("fecha_rutina"))
-        return self._start(usable, partial(self._store_batch, churn_days))
-
-    def _store_batch(self, churn_days: int, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.last_seen, batch_id):
-            return
-        # A block is too short to hold an absence, so only its first day can be a return.
-        block = F.floor(F.unix_date("fecha_transaccion") / churn_days).alias("block")
-        blocks = batch.groupBy("id_cliente", "fecha_rutina", block).agg(
-            F.min("fecha_transaccion").alias("first_date"),
-            F.max("fecha_transaccion").alias("last_date"),
-        )
-        # A customer's stored row has no load, so it sorts before those of the batch.
-        state = self.last_seen.read_like(blocks.select("id_cliente", "last_date"))
-        known_before = activity.per_customer("fecha_rutina", "block").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        history = state.unionByName(blocks, allowMissingColumns=True).withColumn(
-            "previous_date", F.max("last_date").over(known_before)
-        )
-        with persisted(history):
-            returns = history.select(
-                "id_cliente",
-                F.col("first_date").alias("fecha_reactivacion"),
-                "previous_date",
-                F.datediff("first_date", "previous_date").alias("dias_abandono"),
-                "fecha_rutina",
-            ).where(F.col("dias_abandono") >= churn_days)
-            self.alerts.append(returns, batch_id)
-            last_days = history.groupBy("id_cliente").agg(F.max("last_date").alias("last_date"))
-            self.last_seen.commit(last_days, batch_id=batch_id)
-
-
 class DailyChannelTotals(StreamJob):
     """Keeps totals per day and channel. A late row corrects the day that it belongs to."""
 
@@ -194,10 +131,11 @@ def follow_transactions(
     lake: Lake,
     interval: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start, or resume, all four jobs in their folders of a lake."""
+    """Start, or resume, these jobs and both alerts in their folders of a lake."""
     return [
         CustomerStatus.in_lake(lake, interval).start(transactions, as_of),
         ReactivationAlerts.in_lake(lake, interval).start(transactions),
+        AbandonmentAlerts.in_lake(lake, interval).start(transactions),
         DailyChannelTotals.in_lake(lake, interval).start(transactions),
         SegmentVolume.in_lake(lake, interval).start(transactions, customers, as_of),
     ]

@@ -115,6 +115,14 @@ def test_sql_sees_one_run_of_the_model_by_its_plain_names(built):
     ]
 
 
+def test_changes_lists_who_has_moved_between_two_runs(built):
+    with pytest.raises(LookupError, match=str(ago(1))):
+        built.run("changes", "--since", ago(1), *RUN)
+    built.run("unify", "--run-date", ago(1), "--master-date", TODAY)
+    changed = built.rows("changes", "--since", ago(1), *RUN)
+    assert [row[:3] for row in changed] == [["C2", "inactivo", "abandonado"]]
+
+
 def test_a_ready_made_query_is_listed_and_runs_on_the_raw_layer(built, capsys):
     built.run("queries")
     assert "fact_churn: The customers with no transaction" in capsys.readouterr().out
@@ -124,7 +132,8 @@ def test_a_ready_made_query_is_listed_and_runs_on_the_raw_layer(built, capsys):
 
 
 def test_merges_and_streams_fill_every_live_table(spark, built, tmp_path):
-    Feed(spark, tmp_path / "feed", TRANSACTIONS.name).add([transaction(day=ago(99)), transaction()])
+    rows = [transaction("C1", ago(99)), transaction("C1"), transaction("C2", ago(99))]
+    Feed(spark, tmp_path / "feed", TRANSACTIONS.name).add(rows)
     bodies = [payload(CUSTOMERS.file_name), "not json"]
     notifications = [event(n, f"{TODAY} 08:00", body) for n, body in enumerate(bodies)]
     Feed(spark, tmp_path / "events", "upload_events").add(notifications)

@@ -15,7 +15,7 @@ from churnlake.operators.behaviour import channel_mix
 from churnlake.plans import behaviour, learning
 from churnlake.plans.inputs import open_run
 from churnlake.run import Run
-from churnlake.session import materialize
+from churnlake.session import materialize, small_frame
 from churnlake.sources.table_folder import TableFolder
 from tests.comparison import rows_of
 from tests.samples import TODAY, ago, awkward_bank, categories, customer, run_of, transaction
@@ -69,6 +69,12 @@ def test_predicted_amounts_beat_repeating_the_previous_ones(snapshots, tmp_path)
     assert quality["mean_absolute_error"] == pytest.approx(errors.predicted_amount)
 
 
+def test_lift_bands_are_equal_even_where_chances_tie(spark):
+    rows = [("a", True, 0.75), ("b", False, 0.5), ("c", True, 0.5), ("d", True, 0.0)]
+    scored = small_frame(spark, rows, "id_cliente string, churned boolean, churn_probability float")
+    assert rows_of(forecasts.churn_lift(scored, 2)) == [(1, 2, 1, 1.25, 1 / 3), (2, 2, 2, 0.5, 1)]
+
+
 def test_snapshots_equal_a_direct_count(spark):
     run = run_of(spark, *awkward_bank(seed=5).values())
     known = {id_cliente for (id_cliente,) in rows_of(run.known_ids)}
@@ -187,6 +193,7 @@ def test_planted_breaks_of_habit_are_flagged_and_little_else(spark):
         *(row for number in range(100) for row in history(f"steady {number}")),
         *history("quiet", idle_days=40),
         *history("gone", idle_days=90),
+        *history("saver", factor=0.1),
         *history("spender", factor=10),
         *history("switcher", channels=["agencia"]),
         *[transaction("one day", monto=None, canal=None)] * 20,
@@ -197,7 +204,8 @@ def test_planted_breaks_of_habit_are_flagged_and_little_else(spark):
     assert [row for row in flagged if not row[0].startswith("steady")] == [
         ("gone", "rhythm", False),
         ("quiet", "rhythm", True),
-        ("spender", "amount", True),
+        ("saver", "amount", True),
+        ("spender", "amount", False),
         ("switcher", "channel", True),
     ]
     assert len(flagged) <= 4 + 3

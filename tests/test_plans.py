@@ -86,6 +86,7 @@ BANK_QUERIES = {
     behaviour.churn_by_last_channel: behaviour.CHURN_BY_LAST_CONTACT_SQL,
     streams.stream_customer_status: streams.CUSTOMER_STATUS_SQL,
     streams.stream_reactivation_alerts: streams.REACTIVATION_ALERTS_SQL,
+    streams.stream_abandonment_alerts: streams.ABANDONMENT_ALERTS_SQL,
     streams.stream_daily_channel_totals: streams.DAILY_CHANNEL_TOTALS_SQL,
     streams.stream_segment_sliding_volume: streams.SLIDING_SEGMENT_VOLUME_SQL,
 }
@@ -112,6 +113,7 @@ QUERIES_WITHOUT_SQL = [
     behaviour.sample_churned_by_segment,
     behaviour.link_customer_identities,
     learning.predict_churn,
+    learning.churn_score_lift,
     learning.predict_reactivation,
     learning.predict_customer_amount,
     learning.score_current_customers,

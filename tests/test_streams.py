@@ -13,12 +13,8 @@ from churnlake.operators.conform import type_columns
 from churnlake.plans import streams
 from churnlake.session import small_frame
 from churnlake.streaming import sinks
-from churnlake.streaming.transactions import (
-    CustomerStatus,
-    DailyChannelTotals,
-    ReactivationAlerts,
-    SegmentVolume,
-)
+from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
+from churnlake.streaming.transactions import CustomerStatus, DailyChannelTotals, SegmentVolume
 from churnlake.streaming.uploads import UploadMonitor, UploadReadiness
 from tests.comparison import assert_matches_sql, in_order, rows_of
 from tests.samples import (
@@ -95,12 +91,20 @@ def test_customer_status_follows_a_date_that_moves_on(lake, feed_in_parts, whole
     assert_matches_sql(statuses, whole_tables, streams.CUSTOMER_STATUS_SQL)
 
 
-def test_each_alert_is_raised_once(lake, feed_in_parts, whole_tables):
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (ReactivationAlerts, streams.REACTIVATION_ALERTS_SQL),
+        (AbandonmentAlerts, streams.ABANDONMENT_ALERTS_SQL),
+    ],
+    ids=["returns", "abandonments"],
+)
+def test_each_alert_is_raised_once(lake, feed_in_parts, whole_tables, job, sql):
     spans = [(ago(999), ago(90)), (ago(90), ago(1)), (ago(1), ago(-999))]
     loads = [[r for r in TABLES[TRANSACTIONS.name] if since < r[-1] <= to] for since, to in spans]
-    feed_in_parts(TRANSACTIONS.name, lambda s: ReactivationAlerts.in_lake(lake).start(s), loads)
-    alerts = ReactivationAlerts.in_lake(lake).alerts.read()
-    assert_matches_sql(alerts, whole_tables, streams.REACTIVATION_ALERTS_SQL)
+    loads.insert(2, [])
+    feed_in_parts(TRANSACTIONS.name, lambda s: job.in_lake(lake).start(s), loads)
+    assert_matches_sql(job.in_lake(lake).alerts.read(), whole_tables, sql)
 
 
 def test_late_rows_correct_their_own_days(lake, feed_in_parts, whole_tables):
