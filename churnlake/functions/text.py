@@ -35,6 +35,8 @@ def normalize_text(text: Column) -> Column:
     @F.pandas_udf("string")
     def upper_composed(values: pd.Series) -> pd.Series:
         spellings = values.dropna().unique()
-        return values.map({old: unicodedata.normalize("NFC", old.upper()) for old in spellings})
+        composed = {old: unicodedata.normalize("NFC", old.upper()) for old in spellings}
+        # A batch of only nulls would otherwise come out as numbers.
+        return values.map(composed).astype(object)
 
     return upper_composed(squeeze(text))

@@ -85,6 +85,22 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the actions that run meanwhile."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few local rows as a relation whose size the planner knows."""
     struct = StructType.fromDDL(schema)

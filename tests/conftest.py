@@ -5,9 +5,8 @@ from pathlib import Path
 import pytest
 
 from churnlake.operators.joins import BROADCAST_SETTING
-from churnlake.session import build_session
+from churnlake.session import build_session, changed_settings
 from churnlake.sources.lake import Lake
-from tests.samples import settings
 
 # Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
@@ -50,12 +49,12 @@ def landing(tmp_path) -> str:
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as too large to broadcast, as most would on a real cluster."""
-    with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.fixture
 def no_coalescing(spark):
     """Keep small shuffles in several partitions, as large ones would be."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

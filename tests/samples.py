@@ -147,22 +147,6 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for a while."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def awkward_bank(seed: int) -> dict[str, list[tuple]]:
     """Both datasets, deliberately corrupted, and dense in ties and in gaps near every threshold."""
     draw = random.Random(seed)

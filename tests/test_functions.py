@@ -16,8 +16,8 @@ from churnlake.functions import dates, metrics
 from churnlake.functions.amounts import mean, total
 from churnlake.functions.parsing import parse_amount, parse_date
 from churnlake.functions.text import dataset_name, normalize_text
-from churnlake.session import small_frame
-from tests.samples import TODAY, settings
+from churnlake.session import changed_settings, small_frame
+from tests.samples import TODAY
 
 
 def evaluate(spark, rule, values, kind="string") -> dict:
@@ -63,7 +63,7 @@ def test_amounts_by_example(spark, ansi):
     unreadable += ["9999999999999999.995", "10000000000000000"]
     expected = {text: Decimal(value) for text, value in examples.items()}
     expected |= dict.fromkeys(unreadable)
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parse_amount, expected) == expected
 
 
@@ -87,7 +87,7 @@ def test_dates_must_be_exact_and_real(spark, ansi):
             characters = list("2024-02-29")
             characters[first], characters[second] = one, other
             texts.add("".join(characters))
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parse_date, texts) == {text: expected_date(text) for text in texts}
 
 
@@ -144,6 +144,11 @@ def test_normalised_text_is_stable(spark):
     assert evaluate(spark, normalize_text, expected.values()) == {v: v for v in expected.values()}
 
 
+@pytest.mark.parametrize("values", [[None], [None] * 4, [" ", "", "\t", " "], [None, " "]])
+def test_text_that_is_all_null_or_blank_is_normalised_to_null(spark, values):
+    assert evaluate(spark, normalize_text, values) == dict.fromkeys(values)
+
+
 def test_file_names_select_datasets_leniently(spark):
     keys = {
         " In/Maestra_Clientes.CSV\t": CUSTOMERS,

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.joins import BROADCAST_SETTING, as_of_join, lookup_join, salted_join
 from churnlake.operators.ranking import with_position
-from churnlake.session import small_frame
+from churnlake.session import changed_settings, small_frame
 from tests.comparison import in_order, physical_plan, rows_of
-from tests.samples import settings
 
 
 @pytest.fixture
@@ -33,7 +32,7 @@ def table(spark):
     [("1000000", "BroadcastHashJoin"), ("10000", "ShuffledHashJoin"), ("1000", "SortMergeJoin")],
 )
 def test_a_lookup_holds_in_memory_only_what_fits_its_limit(spark, skewed, table, how, limit, join):
-    with settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(skewed, table, ["key"], how)
         assert set(re.findall(r"\w+Join", physical_plan(joined))) == {join}
         assert rows_of(joined) == rows_of(skewed.join(table, "key", how))

@@ -9,7 +9,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from churnlake.jobs import cataloging
-from churnlake.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder, small_frame
+from churnlake.session import (
+    SHARED_FOLDER_SETTING,
+    changed_settings,
+    scratch_folder,
+    shared_folder,
+    small_frame,
+)
 from churnlake.sources import catalog
 from churnlake.sources.files import Files
 from churnlake.sources.lake import overwrite_partitions
@@ -17,7 +23,7 @@ from churnlake.sources.results import read_result, save_result
 from churnlake.sources.table_folder import TableFolder
 from churnlake.sources.versioned import VersionedTable
 from tests.comparison import physical_plan, rows_of
-from tests.samples import TODAY, ago, data_files, failing, raw_transactions, settings, transaction
+from tests.samples import TODAY, ago, data_files, failing, raw_transactions, transaction
 
 NAME = "clientes_transacciones"
 
@@ -169,7 +175,7 @@ def test_a_writer_removes_only_what_it_made(spark, tmp_path):
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     shared_folder(spark)
     loosened = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, loosened), settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with changed_settings(spark, loosened), changed_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
         assert Path(scratch_folder(spark)).parent == tmp_path
 
 
