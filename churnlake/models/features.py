@@ -17,18 +17,42 @@ HORIZON = timedelta(days=HORIZON_PERIODS * PERIOD_DAYS)
 # The self-service channels, whose share of a customer's transactions is a feature.
 ONLINE_CHANNELS = ("app", "web")
 
+# Before the first load, a horizon with less than this share of the busiest one's transactions
+# holds only misdated rows.
+BACKLOG_SHARE = 0.01
+
+
+def horizons_of_history(activity: DataFrame, cutoff: date) -> int:
+    """How many horizons before the cutoff the history covers.
+
+    It reaches back to the first load, and through whatever backlog that load brought. The earliest
+    transaction date says nothing, since one mistyped year would move it by centuries.
+    """
+    horizon = F.floor(days_since("fecha_transaccion", cutoff) / HORIZON.days)
+    past = activity.where(F.col("fecha_transaccion") <= cutoff)
+    horizons = past.groupBy(horizon).agg(F.count("*"), F.min("fecha_rutina")).collect()
+    sizes = {number: size for number, size, _ in horizons}
+    first_load = min([cutoff, *(load for _, _, load in horizons)])
+    covered = (cutoff - first_load) // HORIZON + 1
+    while sizes.get(covered, 0) > BACKLOG_SHARE * max(sizes.values(), default=0):
+        covered += 1
+    return covered
+
 
 def behaviour_snapshots(
-    activity: DataFrame, known: DataFrame, cutoff: date, earlier_snapshots: int = 4
+    activity: DataFrame, known: DataFrame, cutoff: date, earlier_snapshots: int | None = None
 ) -> DataFrame:
     """One row per known customer and ``snapshot`` by which they had any activity.
 
     Snapshot 0 is taken at the cutoff and is the one to score. Snapshots 1 and up are taken one
     horizon further back each, so even their outcomes, ``next_count`` and ``next_amount``, lie
-    before the cutoff. Training on them can't leak what happened after it.
+    before the cutoff. Training on them can't leak what happened after it. Unless their number is
+    given, their outcomes cover all ``horizons_of_history``.
 
     Transactions are read once and reduced to customer-periods, which all snapshots share.
     """
+    if earlier_snapshots is None:
+        earlier_snapshots = horizons_of_history(activity, cutoff)
     days_ago = days_since("fecha_transaccion", cutoff)
     periods = activity.groupBy("id_cliente", F.floor(days_ago / PERIOD_DAYS).alias("period")).agg(
         F.count("*").alias("count"),

@@ -94,6 +94,15 @@ def test_snapshots_equal_a_direct_count(spark):
     assert rows_of(found.select(*columns)) == expected
 
 
+@pytest.mark.parametrize("in_one_load", [False, True])
+def test_training_outcomes_cover_the_whole_history_but_no_mistyped_year(spark, in_one_load):
+    days = [ago(n) for n in range(0, 900, 30)]
+    rows = [transaction(day=day, load=TODAY if in_one_load else day) for day in days]
+    run = run_of(spark, [*rows, transaction(day="0001-01-01")], [customer()])
+    found = features.behaviour_snapshots(run.activity, run.known_ids, CUTOFF).collect()
+    assert [row.next_count for row in found] == [2] * 15
+
+
 @pytest.mark.parametrize("score", scoring.MODELS)
 def test_nothing_after_the_cutoff_affects_a_prediction(spark, tmp_path, score):
     transactions, customers = awkward_bank(seed=5).values()
