@@ -9,6 +9,9 @@ from churnlake.datasets import AMOUNT, DATE
 # The characters that cleaning deletes from an amount.
 AMOUNT_NOISE = "[^0-9.-]"
 
+# Metadata of a column that is parsed from text whenever it is read, rather than stored typed.
+PARSED = "parsed"
+
 
 def evaluate_once(value: Column) -> Column:
     """``value`` as a column that can be filtered on without being computed a second time.

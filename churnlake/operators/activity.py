@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlake.functions.amounts import total
 from churnlake.functions.dates import days_since
 from churnlake.functions.metrics import CHURN_DAYS
-from churnlake.functions.parsing import evaluate_once
+from churnlake.functions.parsing import PARSED, evaluate_once
 
 # A block's active days are the bits of one bigint.
 MAX_BLOCK_DAYS = 64
@@ -24,9 +24,14 @@ def per_customer(*order: str) -> WindowSpec:
 
 
 def dated_rows(transactions: DataFrame) -> DataFrame:
-    """The typed transactions that have a valid date."""
+    """The typed transactions that have a valid date.
+
+    Filters on a stored date reach the scan. Those on a parsed one mustn't, or it is parsed twice.
+    """
     day = F.col("fecha_transaccion")
-    return transactions.withColumn("fecha_transaccion", evaluate_once(day)).where(day.isNotNull())
+    if transactions.schema["fecha_transaccion"].metadata.get(PARSED):
+        transactions = transactions.withColumn("fecha_transaccion", evaluate_once(day))
+    return transactions.where(day.isNotNull())
 
 
 def identified_rows(transactions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import DATE, Dataset
-from churnlake.functions.parsing import parse_as
+from churnlake.functions.parsing import PARSED, parse_as
 
 # The columns that may hold a raw table's run date, in order of preference.
 RUN_DATE_COLUMNS = ("fecha_rutina", "fecha")
@@ -49,6 +49,14 @@ def type_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return raw.select(*typed_values(dataset), "fecha_rutina")
 
 
+def typed_as_read(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """``type_columns`` for rows that are queried in place, with each date marked as ``PARSED``."""
+    typed = type_columns(raw, dataset)
+    for name in (name for name, kind in dataset.types.items() if kind == DATE):
+        typed = typed.withMetadata(name, {PARSED: True})
+    return typed
+
+
 def stage_counts(**stages: DataFrame) -> DataFrame:
     """One row of ``stage`` and ``n_rows`` for each named step of a job, to reconcile them."""
     counts = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.datasets import AMOUNT
+from churnlake.session import changed_settings, materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -16,16 +17,24 @@ KLL_SIZE = 8192
 # A frequent-items sketch with this many counters is off by at most 0.035% of the rows.
 FREQUENT_ITEM_COUNTERS = 10_000
 
+# What one task's sketches may take in memory, and the most that one of each kind takes.
+TASK_SKETCH_BYTES = 256 << 20
+HLL_BYTES = 1 << HLL_LOG_REGISTERS
+KLL_BYTES = 3 * KLL_SIZE * 8
+
+GROUP_LIMIT_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def customer_sketches(activity: DataFrame) -> DataFrame:
     """Per month and channel: the transaction count and a mergeable sketch of the customers."""
     month = F.trunc("fecha_transaccion", "month").alias("month_start")
-    return activity.groupBy(month, "canal").agg(
+    sketches = activity.groupBy(month, "canal").agg(
         F.count("*").alias("n_transactions"),
         F.hll_sketch_agg(F.xxhash64("id_cliente"), HLL_LOG_REGISTERS).alias("customers"),
     )
+    return _built_without_sorting(sketches, HLL_BYTES)
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
@@ -59,14 +68,14 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
         estimate = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
         return (estimate.cast("decimal(20,0)") / 100).cast(AMOUNT)
 
+    sketches = transactions.groupBy("tipo_transaccion", "canal").agg(
+        F.count("monto").alias("n_amounts"),
+        F.min("monto").alias("min_amount"),
+        F.max("monto").alias("max_amount"),
+        F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"),
+    )
     return (
-        transactions.groupBy("tipo_transaccion", "canal")
-        .agg(
-            F.count("monto").alias("n_amounts"),
-            F.min("monto").alias("min_amount"),
-            F.max("monto").alias("max_amount"),
-            F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"),
-        )
+        _built_without_sorting(sketches, KLL_BYTES)
         .where(F.col("n_amounts") > 0)
         .withColumns({name: quantile(share) for name, share in QUANTILES.items()})
         .drop("sketch")
@@ -93,3 +102,13 @@ def busiest_customers(transactions: DataFrame, min_share: float = 0.0015) -> Dat
         )
         .where(F.col("approx_rows") >= F.col("load_rows") * min_share)
     )
+
+
+def _built_without_sorting(sketches: DataFrame, sketch_bytes: int) -> DataFrame:
+    """Build grouped sketches now, letting each task hold as many as ``TASK_SKETCH_BYTES`` allow.
+
+    By default a task sorts all the rest of its input once it has met 128 groups.
+    """
+    limit = {GROUP_LIMIT_SETTING: str(TASK_SKETCH_BYTES // sketch_bytes)}
+    with changed_settings(sketches.sparkSession, limit):
+        return materialize(sketches)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.datasets import DATASETS
-from churnlake.operators.conform import type_columns
+from churnlake.operators.conform import typed_as_read
 from churnlake.sources.files import Files, file_stream, join
 
 # Tables with a fixed layout. Any other table's schema is taken from its files.
@@ -39,7 +39,7 @@ class TableFolder:
 
     def read(self, name: str) -> DataFrame:
         """All loads of a dataset, typed."""
-        return type_columns(self.raw(name), DATASETS[name])
+        return typed_as_read(self.raw(name), DATASETS[name])
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
