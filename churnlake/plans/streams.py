@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlake.datasets import TRANSACTIONS
-from churnlake.operators.conform import type_columns
+from churnlake.operators.conform import typed_as_read
 from churnlake.plans.events import VERDICTS_SQL
 from churnlake.plans.inputs import RUN_DATE, RUN_DATE_SQL, VIEWS_SQL, open_run, status_sql
 from churnlake.session import scratch_folder
@@ -53,7 +53,7 @@ def stream_customer_status(
     """Each customer's totals and churn status, kept current from the stream."""
     job = CustomerStatus(spark, scratch_folder(spark))
     job.start(_transactions(spark, folder), run_date).awaitTermination()
-    return job.statuses.read()
+    return job.statuses()
 
 
 CUSTOMER_STATUS_SQL = f"""
@@ -68,7 +68,7 @@ FROM totals
 def stream_reactivation_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each abandoned customer's return, raised by the load that shows it."""
     job = ReactivationAlerts(spark, scratch_folder(spark))
-    job.start(_transactions(spark, folder)).awaitTermination()
+    job.start(_transactions(spark, folder), whole_loads=True).awaitTermination()
     return job.alerts.read()
 
 
@@ -93,6 +93,7 @@ def stream_abandonment_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each customer who becomes abandoned, raised by the first load that shows it."""
     job = AbandonmentAlerts(spark, scratch_folder(spark))
     job.start(_transactions(spark, folder)).awaitTermination()
+    job.close_loads()
     return job.alerts.read()
 
 
@@ -132,7 +133,7 @@ def stream_segment_sliding_volume(
     job = SegmentVolume(spark, scratch_folder(spark))
     customers = open_run(spark, folder, run_date).customer_dimension
     job.start(_transactions(spark, folder), customers, run_date).awaitTermination()
-    return job.windows.read()
+    return job.volumes()
 
 
 SLIDING_SEGMENT_VOLUME_SQL = f"""
@@ -147,4 +148,4 @@ GROUP BY ALL
 
 
 def _transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return type_columns(TableFolder(spark, folder).stream(TRANSACTIONS.name), TRANSACTIONS)
+    return typed_as_read(TableFolder(spark, folder).stream(TRANSACTIONS.name), TRANSACTIONS)

@@ -1,27 +1,35 @@
 """Raise alerts from the stream of typed transactions, each exactly once.
 
-Loads must arrive whole and in order. The state is each customer's last active day. It is kept in
-a table rather than in a per-group function, so that a busy account's rows are reduced before any
-shuffle and nothing runs in Python.
+Loads must arrive in order, but one may be spread over any number of batches. An alert is never
+withdrawn, so a load is judged only when it is known to be whole: once a later one has begun, or
+once it is closed. Rows that still come for it after that raise no alert, but count as activity.
+
+The state is each customer's last active day, and the active days of the load that is still open. It
+is kept in a table rather than in a per-group function, so that a busy account's rows are reduced
+before any shuffle and nothing runs in Python.
 """
 
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.functions.metrics import CHURN_DAYS
+from churnlake.operators.activity import select_activity
 from churnlake.operators.alerts import abandonment_alerts, last_days_seen, return_alerts, sightings
 from churnlake.operators.loads import run_dates
 from churnlake.session import persisted, small_frame
 from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming.sinks import AppendedTable, StreamJob, is_applied
 
+ACTIVE_DAYS = "id_cliente string, fecha_transaccion date, fecha_rutina date"
+
 
 class AlertJob(StreamJob):
-    """Appends a batch's alerts first and commits its state last, so that a replay is harmless."""
+    """Stores a load's alerts first and commits its state last, so that a replay is harmless."""
 
     schema: ClassVar[str]
 
@@ -30,25 +38,63 @@ class AlertJob(StreamJob):
         return AppendedTable(self.spark, self.path("alerts"), self.schema)
 
     @cached_property
-    def last_seen(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("last_seen"))
+    def active_days(self) -> VersionedTable:
+        """The days of open loads, and without a load each customer's last day in the others."""
+        return VersionedTable(self.spark, self.path("active_days"))
 
-    def start(self, transactions: DataFrame, churn_days: int = CHURN_DAYS) -> StreamingQuery:
-        days = transactions.select("id_cliente", "fecha_transaccion", "fecha_rutina")
-        return self._start(days, partial(self._store_batch, churn_days))
+    def start(
+        self, transactions: DataFrame, churn_days: int = CHURN_DAYS, whole_loads: bool = False
+    ) -> StreamingQuery:
+        """With ``whole_loads`` the feed never splits a load, so each is judged as it arrives."""
 
-    def _find(self, batch: DataFrame, seen: DataFrame, churn_days: int) -> tuple[DataFrame, dict]:
-        """A batch's alerts, and what to note with the state for the next batch."""
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            if not is_applied(self.active_days, batch_id):
+                self._advance(batch, date.max if whole_loads else date.min, churn_days, batch_id)
+
+        days = transactions.select("id_cliente", "fecha_transaccion", "fecha_rutina")
+        return self._start(days, store_batch)
+
+    def close_loads(self, through: date = date.max, churn_days: int = CHURN_DAYS) -> None:
+        """Declare the loads up to a day complete, once the stream has read them and stopped."""
+        notes = self.active_days.notes()
+        if any(load <= through.isoformat() for load in notes.get("open_loads", [])):
+            nothing = small_frame(self.spark, [], ACTIVE_DAYS)
+            self._advance(nothing, through, churn_days, notes["batch_id"])
+
+    def _find(
+        self, seen: DataFrame, loads: list[date], before: date | None, churn_days: int
+    ) -> DataFrame:
+        """The alerts of whole ``loads``, given their sightings and the load ``before`` them."""
         raise NotImplementedError
 
-    def _store_batch(self, churn_days: int, batch: DataFrame, batch_id: int) -> None:
-        if is_applied(self.last_seen, batch_id):
-            return
-        nobody = small_frame(self.spark, [], "id_cliente string, last_date date")
-        with persisted(sightings(batch, self.last_seen.read_like(nobody), churn_days)) as seen:
-            alerts, notes = self._find(batch, seen, churn_days)
-            self.alerts.append(alerts, batch_id)
-            self.last_seen.commit(last_days_seen(seen), batch_id=batch_id, **notes)
+    def _advance(self, batch: DataFrame, closed: date, churn_days: int, batch_id: int) -> None:
+        notes, load = self.active_days.notes(), F.col("fecha_rutina")
+        judged = notes.get("judged_through") and date.fromisoformat(notes["judged_through"])
+        begun = {*map(date.fromisoformat, notes.get("open_loads", [])), *run_dates(batch)}
+        waiting = sorted(day for day in begun if day > (judged or date.min))
+        whole = [day for day in waiting if day < waiting[-1] or day <= closed]
+        still_open = waiting[len(whole) :]
+
+        stored = self.active_days.read_like(small_frame(self.spark, [], ACTIVE_DAYS))
+        with persisted(stored.union(select_activity(batch, as_of=load)).distinct()) as days:
+            earlier = days.where(load.isNull() | ~load.isin(waiting))
+            last_days = last_days_seen(earlier.withColumnRenamed("fecha_transaccion", "last_date"))
+            if whole:
+                seen = sightings(days.where(load.isin(whole)), last_days, churn_days)
+                self.alerts.append(self._find(seen, whole, judged, churn_days), F.unix_date(load))
+                judged = whole[-1]
+            is_open = load.isin(still_open)
+            state = days.groupBy(
+                "id_cliente",
+                F.when(is_open, load).alias("fecha_rutina"),
+                F.when(is_open, F.col("fecha_transaccion")),
+            ).agg(F.max("fecha_transaccion").alias("fecha_transaccion"))
+            self.active_days.commit(
+                state.select(*days.columns),
+                batch_id=batch_id,
+                judged_through=judged and judged.isoformat(),
+                open_loads=[day.isoformat() for day in still_open],
+            )
 
 
 class ReactivationAlerts(AlertJob):
@@ -60,8 +106,10 @@ class ReactivationAlerts(AlertJob):
         "dias_abandono int, fecha_rutina date"
     )
 
-    def _find(self, batch: DataFrame, seen: DataFrame, churn_days: int) -> tuple[DataFrame, dict]:
-        return return_alerts(seen, churn_days), {}
+    def _find(
+        self, seen: DataFrame, loads: list[date], before: date | None, churn_days: int
+    ) -> DataFrame:
+        return return_alerts(seen, churn_days)
 
 
 class AbandonmentAlerts(AlertJob):
@@ -72,7 +120,7 @@ class AbandonmentAlerts(AlertJob):
         "id_cliente string, ultima_transaccion date, dias_sin_transaccion int, fecha_rutina date"
     )
 
-    def _find(self, batch: DataFrame, seen: DataFrame, churn_days: int) -> tuple[DataFrame, dict]:
-        noted, loads = self.last_seen.notes().get("last_load"), run_dates(batch)
-        alerts = abandonment_alerts(seen, loads, noted and date.fromisoformat(noted), churn_days)
-        return alerts, {"last_load": loads[-1].isoformat() if loads else noted}
+    def _find(
+        self, seen: DataFrame, loads: list[date], before: date | None, churn_days: int
+    ) -> DataFrame:
+        return abandonment_alerts(seen, loads, before, churn_days)

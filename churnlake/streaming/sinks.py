@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from churnlake.session import persisted
 from churnlake.sources.files import Files, join
-from churnlake.sources.lake import Lake, overwrite_partitions
+from churnlake.sources.lake import Journal, Lake, overwrite_partitions
 from churnlake.sources.versioned import VersionedTable
 
 
@@ -53,6 +55,20 @@ class StreamJob:
         )
 
 
+class DatedJob(StreamJob):
+    """A job that keeps rows dated after its ``as_of``, and is read as of that day or later."""
+
+    def _reach(self, as_of: date) -> None:
+        Journal(self.spark, self.path("days")).record([as_of.isoformat()])
+
+    def _reading_day(self, as_of: date | None) -> date:
+        days = Journal(self.spark, self.path("days")).entries()
+        reached = max(map(date.fromisoformat, days), default=date.min)
+        if as_of and as_of < reached:
+            raise ValueError(f"{self.name} has already added up the days until {reached}")
+        return as_of or reached
+
+
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table's current version already includes a batch."""
     return table.notes().get("batch_id", -1) >= batch_id
@@ -84,11 +100,48 @@ class AppendedTable:
     def read(self) -> DataFrame:
         return _read_if_present(self.spark, self.path, self.schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int | Column) -> None:
         gathered = rows.hint("rebalance").withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(gathered, self.path, ["batch_id"])
 
 
+@dataclass(frozen=True)
+class LoggedTable:
+    """A table of many keys, for which a batch writes only the rows that it changes.
+
+    Reading lays the changes over the last full copy. A new copy is made every so many batches.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    batches_per_copy: int = 32
+
+    @cached_property
+    def _copy(self) -> VersionedTable:
+        return VersionedTable(self.spark, join(self.path, "copies"))
+
+    def read(self) -> DataFrame:
+        version, log = next(self._copy.history(), None), join(self.path, "changes")
+        copied = version.notes["batch_id"] if version else -1
+        batches = Files(self.spark).data_folders(log)
+        newer = [join(log, name) for name in batches if int(name.partition("=")[2]) > copied]
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")
+        rows = (reader.option("basePath", log) if newer else reader).parquet(*newer)
+        if version:
+            rows = rows.unionByName(self._copy.read(version).withColumn("batch_id", F.lit(copied)))
+        names = StructType.fromDDL(self.schema).names
+        latest = [F.max_by(name, "batch_id").alias(name) for name in names if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*latest).select(*names)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Insert the rows of ``changes``, replacing stored rows with the same keys."""
+        AppendedTable(self.spark, join(self.path, "changes"), self.schema).append(changes, batch_id)
+        if not is_applied(self._copy, batch_id - self.batches_per_copy + 1):
+            self._copy.commit(self.read(), batch_id=batch_id)
+
+
 @dataclass(frozen=True)
 class UpsertedTable:
     """A partitioned table in which a batch rewrites only the partitions that it changes.

@@ -19,30 +19,36 @@ from churnlake.operators.joins import MeasuredTable, measure_table
 from churnlake.sources.lake import Lake
 from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
-from churnlake.streaming.sinks import StreamJob, UpsertedTable, add_to_totals
+from churnlake.streaming.sinks import DatedJob, LoggedTable, StreamJob, UpsertedTable, add_to_totals
 
 
-class CustomerStatus(StreamJob):
-    """Keeps each customer's totals in the state store, and their status in a table.
+class CustomerStatus(DatedJob):
+    """Keeps each customer's totals in the state store, and stores those that a batch changes.
 
-    The job can be resumed with a later ``as_of``, which takes effect with the next batch.
+    A status also changes when a customer does nothing, so it is derived on reading.
     """
 
     name = "customer_status"
 
     @cached_property
-    def statuses(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("statuses"))
+    def totals(self) -> LoggedTable:
+        schema = (
+            "id_cliente string, due_on date, total_transacciones bigint, "
+            "monto_total decimal(28,2), primera_transaccion date, ultima_transaccion date, "
+            "last_load date"
+        )
+        return LoggedTable(self.spark, self.path("totals"), schema, ["id_cliente", "due_on"])
 
     def start(self, transactions: DataFrame, as_of: date) -> StreamingQuery:
-        # The whole state is published, since a status also changes when a customer does nothing.
+        self._reach(as_of)
         totals = running.partial_totals(transactions, as_of)
-        return self._start(totals, partial(self._publish, as_of), output_mode="complete")
+        return self._start(totals, self.totals.upsert, output_mode="update")
 
-    def _publish(self, as_of: date, totals: DataFrame, batch_id: int) -> None:
+    def statuses(self, as_of: date | None = None) -> DataFrame:
+        """Each customer's totals, idle days and status on the job's latest day, or a later one."""
+        as_of = self._reading_day(as_of)
         idle_days = days_since("ultima_transaccion", as_of)
-        current = running.due_rows(running.settle_totals(totals, as_of))
-        statuses = current.select(
+        return running.due_rows(running.settle_totals(self.totals.read(), as_of)).select(
             "id_cliente",
             "total_transacciones",
             "monto_total",
@@ -50,7 +56,6 @@ class CustomerStatus(StreamJob):
             idle_days.alias("dias_sin_transaccion"),
             customer_status(idle_days).alias("estado_cliente"),
         )
-        self.statuses.commit(statuses, batch_id=batch_id)
 
 
 class DailyChannelTotals(StreamJob):
@@ -80,11 +85,12 @@ class DailyChannelTotals(StreamJob):
         return self._start(daily, self.totals.upsert, output_mode="update")
 
 
-class SegmentVolume(StreamJob):
+class SegmentVolume(DatedJob):
     """Keeps each segment's volume in four-week windows, one of which starts every Monday.
 
     The customers are fixed when the job starts. If they are too many to broadcast, a batch is
-    reduced to customer-weeks before it meets them, so that the join has no hot key.
+    reduced to customer-weeks before it meets them, so that the join has no hot key. A day after
+    ``as_of`` is kept in rows of its own, with that date as ``due_on``, and counts once it has come.
     """
 
     name = "segment_volume"
@@ -94,9 +100,11 @@ class SegmentVolume(StreamJob):
         return VersionedTable(self.spark, self.path("windows"))
 
     def start(self, transactions: DataFrame, customers: DataFrame, as_of: date) -> StreamingQuery:
+        self._reach(as_of)
         day = F.col("fecha_transaccion")
-        by_week = activity.select_activity(transactions, as_of).select(
+        by_week = activity.identified_rows(transactions).select(
             "id_cliente",
+            F.when(day > as_of, day).alias("due_on"),
             F.date_sub(day, F.weekday(day)).alias("monday"),
             F.lit(1).alias("n_transactions"),
             F.col("monto").alias("amount"),
@@ -104,9 +112,17 @@ class SegmentVolume(StreamJob):
         segments = measure_table(customers.select("id_cliente", "segmento_cliente"))
         return self._start(by_week, partial(self._store_batch, segments))
 
+    def volumes(self, as_of: date | None = None) -> DataFrame:
+        """The windows with the transactions up to the job's latest day, or up to a later one."""
+        is_due = F.col("due_on").isNull() | (F.col("due_on") <= self._reading_day(as_of))
+        due = self.windows.read().where(is_due)
+        return due.groupBy("window_start", "segmento_cliente").agg(
+            F.sum("n_transactions").alias("n_transactions"), total("amount").alias("amount")
+        )
+
     def _store_batch(self, segments: MeasuredTable, batch: DataFrame, batch_id: int) -> None:
         def weekly(rows: DataFrame, key: str) -> DataFrame:
-            return rows.groupBy(key, "monday").agg(
+            return rows.groupBy(key, "monday", "due_on").agg(
                 F.sum("n_transactions").alias("n_transactions"), total("amount").alias("amount")
             )
 
@@ -121,7 +137,8 @@ class SegmentVolume(StreamJob):
             .withColumn("window_start", window["start"].cast("date"))
             .drop("monday")
         )
-        add_to_totals(self.windows, increments, ["window_start", "segmento_cliente"], batch_id)
+        keys = ["window_start", "segmento_cliente", "due_on"]
+        add_to_totals(self.windows, increments, keys, batch_id)
 
 
 def follow_transactions(
@@ -139,3 +156,9 @@ def follow_transactions(
         DailyChannelTotals.in_lake(lake, interval).start(transactions),
         SegmentVolume.in_lake(lake, interval).start(transactions, customers, as_of),
     ]
+
+
+def close_loads(lake: Lake, through: date) -> None:
+    """Let both alerts of a lake judge the loads up to a day, after their streams have stopped."""
+    for job in (ReactivationAlerts, AbandonmentAlerts):
+        job.in_lake(lake).close_loads(through)

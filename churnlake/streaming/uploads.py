@@ -42,7 +42,8 @@ class UploadMonitor(StreamJob):
             "reason",
             F.when(accepted, F.col("size_bytes")).otherwise(0).alias("size_bytes"),
         )
-        return self._start(_first_deliveries(verdicts), self._store_batch, output_mode="update")
+        # The state holds only the ids that have been seen.
+        return self._start(verdicts.dropDuplicates(["event_id"]), self._store_batch)
 
     def _store_batch(self, verdicts: DataFrame, batch_id: int) -> None:
         midnight = F.col("event_time").cast("date").cast("timestamp_ntz")
@@ -96,20 +97,5 @@ def follow_notifications(
     return [job.in_lake(lake, interval).start(events) for job in (UploadMonitor, UploadReadiness)]
 
 
-def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream in update mode, once: in the first batch that holds it.
-
-    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation
-    merges them before the shuffle. A batch keeps its timestamp when it is replayed.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def _first_arrival(dataset: Dataset) -> Column:
     return F.min(F.when(base_name(F.col("object_key")) == dataset.file_name, F.col("event_time")))

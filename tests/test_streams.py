@@ -4,6 +4,7 @@ import random
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.operators.conform import type_columns
 from churnlake.plans import streams
 from churnlake.session import small_frame
+from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming import sinks
 from churnlake.streaming.alerts import AbandonmentAlerts, ReactivationAlerts
 from churnlake.streaming.transactions import CustomerStatus, DailyChannelTotals, SegmentVolume
@@ -28,6 +30,7 @@ from tests.samples import (
     payload,
     run_of,
     stopping_at,
+    transaction,
     write_parquet,
 )
 
@@ -87,7 +90,7 @@ def forget_commit(folder: str, batch_id: int) -> None:
 def test_customer_status_follows_a_date_that_moves_on(lake, feed_in_parts, whole_tables):
     days = iter([ago(100), ago(10), TODAY])
     feed_in_parts(TRANSACTIONS.name, lambda s: CustomerStatus.in_lake(lake).start(s, next(days)))
-    statuses = CustomerStatus.in_lake(lake).statuses.read()
+    statuses = CustomerStatus.in_lake(lake).statuses()
     assert_matches_sql(statuses, whole_tables, streams.CUSTOMER_STATUS_SQL)
 
 
@@ -99,25 +102,58 @@ def test_customer_status_follows_a_date_that_moves_on(lake, feed_in_parts, whole
     ],
     ids=["returns", "abandonments"],
 )
-def test_each_alert_is_raised_once(lake, feed_in_parts, whole_tables, job, sql):
-    spans = [(ago(999), ago(90)), (ago(90), ago(1)), (ago(1), ago(-999))]
-    loads = [[r for r in TABLES[TRANSACTIONS.name] if since < r[-1] <= to] for since, to in spans]
-    loads.insert(2, [])
-    feed_in_parts(TRANSACTIONS.name, lambda s: job.in_lake(lake).start(s), loads)
+@pytest.mark.parametrize("whole_loads", [True, False])
+def test_each_alert_is_raised_once(lake, feed_in_parts, whole_tables, job, sql, whole_loads):
+    rows = sorted(TABLES[TRANSACTIONS.name], key=lambda row: (row[-1], row[1] or ""))
+    if whole_loads:
+        spans = [(ago(999), ago(90)), (ago(90), ago(1)), (ago(1), ago(-999))]
+        parts = [[row for row in rows if since < row[-1] <= to] for since, to in spans]
+    else:
+        size = len(rows) // 4 + 1
+        parts = [rows[start : start + size] for start in range(0, len(rows), size)]
+    parts.insert(2, [])
+    feed_in_parts(TRANSACTIONS.name, lambda s: job.in_lake(lake).start(s, 60, whole_loads), parts)
+    if not whole_loads:
+        job.in_lake(lake).close_loads()
     assert_matches_sql(job.in_lake(lake).alerts.read(), whole_tables, sql)
 
 
+@pytest.mark.parametrize(
+    "job, alert",
+    [
+        (ReactivationAlerts, ("back", ago(5), ago(70), 65, TODAY)),
+        (AbandonmentAlerts, ("gone", ago(70), 70, TODAY)),
+    ],
+    ids=["returns", "abandonments"],
+)
+def test_half_a_load_raises_no_alert(lake, feed_in_parts, job, alert):
+    earlier = [transaction(name, ago(70), load=ago(30)) for name in ("back", "gone", "A", "B")]
+    first_half = [transaction("back", ago(5)), transaction("A", ago(1))]
+    second_half = [transaction("A", ago(20)), transaction("B", ago(20))]
+    parts = [earlier + first_half, second_half, []]
+    feed_in_parts(TRANSACTIONS.name, lambda s: job.in_lake(lake).start(s), parts)
+    job.in_lake(lake).close_loads(through=ago(1))
+    assert job.in_lake(lake).alerts.read().collect() == []
+    with stopping_at(VersionedTable, "commit"):
+        job.in_lake(lake).close_loads(through=TODAY)
+    job.in_lake(lake).close_loads(through=TODAY)
+    assert job.in_lake(lake).alerts.read().collect() == [alert]
+
+
 def test_late_rows_correct_their_own_days(lake, feed_in_parts, whole_tables):
     feed_in_parts(TRANSACTIONS.name, lambda s: DailyChannelTotals.in_lake(lake).start(s))
     totals = DailyChannelTotals.in_lake(lake).totals.read().drop("year")
     assert_matches_sql(totals, whole_tables, streams.DAILY_CHANNEL_TOTALS_SQL)
 
 
-def test_sliding_windows_count_no_batch_twice(spark, lake, feed_in_parts, whole_tables):
+def test_sliding_windows_follow_a_date_that_moves_on(spark, lake, feed_in_parts, whole_tables):
     known = run_of(spark, customers=TABLES[CUSTOMERS.name]).customer_dimension
-    feed_in_parts(TRANSACTIONS.name, lambda s: SegmentVolume.in_lake(lake).start(s, known, TODAY))
-    windows = SegmentVolume.in_lake(lake).windows.read()
-    assert_matches_sql(windows, whole_tables, streams.SLIDING_SEGMENT_VOLUME_SQL)
+    job, days = SegmentVolume.in_lake(lake), iter([ago(100), ago(40), ago(10)])
+    feed_in_parts(TRANSACTIONS.name, lambda s: job.in_lake(lake).start(s, known, next(days)))
+    assert_matches_sql(job.volumes(TODAY), whole_tables, streams.SLIDING_SEGMENT_VOLUME_SQL)
+    assert max(row.window_start for row in job.volumes().collect()) <= ago(10)
+    with pytest.raises(ValueError, match="already added up"):
+        job.volumes(ago(11))
 
 
 def test_a_notification_counts_once_however_often_it_comes(lake, feed_in_parts, whole_tables):
@@ -128,6 +164,34 @@ def test_a_notification_counts_once_however_often_it_comes(lake, feed_in_parts,
     assert rows_of(job.dead_letters.read().drop("reason")) == in_order(rejected)
 
 
+def test_the_monitor_keeps_no_payload_in_its_state(lake, feed_in_parts):
+    body = random.Random(0).randbytes(50_000).hex()
+    parts = [[event(1, f"{TODAY} 12:00", body)]]
+    feed_in_parts(EVENTS, lambda s: UploadMonitor.in_lake(lake).start(s), parts)
+    assert 0 < sum(path.stat().st_size for path in Path(lake.root).rglob("*.delta")) < 5_000
+
+
+def test_a_batch_of_one_customer_stores_one_row(lake, feed_in_parts):
+    parts = [[transaction(f"C{n}", ago(70)) for n in range(50)], [transaction("C7")]]
+    feed_in_parts(TRANSACTIONS.name, lambda s: CustomerStatus.in_lake(lake).start(s, TODAY), parts)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(lake.root)) == 51
+    statuses = CustomerStatus.in_lake(lake).statuses
+    assert statuses().where("id_cliente = 'C7'").collect() == [("C7", 2, 2, TODAY, 0, "activo")]
+    assert {row.estado_cliente for row in statuses(ago(-60)).collect()} == {"abandonado"}
+
+
+def test_a_log_of_changes_is_read_only_since_its_last_copy(spark, tmp_path):
+    schema = "key string, value int"
+    table = sinks.LoggedTable(spark, str(tmp_path), schema, ["key"], batches_per_copy=2)
+    assert table.read().collect() == []
+    batches = [[("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", None)]]
+    for batch_id in (0, 1, 1, 2):
+        table.upsert(small_frame(spark, batches[batch_id], schema), batch_id)
+    for path in data_files(f"{tmp_path}/changes/batch_id=0"):
+        path.write_text("deliberately corrupted for the test")
+    assert rows_of(table.read()) == [("a", None), ("b", 1), (None, 2)]
+
+
 def test_readiness_takes_the_earliest_of_each_file(lake, feed_in_parts, whole_tables):
     feed_in_parts(EVENTS, lambda s: UploadReadiness.in_lake(lake).start(s))
     readiness = UploadReadiness.in_lake(lake).readiness.read()
