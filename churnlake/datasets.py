@@ -76,8 +76,12 @@ def dataset_for_table(table_name: str) -> Dataset:
 
 def dataset_for_file(file_name: str) -> Dataset:
     """The dataset that a file holds. Case, surrounding spaces and folders don't matter."""
-    base_name = file_name.strip().lower().rpartition("/")[2]
-    return _dataset(base_name.removesuffix(".csv"), given=file_name)
+    return _dataset(file_stem(file_name), given=file_name)
+
+
+def file_stem(file_name: str) -> str:
+    """The name of the dataset that a file claims to hold."""
+    return file_name.strip().lower().rpartition("/")[2].removesuffix(".csv")
 
 
 def _dataset(name: str, given: str) -> Dataset:

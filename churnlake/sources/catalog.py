@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from churnlake.sources.files import Files
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class PartitionStatistics(NamedTuple):
     run_date: date
@@ -33,14 +35,21 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, table: str, path: str, schema: StructType, partitions: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    path: str,
+    schema: StructType,
+    partitions: Sequence[str],
+    run_dates: Sequence[date | None] | None = None,
 ) -> None:
     """Make ``table`` show what lies in ``path`` now, without copying any data.
 
     A table that is already registered gains the columns and partitions that it lacks. When this
-    returns, the next job can read every partition by name.
+    returns, the next job can read every partition by name. Where only some ``run_dates`` can be
+    new, just those are added, which spares listing the whole table.
     """
-    if spark.catalog.tableExists(table):
+    is_known = spark.catalog.tableExists(table)
+    if is_known:
         _update_table(spark, table, path, schema)
     else:
         layout = f"PARTITIONED BY ({', '.join(map(_quoted, partitions))})" if partitions else ""
@@ -49,14 +58,26 @@ def register_table(
             f"USING parquet {layout} LOCATION :location",
             args={"location": Files(spark).qualified(path)},
         )
-    if partitions and Files(spark).exists(path):
+    by_run_date_alone = list(partitions) == ["fecha_rutina"]
+    if is_known and by_run_date_alone and run_dates is not None and None not in run_dates:
+        if run_dates:
+            added = " ".join(_partition_clause({"fecha_rutina": day}) for day in run_dates)
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
+    elif partitions and Files(spark).exists(path):
         spark.catalog.recoverPartitions(table)
 
 
-def describe(spark: SparkSession, table: str, run_date: date | None = None) -> dict:
-    """The catalog's entry for a table, or for one of its run dates."""
-    partition = f"PARTITION (fecha_rutina = '{run_date}')" if run_date else ""
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} {partition} AS JSON").collect()[0][0])
+def drop_partition(spark: SparkSession, table: str, partition: Mapping[str, object]) -> None:
+    """Take a partition out of the catalog. Its folder stays."""
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition_clause(partition)}")
+
+
+def describe(
+    spark: SparkSession, table: str, partition: Mapping[str, object] | None = None
+) -> dict:
+    """The catalog's entry for a table, or for one of its partitions."""
+    clause = _partition_clause(partition) if partition else ""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} {clause} AS JSON").collect()[0][0])
 
 
 def analyze(spark: SparkSession, table: str) -> list[PartitionStatistics]:
@@ -66,7 +87,7 @@ def analyze(spark: SparkSession, table: str) -> list[PartitionStatistics]:
     statistics = []
     for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
         run_date = date.fromisoformat(partition.removeprefix("fecha_rutina="))
-        entry = describe(spark, table, run_date)
+        entry = describe(spark, table, {"fecha_rutina": run_date})
         recorded = re.findall(r"(\d+) (bytes|rows)", entry.get("partition_statistics", ""))
         counts = {unit: int(number) for number, unit in recorded}
         statistics.append(
@@ -92,5 +113,14 @@ def _update_table(spark: SparkSession, table: str, path: str, schema: StructType
         spark.sql(f"ALTER TABLE {table} SET LOCATION :path", args={"path": entry["location"]})
 
 
+def _partition_clause(partition: Mapping[str, object]) -> str:
+    def spelled(value: object) -> str:
+        text = NULL_PARTITION if value is None else str(value)
+        return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+    values = ", ".join(f"{_quoted(name)} = {spelled(value)}" for name, value in partition.items())
+    return f"PARTITION ({values})"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -1,16 +1,33 @@
 """Folder listings and small marker files, on whatever file system Spark is configured for."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+CODEC_FACTORY = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+
+
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified_at: int
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file. Spark's default skips those a week old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -21,7 +38,8 @@ class Files:
     """The few Hadoop file system calls that DataFrame readers and writers don't cover."""
 
     def __init__(self, spark: SparkSession):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
         self._made: set[str] = set()
 
@@ -47,6 +65,22 @@ class Files:
         names = (e.getPath().getName() for e in self._entries(folder) if e.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[StoredFile]:
+        """The files that match a pattern or lie anywhere below a match, except hidden ones."""
+        system, target = self._resolve(pattern)
+        return sorted(self._files_among(system.globStatus(target) or []))
+
+    def read_pieces(self, path: str, size: int = 4096) -> Iterator[bytes]:
+        """A file's content a piece at a time, decompressed if its name calls for that."""
+        system, target = self._resolve(path)
+        codec, stream = self._codecs.getCodec(target), system.open(target)
+        try:
+            content = codec.createInputStream(stream) if codec else stream
+            while piece := content.readNBytes(size):
+                yield bytes(piece)
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)
         stream = system.open(target)
@@ -95,6 +129,19 @@ class Files:
         system.delete(target, True)
         self._made.remove(path)
 
+    @cached_property
+    def _codecs(self):
+        return getattr(self._jvm, CODEC_FACTORY)(self._configuration)
+
+    def _files_among(self, entries) -> Iterator[StoredFile]:
+        for entry in entries:
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                visible = (e for e in self._entries(path) if e.getPath().getName()[0] not in "_.")
+                yield from self._files_among(visible)
+            else:
+                yield StoredFile(path, entry.getLen(), entry.getModificationTime())
+
     def _entries(self, folder: str):
         system, target = self._resolve(folder)
         return system.listStatus(target) if system.exists(target) else []

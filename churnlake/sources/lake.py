@@ -1,7 +1,7 @@
 """The lake: layers of Snappy Parquet tables, partitioned by run date and registered by name."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -82,30 +82,31 @@ class Layer:
 
         It replaces the run dates that it holds and no others, so an empty one changes nothing.
         """
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        overwrite_partitions(counted, self.path(name), partitions)
-        self.register(name, rows.schema, partitions)
-        return written.get["rows"]
+        count, written = self._overwrite(name, rows, partitions)
+        self.register(name, rows.schema, partitions, run_dates=written)
+        return count
 
-    def replace_runs(self, name: str, rows: DataFrame, run_dates: Iterable[date]) -> int:
+    def replace_runs(
+        self, name: str, rows: DataFrame, run_dates: Callable[[], Iterable[date]]
+    ) -> int:
         """Store the result computed for some run dates, register it, and return its row count.
 
         Unlike an empty delivery, an empty result is an answer: a run date that has no rows in it
-        is cleared of those stored before.
+        is cleared of those stored before. The ``run_dates`` are asked for after the rows are
+        written, so the same pass can find them.
         """
-        written = Observation()
-        measures = [F.count("*").alias("rows"), F.collect_set("fecha_rutina").alias("run_dates")]
-        overwrite_partitions(rows.observe(written, *measures), self.path(name))
-        for run_date in set(run_dates) - set(written.get["run_dates"]):
+        count, written = self._overwrite(name, rows, BY_RUN_DATE)
+        cleared = set(run_dates()) - set(written)
+        for run_date in cleared:
             partition = join(self.path(name), f"fecha_rutina={run_date}")
             rows.drop("fecha_rutina").limit(0).write.parquet(partition, mode="overwrite")
-        self.register(name, rows.schema)
-        return written.get["rows"]
+        self.register(name, rows.schema, run_dates=[*written, *cleared])
+        return count
 
     def replace_run(self, name: str, rows: DataFrame, run_date: date) -> int:
         """``replace_runs`` for a result that belongs to one run date as a whole."""
-        return self.replace_runs(name, rows.withColumn("fecha_rutina", F.lit(run_date)), [run_date])
+        stamped = rows.withColumn("fecha_rutina", F.lit(run_date))
+        return self.replace_runs(name, stamped, lambda: [run_date])
 
     def register(
         self,
@@ -113,11 +114,15 @@ class Layer:
         schema: StructType,
         partitions: Sequence[str] = BY_RUN_DATE,
         path: str | None = None,
+        run_dates: Sequence[date | None] | None = None,
     ) -> None:
-        """Register a table that lies in the layer, or at ``path``, creating the database."""
+        """Register a table that lies in the layer, or at ``path``, creating the database.
+
+        If the ``run_dates`` that changed are given, the table's other folders needn't be listed.
+        """
         self.create_database()
-        location = path or self.path(name)
-        catalog.register_table(self.spark, self.table(name), location, schema, partitions)
+        table, location = self.table(name), path or self.path(name)
+        catalog.register_table(self.spark, table, location, schema, partitions, run_dates)
 
     def create_database(self) -> None:
         """Create the database unless it exists, in a folder whose loss would cost no data."""
@@ -128,6 +133,18 @@ class Layer:
         """A journal kept inside a table's folder, so that it moves and vanishes with the table."""
         return Journal(self.spark, join(self.path(name), f".{topic}"))
 
+    def _overwrite(
+        self, name: str, rows: DataFrame, partitions: Sequence[str]
+    ) -> tuple[int, list[date | None]]:
+        """Write ``rows``, and return how many there were and in which run dates."""
+        written = Observation()
+        run_date = F.col("fecha_rutina") if "fecha_rutina" in partitions else F.lit(None)
+        counts = [F.count("*").alias("rows"), F.count(run_date).alias("dated")]
+        run_dates = F.collect_set(run_date.cast("date")).alias("run_dates")
+        overwrite_partitions(rows.observe(written, *counts, run_dates), self.path(name), partitions)
+        n_rows, n_dated, dates = (written.get[key] for key in ("rows", "dated", "run_dates"))
+        return n_rows, dates + [None] * (n_dated < n_rows)
+
 
 class Journal:
     """A durable, append-only set of names, such as the loads that a job has finished."""
@@ -146,11 +163,16 @@ class Journal:
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one root. Their databases are named ``<name>_rdv`` and so on."""
+    """The three layers under one root. Their databases are named ``<name>_rdv`` and so on.
+
+    The names of the model's tables begin with ``ddv_``. In a ``prefixed`` lake, those of the other
+    layers begin with theirs too.
+    """
 
     spark: SparkSession
     root: str
     name: str = "churnlake"
+    prefixed: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -160,17 +182,17 @@ class Lake:
     @property
     def raw(self) -> Layer:
         """Uploaded values as text, untouched."""
-        return self._layer("rdv")
+        return self._layer("rdv", self.prefixed)
 
     @property
     def typed(self) -> Layer:
         """The same rows with dates and amounts, and the one-row-per-customer view."""
-        return self._layer("udv")
+        return self._layer("udv", self.prefixed)
 
     @property
     def model(self) -> Layer:
         """The star schema that reports read."""
-        return self._layer("ddv", prefix="ddv_")
+        return self._layer("ddv", prefixed=True)
 
     @property
     def layers(self) -> tuple[Layer, Layer, Layer]:
@@ -180,5 +202,6 @@ class Lake:
         """Where a streaming job keeps its checkpoint and its tables."""
         return join(self.root, "streams", name)
 
-    def _layer(self, folder: str, prefix: str = "") -> Layer:
+    def _layer(self, folder: str, prefixed: bool) -> Layer:
+        prefix = f"{folder}_" if prefixed else ""
         return Layer(self.spark, join(self.root, folder), f"{self.name}_{folder}", prefix)

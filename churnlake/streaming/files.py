@@ -1,56 +1,119 @@
-"""Ingest CSV uploads as they appear in the landing folder, or as they are announced."""
+"""Ingest CSV uploads as they appear in the landing folder, or as they are announced.
+
+Each job calls ``after_loading`` at the end of every batch, and again if that batch is replayed.
+Pass it ``jobs.model.follow_loads``, and an upload refreshes the whole lake by itself.
+"""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import DATASETS
-from churnlake.jobs.ingest import ingest_notified, ingest_requests, register_dataset
+from churnlake.jobs.by_uri import UriLoader
+from churnlake.jobs.ingest import ingest_announced, ingest_requests, register_dataset
 from churnlake.jobs.land import upload_requests
+from churnlake.operators.events import announced_uploads, unsettled_notices, upload_notices
+from churnlake.session import materialize, small_frame
 from churnlake.sources.lake import Lake
 from churnlake.sources.landing import watch_uploads
+from churnlake.sources.versioned import VersionedTable
 from churnlake.streaming.sinks import StreamJob
 
+Hook = Callable[[], object] | None
+
 
-class LandingIngest(StreamJob):
-    """Watches a landing folder, and lands and types each recognised upload.
+class IngestJob(StreamJob):
+    """A stream whose batches say which files to load into a lake."""
+
+    def _start_loading(
+        self,
+        stream: DataFrame,
+        load: Callable[[DataFrame], object],
+        lake: Lake,
+        after_loading: Hook,
+        has_backlog: bool = False,
+    ) -> StreamingQuery:
+        """With a backlog, ``load`` first gets an empty batch, since no new one may be coming."""
 
-    A batch names the new files. Each day's latest upload among them is read whole, as CSV with
-    its dataset's schema, unless the lake holds a newer one. So it doesn't matter in which order
+        def store_batch(batch: DataFrame, batch_id: int | None = None) -> None:
+            load(batch)
+            if after_loading:
+                after_loading()
+
+        for dataset in DATASETS.values():
+            register_dataset(dataset, lake)
+        if has_backlog:
+            store_batch(small_frame(self.spark, [], stream.schema.toDDL()))
+        return self._start(stream, store_batch)
+
+
+class LandingIngest(IngestJob):
+    """Watches a versioned landing folder, and lands and types each recognised upload.
+
+    A batch names the new files. The folder of each day's latest upload among them is read whole,
+    unless the lake holds a newer upload or these very files. So it doesn't matter in which order
     uploads arrive, or whether the files of one upload fall into different batches.
     """
 
     name = "landing_ingest"
 
-    def start(self, landing: str, lake: Lake, files_per_batch: int | None = None) -> StreamingQuery:
-        uploads = watch_uploads(self.spark, landing, files_per_batch)
-
-        def store_batch(requests: DataFrame, batch_id: int) -> None:
-            ingest_requests(requests, landing, lake, repeat=True)
+    def start(
+        self,
+        landing: str,
+        lake: Lake,
+        files_per_batch: int | None = None,
+        after_loading: Hook = None,
+    ) -> StreamingQuery:
+        def load(requests: DataFrame) -> None:
+            ingest_requests(requests, lake, growing=True)
 
-        for dataset in DATASETS.values():
-            register_dataset(dataset, lake)
-        return self._start(upload_requests(uploads), store_batch)
+        uploads = watch_uploads(self.spark, landing, files_per_batch)
+        return self._start_loading(upload_requests(uploads), load, lake, after_loading)
 
 
-class NotifiedIngest(StreamJob):
-    """Lands and types the upload behind each valid notification, as soon as that arrives.
+class NotifiedIngest(IngestJob):
+    """Lands and types the versioned upload behind each valid notification, as soon as that arrives.
 
     A late or redelivered notification never displaces a newer one's load, so neither the order
-    of notifications nor a replayed batch changes the lake.
+    of notifications nor a replayed batch changes the lake. One that may have come before its upload
+    was listed is kept ``pending``, and tried again with every batch and at every start.
     """
 
     name = "notified_ingest"
 
+    @cached_property
+    def pending(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("pending"))
+
     def start(
-        self, events: DataFrame, known_uploads: Callable[[], DataFrame], landing: str, lake: Lake
+        self,
+        events: DataFrame,
+        known_uploads: Callable[[], DataFrame],
+        landing: str,
+        lake: Lake,
+        after_loading: Hook = None,
     ) -> StreamingQuery:
         """``known_uploads`` is called for every batch, so that it can show the newest uploads."""
 
-        def store_batch(batch: DataFrame, batch_id: int) -> None:
-            ingest_notified(batch, known_uploads(), landing, lake)
+        def load(batch: DataFrame) -> None:
+            notices, uploads = upload_notices(batch), known_uploads()
+            notices = notices.unionByName(self.pending.read_like(notices))
+            announced = materialize(announced_uploads(notices, uploads))
+            ingest_announced(announced, landing, lake)
+            self.pending.commit(unsettled_notices(announced, uploads))
 
-        for dataset in DATASETS.values():
-            register_dataset(dataset, lake)
-        return self._start(events, store_batch)
+        return self._start_loading(events, load, lake, after_loading, self.pending.exists())
+
+
+class UriIngest(IngestJob):
+    """Runs a ``UriLoader`` on each batch of notifications, and on pending ones at each start."""
+
+    name = "uri_ingest"
+
+    def start(
+        self, events: DataFrame, loader: UriLoader, after_loading: Hook = None
+    ) -> StreamingQuery:
+        has_backlog = loader.journal.exists()
+        return self._start_loading(events, loader.ingest, loader.lake, after_loading, has_backlog)
