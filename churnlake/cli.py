@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlake.datasets import TRANSACTIONS, dataset_for_table
-from churnlake.jobs import cataloging, incremental, ingest, land, model, scoring, typed
-from churnlake.jobs.reporting import REPORTS, StoredModel, reconcile_lake
-from churnlake.live_tables import LIVE_TABLES
-from churnlake.operators.conform import type_columns
+from churnlake.jobs import cataloging, erasure, incremental, ingest, land, model, scoring, typed
+from churnlake.jobs.by_uri import UriLoader
+from churnlake.jobs.reporting import (
+    REPORTS,
+    Build,
+    StoredModel,
+    reconcile_lake,
+    save_business_reports,
+)
+from churnlake.live_tables import DATED_TABLES, LIVE_TABLES
+from churnlake.operators.conform import typed_as_read
 from churnlake.operators.star import CHANNEL, TRANSACTION_TYPE, Categories
 from churnlake.plans import ready_made_queries
 from churnlake.run import Run
@@ -26,8 +33,8 @@ from churnlake.sources.files import file_stream
 from churnlake.sources.lake import Lake
 from churnlake.sources.results import save_result
 from churnlake.sources.table_folder import SCHEMAS
-from churnlake.streaming.files import LandingIngest, NotifiedIngest
-from churnlake.streaming.transactions import follow_transactions
+from churnlake.streaming.files import Hook, LandingIngest, NotifiedIngest, UriIngest
+from churnlake.streaming.transactions import close_loads, follow_transactions
 from churnlake.streaming.uploads import follow_notifications
 
 SHOWN_ROWS = 100
@@ -39,7 +46,16 @@ OPTIONS = {
     "--database": {"help": "the database of the raw table; by default the lake's own"},
     "--landing": {"required": True, "help": "the folder that receives uploads"},
     "--events": {"required": True, "help": "a folder of upload notifications in Parquet files"},
-    "--uploads": {"required": True, "help": "a Parquet table that lists the landing folder"},
+    "--uploads": {"help": "a Parquet list of a versioned landing folder; else that is plain"},
+    "--bucket": {"help": "the bucket that a plain landing folder is; else it has one folder each"},
+    "--refresh-model": {"action": "store_true", "help": "keep the model current after every load"},
+    "--complete-through": {
+        "type": date.fromisoformat,
+        "help": "the last load that the feed holds in full; alerts wait for the next one otherwise",
+    },
+    "--as-of": {"type": date.fromisoformat, "help": "a later day than the stream has reached"},
+    "--ids": {"required": True, "help": "a CSV list of id_cliente, with a header"},
+    "--into": {"required": True, "help": "a new folder to save the reports in as CSV"},
     "--feed": {"required": True, "help": "a folder to which raw transactions are only ever added"},
     "--tables": {"help": "a folder of raw Parquet tables; by default the lake's raw layer"},
     "--models": {"required": True, "help": "the folder of one training's models"},
@@ -59,7 +75,9 @@ OPTIONS = {
     "statement": {"help": "Spark SQL; model tables need no database name"},
 }
 RUN_OPTIONS = ("--run-date", "--master-date")
-MODEL_OPTIONS = (*RUN_OPTIONS, "--channel-categories", "--type-categories")
+CATEGORY_OPTIONS = ("--channel-categories", "--type-categories")
+MODEL_OPTIONS = (*RUN_OPTIONS, *CATEGORY_OPTIONS)
+INGEST_OPTIONS = ("--landing", "--interval", "--refresh-model", *CATEGORY_OPTIONS)
 
 
 def land_command(lake: Lake, args: Namespace) -> None:
@@ -91,14 +109,20 @@ def quarantine_command(lake: Lake, args: Namespace) -> None:
 
 def ingest_command(lake: Lake, args: Namespace) -> None:
     """Land and type the uploads that notifications announce."""
-    job = NotifiedIngest.in_lake(lake, args.interval)
-    known_uploads = partial(lake.spark.read.parquet, args.uploads)
-    _await([job.start(_notifications(lake, args), known_uploads, args.landing, lake)])
+    events, refresh = _notifications(lake, args), _model_refresh(lake, args)
+    if args.uploads:
+        known_uploads = partial(lake.spark.read.parquet, args.uploads)
+        job = NotifiedIngest.in_lake(lake, args.interval)
+        _await([job.start(events, known_uploads, args.landing, lake, refresh)])
+    else:
+        loader = UriLoader(lake, args.landing, args.bucket)
+        _await([UriIngest.in_lake(lake, args.interval).start(events, loader, refresh)])
 
 
 def watch_command(lake: Lake, args: Namespace) -> None:
     """Land and type uploads as they appear in the landing folder."""
-    _await([LandingIngest.in_lake(lake, args.interval).start(args.landing, lake)])
+    job = LandingIngest.in_lake(lake, args.interval)
+    _await([job.start(args.landing, lake, after_loading=_model_refresh(lake, args))])
 
 
 def monitor_command(lake: Lake, args: Namespace) -> None:
@@ -109,8 +133,10 @@ def monitor_command(lake: Lake, args: Namespace) -> None:
 def follow_command(lake: Lake, args: Namespace) -> None:
     """Follow a feed of transactions: statuses, alerts, and channel and segment totals."""
     feed = file_stream(lake.spark).schema(TRANSACTIONS.raw_schema).parquet(args.feed)
-    transactions, customers = type_columns(feed, TRANSACTIONS), _run(lake, args).customer_dimension
+    transactions, customers = typed_as_read(feed, TRANSACTIONS), _run(lake, args).customer_dimension
     _await(follow_transactions(transactions, customers, args.run_date, lake, args.interval))
+    if args.complete_through:
+        close_loads(lake, args.complete_through)
 
 
 def merge_command(lake: Lake, args: Namespace) -> None:
@@ -120,12 +146,25 @@ def merge_command(lake: Lake, args: Namespace) -> None:
 
 def unify_command(lake: Lake, args: Namespace) -> None:
     """Build the one-row-per-customer view."""
-    model.build_customer_360(_merged_run(lake, args), lake.typed)
+    run = Run(lake.typed, args.run_date, args.master_date, last_load=args.run_date)
+    loads = lake.typed.run_versions(TRANSACTIONS.name)
+    model.build_customer_360(incremental.merged_run(lake, run, loads), lake.typed)
 
 
 def model_command(lake: Lake, args: Namespace) -> None:
-    """Build the star schema."""
-    model.update_star_schema(_merged_run(lake, args), _categories(lake, args), lake)
+    """Build one run of the star schema, and restate the stored runs that corrections affect."""
+    model.update_model(lake, _categories(lake, args), Build.as_of(args.run_date, args.master_date))
+
+
+def restate_command(lake: Lake, args: Namespace) -> None:
+    """Restate the stored runs that corrected loads affect, and list them."""
+    print(*model.update_model(lake, _categories(lake, args)))
+
+
+def erase_command(lake: Lake, args: Namespace) -> None:
+    """Erase customers from every table of the three layers, and account for the rows."""
+    ids = lake.spark.read.csv(args.ids, "id_cliente string", header=True)
+    _deliver(erasure.erase_customers(lake, ids), args)
 
 
 def refresh_command(lake: Lake, args: Namespace) -> None:
@@ -171,6 +210,11 @@ def report_command(lake: Lake, args: Namespace) -> None:
     _deliver(REPORTS[args.report](StoredModel(lake.model, args.run_date)), args)
 
 
+def reports_command(lake: Lake, args: Namespace) -> None:
+    """Save the six business reports of one run."""
+    save_business_reports(lake.model, args.run_date, args.into)
+
+
 def changes_command(lake: Lake, args: Namespace) -> None:
     """List the customers whose status has changed since an earlier run."""
     _deliver(model.changed_customers(lake.typed, args.since, args.run_date), args)
@@ -178,7 +222,12 @@ def changes_command(lake: Lake, args: Namespace) -> None:
 
 def show_command(lake: Lake, args: Namespace) -> None:
     """Read a table that merges or a stream keep current."""
-    _deliver(LIVE_TABLES[args.table](lake), args)
+    if not args.as_of:
+        _deliver(LIVE_TABLES[args.table](lake), args)
+    elif args.table in DATED_TABLES:
+        _deliver(DATED_TABLES[args.table](lake, args.as_of), args)
+    else:
+        raise SystemExit(f"{args.table} takes no --as-of")
 
 
 def sql_command(lake: Lake, args: Namespace) -> None:
@@ -211,22 +260,25 @@ COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], None], Sequence[str]]] = {
     "load": (load_command, ["--input", "--file-name", "--run-date"]),
     "backfill": (backfill_command, ["--table-name"]),
     "quarantine": (quarantine_command, ["--run-date"]),
-    "ingest": (ingest_command, ["--landing", "--events", "--uploads", "--interval"]),
-    "watch": (watch_command, ["--landing", "--interval"]),
+    "ingest": (ingest_command, [*INGEST_OPTIONS, "--events", "--uploads", "--bucket"]),
+    "watch": (watch_command, INGEST_OPTIONS),
     "monitor": (monitor_command, ["--events", "--interval"]),
-    "follow": (follow_command, ["--feed", *RUN_OPTIONS, "--interval"]),
+    "follow": (follow_command, ["--feed", *RUN_OPTIONS, "--interval", "--complete-through"]),
     "merge": (merge_command, ["--run-date"]),
     "unify": (unify_command, RUN_OPTIONS),
     "model": (model_command, MODEL_OPTIONS),
     "refresh": (refresh_command, ["--landing", *MODEL_OPTIONS, "--results"]),
+    "restate": (restate_command, CATEGORY_OPTIONS),
+    "erase": (erase_command, ["--ids", "--results"]),
     "audit": (audit_command, ["--run-date", "--results"]),
     "train": (train_command, ["--models", *RUN_OPTIONS]),
     "score": (score_command, ["--models", *RUN_OPTIONS]),
     "crawl": (crawl_command, []),
     "stats": (stats_command, ["--table-name", "--results"]),
     "report": (report_command, ["report", "--run-date", "--results"]),
+    "reports": (reports_command, ["--run-date", "--into"]),
     "changes": (changes_command, ["--since", "--run-date", "--results"]),
-    "show": (show_command, ["table", "--results"]),
+    "show": (show_command, ["table", "--as-of", "--results"]),
     "sql": (sql_command, ["statement", "--run-date", "--results"]),
     "queries": (queries_command, []),
     "query": (query_command, ["query", "--tables", *RUN_OPTIONS, "--results"]),
@@ -261,8 +313,10 @@ def _run(lake: Lake, args: Namespace) -> Run:
     return Run(lake.typed, args.run_date, args.master_date)
 
 
-def _merged_run(lake: Lake, args: Namespace) -> Run:
-    return incremental.merged_run(lake, args.run_date, args.master_date)
+def _model_refresh(lake: Lake, args: Namespace) -> Hook:
+    if args.refresh_model:
+        return lambda: model.follow_loads(lake, _categories(lake, args))
+    return None
 
 
 def _notifications(lake: Lake, args: Namespace) -> DataFrame:

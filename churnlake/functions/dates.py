@@ -27,6 +27,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: Column) -> Column:
+    """The date with that ``date_key``."""
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def month_name(day: Column | str) -> Column:
     """The Spanish name of the date's month."""
     return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 RUNNING_TOTALS = "actividad_clientes"
 RUNNING_EPISODES = "episodios_clientes"
-DIMENSION_VALUES = "valores_dimensiones"
+DIMENSION_VALUES = "meses_y_etiquetas"
 REACTIVATIONS = "reactivaciones"
 ALL_CUSTOMERS = "maestra_acumulada"
 
@@ -34,10 +34,8 @@ REACTIVATION_KEY = ("id_cliente", "fecha_reactivacion")
 BEFORE_ANY_LOAD = date(1970, 1, 1)
 
 
-def merged_run(lake: Lake, run_date: date, master_date: date | None = None) -> Run:
+def merged_run(lake: Lake, run: Run, loads: Mapping[date, str]) -> Run:
     """A run of the lake with both of its summaries brought up to date from the new loads alone."""
-    run = Run(lake.typed, run_date, master_date)
-    loads = lake.typed.run_versions(TRANSACTIONS.name)
     merges = [
         partial(merge_episodes, merged_table(lake, RUNNING_EPISODES), run, loads),
         partial(merge_dimension_values, merged_table(lake, DIMENSION_VALUES), run, loads),
@@ -84,14 +82,14 @@ def merge_episodes(table: VersionedTable, run: Run, loads: Mapping[date, str]) -
     settle = partial(running.settle_episodes, **rule)
     # Under another threshold, what was merged before is as outdated as a corrected load.
     labelled = {load: f"{label} at {run.churn_days} days" for load, label in loads.items()}
-    _merge_loads(table, run.transactions, labelled, summarize, settle, run.run_date)
+    _merge_loads(table, run.transactions, labelled, summarize, settle, run.run_date, run.last_load)
     return running.due_rows(table.read())
 
 
 def merge_dimension_values(table: VersionedTable, run: Run, loads: Mapping[date, str]) -> DataFrame:
     """Merge ``loads`` into stored ``star.dimension_values``, and return them."""
     summarize = settle = star.dimension_values
-    _merge_loads(table, run.transactions, loads, summarize, settle, run.run_date)
+    _merge_loads(table, run.transactions, loads, summarize, settle, run.run_date, run.last_load)
     return table.read()
 
 
@@ -152,15 +150,20 @@ def merge_fact(table: VersionedTable, fact: DataFrame, keys: Sequence[str]) -> D
 def extend_dimension(
     table: VersionedTable, transactions: DataFrame, label: star.Label, categories: DataFrame
 ) -> None:
-    """Append the labels that a stored dimension lacks. Keys that facts may use never change.
+    """Append the labels that a stored dimension lacks, and bring its categories up to date.
 
-    New labels are keyed after the highest key so far, by first load and then by spelling.
+    New labels are keyed after the highest key so far, by first load and then by spelling. No key is
+    ever changed or used again, even if a correction has removed its label from every load.
     """
     used = star.labels_in_use(transactions, label)
-    stored = table.read_like(used.withColumn(label.key, F.lit(0))).drop("categoria")
-    (highest_key,) = stored.agg(F.coalesce(F.max(label.key), F.lit(0))).first()
-    added = star.assign_keys(used.join(stored, label.column, "left_anti"), label, highest_key)
-    extended = star.with_category(stored.unionByName(added), label, categories)
+    if table.exists():
+        stored = table.read().drop("categoria")
+        (highest_key,) = stored.agg(F.coalesce(F.max(label.key), F.lit(0))).first()
+        added = star.assign_keys(used.join(stored, label.column, "left_anti"), label, highest_key)
+        keys = stored.unionByName(added)
+    else:
+        keys = star.assign_keys(used, label)
+    extended = star.with_category(keys, label, categories)
     table.commit(extended.select(label.key, label.column, "categoria", "first_load"))
 
 
@@ -171,14 +174,16 @@ def _merge_loads(
     summarize: Callable[[DataFrame], DataFrame],
     settle: Callable[[DataFrame], DataFrame],
     as_of: date,
+    last_load: date | None = None,
 ) -> list[date]:
-    """Summarize the loads that the table lacks and settle them with its rows.
+    """Summarize the loads that the table lacks, up to ``last_load``, and settle them with its rows.
 
-    Nothing can be taken out of a summary again. So the merge starts from the newest version that
-    holds no replaced load and no day after ``as_of``, or from nothing if there is none.
+    Nothing can be taken out of a summary again. So the merge starts from the fullest version that
+    holds no replaced or later load and no day after ``as_of``, or from nothing if there is none.
     """
-    noted = table.notes()
-    wanted = noted.get("loads", {}) | {load.isoformat(): label for load, label in loads.items()}
+    noted, last = table.notes(), (last_load or date.max).isoformat()
+    known = noted.get("loads", {}) | {load.isoformat(): label for load, label in loads.items()}
+    wanted = {load: label for load, label in known.items() if load <= last}
     notes = {"loads": wanted, "as_of": as_of.isoformat()}
     if notes == noted:
         return []
@@ -187,7 +192,8 @@ def _merge_loads(
         held = version.notes
         return held["loads"].items() <= wanted.items() and held["as_of"] <= notes["as_of"]
 
-    base = next(filter(is_still_valid, table.history()), None)
+    valid = filter(is_still_valid, table.history())
+    base = max(valid, key=lambda version: len(version.notes["loads"]), default=None)
     included = base.notes["loads"] if base else {}
     missing = sorted(date.fromisoformat(load) for load in wanted if load not in included)
     rows = summarize(source.where(F.col("fecha_rutina").isin(missing)))

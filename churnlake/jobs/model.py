@@ -1,15 +1,17 @@
 """Store the unified view and the star schema."""
 
+import hashlib
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.datasets import TRANSACTIONS
-from churnlake.jobs.incremental import merged_run
-from churnlake.jobs.ingest import ingest_landing
+from churnlake.datasets import CUSTOMERS, DATASETS, TRANSACTIONS
+from churnlake.jobs.incremental import extend_dimension, merged_run
+from churnlake.jobs.ingest import ingest_folder, ingest_landing
 from churnlake.jobs.reporting import (
     CHANNEL_DIMENSION,
     CHURN_FACT,
@@ -18,18 +20,26 @@ from churnlake.jobs.reporting import (
     TIME_DIMENSION,
     TRANSACTION_FACT,
     TYPE_DIMENSION,
+    Build,
+    BuildLog,
     StoredModel,
 )
+from churnlake.operators import reports, star
 from churnlake.operators.customers import status_changes
 from churnlake.operators.star import Categories, transaction_fact
 from churnlake.run import Run
-from churnlake.session import run_together
+from churnlake.session import run_together, small_frame
+from churnlake.sources.files import join
 from churnlake.sources.lake import Lake, Layer
+from churnlake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 CUSTOMER_360 = "clientes_360"
 
+# For each dataset, the ``Layer.run_versions`` of its typed table.
+Versions = Mapping[str, Mapping[date, str]]
+
 
 def build_customer_360(run: Run, target: Layer) -> int:
     """Store the unified view as of the run date, and return the number of customers."""
@@ -50,22 +60,29 @@ def changed_customers(layer: Layer, earlier_run: date, run_date: date) -> DataFr
 
 
 def build_star_schema(
-    run: Run, categories: Categories, target: Layer, changed_since: date | None = None
+    run: Run,
+    categories: Categories,
+    target: Layer,
+    changed_loads: Sequence[date] | None = None,
+    inputs: str = "",
 ) -> dict[str, int]:
     """Store and register the seven model tables, and return the rows written to each.
 
-    The transaction fact is partitioned by the load of each row; the others, by the run date.
-    A load can't affect the keys of earlier ones, so the fact is written only from the first load
-    that ``changed_since`` the last build. Its keys are those of the latest build's dimensions.
+    The transaction fact is partitioned by the load of each row and shared by all runs; the others
+    are partitioned by the run date. A channel or type keeps its key for ever, so if the
+    ``changed_loads`` are given, only their facts are written. Once all tables are complete, the run
+    enters the ``BuildLog`` with a label of its ``inputs``.
     """
 
+    def store_table(name: str, rows: DataFrame) -> int:
+        if name != TRANSACTION_FACT:
+            return target.replace_run(name, rows, run.run_date)
+        if changed_loads is not None:
+            rows = rows.where(F.col("fecha_rutina").isin(list(changed_loads)))
+        return target.replace_runs(name, rows, lambda: changed_loads or [])
+
     def store(tables: dict[str, DataFrame]) -> dict[str, int]:
-        writes = [
-            partial(target.write, name, rows)
-            if name == TRANSACTION_FACT
-            else partial(target.replace_run, name, rows, run.run_date)
-            for name, rows in tables.items()
-        ]
+        writes = [partial(store_table, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_together(target.spark, writes)))
 
     def store_customer_tables() -> dict[str, int]:
@@ -79,14 +96,15 @@ def build_star_schema(
         )
 
     def store_transaction_tables() -> dict[str, int]:
-        days, channels, types = run.transaction_dimensions(categories)
-        changed = run.transactions
-        if changed_since:
-            changed = changed.where(F.col("fecha_rutina") >= changed_since)
+        values = run.dimension_values
+        keyed = partial(_keyed_dimension, target, values)
+        channels, types = run_together(
+            target.spark, [partial(keyed, *listed) for listed in zip(star.LABELS, categories)]
+        )
         return store(
             {
-                TRANSACTION_FACT: transaction_fact(changed, channels, types),
-                TIME_DIMENSION: days,
+                TRANSACTION_FACT: transaction_fact(run.transactions, channels, types),
+                TIME_DIMENSION: star.time_dimension(values),
                 CHANNEL_DIMENSION: channels,
                 TYPE_DIMENSION: types,
             }
@@ -96,19 +114,33 @@ def build_star_schema(
         target.spark, [store_transaction_tables, store_customer_tables]
     )
     counts = by_transaction | by_customer
+    BuildLog(target).record(Build(run.run_date, run.master_date, run.last_load, inputs))
     logger.info("built the model for %s: %s", run.run_date, counts)
     return counts
 
 
-def update_star_schema(run: Run, categories: Categories, lake: Lake) -> dict[str, int]:
-    """``build_star_schema`` from a lake's typed layer, sparing the facts of unchanged loads."""
-    journal = lake.model.journal(TRANSACTION_FACT, "built_from")
-    built = set(journal.entries())
-    versions = lake.typed.run_versions(TRANSACTIONS.name)
-    changed = {load: version for load, version in versions.items() if version not in built}
-    counts = build_star_schema(run, categories, lake.model, min(changed, default=date.max))
-    journal.record(changed.values())
-    return counts
+def update_model(
+    lake: Lake, categories: Categories, wanted: Build | None = None
+) -> dict[date, dict[str, int]]:
+    """Build the ``wanted`` run, and restate every stored run whose loads have since changed.
+
+    A run is the unified view and the star schema. Returns the rows written for each run date. Other
+    runs and the facts of unchanged loads aren't touched, and a call after a stop finishes the work.
+    """
+    return _update(lake, categories, _typed_versions(lake), [wanted] if wanted else [])
+
+
+def follow_loads(lake: Lake, categories: Categories) -> dict[date, dict[str, int]]:
+    """``update_model``, with a run for the day of the latest load once both datasets have one.
+
+    If no load has changed since the last call, nothing is written.
+    """
+    versions = _typed_versions(lake)
+    if not all(versions.values()):
+        return {}
+    latest = max(max(loads) for loads in versions.values())
+    is_built = BuildLog(lake.model).find(latest) is not None
+    return _update(lake, categories, versions, [] if is_built else [Build.as_of(latest)])
 
 
 def refresh_lake(
@@ -117,14 +149,81 @@ def refresh_lake(
     run_date: date,
     categories: Categories,
     master_date: date | None = None,
+    with_later_loads: bool = False,
 ) -> StoredModel:
     """Bring every layer up to date with a landing folder, each after the one before.
 
-    Only new uploads are landed and typed, and only their transactions are read: the rest of the
-    history is known from stored summaries. It is safe to run again, also after a stop.
+    The folder may hold uploads in folders of their own, or the datasets' plain CSV files, which are
+    loaded under the run date. Only new uploads are landed and typed, and only their transactions
+    are read: the rest of the history is known from stored summaries. The run sees no load after its
+    date, unless it is built ``with_later_loads``. It is safe to run again, also after a stop.
     """
     ingest_landing(landing, lake)
-    run = merged_run(lake, run_date, master_date)
-    build_customer_360(run, lake.typed)
-    update_star_schema(run, categories, lake)
+    ingest_folder(landing, lake, run_date)
+    last_load = None if with_later_loads else run_date
+    update_model(lake, categories, Build(run_date, master_date, last_load))
     return StoredModel(lake.model, run_date)
+
+
+def latest_overview(lake: Lake) -> DataFrame:
+    """``reports.customer_overview`` of the latest stored run; no rows before the first."""
+    build = max(BuildLog(lake.model).builds(), default=None)
+    if build is None:
+        return small_frame(lake.spark, [], reports.OVERVIEW_COLUMNS)
+    stored = StoredModel(lake.model, build.run_date)
+    names = (CUSTOMER_DIMENSION, TRANSACTION_FACT, CHURN_FACT, REACTIVATION_FACT)
+    view = lake.typed.read_run(CUSTOMER_360, build.run_date)
+    return reports.customer_overview(view, *map(stored.table, names), build.run_date)
+
+
+def _keyed_dimension(
+    target: Layer, values: DataFrame, label: star.Label, categories: DataFrame
+) -> DataFrame:
+    """The labels among ``values``, with the keys that are kept beside the fact that uses them."""
+    table = VersionedTable(target.spark, join(target.path(TRANSACTION_FACT), ".keys", label.column))
+    is_first_build = not table.exists()
+    extend_dimension(table, values, label, categories)
+    keys = table.read() if is_first_build else table.read().join(values, label.column, "left_semi")
+    return keys.select(label.key, label.column, "categoria")
+
+
+def _typed_versions(lake: Lake) -> Versions:
+    listings = [partial(lake.typed.run_versions, name) for name in DATASETS]
+    return dict(zip(DATASETS, run_together(lake.spark, listings)))
+
+
+def _loads_of(build: Build, versions: Versions) -> dict[date, str]:
+    last = build.last_load or date.max
+    return {day: label for day, label in versions[TRANSACTIONS.name].items() if day <= last}
+
+
+def _inputs_of(build: Build, versions: Versions) -> str:
+    """A label that changes whenever a load that the run reads does."""
+    snapshots = versions[CUSTOMERS.name]
+    latest = max((day for day in snapshots if day <= build.run_date), default=None)
+    labels = [snapshots.get(build.master_date or latest, ""), *_loads_of(build, versions).values()]
+    return hashlib.sha256(" ".join(sorted(labels)).encode()).hexdigest()
+
+
+def _update(
+    lake: Lake, categories: Categories, versions: Versions, wanted: Sequence[Build]
+) -> dict[date, dict[str, int]]:
+    stale = [b for b in BuildLog(lake.model).builds() if b.inputs != _inputs_of(b, versions)]
+    due = {build.run_date: build for build in (*stale, *wanted)}
+    # In order of date, each run's summaries start from those of the run before.
+    return {day: _build_run(lake, categories, versions, due[day]) for day in sorted(due)}
+
+
+def _build_run(
+    lake: Lake, categories: Categories, versions: Versions, build: Build
+) -> dict[str, int]:
+    loads = _loads_of(build, versions)
+    run = Run(lake.typed, build.run_date, build.master_date, last_load=build.last_load)
+    run = merged_run(lake, run, loads)
+    build_customer_360(run, lake.typed)
+    journal = lake.model.journal(TRANSACTION_FACT, "built_from")
+    built = set(journal.entries())
+    changed = [day for day, label in loads.items() if label not in built]
+    counts = build_star_schema(run, categories, lake.model, changed, _inputs_of(build, versions))
+    journal.record(loads[day] for day in changed)
+    return counts

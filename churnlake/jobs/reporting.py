@@ -1,9 +1,11 @@
 """Read the stored star schema: its reports, its control totals, and views for plain SQL."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,12 @@ from pyspark.sql import functions as F
 from churnlake.datasets import TRANSACTIONS
 from churnlake.functions.amounts import total
 from churnlake.operators import reports
+from churnlake.operators.ranking import with_position
 from churnlake.operators.reconcile import reconcile_loads
+from churnlake.session import materialize, run_together
+from churnlake.sources.files import Files, join
 from churnlake.sources.lake import Lake, Layer
+from churnlake.sources.results import read_result, save_result
 
 CUSTOMER_DIMENSION = "dim_cliente"
 TIME_DIMENSION = "dim_tiempo"
@@ -32,31 +38,77 @@ FACT_KEYS = {"fecha_id": TIME_DIMENSION, "canal_id": CHANNEL_DIMENSION, "tipo_id
 MODEL_TABLES = (*DIMENSIONS, *FACT_AMOUNTS)
 
 
+class Build(NamedTuple):
+    """The dates that define a ``Run`` of the model, and a label of the loads it was built from."""
+
+    run_date: date
+    master_date: date | None
+    last_load: date | None
+    inputs: str = ""
+
+    @classmethod
+    def as_of(cls, run_date: date, master_date: date | None = None) -> "Build":
+        """A run that sees what had been loaded by its own date."""
+        return cls(run_date, master_date, last_load=run_date)
+
+
+class BuildLog:
+    """The runs that a model layer holds in full. A run's latest record counts."""
+
+    def __init__(self, layer: Layer):
+        self._files = Files(layer.spark)
+        self._folder = join(layer.base, ".builds")
+
+    def record(self, build: Build) -> None:
+        name = f"{len(self._records(build.run_date)):08d}.json"
+        path = join(self._folder, str(build.run_date), name)
+        self._files.create_text(path, json.dumps(build._asdict(), default=str))
+
+    def find(self, run_date: date) -> Build | None:
+        records = self._records(run_date)
+        if not records:
+            return None
+        *dates, inputs = json.loads(self._files.read_text(records[-1])).values()
+        return Build(*(day and date.fromisoformat(day) for day in dates), inputs)
+
+    def builds(self) -> Iterator[Build]:
+        """Each stored run, in order of date."""
+        run_dates = map(date.fromisoformat, self._files.names(self._folder))
+        return filter(None, map(self.find, run_dates))
+
+    def _records(self, run_date: date) -> list[str]:
+        folder = join(self._folder, str(run_date))
+        return [join(folder, name) for name in self._files.names(folder) if name.endswith(".json")]
+
+
 @dataclass(frozen=True)
 class StoredModel:
-    """The registered star schema, as built for one run date."""
+    """The registered star schema, as built for one run date.
+
+    Reading a run that was never built raises ``LookupError``, rather than giving empty tables.
+    """
 
     layer: Layer
     run_date: date
 
+    @cached_property
+    def build(self) -> Build:
+        build = BuildLog(self.layer).find(self.run_date)
+        if build is None:
+            raise LookupError(f"no model was built for {self.run_date} in {self.layer.database}")
+        return build
+
     def table(self, name: str) -> DataFrame:
         """A table without other runs' rows, which would multiply every join."""
-        if name == TRANSACTION_FACT:
-            return self.layer.read(name)
-        return self.layer.read_run(name, self.run_date).drop("fecha_rutina")
+        return self.layer.spark.sql(self._statement(name))
 
     def publish(self, database: str) -> None:
         """Give ``database`` a view of each ``table``, so that SQL needn't pick the run date."""
         views = replace(self.layer, database=database)
         views.create_database()
         for name in MODEL_TABLES:
-            rows = f"* FROM {self.layer.table(name)}"
-            if name != TRANSACTION_FACT:
-                rows = (
-                    f"* EXCEPT (fecha_rutina) FROM {self.layer.table(name)} "
-                    f"WHERE fecha_rutina = DATE '{self.run_date}'"
-                )
-            self.layer.spark.sql(f"CREATE OR REPLACE VIEW {views.table(name)} AS SELECT {rows}")
+            view = f"CREATE OR REPLACE VIEW {views.table(name)} AS {self._statement(name)}"
+            self.layer.spark.sql(view)
 
     def churn_list(self) -> DataFrame:
         """The abandoned customers, with names and segments."""
@@ -83,6 +135,19 @@ class StoredModel:
         """Each table's rows, distinct customers and total amount, to reconcile a build."""
         return reduce(DataFrame.union, map(self._control_totals, MODEL_TABLES))
 
+    def label_volumes(self) -> DataFrame:
+        """``reports.label_volumes`` of this run."""
+        tables = (*FACT_AMOUNTS, CHANNEL_DIMENSION, TYPE_DIMENSION)
+        volumes = reports.label_volumes(*map(self.table, tables))
+        return volumes.select(F.lit(self.run_date).alias("run_date"), "*")
+
+    def _statement(self, name: str) -> str:
+        table, last_load = self.layer.table(name), self.build.last_load or date.max
+        if name == TRANSACTION_FACT:
+            return f"SELECT * FROM {table} WHERE fecha_rutina <= DATE '{last_load}'"
+        own_rows = f"fecha_rutina = DATE '{self.run_date}'"
+        return f"SELECT * EXCEPT (fecha_rutina) FROM {table} WHERE {own_rows}"
+
     def _control_totals(self, name: str) -> DataFrame:
         rows = self.table(name)
         customers = F.count_distinct("id_cliente") if "id_cliente" in rows.columns else F.lit(None)
@@ -96,11 +161,12 @@ class StoredModel:
 
 
 def reconcile_lake(lake: Lake, run_date: date) -> DataFrame:
-    """``reconcile_loads`` for a lake's three layers, with the dimensions of one run date."""
+    """``reconcile_loads`` for a lake's three layers, over the loads that one run sees."""
     model = StoredModel(lake.model, run_date)
+    is_seen = F.col("fecha_rutina") <= (model.build.last_load or date.max)
     return reconcile_loads(
-        lake.raw.read(TRANSACTIONS.name),
-        lake.typed.read(TRANSACTIONS.name),
+        lake.raw.read(TRANSACTIONS.name).where(is_seen),
+        lake.typed.read(TRANSACTIONS.name).where(is_seen),
         model.table(TRANSACTION_FACT),
         {key: model.table(name) for key, name in FACT_KEYS.items()},
     )
@@ -119,3 +185,33 @@ REPORTS: dict[str, Callable[[StoredModel], DataFrame]] = {
     ),
     "dashboard": StoredModel.dashboard,
 }
+
+
+def save_business_reports(layer: Layer, run_date: date, results: str) -> DataFrame:
+    """Run the six business reports on one run of a model layer, and save each under ``results``.
+
+    Returns all their rows as read back: the ``report``, the ``row_no`` in its order, and then the
+    columns of all six, null where a report lacks one.
+    """
+    model = StoredModel(layer, run_date)
+    labels = F.lit(reports.dashboard_labels(run_date))
+    orders = {
+        "customer-preview": ["id_cliente"],
+        "segment-sizes": reports.largest_segment_first("total_clientes"),
+        "top-churned": reports.greatest_first("dias_sin_transaccion"),
+        "churn-by-segment": reports.largest_segment_first("clientes_abandonados"),
+        "reactivations": reports.greatest_first("fecha_reactivacion"),
+        "dashboard": [F.array_position(labels, F.col("metrica"))],
+    }
+
+    def save(name: str) -> DataFrame:
+        report = materialize(REPORTS[name](model))
+        numbered = with_position(report, orders[name], "row_no")
+        numbered = numbered.select(F.col("row_no").cast("int"), *report.columns)
+        title = f"report_{name.replace('-', '_')}"
+        save_result(numbered, join(results, title))
+        saved = read_result(layer.spark, join(results, title), numbered.schema)
+        return saved.select(F.lit(title).alias("report"), "*")
+
+    saved = run_together(layer.spark, [partial(save, name) for name in orders])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), saved)

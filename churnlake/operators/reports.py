@@ -9,13 +9,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.amounts import mean
+from churnlake.functions.amounts import mean, total
 from churnlake.functions.dates import MONTH_NAMES
 from churnlake.functions.metrics import ABANDONED, CHURN_DAYS, INACTIVE_DAYS
 
 # What a list of customers shows of each.
 LISTED_COLUMNS = ("id_cliente", "nombre_completo", "segmento_cliente")
 
+OVERVIEW_COLUMNS = (
+    "id_cliente string, run_date date, segmento_cliente string, estado_cliente string, "
+    "n_transactions bigint, amount decimal(28,2), dias_sin_transaccion int, n_returns bigint"
+)
+
+
+def greatest_first(measure: str) -> list[Column]:
+    """The order of a list of customers."""
+    return [F.desc(measure), F.asc("id_cliente")]
+
+
+def largest_segment_first(count: str) -> list[Column]:
+    """The order of a list of segments."""
+    return [F.desc(count), F.asc_nulls_last("segmento_cliente")]
+
 
 def customer_preview(customers: DataFrame, limit: int = 10) -> DataFrame:
     """The first customers by id."""
@@ -27,7 +42,7 @@ def segment_sizes(customers: DataFrame) -> DataFrame:
     return (
         customers.groupBy("segmento_cliente")
         .agg(F.count("*").alias("total_clientes"))
-        .orderBy(F.desc("total_clientes"), "segmento_cliente")
+        .orderBy(largest_segment_first("total_clientes"))
     )
 
 
@@ -38,7 +53,7 @@ def with_customer(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def top_churned(churn_list: DataFrame, limit: int = 20) -> DataFrame:
     """The abandoned customers who have been idle longest."""
-    return churn_list.orderBy(F.desc("dias_sin_transaccion"), "id_cliente").limit(limit)
+    return churn_list.orderBy(greatest_first("dias_sin_transaccion")).limit(limit)
 
 
 def churn_by_segment(churn_list: DataFrame) -> DataFrame:
@@ -51,7 +66,7 @@ def churn_by_segment(churn_list: DataFrame) -> DataFrame:
             mean("monto_total_historico").alias("promedio_monto_historico"),
             F.min("ultima_transaccion").alias("abandono_mas_antiguo"),
         )
-        .orderBy(F.desc("clientes_abandonados"), "segmento_cliente")
+        .orderBy(largest_segment_first("clientes_abandonados"))
     )
 
 
@@ -75,7 +90,7 @@ def latest_reactivations(
 ) -> DataFrame:
     """The latest returns that led to at least ``min_transactions`` transactions."""
     successful = return_list.where(F.col("transacciones_post_reactivacion") >= min_transactions)
-    return successful.orderBy(F.desc("fecha_reactivacion"), "id_cliente").limit(limit)
+    return successful.orderBy(greatest_first("fecha_reactivacion")).limit(limit)
 
 
 def reactivation_summary(reactivations: DataFrame) -> DataFrame:
@@ -98,6 +113,18 @@ def metric_rows(table: DataFrame, figures: dict[str, Column]) -> DataFrame:
     return table.agg(F.array(*rows).alias("figures")).select(F.inline("figures"))
 
 
+def dashboard_labels(run_date: date, churn_days: int = CHURN_DAYS) -> list[str]:
+    """The names of the five executive figures, in the order in which they are read."""
+    month = f"{MONTH_NAMES[run_date.month - 1][:3].title()} {run_date.year}"
+    return [
+        "Total Clientes",
+        "Clientes Activos",
+        f"Clientes Abandonados ({churn_days}+ dias)",
+        "Clientes Reactivados",
+        f"Monto Total Transaccionado ({month})",
+    ]
+
+
 def dashboard(
     customers: DataFrame,
     transactions: DataFrame,
@@ -112,20 +139,78 @@ def dashboard(
     Activos" counts the transactions of the run's load, not customers. The month's amount is that
     of the same load, whatever the dates of its transactions.
     """
-    month = f"{MONTH_NAMES[run_date.month - 1][:3].title()} {run_date.year}"
-    load_figures = {
-        "Clientes Activos": F.count("*"),
-        f"Monto Total Transaccionado ({month})": F.round(F.sum("monto"), 2),
-    }
+    everyone, active, abandoned, reactivated, amount = dashboard_labels(run_date, churn_days)
+    load_figures = {active: F.count("*"), amount: F.round(F.sum("monto"), 2)}
     parts = [
-        metric_rows(customers, {"Total Clientes": F.count("*")}),
+        metric_rows(customers, {everyone: F.count("*")}),
         metric_rows(transactions.where(F.col("fecha_rutina") == run_date), load_figures),
-        metric_rows(churn, {f"Clientes Abandonados ({churn_days}+ dias)": F.count("*")}),
-        metric_rows(reactivations, {"Clientes Reactivados": F.count_distinct("id_cliente")}),
+        metric_rows(churn, {abandoned: F.count("*")}),
+        metric_rows(reactivations, {reactivated: F.count_distinct("id_cliente")}),
     ]
     return reduce(DataFrame.union, parts)
 
 
+def customer_overview(
+    view: DataFrame,
+    customers: DataFrame,
+    transactions: DataFrame,
+    churn: DataFrame,
+    reactivations: DataFrame,
+    run_date: date,
+) -> DataFrame:
+    """Per customer of the dimension: the status in the unified view, and what each fact holds."""
+    volumes = transactions.groupBy("id_cliente").agg(
+        F.count("*").alias("n_transactions"), total("monto").alias("amount")
+    )
+    measures = [
+        view.select("id_cliente", "estado_cliente"),
+        volumes,
+        churn.select("id_cliente", "dias_sin_transaccion"),
+        reactivations.groupBy("id_cliente").agg(F.count("*").alias("n_returns")),
+    ]
+    overview = customers.select("id_cliente", F.lit(run_date).alias("run_date"), "segmento_cliente")
+    for table in measures:
+        overview = overview.join(table, "id_cliente", "left")
+    sums = ("n_transactions", "amount", "n_returns")
+    return overview.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
+
+
+def label_volumes(
+    transactions: DataFrame,
+    churn: DataFrame,
+    reactivations: DataFrame,
+    channels: DataFrame,
+    types: DataFrame,
+) -> DataFrame:
+    """Per load, channel and type: its volume, and how many of its customers left or came back.
+
+    The fact is reduced before each join, so a busy account or a common channel is no hot key.
+    """
+    keys = ["fecha_rutina", "canal_id", "tipo_id"]
+
+    def members(fact: DataFrame, flag: str) -> DataFrame:
+        return fact.select("id_cliente", F.lit(True).alias(flag)).distinct()
+
+    cells = (
+        transactions.groupBy("id_cliente", *keys)
+        .agg(F.count("*").alias("n_transactions"), F.sum("monto").alias("amount"))
+        .join(members(churn, "left"), "id_cliente", "left")
+        .join(members(reactivations, "back"), "id_cliente", "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_transactions").alias("n_transactions"),
+            total("amount").alias("amount"),
+            F.count("left").alias("n_abandoned"),
+            F.count("back").alias("n_reactivated"),
+        )
+    )
+    return (
+        cells.join(channels.drop("categoria"), "canal_id", "left")
+        .join(types.drop("categoria"), "tipo_id", "left")
+        .select("fecha_rutina", "canal", "tipo_transaccion", *cells.columns[1:])
+    )
+
+
 def churn_rate_cube(view: DataFrame) -> DataFrame:
     """The churn rate for every combination of segment, city and ten-year age band."""
     age = F.col("edad")

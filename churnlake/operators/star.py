@@ -3,10 +3,10 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.functions.dates import date_key, days_since, month_name
+from churnlake.functions.dates import date_key, date_of_key, days_since, month_name
 from churnlake.functions.metrics import CHURN_DAYS, age
 from churnlake.operators.joins import lookup_joins
 from churnlake.operators.ranking import with_position
@@ -46,27 +46,29 @@ def customer_dimension(master: DataFrame, as_of: date) -> DataFrame:
 
 
 def dimension_values(transactions: DataFrame) -> DataFrame:
-    """A few rows with every label, its first load and the extreme dates of ``transactions``.
+    """A few rows with every label, its first load and a day of each month of ``transactions``.
 
     They yield the same time, channel and type dimensions, at the cost of one scan for all three.
     """
-    extremes = F.array(F.min("fecha_transaccion"), F.max("fecha_transaccion"))
-    return (
-        transactions.groupBy(CHANNEL.column, TRANSACTION_TYPE.column)
-        .agg(extremes.alias("fecha_transaccion"), F.min("fecha_rutina").alias("fecha_rutina"))
-        .withColumn("fecha_transaccion", F.explode("fecha_transaccion"))
-    )
+    month = F.trunc("fecha_transaccion", "month").alias("fecha_transaccion")
+    return label_pairs(transactions, month)
+
+
+def label_pairs(transactions: DataFrame, *also_by: Column) -> DataFrame:
+    """Each combination of channel and type with its first load. It yields both their dimensions."""
+    combinations = transactions.groupBy(CHANNEL.column, TRANSACTION_TYPE.column, *also_by)
+    return combinations.agg(F.min("fecha_rutina").alias("fecha_rutina"))
 
 
 def time_dimension(transactions: DataFrame) -> DataFrame:
-    """Every calendar day from the first transaction date to the last."""
-    span = transactions.agg(
-        F.min("fecha_transaccion").alias("first"), F.max("fecha_transaccion").alias("last")
-    )
-    day_numbers = F.sequence(F.unix_date("first"), F.unix_date("last"))
-    days = span.select(F.explode(day_numbers).alias("number")).select(
-        F.date_from_unix_date("number").alias("fecha")
-    )
+    """Every day of each month in which a transaction is dated.
+
+    A placeholder such as 9999-12-31 thus adds its own month, and not the centuries before it.
+    """
+    months = transactions.select(F.trunc("fecha_transaccion", "month").alias("first")).distinct()
+    day_numbers = F.sequence(F.unix_date("first"), F.unix_date(F.last_day("first")))
+    days = months.select(F.explode_outer(day_numbers).alias("number")).dropna()
+    days = days.select(F.date_from_unix_date("number").alias("fecha"))
     return days.select(
         date_key("fecha").alias("fecha_id"),
         "fecha",
@@ -164,12 +166,15 @@ def reactivation_fact(episodes: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def resolve_fact(
-    fact: DataFrame, customers: DataFrame, days: DataFrame, channels: DataFrame, types: DataFrame
+    fact: DataFrame, customers: DataFrame, channels: DataFrame, types: DataFrame
 ) -> DataFrame:
-    """The transaction fact with all four dimensions looked up: one flat row per transaction."""
+    """The transaction fact with all four dimensions resolved: one flat row per transaction.
+
+    A date key spells its own date, so the calendar needs no join.
+    """
+    day = date_of_key(F.col("fecha_id"))
     dimensions = {
         "id_cliente": customers,
-        "fecha_id": days.select("fecha_id", "fecha", "nombre_mes"),
         CHANNEL.key: channels.withColumnRenamed("categoria", CHANNEL.category),
         TRANSACTION_TYPE.key: types.withColumnRenamed("categoria", TRANSACTION_TYPE.category),
     }
@@ -178,8 +183,8 @@ def resolve_fact(
         "nombre_completo",
         "edad",
         "segmento_cliente",
-        "fecha",
-        "nombre_mes",
+        day.alias("fecha"),
+        month_name(day).alias("nombre_mes"),
         "canal",
         "categoria_canal",
         "tipo_transaccion",

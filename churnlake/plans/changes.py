@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.jobs import incremental
+from churnlake.datasets import CUSTOMERS, DATASETS
+from churnlake.jobs import erasure, incremental
+from churnlake.jobs.reporting import TRANSACTION_FACT
 from churnlake.operators import master_history, star
 from churnlake.operators.loads import run_dates
 from churnlake.plans.inputs import (
@@ -17,8 +20,10 @@ from churnlake.plans.inputs import (
     open_snapshots,
     open_transactions,
 )
-from churnlake.session import scratch_folder
+from churnlake.plans.model import fact_transactions
+from churnlake.session import run_together, scratch_folder
 from churnlake.sources.lake import Lake
+from churnlake.sources.table_folder import TableFolder
 from churnlake.sources.versioned import VersionedTable
 
 
@@ -183,3 +188,41 @@ ASOF LEFT JOIN (SELECT DISTINCT fecha_rutina AS in_force FROM snapshots)
 LEFT JOIN resolved ON resolved.id_cliente = activity.id_cliente AND resolved.fecha_rutina = in_force
 GROUP BY ALL
 """
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and load of a stored lake, what erasing the departed customers removed and left."""
+    tables, lake = TableFolder(spark, folder), replace(Lake.scratch(spark), prefixed=True)
+    writes = [
+        lambda: lake.model.write(TRANSACTION_FACT, fact_transactions(spark, folder)),
+        *(partial(lake.raw.write, name, tables.raw(name)) for name in DATASETS),
+        *(partial(lake.typed.write, name, tables.read(name)) for name in DATASETS),
+    ]
+    run_together(spark, writes)
+    departed = erasure.departed_customers(lake.typed.read(CUSTOMERS.name))
+    return erasure.erase_customers(lake, departed).drop("database")
+
+
+ERASURE_ACCOUNT_SQL = """
+WITH stored AS (
+    SELECT table_name, fecha_rutina, id_cliente,
+           nullif(translate(trim(id_cliente, ' '), 'abcdefghijklmnopqrstuvwxyz',
+                            'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '') AS folded
+    FROM (
+        SELECT unnest(['rdv_maestra_clientes', 'udv_maestra_clientes']) AS table_name,
+               fecha_rutina, id_cliente
+        FROM maestra_clientes
+        UNION ALL
+        SELECT unnest(['rdv_clientes_transacciones', 'udv_clientes_transacciones',
+                       'ddv_fact_transacciones']), fecha_rutina, id_cliente
+        FROM clientes_transacciones
+    )
+),
+departed AS (
+    SELECT folded, true AS erased FROM stored WHERE table_name = 'rdv_maestra_clientes'
+    GROUP BY folded HAVING max(fecha_rutina) < (SELECT max(fecha_rutina) FROM maestra_clientes)
+)
+SELECT table_name, fecha_rutina, count(erased) AS rows_erased, count(*) - rows_erased AS rows_left,
+       count(DISTINCT id_cliente) FILTER (erased IS NULL) AS ids_left
+FROM stored LEFT JOIN departed USING (folded) GROUP BY table_name, fecha_rutina
+"""

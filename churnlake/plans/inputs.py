@@ -126,9 +126,8 @@ customer_view AS (
     FROM master LEFT JOIN totals USING (id_cliente)
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(fecha_transaccion), max(fecha_transaccion),
-                                  INTERVAL 1 DAY))::DATE AS fecha
-    FROM transactions
+    SELECT unnest(generate_series(first_day, last_day(first_day), INTERVAL 1 DAY))::DATE AS fecha
+    FROM (SELECT DISTINCT date_trunc('month', fecha_transaccion) AS first_day FROM transactions)
 ),
 churn AS (
     SELECT id_cliente, dias_sin_transaccion, ultima_transaccion,

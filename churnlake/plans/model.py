@@ -12,7 +12,7 @@ from churnlake.jobs.reporting import StoredModel, reconcile_lake
 from churnlake.operators import activity, star
 from churnlake.plans.inputs import RUN_DATE, VIEWS_SQL, open_categories, open_run, open_transactions
 from churnlake.run import Run
-from churnlake.session import run_together
+from churnlake.session import materialize, run_together
 from churnlake.sources.lake import Lake
 from churnlake.sources.table_folder import TableFolder
 
@@ -97,7 +97,7 @@ WITH {VIEWS_SQL} SELECT id_cliente, nombre_completo, edad, segmento_cliente FROM
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar dimension, from the first transaction date to the last."""
+    """The calendar dimension: every day of each month that has transactions."""
     return star.time_dimension(open_transactions(spark, folder))
 
 
@@ -126,8 +126,14 @@ TYPE_DIMENSION_SQL = f"WITH {VIEWS_SQL}, {STAR_SQL} SELECT * FROM kinds"
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction, with its date and labels replaced by dimension keys."""
     transactions = open_transactions(spark, folder)
-    numberings = [partial(star.label_keys, transactions, label) for label in star.LABELS]
-    return star.transaction_fact(transactions, *run_together(spark, numberings))
+    return star.transaction_fact(transactions, *_label_keys(transactions))
+
+
+def _label_keys(transactions: DataFrame) -> list[DataFrame]:
+    """The keys of the channels and of the types, from one scan."""
+    pairs = materialize(star.label_pairs(transactions))
+    numberings = [partial(star.label_keys, pairs, label) for label in star.LABELS]
+    return run_together(pairs.sparkSession, numberings)
 
 
 TRANSACTION_FACT_SQL = f"""
@@ -171,7 +177,7 @@ def reconcile_layers(spark: SparkSession, folder: str, run_date: date = RUN_DATE
     raw_path = tables.path(TRANSACTIONS.name)
     lake.raw.register(TRANSACTIONS.name, TRANSACTIONS.raw_schema, partitions=(), path=raw_path)
     run_together(spark, [partial(lake.typed.write, name, tables.read(name)) for name in DATASETS])
-    model.update_star_schema(Run(lake.typed, run_date), open_categories(spark, folder), lake)
+    model.build_star_schema(Run(lake.typed, run_date), open_categories(spark, folder), lake.model)
     return reconcile_lake(lake, run_date)
 
 
@@ -189,9 +195,10 @@ def star_resolved_transactions(
 ) -> DataFrame:
     """The transaction fact resolved against all four dimensions, as one flat table."""
     run = open_run(spark, folder, run_date)
-    days, channels, types = run.transaction_dimensions(open_categories(spark, folder))
+    keys = (table.drop("first_load") for table in _label_keys(run.transactions))
+    channels, types = map(star.with_category, keys, star.LABELS, open_categories(spark, folder))
     fact = star.transaction_fact(run.transactions, channels, types)
-    return star.resolve_fact(fact, run.customer_dimension, days, channels, types)
+    return star.resolve_fact(fact, run.customer_dimension, channels, types)
 
 
 RESOLVED_TRANSACTIONS_SQL = f"""

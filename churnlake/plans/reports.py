@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlake.jobs.model import build_star_schema
+from churnlake.jobs.reporting import save_business_reports
 from churnlake.operators import reports
-from churnlake.plans.inputs import RUN_DATE, RUN_DATE_SQL, VIEWS_SQL, open_run
+from churnlake.plans.inputs import RUN_DATE, RUN_DATE_SQL, VIEWS_SQL, open_categories, open_run
 from churnlake.session import scratch_folder
 from churnlake.sources.files import join
+from churnlake.sources.lake import Lake
 from churnlake.sources.results import read_result, save_result
 
 
@@ -143,6 +146,28 @@ figures(metrica, valor) AS (
 DASHBOARD_SQL = f"WITH {VIEWS_SQL}, {FIGURES_SQL} SELECT * FROM figures"
 
 
+def report_stored_model(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The six business reports, run on the registered star schema and read back from CSV."""
+    layer = Lake.scratch(spark).model
+    build_star_schema(open_run(spark, folder, run_date), open_categories(spark, folder), layer)
+    return save_business_reports(layer, run_date, scratch_folder(spark))
+
+
+MOST_CHURN_FIRST_SQL = "clientes_abandonados DESC, segmento_cliente"
+FIGURE_ORDER_SQL = f"list_position({reports.dashboard_labels(RUN_DATE)}, metrica)"
+BUSINESS_REPORTS_SQL = "\nUNION ALL BY NAME\n".join(
+    f"SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}) AS row_no, * FROM ({rows})"
+    for name, rows, order in (
+        ("report_customer_preview", CUSTOMER_PREVIEW_SQL, "id_cliente"),
+        ("report_segment_sizes", SEGMENT_SIZES_SQL, "total_clientes DESC, segmento_cliente"),
+        ("report_top_churned", TOP_CHURNED_SQL, "dias_sin_transaccion DESC, id_cliente"),
+        ("report_churn_by_segment", CHURN_BY_SEGMENT_SQL, MOST_CHURN_FIRST_SQL),
+        ("report_reactivations", LATEST_REACTIVATIONS_SQL, "fecha_reactivacion DESC, id_cliente"),
+        ("report_dashboard", DASHBOARD_SQL, FIGURE_ORDER_SQL),
+    )
+)
+
+
 def churn_rate_cube(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The churn rate for every combination of segment, city and age band."""
     return reports.churn_rate_cube(open_run(spark, folder, run_date).customer_360)

@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
-from typing import NamedTuple, Protocol
+from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from churnlake.functions.metrics import CHURN_DAYS
 from churnlake.operators import activity, customers, star
 from churnlake.operators.loads import run_dates
 from churnlake.operators.reports import LISTED_COLUMNS
-from churnlake.session import materialize, run_together
+from churnlake.session import materialize
 
 
 class TypedTables(Protocol):
@@ -22,18 +22,13 @@ class TypedTables(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
-class TransactionDimensions(NamedTuple):
-    days: DataFrame
-    channels: DataFrame
-    types: DataFrame
-
-
 @dataclass(frozen=True)
 class Run:
     """Wires the operators together for one run date. Its properties are lazy DataFrames.
 
     The run date is the day from which ages and idle days are counted. Customers come from the
-    master snapshot of ``master_date``, or else from the latest one up to the run date.
+    master snapshot of ``master_date``, or else from the latest one up to the run date. Loads of
+    transactions after ``last_load`` are left out.
 
     Two summaries spare the scans of the history where they are given. The totals, the unified
     view and both customer facts follow from ``stored_episodes``; the time, channel and type
@@ -44,6 +39,7 @@ class Run:
     run_date: date
     master_date: date | None = None
     churn_days: int = CHURN_DAYS
+    last_load: date | None = None
     stored_episodes: DataFrame | None = None
     stored_dimension_values: DataFrame | None = None
 
@@ -55,8 +51,9 @@ class Run:
 
     @cached_property
     def transactions(self) -> DataFrame:
-        """Every load of the transactions. Together they are the history."""
-        return self.source.read(TRANSACTIONS.name)
+        """The loads of the transactions. Together they are the history."""
+        loads = self.source.read(TRANSACTIONS.name)
+        return loads.where(F.col("fecha_rutina") <= self.last_load) if self.last_load else loads
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -121,16 +118,9 @@ class Run:
         """The reactivation fact with names and segments, from a single join."""
         return star.reactivation_fact(self.episodes, self.master.select(*LISTED_COLUMNS))
 
-    def transaction_dimensions(self, categories: star.Categories) -> TransactionDimensions:
-        """The time, channel and type dimensions, made now with at most one scan of the history."""
-        values = self.stored_dimension_values
-        if values is None:
-            values = materialize(star.dimension_values(self.transactions))
-        channels, types = run_together(
-            values.sparkSession,
-            [
-                partial(star.label_dimension, values, star.CHANNEL, categories.channels),
-                partial(star.label_dimension, values, star.TRANSACTION_TYPE, categories.types),
-            ],
-        )
-        return TransactionDimensions(star.time_dimension(values), channels, types)
+    @cached_property
+    def dimension_values(self) -> DataFrame:
+        """What the time, channel and type dimensions follow from, found with at most one scan."""
+        if self.stored_dimension_values is not None:
+            return self.stored_dimension_values
+        return materialize(star.dimension_values(self.transactions))

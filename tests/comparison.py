@@ -1,12 +1,13 @@
 """Inspect Spark results and compare them with DuckDB's."""
 
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -24,6 +25,22 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_executions(spark: SparkSession) -> Iterator[list]:
+    """Fills a list with Spark's records of every query that the enclosed code runs."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_id() -> int:
+        bus.waitUntilEmpty()
+        count = store.executionsCount()
+        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    executions, before = [], last_id()
+    yield executions
+    found = map(store.execution, range(before + 1, last_id() + 1))
+    executions += [execution.get() for execution in found if execution.isDefined()]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that doesn't depend on how they were computed."""
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

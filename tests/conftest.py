@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds a folder of tables for each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,7 +51,8 @@ def landing(tmp_path) -> str:
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every table count as too large to broadcast, as most would on a real cluster."""
-    with changed_settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, limits):
         yield
 
 

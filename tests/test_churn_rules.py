@@ -78,6 +78,12 @@ def test_reports(run):
     assert sizes.collect() == [("Premium", 3), ("Estándar", 2)]
 
 
+def test_the_latest_returns_come_first(run):
+    returns = reports.latest_reactivations(run.return_list, min_transactions=1).collect()
+    days = [row.fecha_reactivacion for row in returns]
+    assert days == [TODAY, date(2024, 6, 1), date(2024, 3, 10)]
+
+
 def test_the_dashboard_counts_the_whole_load_as_active(run):
     tables = (run.customer_dimension, run.transactions, run.churn_fact, run.reactivation_fact)
     assert dict(reports.dashboard(*tables, TODAY).collect()) == {
@@ -90,15 +96,29 @@ def test_the_dashboard_counts_the_whole_load_as_active(run):
 
 
 def test_resolving_the_fact_gives_back_the_transactions(spark, run):
-    days, channels, types = run.transaction_dimensions(categories(spark))
+    values = run.dimension_values
+    channels, types = map(star.label_dimension, [values] * 2, star.LABELS, categories(spark))
     assert rows_of(channels) == [(1, "APP", "otro"), (2, "app", "digital")]
-    assert rows_of(days)[0] == (20240110, date(2024, 1, 10), 2024, 1, 10, "enero")
+    days = star.time_dimension(values)
+    assert rows_of(days)[9] == (20240110, date(2024, 1, 10), 2024, 1, 10, "enero")
     fact = star.transaction_fact(run.transactions, channels, types)
-    flat = star.resolve_fact(fact, run.customer_dimension, days, channels, types)
+    flat = star.resolve_fact(fact, run.customer_dimension, channels, types)
     resolved = flat.select("id_cliente", "fecha", "tipo_transaccion", "monto", "saldo", "canal")
     assert rows_of(resolved) == rows_of(run.transactions.drop("fecha_rutina"))
 
 
+def test_placeholder_dates_add_only_their_own_months_and_all_resolve(spark):
+    dates = [date.min, date(2024, 2, 29), date.max]
+    run = run_of(spark, [transaction(day=day) for day in (*dates, None)])
+    days = dict(rows_of(star.time_dimension(run.dimension_values).select("fecha_id", "fecha")))
+    assert len(days) == 31 + 29 + 31
+    labels = list(map(star.label_dimension, [run.transactions] * 2, star.LABELS, categories(spark)))
+    fact = star.transaction_fact(run.transactions, *labels)
+    assert [days.get(key) for (key,) in rows_of(fact.select("fecha_id"))] == [*dates, None]
+    flat = star.resolve_fact(fact, run.customer_dimension, *labels).select("fecha", "nombre_mes")
+    assert rows_of(flat) == [*zip(dates, ["enero", "febrero", "diciembre"]), (None, None)]
+
+
 def test_a_repeated_id_keeps_its_latest_sign_up_then_its_smallest_values(spark):
     rows = [
         customer("C1", name="Abel", joined=None),

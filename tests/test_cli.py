@@ -96,9 +96,46 @@ def test_the_layers_can_be_built_one_command_at_a_time(shell):
         shell.run("audit", *RUN)
 
 
+REPORTED_LINES = {
+    "customer-preview": ["C1,Ana,34,Premium", "C2,Eva,44,Joven"],
+    "segment-sizes": ["Joven,1", "Premium,1"],
+    "churn-list": ["C2,Eva,Joven,60,2024-10-16,1,200.00"],
+    "top-churned": ["C2,Eva,Joven,60,2024-10-16,1,200.00"],
+    "churn-by-segment": ["Joven,1,60.0,200.0,2024-10-16"],
+    "churn-summary": ["1,60.0,Joven,1"],
+    "reactivations": ["C1,Ana,Premium,335,2024-12-10,2,25.50"],
+    "reactivation-summary": ["1,1,335.0,2.0,25.5"],
+    "dashboard": [
+        "Total Clientes,2.00",
+        "Clientes Activos,4.00",
+        "Monto Total Transaccionado (Dic 2024),325.50",
+        "Clientes Abandonados (60+ dias),1.00",
+        "Clientes Reactivados,1.00",
+    ],
+}
+
+
 @pytest.mark.parametrize("report", REPORTS)
-def test_every_report_has_rows(built, report):
-    assert built.rows("report", report, *RUN)
+def test_every_report_on_the_stored_model(built, report):
+    assert list(map(",".join, built.rows("report", report, *RUN))) == REPORTED_LINES[report]
+
+
+def test_a_plain_bucket_refreshes_the_model_and_an_erasure_is_restated(spark, shell, capsys):
+    shell.write(CUSTOMERS.file_name, *MASTER)
+    shell.write(TRANSACTIONS.file_name, *HISTORY)
+    events, names = shell.folder / "events", [CUSTOMERS.file_name, TRANSACTIONS.file_name]
+    notifications = [event(n, f"{TODAY} 08:00", payload(name)) for n, name in enumerate(names)]
+    Feed(spark, events, "upload_events").add(notifications)
+    source = ["--landing", shell.folder, "--bucket", "central", "--events", events]
+    shell.run("ingest", *source, "--refresh-model")
+    assert len(shell.rows("report", "churn-list", *RUN)) == 1
+
+    shell.run("erase", "--ids", shell.write("ids.csv", "c2"))
+    shell.run("restate")
+    assert capsys.readouterr().out.splitlines()[-1] == str(TODAY)
+    assert shell.rows("report", "churn-list", *RUN) == []
+    shell.run("reports", "--into", shell.folder / "reports", *RUN)
+    assert len(list((shell.folder / "reports").iterdir())) == 6
 
 
 def test_sql_sees_one_run_of_the_model_by_its_plain_names(built):
@@ -118,9 +155,9 @@ def test_sql_sees_one_run_of_the_model_by_its_plain_names(built):
 def test_changes_lists_who_has_moved_between_two_runs(built):
     with pytest.raises(LookupError, match=str(ago(1))):
         built.run("changes", "--since", ago(1), *RUN)
-    built.run("unify", "--run-date", ago(1), "--master-date", TODAY)
-    changed = built.rows("changes", "--since", ago(1), *RUN)
-    assert [row[:3] for row in changed] == [["C2", "inactivo", "abandonado"]]
+    built.run("unify", "--run-date", ago(-26), "--master-date", TODAY)
+    changed = built.rows("changes", "--since", TODAY, "--run-date", ago(-26))
+    assert [row[:3] for row in changed] == [["C1", "activo", "inactivo"]]
 
 
 def test_a_ready_made_query_is_listed_and_runs_on_the_raw_layer(built, capsys):
@@ -138,11 +175,14 @@ def test_merges_and_streams_fill_every_live_table(spark, built, tmp_path):
     notifications = [event(n, f"{TODAY} 08:00", body) for n, body in enumerate(bodies)]
     Feed(spark, tmp_path / "events", "upload_events").add(notifications)
     built.run("merge", *RUN)
-    built.run("follow", "--feed", tmp_path / "feed", *RUN)
+    built.run("follow", "--feed", tmp_path / "feed", *RUN, "--complete-through", TODAY)
+    built.run("ingest", "--landing", tmp_path, "--events", tmp_path / "events")
     built.run("monitor", "--events", tmp_path / "events")
     tables = {name: built.rows("show", name) for name in LIVE_TABLES}
     assert all(tables.values())
     assert tables["reactivations"] == [["C1", "335", "2024-12-10", "2", "25.50"]]
+    later = built.rows("show", "customer-status", "--as-of", ago(-60))
+    assert {row[-1] for row in later} == {"abandonado"}
 
 
 def test_uploads_are_ingested_when_announced_or_when_seen(spark, shell, capsys):

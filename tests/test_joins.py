@@ -32,7 +32,8 @@ def table(spark):
     [("1000000", "BroadcastHashJoin"), ("10000", "ShuffledHashJoin"), ("1000", "SortMergeJoin")],
 )
 def test_a_lookup_holds_in_memory_only_what_fits_its_limit(spark, skewed, table, how, limit, join):
-    with changed_settings(spark, {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with changed_settings(spark, limits):
         joined = lookup_join(skewed, table, ["key"], how)
         assert set(re.findall(r"\w+Join", physical_plan(joined))) == {join}
         assert rows_of(joined) == rows_of(skewed.join(table, "key", how))

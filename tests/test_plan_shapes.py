@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from churnlake.operators import activity, behaviour, retention, timeline
+from churnlake.datasets import TRANSACTIONS
+from churnlake.operators import activity, behaviour, retention, sketches, timeline
 from churnlake.plans import model, reports
-from tests.comparison import physical_plan
-from tests.samples import TODAY
+from churnlake.run import Run
+from churnlake.sources.table_folder import TableFolder
+from tests.comparison import physical_plan, recorded_executions
+from tests.samples import TODAY, transaction, typed_transactions
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +28,33 @@ def test_the_churn_fact_reads_only_what_it_needs(spark, folder):
     assert "EqualTo(fecha_rutina,2024-12-15)" in plan
 
 
+def test_a_date_filter_reaches_a_typed_table_but_never_parses_text_twice(spark, folder, lake):
+    tables = TableFolder(spark, folder)
+    assert physical_plan(Run(tables, TODAY).totals).count("try_cast(fecha_transaccion") == 1
+    lake.typed.write(TRANSACTIONS.name, tables.read(TRANSACTIONS.name))
+    plan = physical_plan(Run(lake.typed, TODAY).totals)
+    assert "LessThanOrEqual(fecha_transaccion,2024-12-15)" in plan
+
+
+def test_the_transaction_fact_finds_all_labels_in_one_scan(spark, folder):
+    with recorded_executions(spark) as executions:
+        model.fact_transactions(spark, folder)
+    assert sum("Scan parquet" in step.physicalPlanDescription() for step in executions) == 1
+
+
+@pytest.mark.parametrize("operator", [sketches.amount_quantiles, sketches.customer_sketches])
+def test_many_groups_of_sketches_make_no_task_sort_its_input(spark, operator):
+    rows = typed_transactions(spark, [transaction(canal=str(n)) for n in range(700)]).coalesce(2)
+    with recorded_executions(spark) as executions:
+        operator(rows).collect()
+    store, fallbacks = spark._jsparkSession.sharedState().statusStore(), []
+    for step in executions:
+        values, metrics = store.executionMetrics(step.executionId()), step.metrics().toString()
+        for number in re.findall(r"sort fallback tasks,(\d+)", metrics):
+            fallbacks += re.findall(rf"\b{number} -> (\d+)", values.toString())
+    assert set(fallbacks) == {"0"}
+
+
 def test_a_top_list_shuffles_each_table_once_and_needs_no_global_sort(spark, folder, no_broadcasts):
     plan = physical_plan(reports.report_top_churned(spark, folder))
     assert re.findall(r"Arguments: (\w+partitioning)", plan) == ["hashpartitioning"] * 2

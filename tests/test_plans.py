@@ -19,8 +19,9 @@ from churnlake.plans import (
     retention,
     streams,
 )
-from tests.comparison import assert_matches_sql, physical_plan
-from tests.samples import awkward_bank, categories, frame, settings, write_parquet
+from churnlake.session import changed_settings
+from tests.comparison import assert_matches_sql, physical_plan, recorded_executions
+from tests.samples import awkward_bank, categories, frame, write_parquet
 
 # The queries that need only the two datasets and the category lists.
 BANK_QUERIES = {
@@ -52,6 +53,7 @@ BANK_QUERIES = {
     reports.report_reactivations: reports.LATEST_REACTIVATIONS_SQL,
     reports.report_reactivation_summary: reports.REACTIVATION_SUMMARY_SQL,
     reports.report_dashboard: reports.DASHBOARD_SQL,
+    reports.report_stored_model: reports.BUSINESS_REPORTS_SQL,
     reports.export_churn_list: reports.CHURN_LIST_SQL,
     reports.churn_rate_cube: reports.CHURN_RATE_CUBE_SQL,
     reports.at_risk_customers: reports.AT_RISK_CUSTOMERS_SQL,
@@ -71,6 +73,7 @@ BANK_QUERIES = {
     changes.master_snapshot_changes: changes.SNAPSHOT_CHANGES_SQL,
     changes.customer_history_versions: changes.CUSTOMER_VERSIONS_SQL,
     changes.volume_by_historic_segment: changes.HISTORIC_SEGMENT_VOLUME_SQL,
+    changes.erase_customers: changes.ERASURE_ACCOUNT_SQL,
     retention.monthly_status_snapshots: retention.MONTHLY_STATUS_SQL,
     retention.month_end_balances: retention.MONTH_END_BALANCES_SQL,
     retention.status_transitions: retention.STATUS_TRANSITIONS_SQL,
@@ -126,10 +129,16 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-def unscalable_steps(result) -> list[str]:
-    """The steps of a plan that pair all rows, gather whole groups or call Python row by row."""
+def scalable_result(query, spark, folder: str):
+    """A query's result, provided that none of its plans, stored steps included, pairs all rows,
+    gathers whole groups or calls Python row by row.
+    """
+    with recorded_executions(spark) as executions:
+        result = query(spark, folder)
+    plans = [physical_plan(result), *(step.physicalPlanDescription() for step in executions)]
     steps = "CartesianProduct|NestedLoopJoin|collect_list|BatchEvalPython"
-    return re.findall(steps, physical_plan(result))
+    assert re.findall(steps, "".join(plans)) == []
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -158,21 +167,17 @@ def test_no_query_is_left_out():
 @each(QUERIES)
 def test_on_sample_tables(spark, data_root, query):
     folder = str(data_root / "sf0.01")
-    result = query(spark, folder)
-    assert unscalable_steps(result) == []
-    assert_matches_sql(result, folder, QUERIES[query])
+    assert_matches_sql(scalable_result(query, spark, folder), folder, QUERIES[query])
 
 
 @each(QUERIES_WITHOUT_SQL)
 def test_sample_tables_give_rows(spark, data_root, query):
-    result = query(spark, str(data_root / "sf0.001"))
-    assert unscalable_steps(result) == []
-    assert result.collect()
+    assert scalable_result(query, spark, str(data_root / "sf0.001")).collect()
 
 
 @each(BANK_QUERIES)
 def test_on_awkward_tables_without_broadcasts(spark, awkward_folder, no_broadcasts, query):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
         assert_matches_sql(query(spark, awkward_folder), awkward_folder, QUERIES[query])
 
 

@@ -1,17 +1,27 @@
 """Building and refreshing the stored model."""
 
+from functools import partial
+from pathlib import Path
+
+import pytest
+
 from churnlake.datasets import CUSTOMERS, TRANSACTIONS
 from churnlake.jobs import model
 from churnlake.jobs.reporting import (
     CHANNEL_DIMENSION,
     CHURN_FACT,
+    CUSTOMER_DIMENSION,
     MODEL_TABLES,
     TRANSACTION_FACT,
+    TYPE_DIMENSION,
+    Build,
     StoredModel,
     reconcile_lake,
+    save_business_reports,
 )
-from churnlake.run import Run
+from churnlake.operators import star
 from churnlake.sources.lake import Lake
+from churnlake.streaming.files import LandingIngest
 from tests.comparison import rows_of
 from tests.samples import (
     TODAY,
@@ -29,9 +39,13 @@ from tests.samples import (
 )
 
 
-def contents(lake: Lake) -> dict[str, list[tuple]]:
-    tables = {name: lake.model.read(name) for name in MODEL_TABLES}
-    tables[model.CUSTOMER_360] = lake.typed.read(model.CUSTOMER_360)
+def contents(lake: Lake, run_date=TODAY) -> dict[str, list[tuple]]:
+    """A stored run, with labels in place of their keys, which depend on the order of arrival."""
+    stored = StoredModel(lake.model, run_date)
+    tables = {name: stored.table(name).drop("canal_id", "tipo_id") for name in MODEL_TABLES}
+    keyed = (TRANSACTION_FACT, CUSTOMER_DIMENSION, CHANNEL_DIMENSION, TYPE_DIMENSION)
+    tables["resolved"] = star.resolve_fact(*map(stored.table, keyed))
+    tables[model.CUSTOMER_360] = lake.typed.read_run(model.CUSTOMER_360, run_date)
     return {name: rows_of(table) for name, table in tables.items()}
 
 
@@ -70,7 +84,7 @@ def test_a_later_run_opens_no_earlier_load_and_equals_a_full_build(spark, lake,
     lake.typed.write(TRANSACTIONS.name, history.where(~is_older))
     refreshed = model.refresh_lake(landing, lake, TODAY, categories(spark))
 
-    run = run_of(spark, transactions, customers)
+    run = run_of(spark, transactions, customers, last_load=TODAY)
     built_once = StoredModel(Lake.scratch(spark).model, TODAY)
     model.build_star_schema(run, categories(spark), built_once.layer)
     for name in MODEL_TABLES:
@@ -79,31 +93,97 @@ def test_a_later_run_opens_no_earlier_load_and_equals_a_full_build(spark, lake,
     assert rows_of(view) == rows_of(run.customer_360)
 
 
-def test_correcting_an_old_load_is_noticed_and_rekeys_the_later_facts(spark, lake):
+def test_a_correction_restates_the_runs_that_saw_it_and_changes_no_key(spark, lake):
     def store(*rows: tuple) -> None:
         lake.typed.write(TRANSACTIONS.name, typed_transactions(spark, rows))
 
-    def rewritten_facts() -> int:
-        counts = model.update_star_schema(Run(lake.typed, TODAY), categories(spark), lake)
-        return counts[TRANSACTION_FACT]
+    def channels(days: int) -> list[tuple]:
+        stored = StoredModel(lake.model, ago(days))
+        fact, labels = stored.table(TRANSACTION_FACT), stored.table(CHANNEL_DIMENSION)
+        return rows_of(fact.join(labels, "canal_id", "full").select("canal_id", "canal", "monto"))
 
     def inconsistent_loads() -> list[tuple]:
         loads = reconcile_lake(lake, TODAY).where("NOT is_consistent")
         return rows_of(loads.select("fecha_rutina", "unresolved_rows"))
 
-    lake.typed.write(CUSTOMERS.name, typed_customers(spark, [customer()]))
-    store(*(transaction(canal=f"channel {days}", load=ago(days)) for days in (2, 1, 0)))
+    lake.typed.write(CUSTOMERS.name, typed_customers(spark, [customer(load=ago(2))]))
+    store(*(transaction(monto=str(n), canal=f"channel {n}", load=ago(n)) for n in (2, 1, 0)))
     typed_path = lake.typed.path(TRANSACTIONS.name)
     lake.raw.register(TRANSACTIONS.name, TRANSACTIONS.typed_schema, path=typed_path)
-    assert rewritten_facts() == 3
+    update = partial(model.update_model, lake, categories(spark))
+    for days in (2, 1, 0):
+        assert update(Build.as_of(ago(days)))[ago(days)][TRANSACTION_FACT] == 1
+    unaffected = {path for path in data_files(lake.model.base) if str(ago(2)) in str(path)}
+    unaffected |= data_files(f"{lake.model.path(TRANSACTION_FACT)}/fecha_rutina={TODAY}")
 
     store(transaction(canal="a", load=ago(1)), transaction(canal="b", load=ago(1)))
     spark.catalog.refreshTable(lake.raw.table(TRANSACTIONS.name))
     assert inconsistent_loads() == [(ago(1), 0)]
-    assert rewritten_facts() == 3
-    stored = StoredModel(lake.model, TODAY)
-    resolved = stored.table(TRANSACTION_FACT).join(stored.table(CHANNEL_DIMENSION), "canal_id")
-    assert sorted(row.canal for row in resolved.collect()) == ["a", "b", "channel 0", "channel 2"]
-
-    lake.model.replace_run(CHANNEL_DIMENSION, stored.table(CHANNEL_DIMENSION).limit(0), TODAY)
+    assert {day: n[TRANSACTION_FACT] for day, n in update().items()} == {ago(1): 2, TODAY: 0}
+    assert channels(2) == [(1, "channel 2", 2)]
+    assert channels(1) == [(1, "channel 2", 2), (4, "a", 1), (5, "b", 1)]
+    assert channels(0) == [(1, "channel 2", 2), (3, "channel 0", 0), (4, "a", 1), (5, "b", 1)]
+    restated = data_files(lake.root)
+    assert unaffected < restated
+    assert (update(), data_files(lake.root)) == ({}, restated)
+
+    no_channels = StoredModel(lake.model, TODAY).table(CHANNEL_DIMENSION).limit(0)
+    lake.model.replace_run(CHANNEL_DIMENSION, no_channels, TODAY)
     assert inconsistent_loads() == [(ago(2), 1), (ago(1), 2), (TODAY, 1)]
+
+
+def test_plain_files_are_loaded_once_each_time_they_are_overwritten(spark, lake, landing):
+    def figures(run_date) -> list:
+        dashboard = model.refresh_lake(landing, lake, run_date, categories(spark)).dashboard()
+        return [row.valor for row in dashboard.collect()]
+
+    transactions = Path(landing, TRANSACTIONS.file_name)
+    Path(landing, CUSTOMERS.file_name).write_text("header\nC1,Ana\nC2,Eva")
+    transactions.write_text("header\nC1,2024-01-05,compra,10,0,web")
+    assert figures(ago(1)) == [2, 1, 10, 1, 0]
+    transactions.write_text("header\nC1,2024-01-05,compra,10,0,web\nC1,2024-12-01,compra,5,0,web")
+    assert figures(ago(1)) == [2, 2, 15, 0, 1]
+    assert figures(TODAY) == [2, 0, None, 0, 1]
+
+
+def test_an_empty_run_gives_zeros_but_an_unbuilt_one_is_refused(spark, lake, landing, tmp_path):
+    model.refresh_lake(landing, lake, TODAY, categories(spark))
+    saved = save_business_reports(lake.model, TODAY, str(tmp_path / "reports"))
+    assert rows_of(saved.select("row_no", "metrica", "valor")) == [
+        (1, "Total Clientes", 0),
+        (2, "Clientes Activos", 0),
+        (3, "Clientes Abandonados (60+ dias)", 0),
+        (4, "Clientes Reactivados", 0),
+        (5, "Monto Total Transaccionado (Dic 2024)", None),
+    ]
+    assert len(list((tmp_path / "reports").iterdir())) == 6
+    with pytest.raises(LookupError, match=f"no model was built for {ago(1)}"):
+        StoredModel(lake.model, ago(1)).dashboard()
+
+
+def test_uploads_refresh_the_model_by_themselves_across_a_stop(spark, lake, landing):
+    def watch() -> None:
+        refresh = partial(model.follow_loads, lake, categories(spark))
+        LandingIngest.in_lake(lake).start(landing, lake, after_loading=refresh).awaitTermination()
+
+    file = TRANSACTIONS.file_name
+    upload(landing, 1, file, "2024-12-15 08:00", "C1,2024-01-05,compra,10,0,web")
+    watch()
+    assert model.latest_overview(lake).collect() == []
+    upload(landing, 2, CUSTOMERS.file_name, "2024-12-14 08:00", "C1,Ana")
+    watch()
+    assert model.latest_overview(lake).first() == ("C1", TODAY, None, "abandonado", 1, 10, 345, 0)
+
+    upload(landing, 3, file, "2024-12-15 15:00", "C1,2024-01-05,compra,10,0,app", "C1,2024-12-14")
+    with stopping_at(model, "transaction_fact"):
+        watch()
+    watch()
+    assert model.latest_overview(lake).collect() == [("C1", TODAY, None, "activo", 2, 10, None, 1)]
+    built_once = Lake.scratch(spark)
+    model.refresh_lake(landing, built_once, TODAY, categories(spark))
+    assert contents(lake) == contents(built_once)
+
+    files = data_files(lake.root)
+    upload(landing, 4, file, "2024-12-15 09:00", "older than the correction")
+    watch()
+    assert data_files(lake.root) == files

@@ -175,7 +175,8 @@ def test_a_writer_removes_only_what_it_made(spark, tmp_path):
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     shared_folder(spark)
     loosened = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with changed_settings(spark, loosened), changed_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+    configured = {SHARED_FOLDER_SETTING: str(tmp_path)}
+    with changed_settings(spark, loosened), changed_settings(spark, configured):
         assert Path(scratch_folder(spark)).parent == tmp_path
 
 
