@@ -30,7 +30,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar texts, keep one row with the smallest id. Wordless texts all stay."""
+    """Of each group of similar texts, keep one with the smallest id. Wordless texts all stay."""
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
@@ -40,7 +40,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and of their decoding."""
+    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
     return token_digests(docs, keep_ids=True)
 
 
