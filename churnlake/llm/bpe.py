@@ -51,9 +51,7 @@ class Vocabulary:
         self.pieces = {number: _piece(token) for token, number in tokens.items()}
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 2 * BLOCK_BYTES
-) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and the token ``ids`` of the whole text, for each row of ``docs``.
 
     No token is added and nothing is truncated or padded. A special token that is spelled out in a
