@@ -12,7 +12,7 @@ and a task that is run again sees the same documents in the same order.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple, get_args
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from churnlake.llm.arrays import Ragged, changes, numbered
+from churnlake.llm.messages import Entries, Layout, message_columns, pack, unpack
 from churnlake.llm.texts import LAST_ID, ROW_BYTES, map_texts
 
 BLOCK_BYTES = 8 << 20
@@ -31,10 +32,6 @@ BLOCK_BYTES = 8 << 20
 # A small corpus is cut finer, down to this size, so that every core gets a block.
 SMALLEST_BLOCK_BYTES = 256 << 10
 
-# Entries are columns by name. A layout gives each a numpy type, or ``list[type]`` for rows of it.
-Entries = Mapping[str, np.ndarray | Ragged]
-Layout = Mapping[str, type]
-
 
 class Block(NamedTuple):
     """Documents in order of id: their bytes, and their other columns."""
@@ -102,7 +99,7 @@ class Blocks:
 
         def with_answers(documents: pa.Table, messages: pa.Table) -> pa.Table:
             answers = [
-                _unpack(messages.filter(pc.equal(messages["lookup"], n)).sort_by("part"), layout)
+                unpack(messages.filter(pc.equal(messages["lookup"], n)).sort_by("part"), layout)[0]
                 for n, layout in enumerate(layouts)
             ]
             return _table(function(_open(documents), *answers), arrow_schema)
@@ -129,15 +126,13 @@ class Blocks:
             parts = ((entries["route"] >> 32) * n_parts >> 32).astype(np.int32)
             firsts = np.flatnonzero(changes(parts))
             sender = pa.repeat(block.columns["block"][0], len(firsts))
-            fields = _pack(entries, lookup.question, np.append(firsts, len(parts)))
+            fields = pack(entries, lookup.question, np.append(firsts, len(parts)))
             return {"block": sender, "part": parts[firsts]} | fields
 
         def reply(messages: pa.Table) -> pa.Table:
-            name, dtype = next(iter(_fields(lookup.question).items()))
-            bounds = Ragged.from_arrow(messages[name], dtype).offsets
-            answers = lookup.resolve(_unpack(messages, lookup.question))
+            entries, bounds = unpack(messages, lookup.question)
             addresses = {"block": messages["block"], "part": messages["part"]}
-            return pa.table(addresses | _pack(answers, lookup.answer, bounds))
+            return pa.table(addresses | pack(lookup.resolve(entries), lookup.answer, bounds))
 
         asked = self._grouped(self.apply(send, _message_schema(lookup.question), given), "part")
         return Answers(asked.applyInArrow(reply, _message_schema(lookup.answer)), lookup.answer)
@@ -163,43 +158,5 @@ def _table(columns: Mapping, schema: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 
-def _fields(layout: Layout) -> dict[str, type]:
-    """The flat arrays of a message. A column of rows takes two: its lengths and its values."""
-    fields = {}
-    for name, kind in layout.items():
-        if get_args(kind):
-            fields |= {f"{name}_lengths": np.uint32, name: get_args(kind)[0]}
-        else:
-            fields[name] = kind
-    return fields
-
-
 def _message_schema(layout: Layout) -> str:
-    return ", ".join(["block int", "part int", *(f"`{name}` binary" for name in _fields(layout))])
-
-
-def _pack(entries: Entries, layout: Layout, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """One message for the entries between each two ``bounds``."""
-    cells = {}
-    for name in layout:
-        column = entries[name]
-        if isinstance(column, Ragged):
-            cells[f"{name}_lengths"] = Ragged(column.lengths, bounds)
-            cells[name] = Ragged(column.values, column.offsets[bounds])
-        else:
-            cells[name] = Ragged(column, bounds)
-    return {
-        name: cells[name].with_values(cells[name].values.astype(dtype, copy=False)).to_binary()
-        for name, dtype in _fields(layout).items()
-    }
-
-
-def _unpack(messages: pa.Table, layout: Layout) -> Entries:
-    flat = {
-        name: Ragged.from_arrow(messages[name], dtype).values
-        for name, dtype in _fields(layout).items()
-    }
-    for name, kind in layout.items():
-        if get_args(kind):
-            flat[name] = Ragged.of_lengths(flat[name], flat.pop(f"{name}_lengths"))
-    return flat
+    return f"block int, part int, {message_columns(layout)}"

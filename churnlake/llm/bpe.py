@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from churnlake.llm.arrays import Ragged, inverse
-from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, Entries, Lookup
+from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, Lookup
+from churnlake.llm.messages import Entries
 from churnlake.llm.texts import ids_and_texts, split_words
 
 # Words are joined by a byte that UTF-8 never uses.

@@ -30,7 +30,8 @@ from churnlake.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from churnlake.llm.blocks import Block, Blocks, Entries, Lookup, totals
+from churnlake.llm.blocks import Block, Blocks, Lookup, totals
+from churnlake.llm.messages import Entries
 from churnlake.llm.texts import ids_and_texts
 
 SPANS = "array<struct<start: long, end: long>>"
