@@ -34,6 +34,9 @@ HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 CHARACTER_OF_BYTE = {b: b for b in range(256)} | {b: 256 + n for n, b in enumerate(HIDDEN_BYTES)}
 BYTE_OF_CHARACTER = {chr(character): b for b, character in CHARACTER_OF_BYTE.items()}
 
+# Decoding joins this many ids in each row, since a row costs far more than a lookup.
+IDS_PER_ROW = 8
+
 # Unicode assigns letters and numbers only below this code point.
 END_OF_LETTERS = 0x40000
 
@@ -100,14 +103,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     others = encoded.drop("ids", "text").schema
     carried = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others.names))
     row = carried if others.names else F.lit(True)
-    tokens = encoded.select(row.alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
-    )
-    # A broadcast join keeps each text's tokens together and in order, so none is shuffled.
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select(
-        F.when(is_first, F.col("row")).alias("row"), "piece"
-    )
+    rows = encoded.select(row.alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(IDS_PER_ROW))
+
+    def run_from(start: Column) -> Column:
+        opening = F.when(start == 1, F.col("row")).alias("row")
+        return F.struct(opening, F.slice("ids", start, IDS_PER_ROW).alias("ids"))
+
+    # Broadcast joins keep each text's runs of ids together and in order, so none is shuffled.
+    runs = rows.select(F.inline_outer(F.transform(starts, run_from)))
+    for n in range(IDS_PER_ROW):
+        table = F.broadcast(pieces.toDF(f"id_{n}", f"piece_{n}"))
+        runs = runs.join(table, F.get("ids", n) == F.col(f"id_{n}"), "left")
+    run = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in range(IDS_PER_ROW)))
+    spelled = runs.select("row", run.alias("piece"))
     schema = StructType([spelled.schema["row"]]).add("text", StringType())
     texts = spelled.mapInArrow(_concatenate, schema)
     return texts.select("row.*", "text") if others.names else texts.select("text")
