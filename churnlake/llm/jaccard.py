@@ -10,7 +10,10 @@ all overlap counts. Only the parts of it that can hold a link are computed:
   their rows, as linked rows must (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
 
 Each such *tile* is one bounded piece of work, so a huge group of near copies spreads over the
-cluster. A tile returns link counts and a spanning forest, never its pairs.
+cluster. A tile returns link counts and a spanning forest, never its pairs. Counting the links of
+such a group takes a tile for every two of its bands. Dropping near copies needs only the
+components, so it first chains the bands together, and then skips the tiles within what is already
+connected.
 """
 
 from fractions import Fraction
@@ -25,7 +28,6 @@ from churnlake.llm.arrays import (
     Ragged,
     changes,
     mix,
-    numbered,
     ranges,
     slices,
     sorted_distinct,
@@ -60,6 +62,7 @@ MATRIX_ROWS = (
     f"digest binary, node {NODE}, n_copies long, n_shingles long, "
     "band long, shared binary, rarest array<long>"
 )
+LINKS = f"node {NODE}, neighbour {NODE}, n_links long"
 
 
 def near_duplicates(
@@ -75,11 +78,14 @@ def near_duplicates(
     consecutive words, or all the words of a shorter text; shingles are compared by 64-bit hash.
 
     There is one row for each row of ``docs``. ``n_shingles`` is the size of its set, ``n_links``
-    counts the other rows that it links with, and ``component_id`` is the smallest id that links lead
-    to, its own included. A text without words, or a null one, links with nothing. Repeated rows link
-    with each other; a shared id alone links nothing.
+    counts the other rows that it links with, and ``component_id`` is the smallest id that links
+    lead to, its own included. A text without words, or a null one, links with nothing. Repeated
+    rows link with each other; a shared id alone links nothing.
     """
-    members, texts = _join(docs, threshold, shingle_words, band_rows, block_bytes)
+    share = _as_fraction(threshold)
+    members, rows = _incidence(docs, share, shingle_words, band_rows, block_bytes)
+    partners = _crossings(rows.withColumn("group", F.col("band")), share)
+    texts = _linked_texts(rows, _multiply(rows, partners.union(rows.select("band", "band")), share))
     first_id = F.col("component.id")
     return lookup_join(members, texts, ["digest"]).select(
         "doc_id",
@@ -100,7 +106,9 @@ def drop_near_duplicates(
 
     If several rows of a component have that id, one of them stays. Texts without words all stay.
     """
-    _, texts = _join(docs, threshold, shingle_words, band_rows, block_bytes)
+    share = _as_fraction(threshold)
+    _, matrix = _incidence(docs, share, shingle_words, band_rows, block_bytes)
+    texts = _linked_texts(matrix, _connecting_links(matrix, share, band_rows))
     rows = ids_and_texts(docs, F.struct("*").alias("row")).select("row", "doc_id", _digest())
     linked = texts.where(F.col("n_links") > 0).select("digest", "component")
     rows = lookup_join(rows, linked, ["digest"])
@@ -139,13 +147,18 @@ def _digest() -> Column:
     return F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")).alias("digest")
 
 
-def _join(
-    docs: DataFrame, threshold: float, width: int, band_rows: int, block_bytes: int
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie in (0, 1]")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _incidence(
+    docs: DataFrame, share: Fraction, width: int, band_rows: int, block_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each document, and the results by digest for the texts that have words."""
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
-    share = Fraction(threshold).limit_denominator(1_000_000)
+    """The ``digest`` of each document, and the ``MATRIX_ROWS`` of the distinct texts with words."""
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
     docs = ids_and_texts(docs).select("*", _digest())
     members = materialize(docs.select("doc_id", "digest"))
     blocks = Blocks(_distinct_texts(docs, members), block_bytes)
@@ -157,13 +170,15 @@ def _join(
     # Short keys can only overstate a count, and do so alike for all blocks, which loses no link.
     counts = blocks.ask(totals(np.uint32, "count"), count_shingles)
     describe = partial(_matrix_rows, share=share, width=width, band_rows=band_rows)
-    rows = materialize(blocks.apply(describe, MATRIX_ROWS, given=[counts]))
+    return members, materialize(blocks.apply(describe, MATRIX_ROWS, given=[counts]))
+
 
-    links = materialize(_multiply_bands(rows.where(F.col("band").isNotNull()), share))
+def _linked_texts(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each row's component under ``links``, and how many of those, or copies of its own, it has."""
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select("node", "neighbour"))
     texts = rows.join(degrees, "node", "left").join(components, "node", "left")
-    return members, texts.select(
+    return texts.select(
         "digest",
         "n_shingles",
         F.coalesce("component", "node").alias("component"),
@@ -239,8 +254,8 @@ def _bands(
     """A band for each row of shingles, which are given rarest first.
 
     A row is led by the least hash among its shingles of middling frequency, on which most near
-    copies agree. That frequency bounds how many rows can have the same leader, and so tells over how
-    many bands they must be spread.
+    copies agree. That frequency bounds how many rows can have the same leader, and so tells over
+    how many bands they must be spread.
     """
     seen = frequency[rows.values]
     middling = np.repeat(seen[rows.starts + rows.lengths // 2], rows.lengths)
@@ -251,33 +266,59 @@ def _bands(
     return mix(keys[leaders] + weights.astype(np.uint64)) + tags % n_bands
 
 
-def _multiply_bands(rows: DataFrame, share: Fraction) -> DataFrame:
-    """For each tile and linked ``node``: its ``n_links`` there, and a connected ``neighbour``."""
+def _crossings(rows: DataFrame, share: Fraction) -> DataFrame:
+    """Each ``band`` with every ``partner`` in another ``group`` of bands that it may link with."""
     postings = (
-        rows.select("band", "n_shingles", F.explode("rarest").alias("shingle"))
-        .groupBy("shingle", "band")
+        rows.select("group", "band", "n_shingles", F.explode("rarest").alias("shingle"))
+        .groupBy("shingle", "group", "band")
         .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     )
+    groups = postings.select("shingle", "group").distinct()
+    meetings = groups.join(groups.toDF("shingle", "other"), "shingle").where("group != other")
+    others = postings.toDF("shingle", "other", "partner", "other_least", "other_most")
+
+    def reaches(most: str, least: str) -> Column:
+        return F.col(most) * share.denominator >= F.col(least) * share.numerator
+
+    return (
+        meetings.join(postings, ["shingle", "group"])
+        .join(others, ["shingle", "other"])
+        .where(reaches("most", "other_least") & reaches("other_most", "least"))
+        .select("band", "partner")
+    )
 
-    def reaches(small: str, large: str) -> Column:
-        most, least = F.col(f"{small}.most"), F.col(f"{large}.least")
-        return most * share.denominator >= least * share.numerator
 
-    crossings = (
-        postings.alias("a")
-        .join(postings.alias("b"), "shingle")
-        .where((F.col("a.band") != F.col("b.band")) & reaches("a", "b") & reaches("b", "a"))
-        .select("a.band", F.col("b.band").alias("partner"))
+def _connecting_links(rows: DataFrame, share: Fraction, band_rows: int) -> DataFrame:
+    """Enough links to give the same components as all of them would."""
+    # The bands of one leader have consecutive numbers.
+    bands = rows.select("band").distinct()
+    adjacent = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("partner")
+    chain = bands.select("band", adjacent).join(bands.toDF("partner"), "partner", "left_semi")
+    chained = _multiply(rows, chain, share)
+
+    components = connected_components(chained.select("node", "neighbour"))
+    large = components.groupBy("component").count().where(F.col("count") > band_rows)
+    settled = lookup_join(components, large, ["component"], "inner")
+    settled = settled.select("node", F.xxhash64("component").alias("group"))
+    rows = rows.where(F.col("band").isNotNull()).join(settled, "node", "left")
+    rows = rows.withColumns(
+        {"band": F.xxhash64("band", "group"), "group": F.coalesce("group", "band")}
     )
-    partners = crossings.union(rows.select("band", "band")).distinct()
+    return chained.union(_multiply(rows, _crossings(rows, share), share))
+
+
+def _multiply(rows: DataFrame, partners: DataFrame, share: Fraction) -> DataFrame:
+    """For each tile and linked ``node``: its ``n_links`` there, and a connected ``neighbour``.
+
+    ``partners`` names each tile by its ``band`` and ``partner``, both ways round.
+    """
     tiles = (
-        rows.drop("digest", "rarest")
-        .join(partners, "band")
+        rows.select("band", "node", "n_copies", "n_shingles", "shared")
+        .join(partners.distinct(), "band")
         .withColumns({"left": F.least("band", "partner"), "right": F.greatest("band", "partner")})
+        .groupBy("left", "right")
     )
-    return tiles.groupBy("left", "right").applyInArrow(
-        lambda tile: _tile_links(tile, share), f"node {NODE}, neighbour {NODE}, n_links long"
-    )
+    return materialize(tiles.applyInArrow(lambda tile: _tile_links(tile, share), LINKS))
 
 
 def _tile_links(tile: pa.Table, share: Fraction) -> pa.Table:

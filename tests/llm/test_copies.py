@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnlake.llm import jaccard
 from churnlake.llm.exact_dedup import drop_exact_copies, exact_copies, md5_bytes
 from churnlake.llm.jaccard import drop_near_duplicates, near_duplicates
 from tests.comparison import in_order, rows_of
@@ -91,16 +93,21 @@ def all_links(rows, threshold: str, width: int) -> tuple[list[tuple], set[frozen
 )
 def test_near_duplicates(spark, threshold, width, band_rows, block_bytes):
     rows = odd_corpus(seed=width)
-    result = near_duplicates(documents(spark, rows), float(threshold), width, band_rows, block_bytes)
+    docs = documents(spark, rows)
+    result = near_duplicates(docs, float(threshold), width, band_rows, block_bytes)
     assert rows_of(result) == all_links(rows, threshold, width)[0]
 
 
-def test_a_hot_group_and_a_long_chain_without_broadcasts(spark, no_broadcasts):
+def hot_group_and_chain() -> list[tuple]:
     draw = random.Random(1)
     original, chain = prose(draw, 100), prose(draw, 400).split()
     texts = [edited(draw, original, draw.randrange(4)) for _ in range(150)]
     texts += [" ".join(chain[at : at + 100]) for at in range(0, 300, 10)]
-    rows = list(zip(draw.sample(range(1000), len(texts)), texts))
+    return list(zip(draw.sample(range(1000, 2000), len(texts)), texts))
+
+
+def test_a_hot_group_and_a_long_chain_without_broadcasts(spark, no_broadcasts):
+    rows = hot_group_and_chain()
     result = near_duplicates(documents(spark, rows), band_rows=32, block_bytes=30_000)
     assert rows_of(result) == all_links(rows, "0.8", 5)[0]
 
@@ -116,14 +123,27 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
 
 
 def test_one_row_of_each_component_stays(spark):
-    rows = odd_corpus(seed=2)
-    kept = kept_rows(drop_near_duplicates(documents(spark, rows)))
+    rows = odd_corpus(seed=2) + hot_group_and_chain()
+    kept = kept_rows(drop_near_duplicates(documents(spark, rows), band_rows=8))
     _, components = all_links(rows, "0.8", 5)
     firsts = [min((rows[j][0] for j in members), key=rank) for members in components]
     assert sorted((doc_id for doc_id, _ in kept), key=rank) == sorted(firsts, key=rank)
     assert all(any(rows[j] in kept for j in members) for members in components)
 
 
+def test_dropping_a_hot_group_takes_a_few_tiles_for_each_row(spark):
+    text, products = prose(random.Random(0), 60), []
+
+    def multiply(*arguments, original=jaccard._multiply):
+        products.append(original(*arguments))
+        return products[-1]
+
+    docs = documents(spark, [(n, f"{text} {n}") for n in range(600)])
+    with patch.object(jaccard, "_multiply", multiply):
+        assert kept_rows(drop_near_duplicates(docs, band_rows=20)) == [(0, f"{text} 0")]
+    assert sum(links.count() for links in products) <= 3 * 600
+
+
 @pytest.mark.parametrize(
     "operator", [exact_copies, drop_exact_copies, near_duplicates, drop_near_duplicates]
 )
