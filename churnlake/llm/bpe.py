@@ -42,7 +42,7 @@ END_OF_LETTERS = 0x40000
 
 
 class Vocabulary:
-    """A byte-level BPE tokenizer, from its JSON file in ``folder`` or else in ``$TOKENIZER_DIR``."""
+    """A byte-level BPE tokenizer, from its JSON file in ``folder`` or in ``$TOKENIZER_DIR``."""
 
     def __init__(self, file_name: str, folder: str | None = None):
         path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)

@@ -125,7 +125,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _windows(rows: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window of the kernel starts, and the zone of its middle, numbered over all rows."""
+    """Where each window starts, and the zone of its middle, numbered through all rows."""
     n_windows = rows.lengths - KERNEL + 1
     sizes = np.full((len(rows), N_ZONES), CONTEXT)
     sizes[:, 1] = n_windows - 2 * CONTEXT

@@ -48,8 +48,9 @@ def benchmark_hits(
     """What each document quotes: ``window`` consecutive words of an item, or all of a shorter one.
 
     There is one row for each row of ``docs``, with ``doc_id`` and ``n_words``. ``hit_words`` are
-    the positions of the words inside any quote, ``item_ids`` the sorted ids of the quoted items, and
-    ``longest_match`` the words in the longest quote. A null or empty text has no words and no hits.
+    the positions of the words inside any quote, ``item_ids`` the sorted ids of the quoted items,
+    and ``longest_match`` the words in the longest quote. A null or empty text has no words and no
+    hits.
     """
     rows = _with_hits(ids_and_texts(docs), F.col("text"), benchmark, window, slice_bytes)
     return rows.select("doc_id", "hits.*")

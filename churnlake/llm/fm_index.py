@@ -67,7 +67,7 @@ class WaveletTree:
 
 
 class FMIndex:
-    """An index of rows of small numbers. Symbol ``j`` of row ``i`` has origin ``origins[i] + j``."""
+    """Indexes rows of small numbers. Symbol ``j`` of row ``i`` has origin ``origins[i] + j``."""
 
     def __init__(self, rows: Ragged, origins: np.ndarray):
         text = joined(rows)

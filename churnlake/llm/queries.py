@@ -1,8 +1,8 @@
 """The operators with production settings, each called as ``query(spark, folder)``.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. Results
-carry digests in place of texts, so that two runs are cheap to compare. A ``*_SQL`` constant beside a
-query states the same result in DuckDB's dialect; the tests compare the two.
+carry digests in place of texts, so that two runs are cheap to compare. A ``*_SQL`` constant beside
+a query states the same result in DuckDB's dialect; the tests compare the two.
 """
 
 from datetime import datetime
@@ -88,7 +88,7 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in ten-word quotes from the benchmark, and from which items."""
+    """How much of each document lies in ten-word quotes of the benchmark, and of which items."""
     docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
     n_hit = _count(F.col("hit_words"))
     return benchmark_hits(docs, benchmark, window=10).select(

@@ -1,9 +1,9 @@
 """Web archives (WARC, ISO 28500) as a table of chunks.
 
-A record is one row for each chunk of its payload, keyed by ``record_id`` and ``chunk_no`` from 0.
-A record without payload has one empty chunk. Every row repeats the record's ``RECORD_FIELDS``.
-Archives are written and read as streams, so a task holds a batch of chunks and never a whole record,
-and digests are computed as the chunks pass.
+A record is one row for each chunk of its payload, keyed by ``record_id`` and ``chunk_no`` from 0. A
+record without payload has one empty chunk. Every row repeats the record's ``RECORD_FIELDS``.
+Archives are written and read as streams, so a task holds a batch of chunks and never a whole
+record, and digests are computed as the chunks pass.
 """
 
 import base64
@@ -135,11 +135,12 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of all records in the files at the distinct, non-null ``path`` of ``archives``.
 
-    Files are plain or, if named ``.gz``, compressed. The payload of an HTTP record is its body as it
-    was sent; that of any other record is its whole block. ``running_bytes`` and ``running_digest``,
-    a hex SHA-1, cover the payload up to and including a chunk. On the row that ``is_last`` they can
-    be held against the declared ``payload_digest``, which is null unless it is a SHA-1. A revisit's
-    ``payload_bytes`` is the length that its HTTP header states. A damaged archive fails the job.
+    Files are plain or, if named ``.gz``, compressed. The payload of an HTTP record is its body as
+    it was sent; that of any other record is its whole block. ``running_bytes`` and
+    ``running_digest``, a hex SHA-1, cover the payload up to and including a chunk. On the row that
+    ``is_last`` they can be held against the declared ``payload_digest``, which is null unless it is
+    a SHA-1. A revisit's ``payload_bytes`` is the length that its HTTP header states. A damaged
+    archive fails the job.
     """
     schema = to_arrow_schema(StructType.fromDDL(READ_CHUNKS))
 
@@ -260,7 +261,7 @@ def _header(first_line: str, fields: dict) -> bytes:
 
 
 def _read_record_head(stream: BinaryIO) -> tuple[dict, int]:
-    """The fields of the record whose first line was just read, and the payload bytes that follow."""
+    """The fields of the record whose first line was just read, and the size of what follows."""
     fields, _ = _read_header(stream, MAX_HEADER_BYTES)
     if not fields.get("content-length", "").isdecimal():
         raise ValueError(f"record {fields.get('warc-record-id')} has no valid Content-Length")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from os.path import commonprefix
 
 import pytest
 
@@ -46,10 +47,7 @@ def matches(text: str | None, item: list[str]):
         places.setdefault(word, []).append(at)
     for start, word in enumerate(item):
         for at in places.get(word, []):
-            length = 1
-            while item[start + length : start + length + 1] == own[at + length : at + length + 1] != []:
-                length += 1
-            yield start, at, length
+            yield start, at, len(commonprefix([item[start:], own[at : at + len(item)]]))
 
 
 def all_hits(asked: list[tuple]) -> list[tuple]:
@@ -86,7 +84,8 @@ def test_every_suffix_gets_its_longest_match_and_the_first_place(spark):
                 best[key] = min(found, best.get(key, found), key=lambda match: match[0])
     expected = [(*key, -n, doc_id, at) for key, ((n, _, at), doc_id) in best.items() if -n >= 2]
     docs, asked = documents(spark, ROWS), benchmark(spark, items())
-    assert rows_of(longest_matches(docs, asked, min_words=2, slice_bytes=1000)) == in_order(expected)
+    found = longest_matches(docs, asked, min_words=2, slice_bytes=1000)
+    assert rows_of(found) == in_order(expected)
 
 
 def test_a_quote_never_crosses_documents(spark):

@@ -1,7 +1,7 @@
 """Both ways of removing repeats, against a table of all windows."""
 
 import random
-from itertools import groupby
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ def brute_force(rows, symbols_of, join, length: int, within_document: bool) -> l
         for at, window, origin in windows(doc_id, symbols):
             if first_seen[window] < origin:
                 removed[at : at + length] = [True] * length
-        runs = [list(run) for gone, run in groupby(range(len(symbols)), removed.__getitem__) if gone]
+        spans = [run.span() for run in re.finditer(b"\1+", bytes(removed))]
         kept = join([symbol for symbol, gone in zip(symbols, removed) if not gone])
-        results.append((doc_id, len(symbols), sum(removed), [(r[0], r[-1] + 1) for r in runs], kept))
+        results.append((doc_id, len(symbols), sum(removed), spans, kept))
     return sorted(results, key=repr)
 
 
@@ -46,14 +46,14 @@ def utf8(text: str | None) -> bytes:
 
 
 # Small blocks make many anchors hot.
-@pytest.mark.parametrize("length, block_bytes", [(50, 8 << 20), (50, 6000), (7, 30_000), (1, 10**5)])
+@pytest.mark.parametrize("length, block_bytes", [(50, 10**7), (50, 6000), (7, 30_000), (1, 10**5)])
 def test_repeated_bytes(spark, length, block_bytes):
     rows = odd_corpus(seed=length)
     result = remove_repeated_bytes(documents(spark, rows), length, block_bytes)
     assert outcome(result) == brute_force(rows, utf8, bytes, length, within_document=False)
 
 
-@pytest.mark.parametrize("length, block_bytes", [(20, 8 << 20), (20, 6000), (4, 30_000), (1, 10**5)])
+@pytest.mark.parametrize("length, block_bytes", [(20, 10**7), (20, 6000), (4, 30_000), (1, 10**5)])
 def test_repeated_words(spark, length, block_bytes):
     rows = odd_corpus(seed=length)
     result = remove_repeated_words(documents(spark, rows), length, block_bytes)

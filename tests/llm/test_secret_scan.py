@@ -48,7 +48,8 @@ def test_held_out_secrets_are_told_from_look_alikes_by_shape_and_context(spark,
 
 
 def strict_spans(text: str) -> list[tuple]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -69,7 +70,7 @@ def test_the_strict_rules_are_always_reported_even_by_a_model_of_nothing(spark):
     pieces += ["abc12", "x", "AKIA", "ABCDEFG8", "0123456789ab", "ñ\U0001f600", "token=", "token="]
     rows = odd_corpus() + [(n, "".join(draw.choices(pieces, k=60))) for n in range(300)]
     rows += [(1, "token = " + "0f" * 40_000), (2, "AKIA" + "7" * 15), (3, "AKIA" + "7" * 24)]
-    report = queries.secret_report(documents(spark, rows), small_frame(spark, [], LABELLED)).collect()
+    report = queries.secret_report(documents(spark, rows), small_frame(spark, [], LABELLED))
     expected = []
     for doc_id, text in rows:
         spans = strict_spans(text or "")
@@ -80,12 +81,12 @@ def test_the_strict_rules_are_always_reported_even_by_a_model_of_nothing(spark):
     def strict_part(spans: str) -> str:
         return ",".join(s for s in spans.split(",") if s.startswith(secret_scan.STRICT_KINDS))
 
-    found = [(*row[:5], strict_part(row.spans)) for row in report]
+    found = [(*row[:5], strict_part(row.spans)) for row in report.collect()]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_candidates_come_with_their_context(spark):
-    text = "db://me:pa$$word@host ñ pin: '12!45678' tok3nWithMixedCase and plainlongwordswithoutdigits"
+    text = "db://me:pa$$word@host ñ pin: '12!45678' tok3nWithMixedCase and alongwordwithoutdigits"
     found = secret_scan.secret_candidates(documents(spark, [(1, text), (2, None)])).collect()
     assert [(row.kind, row.value) for row in found] == [
         ("login", "pa$$word"),

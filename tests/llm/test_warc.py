@@ -1,4 +1,4 @@
-"""Web archives written and read back. The pages and archives are made up, some cut off on purpose."""
+"""Web archives written and read back. All input is made up, and some is cut off on purpose."""
 
 import gzip
 import io
@@ -48,7 +48,8 @@ def test_pages_come_back_in_chunks_with_running_digests(spark, tmp_path, no_broa
         for number, row in enumerate(rows):
             payload += row.data
             assert len(row.data) <= 700 and row.chunk_no == number
-            assert (row.running_bytes, row.running_digest) == (len(payload), sha1(payload).hexdigest())
+            assert row.running_bytes == len(payload)
+            assert row.running_digest == sha1(payload).hexdigest()
         assert row.is_last and row.record_date == "2024-12-15T00:00:00Z"
         if row.record_type == "response":
             assert row.payload_digest == row.running_digest
