@@ -155,6 +155,8 @@ def _open(documents: pa.Table) -> Block:
 
 
 def _table(columns: Mapping, schema: pa.Schema) -> pa.Table:
+    # Arrow would keep a block's working memory for as long as the worker waits for another task.
+    pa.default_memory_pool().release_unused()
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 

@@ -61,20 +61,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     No token is added and nothing is truncated or padded. A special token that is spelled out in a
     text gets its own id. A null or empty text has no ids.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
+    context = docs.sparkSession.sparkContext
+    model = context.broadcast(Tokenizer.from_str(vocabulary.definition).model)
     special_ids = {token.encode(): number for token, number in vocabulary.special_ids.items()}
     id_type = np.min_scalar_type(max(vocabulary.pieces)).type
 
     def encode_words(entries: Entries) -> Entries:
         words, slots = entries["word"].distinct()
-        model = Tokenizer.from_str(definition.value).model
-        ids, offsets = [], [0]
+        tokenize, ids, offsets = model.value.tokenize, [], [0]
         for word in words.to_binary().to_pylist():
             if word in special_ids:
                 ids.append(special_ids[word])
             else:
                 spelled = word.decode("latin-1").translate(CHARACTER_OF_BYTE)
-                ids += [token.id for token in model.tokenize(spelled)]
+                ids += [token.id for token in tokenize(spelled)]
             offsets.append(len(ids))
         return {"ids": Ragged(np.array(ids, id_type), np.array(offsets)).take(slots)}
 
