@@ -84,6 +84,15 @@ def longest_matches(
     return _best_matches(reduce(DataFrame.union, passes))
 
 
+class _Items(NamedTuple):
+    """A slice of the benchmark: its item ids, and each item as positions among its ``words``."""
+
+    ids: pa.ChunkedArray
+    words: pa.Array
+    positions: np.ndarray
+    offsets: np.ndarray
+
+
 class _Matches(NamedTuple):
     """The item suffixes whose first ``n_words`` words occur, and where in the suffix array."""
 
@@ -96,16 +105,16 @@ class _Matches(NamedTuple):
 class _Shard:
     """The suffix array of some documents, and a benchmark's items in the same symbols."""
 
-    def __init__(self, texts: Ragged, items: pa.Table):
+    def __init__(self, texts: Ragged, benchmark: Broadcast):
         words = split_words(lower_ascii(texts), ALPHANUMERIC)
         vocabulary, symbols = words.spellings.distinct()
         self.text = joined(Ragged(symbols, words.offsets))
         self.suffixes = suffix_array(self.text.values)
 
-        asked = split_words(lower_ascii(Ragged.from_arrow(items["text"])), ALPHANUMERIC)
-        known = pc.index_in(asked.spellings.to_binary(), vocabulary.to_binary())
-        numbers = known.fill_null(len(vocabulary)).to_numpy()
-        self.items = Ragged(numbers + FIRST_SYMBOL, asked.offsets)
+        items = _Items(*benchmark.value)
+        numbers = pc.index_in(items.words, vocabulary.to_binary()).fill_null(len(vocabulary))
+        self.items = Ragged(numbers.to_numpy()[items.positions] + FIRST_SYMBOL, items.offsets)
+        self.item_ids = items.ids
 
     def search(self) -> Iterator[_Matches]:
         """The matches of all item suffixes, for each length at which there are any."""
@@ -143,14 +152,18 @@ class _Shard:
 
 
 def _benchmark_slices(benchmark: DataFrame, slice_bytes: int) -> Iterator[Broadcast]:
-    """The distinct items as Arrow tables of about ``slice_bytes``, fetched one at a time."""
+    """The fields of ``_Items`` for slices of about ``slice_bytes``, fetched one at a time."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, F.col("text").cast("string")).dropna()
     size = F.octet_length("item_id") + F.octet_length("text") + 1
     n_slices = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / slice_bytes)
     for number in range(n_slices):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(own.distinct().toArrow())
+        own = own.distinct().toArrow()
+        words = split_words(lower_ascii(Ragged.from_arrow(own["text"])), ALPHANUMERIC)
+        distinct, positions = words.spellings.distinct()
+        fields = (own["item_id"], distinct.to_binary(), positions, words.offsets)
+        yield benchmark.sparkSession.sparkContext.broadcast(fields)
 
 
 def _with_hits(
@@ -196,9 +209,9 @@ def _hits_in_shard(items: Broadcast, window: int, texts: Ragged) -> pa.Array:
 
     positions = np.arange(len(match_at))
     is_hit = np.maximum.accumulate(positions + match_at) > positions
-    ids, item_ids = items.value["item_id"], [set() for _ in range(n_docs)]
+    item_ids = [set() for _ in range(n_docs)]
     for pair in sorted_distinct(np.concatenate(quoted)).tolist():
-        item_ids[pair // n_items].add(ids[pair % n_items].as_py())
+        item_ids[pair // n_items].add(shard.item_ids[pair % n_items].as_py())
     fields = {
         "n_words": text.lengths - 1,
         "hit_words": text.with_values(ranges(0, text.lengths)).where(is_hit).to_lists(),
@@ -229,7 +242,7 @@ def _longest_in_shards(
             matched = np.flatnonzero(lengths)
             item = shard.items.rows_at(matched)
             columns = {
-                "item_id": items.value["item_id"].take(item),
+                "item_id": shard.item_ids.take(item),
                 "item_word": matched - shard.items.starts[item],
                 "n_words": lengths[matched],
                 "doc_id": ids.take(places[matched] >> 32),

@@ -310,7 +310,7 @@ def _connecting_links(rows: DataFrame, share: Fraction, band_rows: int) -> DataF
 def _multiply(rows: DataFrame, partners: DataFrame, share: Fraction) -> DataFrame:
     """For each tile and linked ``node``: its ``n_links`` there, and a connected ``neighbour``.
 
-    ``partners`` names each tile by its ``band`` and ``partner``, both ways round.
+    ``partners`` names each tile by its ``band`` and ``partner``, in both orders.
     """
     tiles = (
         rows.select("band", "node", "n_copies", "n_shingles", "shared")
