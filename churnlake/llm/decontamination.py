@@ -188,7 +188,7 @@ def _with_hits(
 
 
 def _hits_in_shard(items: Broadcast, window: int, texts: Ragged) -> pa.Array:
-    shard = _Shard(texts, items.value)
+    shard = _Shard(texts, items)
     text, n_docs, n_items = shard.text, len(texts), max(1, len(shard.items))
     item_of = shard.items.row_numbers()
     needed = np.minimum(shard.items.lengths, window)[item_of]
@@ -228,7 +228,7 @@ def _longest_in_shards(
         batch = batch.sort_by("doc_id")
         texts = Ragged.from_arrow(batch["text"])
         for rows in slices(texts.lengths + ROW_BYTES, BATCH_BYTES):
-            shard, ids = _Shard(texts.slice(rows), items.value), batch["doc_id"][rows]
+            shard, ids = _Shard(texts.slice(rows), items), batch["doc_id"][rows]
             # Places compare by the first row with the same id, and then by position.
             first_rows = pc.index_in(ids, ids).to_numpy().astype(np.int64)
             place_at = ranges(first_rows << 32, shard.text.lengths)
