@@ -10,7 +10,7 @@ from churnlake.functions.parsing import parse_date
 from churnlake.operators.conform import run_date_column
 from churnlake.session import run_together, small_frame
 from churnlake.sources import catalog
-from churnlake.sources.files import Files, join
+from churnlake.sources.files import Files, join, literal
 from churnlake.sources.lake import Layer
 
 COLUMNS_SCHEMA = (
@@ -26,7 +26,8 @@ PARTITION_STATISTICS_SCHEMA = (
 def crawl(layer: Layer, only_unregistered: bool = False) -> list[str]:
     """Register each Parquet folder of a layer in place, and return the folders' names.
 
-    Columns and partitions are found in the files. Crawling again picks up new ones of both.
+    Columns and partitions are found in the files. Crawling again picks up new ones of both, and
+    opens only the files of the new partitions.
     """
     files = Files(layer.spark)
     layouts = {
@@ -37,8 +38,14 @@ def crawl(layer: Layer, only_unregistered: bool = False) -> list[str]:
     found = [name for name, partitions in layouts.items() if partitions is not None]
 
     def register(name: str) -> None:
-        schema = layer.spark.read.parquet(layer.path(name), mergeSchema=True).schema
-        layer.register(name, schema, layouts[name])
+        folders = [layer.path(name)]
+        if layouts[name] and layer.has(name):
+            known = catalog.partition_names(layer.spark, layer.table(name))
+            stored = _partition_folders(files, layer.path(name), len(layouts[name]))
+            folders = [join(layer.path(name), folder) for folder in stored if folder not in known]
+        reader = layer.spark.read.options(mergeSchema=True, basePath=layer.path(name))
+        rows = reader.parquet(*map(literal, folders)) if folders else layer.read(name)
+        layer.register(name, rows.schema, layouts[name])
 
     run_together(layer.spark, [partial(register, name) for name in found])
     return found
@@ -106,6 +113,17 @@ def absorb_delivery(layer: Layer, name: str, delivery: DataFrame, origin: str) -
     return layer.write(name, rows, partitions=("fecha_rutina", "origen"))
 
 
+def _partition_folders(files: Files, folder: str, depth: int) -> list[str]:
+    """The relative paths of the folders with Parquet files that lie so many levels down."""
+    if depth == 0:
+        return [""] if any(name.endswith(".parquet") for name in files.names(folder)) else []
+    return [
+        join(name, below).rstrip("/")
+        for name in files.data_folders(folder)
+        for below in _partition_folders(files, join(folder, name), depth - 1)
+    ]
+
+
 def _partition_columns(files: Files, folder: str) -> list[str] | None:
     """The partition columns above the first Parquet file in a folder; None if it has no file."""
     if any(name.endswith(".parquet") for name in files.names(folder)):

@@ -67,6 +67,11 @@ def register_table(
         spark.catalog.recoverPartitions(table)
 
 
+def partition_names(spark: SparkSession, table: str) -> list[str]:
+    """A table's registered partitions, spelled as their folders are."""
+    return [name for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+
+
 def drop_partition(spark: SparkSession, table: str, partition: Mapping[str, object]) -> None:
     """Take a partition out of the catalog. Its folder stays."""
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition_clause(partition)}")
@@ -85,7 +90,7 @@ def analyze(spark: SparkSession, table: str) -> list[PartitionStatistics]:
     spark.sql(f"ANALYZE TABLE {table} PARTITION (fecha_rutina) COMPUTE STATISTICS")
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
     statistics = []
-    for (partition,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+    for partition in partition_names(spark, table):
         run_date = date.fromisoformat(partition.removeprefix("fecha_rutina="))
         entry = describe(spark, table, {"fecha_rutina": run_date})
         recorded = re.findall(r"(\d+) (bytes|rows)", entry.get("partition_statistics", ""))

@@ -108,6 +108,13 @@ def test_a_later_crawl_finds_new_partitions_and_columns(spark, lake):
     assert lake.raw.read("plain").count() == 2
     assert data_files(lake.root) == files
 
+    for path in data_files(lake.raw.path(NAME)):
+        path.write_text("deliberately corrupted for the test")
+    overwrite_partitions(loads(spark, newest=[-1]), lake.raw.path(NAME))
+    for _ in range(2):
+        cataloging.crawl(lake.raw)
+    assert lake.raw.read_run(NAME, ago(-1), ["id_cliente", "lote"]).collect() == [("newest", None)]
+
 
 def test_statistics_are_recorded_and_never_left_stale(spark, lake):
     lake.raw.write(NAME, loads(spark, C1=[1, 0, 0]))
