@@ -114,6 +114,12 @@ class Ragged:
         return mix(hashes + sizes.astype(np.uint64) * GOLDEN)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker would keep it while it lies idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:], dtype=np.int64)

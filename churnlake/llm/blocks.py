@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnlake.llm.arrays import Ragged, changes, numbered
+from churnlake.llm.arrays import Ragged, changes, numbered, release_memory
 from churnlake.llm.messages import Entries, Layout, message_columns, pack, unpack
 from churnlake.llm.texts import LAST_ID, ROW_BYTES, map_texts
 
@@ -132,7 +132,9 @@ class Blocks:
         def reply(messages: pa.Table) -> pa.Table:
             entries, bounds = unpack(messages, lookup.question)
             addresses = {"block": messages["block"], "part": messages["part"]}
-            return pa.table(addresses | pack(lookup.resolve(entries), lookup.answer, bounds))
+            answers = pack(lookup.resolve(entries), lookup.answer, bounds)
+            release_memory()
+            return pa.table(addresses | answers)
 
         asked = self._grouped(self.apply(send, _message_schema(lookup.question), given), "part")
         return Answers(asked.applyInArrow(reply, _message_schema(lookup.answer)), lookup.answer)
@@ -155,8 +157,7 @@ def _open(documents: pa.Table) -> Block:
 
 
 def _table(columns: Mapping, schema: pa.Schema) -> pa.Table:
-    # Arrow would keep a block's working memory for as long as the worker waits for another task.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import Ragged, changes, mix, window_hashes
+from churnlake.llm.arrays import Ragged, changes, mix, release_memory, window_hashes
 from churnlake.llm.texts import BETWEEN_SPACES, ids_and_texts, map_texts, split_words
 
 # How many terms each kind of feature is folded into.
@@ -69,6 +69,7 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     terms = Ragged.from_arrow(examples["text"], np.float32).values.reshape(-1, N_TERMS)
+    release_memory()
     has_words = terms.any(axis=1)
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
     weighted = _unit_rows(terms * rarity.astype(np.float32))

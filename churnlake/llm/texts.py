@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import Ragged, changes, slices
+from churnlake.llm.arrays import Ragged, changes, release_memory, slices
 
 LAST_ID = 2**63 - 1
 
@@ -66,6 +66,8 @@ def map_texts(function: Callable[[Ragged], pa.Array], text: Column, result_type:
     def in_batches(cells: pa.Array) -> pa.Array:
         texts = Ragged.from_arrow(cells)
         batches = slices(texts.lengths + ROW_BYTES, BATCH_BYTES)
-        return pa.concat_arrays([function(texts.slice(rows)) for rows in batches])
+        results = pa.concat_arrays([function(texts.slice(rows)) for rows in batches])
+        release_memory()
+        return results
 
     return F.arrow_udf(in_batches, result_type)(text.cast("string").cast("binary"))
