@@ -103,19 +103,16 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return token_digests(table(spark, folder, "documents"))
+    vocabulary = bpe.Vocabulary(TOKENIZER_FILE)
+    return token_digests(bpe.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
 
 
-def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
-    """Encode and decode ``docs``. With ``keep_ids``, the ids follow as ``token_ids``."""
-    vocabulary = bpe.Vocabulary(TOKENIZER_FILE)
+def token_digests(encoded: DataFrame, vocabulary: bpe.Vocabulary, **kept: Column) -> DataFrame:
+    """Decode the result of ``bpe.encode``, and digest both forms. The ``kept`` columns follow."""
     ids = F.col("ids")
-    kept = {"token_ids": ids} if keep_ids else {}
     digest = F.sha2(F.array_join(ids.cast("array<string>"), ","), 256)
-    encoded = bpe.encode(docs, vocabulary).withColumns(
-        {"n_tokens": _count(ids), "ids_sha256": digest} | kept
-    )
-    return bpe.decode(encoded, vocabulary).select(
+    described = encoded.withColumns({"n_tokens": _count(ids), "ids_sha256": digest} | kept)
+    return bpe.decode(described, vocabulary).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"), *kept
     )
 
