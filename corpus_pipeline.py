@@ -6,12 +6,14 @@ their columns. A stage that gets no rows returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnlake.llm import bpe
 from churnlake.llm.decontamination import drop_contaminated
 from churnlake.llm.exact_dedup import drop_exact_copies
 from churnlake.llm.jaccard import drop_near_duplicates
 from churnlake.llm.quality import drop_low_quality
-from churnlake.llm.queries import MIN_QUALITY, quality_model, table, token_digests
+from churnlake.llm.queries import MIN_QUALITY, TOKENIZER_FILE, quality_model, table, token_digests
 from churnlake.session import scratch_folder
 from churnlake.sources.files import join
 
@@ -40,8 +42,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding."""
-    return token_digests(docs, keep_ids=True)
+    """Each row's ``token_ids``, none for a null text, with digests of them and their decoding.
+
+    The ids are stored before they are decoded, so that no task needs two Python workers at once.
+    """
+    vocabulary, stored = bpe.Vocabulary(TOKENIZER_FILE), join(scratch_folder(spark), "ids")
+    bpe.encode(docs, vocabulary).write.parquet(stored)
+    return token_digests(spark.read.parquet(stored), vocabulary, token_ids=F.col("ids"))
 
 
 STAGES = [
