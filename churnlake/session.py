@@ -65,8 +65,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    execution = kept._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return kept
+    # A checkpoint inherits its plan's estimated size, and joins multiply those. In a loop the
+    # number's digits would grow exponentially and stall the planner, so the estimate is dropped.
+    session = spark._jsparkSession
+    unknown_size = session.internalCreateDataFrame(execution.toRdd(), kept._jdf.schema(), False)
+    return DataFrame(unknown_size, spark)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

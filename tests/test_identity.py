@@ -68,3 +68,8 @@ def test_people_equal_those_found_by_comparing_all_pairs(spark, request, seed):
 def test_a_placeholder_identity_makes_links_in_proportion_to_its_holders(spark):
     customers = [customer(f"C{number}", name="SIN NOMBRE") for number in range(500)]
     assert identity_links(run_of(spark, customers=customers).master).count() == 4 * 500
+
+
+def test_a_long_chain_does_not_stall_the_planner(spark):
+    chain = spark.range(5000).selectExpr("id AS node", "id + 1 AS neighbour")
+    assert rows_of(connected_components(chain)) == [(node, 0) for node in range(5001)]
