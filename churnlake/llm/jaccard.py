@@ -3,7 +3,7 @@
 With one row per document and one column per shingle, the incidence matrix times its transpose holds
 all overlap counts. Only the parts of it that can hold a link are computed:
 
-- Identical texts share one row.
+- Identical texts share one row, and so do linked ones that differ only in shingles of their own.
 - A row with too few shingles that occur anywhere else can't link, and is left out.
 - The other rows are dealt into *bands* of bounded size, similar rows mostly into the same one.
 - Two bands are multiplied only if their sizes allow a link and they meet in the rarest shingles of
@@ -170,15 +170,37 @@ def _incidence(
     # Short keys can only overstate a count, and do so alike for all blocks, which loses no link.
     counts = blocks.ask(totals(np.uint32, "count"), count_shingles)
     describe = partial(_matrix_rows, share=share, width=width, band_rows=band_rows)
-    return members, materialize(blocks.apply(describe, MATRIX_ROWS, given=[counts]))
+    return members, _merge_twins(blocks.apply(describe, MATRIX_ROWS, given=[counts]), share)
+
+
+def _merge_twins(rows: DataFrame, share: Fraction) -> DataFrame:
+    """Make one node of rows that link and have the same size and the same shared shingles.
+
+    Such twins, as from one template, overlap every other row alike. Only the first keeps its band.
+    """
+    overlap = F.length("shared").cast("long") / 8
+    union = 2 * F.col("n_shingles") - overlap
+    are_linked = overlap * share.denominator >= union * share.numerator
+    kind = F.when(are_linked, F.unhex(F.sha2("shared", 256))).otherwise(F.col("digest"))
+    rows, keys = materialize(rows.withColumn("kind", kind)), ["kind", "n_shingles"]
+    twins = rows.where(are_linked).groupBy(*keys).agg(
+        F.min("node").alias("first"), F.sum("n_copies").alias("total"), F.count("*").alias("n")
+    )
+    first = F.coalesce("first", "node")
+    return lookup_join(rows, twins.where("n > 1"), keys).withColumns(
+        {
+            "band": F.when(F.col("node") == first, F.col("band")),
+            "node": first,
+            "n_copies": F.coalesce("total", "n_copies"),
+        }
+    )
 
 
 def _linked_texts(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Each row's component under ``links``, and how many of those, or copies of its own, it has."""
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select("node", "neighbour"))
-    texts = rows.join(degrees, "node", "left").join(components, "node", "left")
-    return texts.select(
+    return lookup_join(rows, degrees.join(components, "node"), ["node"]).select(
         "digest",
         "n_shingles",
         F.coalesce("component", "node").alias("component"),
@@ -269,7 +291,8 @@ def _bands(
 def _crossings(rows: DataFrame, share: Fraction) -> DataFrame:
     """Each ``band`` with every ``partner`` in another ``group`` of bands that it may link with."""
     postings = (
-        rows.select("group", "band", "n_shingles", F.explode("rarest").alias("shingle"))
+        rows.where(F.col("band").isNotNull())
+        .select("group", "band", "n_shingles", F.explode("rarest").alias("shingle"))
         .groupBy("shingle", "group", "band")
         .agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     )

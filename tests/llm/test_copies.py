@@ -3,7 +3,6 @@
 import random
 from fractions import Fraction
 from hashlib import sha256
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,17 +130,31 @@ def test_one_row_of_each_component_stays(spark):
     assert all(any(rows[j] in kept for j in members) for members in components)
 
 
-def test_dropping_a_hot_group_takes_a_few_tiles_for_each_row(spark):
-    text, products = prose(random.Random(0), 60), []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Counts the rows that all tiles have returned so far."""
+    products, original = [], jaccard._multiply
 
-    def multiply(*arguments, original=jaccard._multiply):
+    def multiply(*arguments):
         products.append(original(*arguments))
         return products[-1]
 
-    docs = documents(spark, [(n, f"{text} {n}") for n in range(600)])
-    with patch.object(jaccard, "_multiply", multiply):
-        assert kept_rows(drop_near_duplicates(docs, band_rows=20)) == [(0, f"{text} 0")]
-    assert sum(links.count() for links in products) <= 3 * 600
+    monkeypatch.setattr(jaccard, "_multiply", multiply)
+    return lambda: sum(links.count() for links in products)
+
+
+def test_dropping_a_hot_group_takes_a_few_tiles_for_each_row(spark, tile_rows):
+    text = prose(random.Random(0), 60)
+    docs = documents(spark, [(n, f"{n % 25} {text} {n // 25}") for n in range(600)])
+    assert kept_rows(drop_near_duplicates(docs, band_rows=20)) == [(0, f"0 {text} 0")]
+    assert 600 <= tile_rows() <= 3 * 600
+
+
+def test_the_links_among_texts_of_one_template_are_counted_without_a_product(spark, tile_rows):
+    text = prose(random.Random(0), 60)
+    docs = documents(spark, [(n, f"{text} {n}") for n in range(600)] + [(600, text)])
+    assert rows_of(near_duplicates(docs)) == [(n, 56 + (n < 600), 0, 600) for n in range(601)]
+    assert tile_rows() == 2
 
 
 @pytest.mark.parametrize(
