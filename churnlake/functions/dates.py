@@ -33,8 +33,8 @@ def date_of_key(key: Column) -> Column:
 
 
 def month_name(day: Column | str) -> Column:
-    """The Spanish name of the date's month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(day))
+    """The Spanish name of the date's month; null without a date."""
+    return F.get(F.lit(list(MONTH_NAMES)), F.month(day) - 1)
 
 
 def days_since(day: Column | str, as_of: date) -> Column:
