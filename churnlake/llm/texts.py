@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm.arrays import Ragged, changes, release_memory, slices
@@ -16,6 +16,8 @@ LAST_ID = 2**63 - 1
 BATCH_BYTES = 2 << 20
 ROW_BYTES = 256
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 LETTERS_AND_DIGITS = bytes(b for b in range(256) if b >= 0x80 or bytes([b]).isalnum())
 
@@ -61,7 +63,14 @@ def split_words(texts: Ragged, byte_classes: bytes) -> Words:
 
 
 def map_texts(function: Callable[[Ragged], pa.Array], text: Column, result_type: str) -> Column:
-    """``function`` applied to batches of whole texts, given as rows of UTF-8 bytes."""
+    """``function`` applied to batches of whole texts, given as rows of UTF-8 bytes.
+
+    By default Spark hands Python up to 64 MB at once, and both sides buffer that several times. So
+    a session that hasn't chosen a limit is given one of two batches.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(TRANSFER_SETTING, None) is None:
+        settings.set(TRANSFER_SETTING, str(2 * BATCH_BYTES))
 
     def in_batches(cells: pa.Array) -> pa.Array:
         texts = Ragged.from_arrow(cells)
