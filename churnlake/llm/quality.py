@@ -6,6 +6,7 @@ the latent directions. The sample's vectors are broadcast, and every document is
 of them, so the corpus is read once and never shuffled.
 """
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.arrays import Ragged, changes, mix, release_memory, window_hashes
+from churnlake.llm.arrays import Ragged, changes, mix, window_hashes
 from churnlake.llm.texts import BETWEEN_SPACES, ids_and_texts, map_texts, split_words
 
 # How many terms each kind of feature is folded into.
@@ -21,6 +22,7 @@ WORD_TERMS, SHAPE_TERMS, GAP_TERMS = 512, 448, 32
 N_TERMS = WORD_TERMS + SHAPE_TERMS + 2 * GAP_TERMS
 PHRASE_WORDS = 3
 
+EXAMPLES_AT_ONCE = 1 << 10
 SIMILARITIES_AT_ONCE = 1 << 20
 
 # Cosines that differ by less than this are tied.
@@ -68,14 +70,16 @@ def fit_quality_model(
         .toArrow()
         .sort_by("doc_id")
     )
-    terms = Ragged.from_arrow(examples["text"], np.float32).values.reshape(-1, N_TERMS)
-    release_memory()
+    terms = np.empty((len(examples), N_TERMS), np.float32)
+    for row, packed in zip(terms, examples["text"]):
+        row[:] = np.frombuffer(zlib.decompress(packed.as_py()), np.float32)
     has_words = terms.any(axis=1)
     rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-    weighted = _unit_rows(terms * rarity.astype(np.float32))
-    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(float))
+    parts = np.array_split(terms, len(terms) // EXAMPLES_AT_ONCE + 1)
+    weighted = (_unit_rows(part * rarity) for part in parts)
+    _, directions = np.linalg.eigh(sum(part.T @ part for part in weighted))
     projection = rarity[:, np.newaxis] * directions[:, ::-1][:, : min(dimensions, has_words.sum())]
-    vectors = _unit_rows(terms @ projection)
+    vectors = _unit_rows(np.concatenate([part @ projection for part in parts]))
     return QualityModel(projection, vectors[has_words], examples["label"].to_numpy()[has_words])
 
 
@@ -123,7 +127,7 @@ def term_weights(texts: Ragged) -> np.ndarray:
 
 
 def _packed_terms(texts: Ragged) -> pa.Array:
-    return Ragged(term_weights(texts).ravel(), np.arange(len(texts) + 1) * N_TERMS).to_binary()
+    return pa.array([zlib.compress(row, 1) for row in term_weights(texts)], pa.binary())
 
 
 def _magnitude(numbers: np.ndarray) -> np.ndarray:
