@@ -5,6 +5,10 @@ each of its *distinct* keys once, so even the commonest key costs one entry per
 of a key meet in one part, which answers them, and a cogroup brings the answers back to the blocks.
 The entries that pass between one block and one part travel in a single row.
 
+With more blocks than ``spark.churnlake.maxFanOut``, those rows would be tiny, and a common key
+would bring its part an entry from every block. The entries then pass through relays, so that each
+task hears from no more than the square root of the number of blocks. The answers are the same.
+
 A document's block follows from its id and text alone. Copies and hot sources thus spread evenly,
 and a task that is run again sees the same documents in the same order.
 """
@@ -23,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnlake.llm.arrays import Ragged, changes, numbered, release_memory
-from churnlake.llm.messages import Entries, Layout, message_columns, pack, unpack
+from churnlake.llm.arrays import Ragged, release_memory
+from churnlake.llm.lookups import Lookup
+from churnlake.llm.messages import Entries, Layout, addressed, message_schema, unpack
 from churnlake.llm.texts import LAST_ID, ROW_BYTES, map_texts
 
 BLOCK_BYTES = 8 << 20
@@ -32,6 +37,9 @@ BLOCK_BYTES = 8 << 20
 # A small corpus is cut finer, down to this size, so that every core gets a block.
 SMALLEST_BLOCK_BYTES = 256 << 10
 
+FAN_OUT_SETTING = "spark.churnlake.maxFanOut"
+DEFAULT_FAN_OUT = 16_384
+
 
 class Block(NamedTuple):
     """Documents in order of id: their bytes, and their other columns."""
@@ -44,30 +52,11 @@ class Block(NamedTuple):
         return self.columns["doc_id"].fill_null(LAST_ID).to_numpy()
 
 
-class Lookup(NamedTuple):
-    """``resolve`` takes all the questions put to one part and answers them in the same order."""
-
-    question: Layout
-    answer: Layout
-    resolve: Callable[[Entries], Entries]
-
-
 class Answers(NamedTuple):
     rows: DataFrame
     layout: Layout
 
 
-def totals(key_type: type, *counts: str) -> Lookup:
-    """A lookup of the sums of ``counts`` by ``key`` over all blocks, good to seven digits."""
-
-    def resolve(entries: Entries) -> Entries:
-        _, slots = numbered(entries["key"])
-        return {name: np.bincount(slots, entries[name])[slots] for name in counts}
-
-    question = {"key": key_type} | dict.fromkeys(counts, np.uint32)
-    return Lookup(question, dict.fromkeys(counts, np.float32), resolve)
-
-
 class Blocks:
     """A corpus dealt into blocks of about ``block_bytes`` of text.
 
@@ -81,7 +70,9 @@ class Blocks:
         total_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         needed = math.ceil(total_bytes / block_bytes)
         useful = max(needed, math.ceil(total_bytes / SMALLEST_BLOCK_BYTES))
-        self._n_tasks = min(useful, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        settings = docs.sparkSession.conf
+        self._max_fan_out = int(settings.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        self._n_tasks = min(useful, int(settings.get("spark.sql.shuffle.partitions")))
         self._n_blocks = math.ceil(needed / self._n_tasks) * self._n_tasks
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._n_blocks)).cast("int")
         packed = map_texts(_compress, F.col("text") if content is None else content, "binary")
@@ -119,25 +110,34 @@ class Blocks:
         They are sorted by a further column ``route``, a 64-bit hash; entries with the same route
         meet in the same part. A block gets its answers in the order of its questions.
         """
-        n_parts = self._n_blocks
+        n_parts, is_relayed = self._n_blocks, self._n_blocks > self._max_fan_out
+        layout = lookup.relayed_question if is_relayed else lookup.question
+        # A relay stands between so many consecutive blocks and as many consecutive parts.
+        span = math.isqrt(n_parts - 1) + 1
 
         def send(block: Block, *answers: Entries) -> Mapping:
-            entries = questions(block, *answers)
+            entries, sender = questions(block, *answers), block.columns["block"][0].as_py()
             parts = ((entries["route"] >> 32) * n_parts >> 32).astype(np.int32)
-            firsts = np.flatnonzero(changes(parts))
-            sender = pa.repeat(block.columns["block"][0], len(firsts))
-            fields = pack(entries, lookup.question, np.append(firsts, len(parts)))
-            return {"block": sender, "part": parts[firsts]} | fields
-
-        def reply(messages: pa.Table) -> pa.Table:
-            entries, bounds = unpack(messages, lookup.question)
-            addresses = {"block": messages["block"], "part": messages["part"]}
-            answers = pack(lookup.resolve(entries), lookup.answer, bounds)
-            release_memory()
-            return pa.table(addresses | answers)
-
-        asked = self._grouped(self.apply(send, _message_schema(lookup.question), given), "part")
-        return Answers(asked.applyInArrow(reply, _message_schema(lookup.answer)), lookup.answer)
+            receivers = sender // span * span + parts // span if is_relayed else parts
+            return addressed(sender, receivers, entries | {"to": parts}, layout)
+
+        asked = self._grouped(self.apply(send, message_schema(layout), given), "part")
+        answer = self._relay if is_relayed else self._answer
+        return Answers(answer(lookup, asked), lookup.answer)
+
+    def _answer(self, lookup: Lookup, parts: GroupedData) -> DataFrame:
+        return parts.applyInArrow(lambda asked: lookup.reply(asked), message_schema(lookup.answer))
+
+    def _relay(self, lookup: Lookup, relays: GroupedData) -> DataFrame:
+        """To its blocks a relay is a part, and to its parts a block."""
+        merged = lookup.behind_relays()
+        forwarded = relays.applyInArrow(
+            lambda asked: lookup.forward(asked), message_schema(merged.question)
+        )
+        answered = self._answer(merged, self._grouped(forwarded, "part"))
+        return relays.cogroup(self._grouped(answered, "block")).applyInArrow(
+            lambda asked, answers: lookup.hand_back(asked, answers), message_schema(lookup.answer)
+        )
 
     def _grouped(self, rows: DataFrame, number: str) -> GroupedData:
         return rows.repartitionById(self._n_tasks, number).groupBy(number)
@@ -159,7 +159,3 @@ def _open(documents: pa.Table) -> Block:
 def _table(columns: Mapping, schema: pa.Schema) -> pa.Table:
     release_memory()
     return pa.table({name: columns[name] for name in schema.names}).cast(schema)
-
-
-def _message_schema(layout: Layout) -> str:
-    return f"block int, part int, {message_columns(layout)}"

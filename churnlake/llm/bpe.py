@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from churnlake.llm.arrays import Ragged, inverse
-from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, Lookup
+from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks
+from churnlake.llm.lookups import Lookup, Merged, one_of_each
 from churnlake.llm.messages import Entries
 from churnlake.llm.texts import ids_and_texts, split_words
 
@@ -86,7 +87,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     words = _broken_into_words(F.col("text"), list(vocabulary.special_ids))
     blocks = Blocks(ids_and_texts(docs), block_bytes, content=words)
-    lookup = Lookup({"word": list[np.uint8]}, {"ids": list[id_type]}, encode_words)
+    lookup = Lookup({"word": list[np.uint8]}, {"ids": list[id_type]}, encode_words, _distinct_words)
     encoded = blocks.ask(lookup, lambda block: _word_table(block)[0])
     return blocks.apply(join_ids, "doc_id long, ids array<int>", given=[encoded])
 
@@ -201,6 +202,10 @@ def _word_table(block: Block) -> tuple[Entries, Ragged]:
     return table, Ragged(inverse(order)[slots], words.offsets)
 
 
+def _distinct_words(entries: Entries) -> Merged:
+    return one_of_each(entries, entries["word"].distinct()[1])
+
+
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each run of pieces that begins with a non-null ``row``."""
 

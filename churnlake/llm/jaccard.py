@@ -33,7 +33,8 @@ from churnlake.llm.arrays import (
     sorted_distinct,
     window_hashes,
 )
-from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, totals
+from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks
+from churnlake.llm.lookups import totals
 from churnlake.llm.messages import Entries
 from churnlake.llm.texts import (
     BETWEEN_SPACES,

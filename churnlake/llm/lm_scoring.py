@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.arrays import Ragged, numbered, ranges, window_hashes
-from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, totals
+from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks
+from churnlake.llm.lookups import totals
 from churnlake.llm.messages import Entries
 from churnlake.llm.texts import WORDS_AND_MARKS, ids_and_texts, lower_ascii, split_words
 

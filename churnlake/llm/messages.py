@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from churnlake.llm.arrays import Ragged
+from churnlake.llm.arrays import Ragged, changes, release_memory
 
 # Entries are columns by name. A layout gives each a numpy type, or ``list[type]`` for rows of it.
 Entries = Mapping[str, np.ndarray | Ragged]
@@ -29,13 +29,29 @@ class _Field(NamedTuple):
     planes: int
 
 
-def message_columns(layout: Layout) -> str:
+def message_schema(layout: Layout) -> str:
+    """The columns of a message: the ``block`` that asks, the ``part`` that answers, and cells."""
     cells = (f"`{field.name}` binary" for field in _fields(layout))
-    return ", ".join([*cells, "is_compressed boolean"])
+    return ", ".join(["block int", "part int", *cells, "is_compressed boolean"])
+
+
+def addressed(sender: int, receivers: np.ndarray, entries: Entries, layout: Layout) -> dict:
+    """The columns of one message for each run of entries that have the same receiver."""
+    firsts = np.flatnonzero(changes(receivers))
+    cells = pack(entries, layout, np.append(firsts, len(receivers)))
+    parts = receivers[firsts].astype(np.int32)
+    return {"block": np.full_like(parts, sender), "part": parts} | cells
+
+
+def replies(messages: pa.Table, answers: Entries, layout: Layout, bounds: np.ndarray) -> pa.Table:
+    """A reply to each of the messages that ``unpack`` found the ``bounds`` of."""
+    cells = pack(answers, layout, bounds)
+    release_memory()
+    return pa.table({"block": messages["block"], "part": messages["part"]} | cells)
 
 
 def pack(entries: Entries, layout: Layout, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """The ``message_columns`` of one message for the entries between each two ``bounds``."""
+    """The cells of one message for the entries between each two ``bounds``."""
     slices = {}
     for name in layout:
         column = entries[name]

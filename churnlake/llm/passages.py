@@ -30,7 +30,8 @@ from churnlake.llm.arrays import (
     window_hashes,
     window_minima,
 )
-from churnlake.llm.blocks import Block, Blocks, Lookup, totals
+from churnlake.llm.blocks import Block, Blocks
+from churnlake.llm.lookups import Lookup, Merged, take, totals
 from churnlake.llm.messages import Entries
 from churnlake.llm.texts import ids_and_texts
 
@@ -143,7 +144,8 @@ def remove_repeats(
         "position": np.uint32,
         "symbols": list[method.symbol_type],
     }
-    shards = Lookup(question, {"repeated": list[np.bool_]}, partial(_search_shard, method=method))
+    search = partial(_search_shard, method=method)
+    shards = Lookup(question, {"repeated": list[np.bool_]}, search, _merge_copies)
     anchors = blocks.ask(totals(np.uint32, "count"), count_anchors)
     verdicts = blocks.ask(shards, send, given=[anchors])
     return blocks.apply(finish, schema, given=[anchors, verdicts])
@@ -242,9 +244,26 @@ def _outgoing(
     return sent.take(np.argsort(sent.anchor, kind="stable")), [copies, hot_copies]
 
 
+def _origins(entries: Entries) -> np.ndarray:
+    return (numbered(entries["document"])[1] << 32) + entries["position"]
+
+
+def _merge_copies(entries: Entries) -> Merged:
+    """The earliest passage of each content. Every window of a later one is a repeat."""
+    origins = _origins(entries)
+    _, earliest, slots = earliest_copies(entries["symbols"], origins)
+    order = np.lexsort((origins, slots))
+
+    def spread(answers: Entries) -> Entries:
+        inherited = answers["repeated"].take(slots)
+        is_later = np.repeat(origins > earliest[slots], inherited.lengths)
+        return {"repeated": inherited.with_values(inherited.values | is_later)}
+
+    return Merged(take(entries, order[changes(slots[order])]), spread)
+
+
 def _search_shard(entries: Entries, method: RepeatSearch) -> Entries:
-    passages = entries["symbols"]
-    origins = (numbered(entries["document"])[1] << 32) + entries["position"]
+    passages, origins = entries["symbols"], _origins(entries)
     n_windows = passages.lengths - method.length + 1
     verdicts = Ragged.of_lengths(np.zeros(n_windows.sum(), bool), n_windows)
     n_indexes = -(-len(passages.values) // method.index_symbols)
