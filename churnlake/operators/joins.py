@@ -37,14 +37,18 @@ def measure_table(table: DataFrame) -> MeasuredTable:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    stored_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     The table is computed once and measured. Up to ``spark.churnlake.broadcastBytes`` it is
-    broadcast and ``rows`` aren't shuffled at all. Beyond that, the join is salted.
+    broadcast and ``rows`` aren't shuffled at all. Beyond that, this is a ``salted_join``.
     """
-    return _join_by_size(rows, measure_table(table), keys, how)
+    return _join_by_size(rows, measure_table(table), keys, how, stored_keys)
 
 
 def lookup_joins(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,7 +60,11 @@ def lookup_joins(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    stored_keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of ``rows`` over all reducers.
 
@@ -64,22 +72,29 @@ def salted_join(
     replicated. A row's salt is the number of its reducer. For a hot key it follows from the
     partition that the row comes from, so a task that is run again sends every row to the same
     place, and even identical rows are spread out.
+
+    If the keys of all the rows are at hand as ``stored_keys``, that pass reads those instead, and
+    ``rows`` are computed only once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how!r}")
     n_reducers = _n_reducers(rows)
     # Equal keys hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    (hot_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    searched = rows if stored_keys is None else stored_keys
+    (hot_hashes,) = searched.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
     is_hot = key_hash.isin(hot_hashes)
     home = F.pmod(key_hash, F.lit(n_reducers)).cast("int")
     everywhere = F.sequence(F.lit(0), F.lit(n_reducers - 1))
 
     def sent_to(side: DataFrame, reducer: Column) -> DataFrame:
-        return side.withColumn("_salt", reducer).repartitionById(n_reducers, "_salt")
+        # A salt that can't be null gets no filter, so all readers of the join share one shuffle.
+        salt = F.coalesce(reducer, F.lit(0))
+        return side.withColumn("_salt", salt).repartitionById(n_reducers, "_salt")
 
     salted = sent_to(rows, F.when(is_hot, F.spark_partition_id() % n_reducers).otherwise(home))
-    replicated = sent_to(table, F.explode(F.when(is_hot, everywhere).otherwise(F.array(home))))
+    reducers = F.explode(F.when(is_hot, everywhere).otherwise(F.array(home)))
+    replicated = sent_to(table.withColumn("_salt", reducers), F.col("_salt"))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -119,13 +134,17 @@ def as_of_join(
 
 
 def _join_by_size(
-    rows: DataFrame, table: MeasuredTable, keys: Sequence[str], how: str
+    rows: DataFrame,
+    table: MeasuredTable,
+    keys: Sequence[str],
+    how: str,
+    stored_keys: DataFrame | None = None,
 ) -> DataFrame:
     if table.fits_in_memory():
         return rows.join(F.broadcast(table.rows), list(keys), how)
     # Where each reducer can hold its part of the table, the many rows needn't be sorted.
     strategy = "shuffle_hash" if table.fits_in_memory(_n_reducers(rows)) else "merge"
-    return salted_join(rows, table.rows.hint(strategy), keys, how)
+    return salted_join(rows, table.rows.hint(strategy), keys, how, stored_keys)
 
 
 def _n_reducers(rows: DataFrame) -> int:

@@ -46,6 +46,15 @@ def test_salting_spreads_hot_and_null_keys(skewed, table, no_broadcasts, no_coal
     assert physical_plan(joined).count(") Exchange") == 2
 
 
+def test_stored_keys_spare_the_rows_a_pass(spark, skewed, table, no_broadcasts, no_coalescing):
+    unreadable = spark.range(1).select(F.raise_error("read too early").cast("long").alias("key"))
+    lookup_join(unreadable, table, ["key"], stored_keys=skewed)
+    joined = lookup_join(skewed, table, ["key"], stored_keys=skewed.select("key"))
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(sizes.values()) < 1.25 * 6000 / 8
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+
+
 def test_salting_refuses_joins_that_it_would_falsify(skewed, table):
     with pytest.raises(ValueError, match="inner or left"):
         salted_join(skewed, table, ["key"], "full")
