@@ -7,6 +7,7 @@ any size is fine.
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def exact_copies(
     rows = _with_shared_hashes(docs.select("doc_id", "text"), ignore_case, content_hash)
     rows = materialize(
         rows.select(
-            "doc_id",
+            _doc_id().alias("doc_id"),
             "hash",
             F.sha2("content", 256).alias("text_sha256"),
             F.when(F.col("is_shared"), F.col("content")).alias("content"),
@@ -65,13 +66,20 @@ def drop_exact_copies(
 ) -> DataFrame:
     """One row of ``docs`` for each group of ``exact_copies``, even if several have the kept id."""
     rows = _with_shared_hashes(docs, ignore_case, content_hash)
-    doc_id = F.bitwise_not("doc_id") if keep_largest else F.col("doc_id")
+    doc_id = F.bitwise_not(_doc_id()) if keep_largest else _doc_id()
     preference = F.struct(doc_id.isNull(), doc_id, F.xxhash64(F.col("row").cast("string")))
-    members = rows.where(F.col("is_shared"))
+    # The few members' content is derived again, so that no shuffle carries each text twice.
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    content = F.translate(text, ascii_uppercase, ascii_lowercase) if ignore_case else text
+    members = rows.where(F.col("is_shared")).withColumn("content", content.cast("binary"))
     chosen = members.groupBy("hash", "content").agg(F.min_by("row", preference).alias("row"))
     return rows.where(F.col("is_shared").isNull()).select("row.*").union(chosen.select("row.*"))
 
 
+def _doc_id() -> Column:
+    return F.col("row.doc_id").cast("long")
+
+
 def _with_shared_hashes(
     docs: DataFrame, ignore_case: bool, content_hash: Callable[[Column], Column]
 ) -> DataFrame:
@@ -81,10 +89,10 @@ def _with_shared_hashes(
         content = map_texts(lambda texts: lower_ascii(texts).to_binary(), F.col("text"), "binary")
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(content, F.lit(b"")).alias("content"),
     )
     # A hash that can't be null spares the join a filter that would compute it a second time.
     rows = rows.withColumn("hash", F.coalesce(content_hash(F.col("content")), F.lit(b"")))
-    shared = rows.groupBy("hash").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
-    return lookup_join(rows, shared, ["hash"])
+    hashes = materialize(rows.select("hash"))
+    shared = hashes.groupBy("hash").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
+    return lookup_join(rows, shared, ["hash"], stored_keys=hashes)
