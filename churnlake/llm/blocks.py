@@ -57,17 +57,27 @@ class Answers(NamedTuple):
     layout: Layout
 
 
+def text_bytes() -> Column:
+    """The room that a document takes in a block."""
+    return F.octet_length("text") + ROW_BYTES
+
+
 class Blocks:
     """A corpus dealt into blocks of about ``block_bytes`` of text.
 
     ``docs`` has ``doc_id``, ``text`` and any small columns that the blocks should see. A block
-    holds ``content`` in place of each text, if that is given.
+    holds ``content`` in place of each text, if that is given. Giving ``total_bytes``, the sum of
+    the documents' ``text_bytes``, spares a pass over them.
     """
 
     def __init__(
-        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, content: Column | None = None
+        self,
+        docs: DataFrame,
+        block_bytes: int = BLOCK_BYTES,
+        content: Column | None = None,
+        total_bytes: int | None = None,
     ):
-        total_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
+        total_bytes = total_bytes or docs.agg(F.sum(text_bytes())).first()[0] or 1
         needed = math.ceil(total_bytes / block_bytes)
         useful = max(needed, math.ceil(total_bytes / SMALLEST_BLOCK_BYTES))
         settings = docs.sparkSession.conf

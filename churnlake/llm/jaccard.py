@@ -33,7 +33,7 @@ from churnlake.llm.arrays import (
     sorted_distinct,
     window_hashes,
 )
-from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks
+from churnlake.llm.blocks import BLOCK_BYTES, Block, Blocks, text_bytes
 from churnlake.llm.lookups import totals
 from churnlake.llm.messages import Entries
 from churnlake.llm.texts import (
@@ -108,11 +108,12 @@ def drop_near_duplicates(
     If several rows of a component have that id, one of them stays. Texts without words all stay.
     """
     share = _as_fraction(threshold)
-    _, matrix = _incidence(docs, share, shingle_words, band_rows, block_bytes)
+    members, matrix = _incidence(docs, share, shingle_words, band_rows, block_bytes)
     texts = _linked_texts(matrix, _connecting_links(matrix, share, band_rows))
-    rows = ids_and_texts(docs, F.struct("*").alias("row")).select("row", "doc_id", _digest())
+    rows = ids_and_texts(docs, F.struct("*").alias("row")).select("row", _digest())
     linked = texts.where(F.col("n_links") > 0).select("digest", "component")
-    rows = lookup_join(rows, linked, ["digest"])
+    rows = lookup_join(rows, linked, ["digest"], stored_keys=members)
+    rows = rows.withColumn("doc_id", F.col("row.doc_id"))
     any_one = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
     firsts = rows.where(id_order() == F.col("component.id")).groupBy("component").agg(any_one)
     return rows.where(F.col("component").isNull()).select("row.*").union(firsts.select("row.*"))
@@ -161,8 +162,9 @@ def _incidence(
     if width < 1:
         raise ValueError("a shingle needs at least one word")
     docs = ids_and_texts(docs).select("*", _digest())
-    members = materialize(docs.select("doc_id", "digest"))
-    blocks = Blocks(_distinct_texts(docs, members), block_bytes)
+    members = materialize(docs.select("doc_id", "digest", text_bytes().alias("n_bytes")))
+    (total_bytes,) = members.select("digest", "n_bytes").distinct().agg(F.sum("n_bytes")).first()
+    blocks = Blocks(_distinct_texts(docs, members), block_bytes, total_bytes=total_bytes)
 
     def count_shingles(block: Block) -> Entries:
         keys, sets = _shingle_sets(block.texts, width)
@@ -215,7 +217,7 @@ def _distinct_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
         F.min(id_order()).alias("first_id"), F.count("*").alias("n_copies")
     )
     return (
-        lookup_join(docs, copies.where(F.col("n_copies") > 1), ["digest"])
+        lookup_join(docs, copies.where(F.col("n_copies") > 1), ["digest"], stored_keys=members)
         .where(F.coalesce(F.col("first_id") == id_order(), F.lit(True)))
         .select("doc_id", "text", "digest", F.coalesce("n_copies", F.lit(1)).alias("n_copies"))
     )
