@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from churnlake.operators.joins import lookup_join
+from churnlake.session import materialize
 from churnlake.sources.files import Files, join
 
 RECORD_FIELDS = (
@@ -76,8 +77,9 @@ def page_chunks(
     number = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     tag = F.md5(F.concat_ws(" ", "content", "url"))
     pages = pages.withColumn("record_id", F.concat_ws(":", F.lit("urn:page"), number, tag))
+    described = materialize(pages.drop("url", "payload"))
     originals = (
-        pages.where(F.col("payload_bytes") >= min_revisit_bytes)
+        described.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.max(F.struct("page_id", "record_id")).alias("page"), F.count("*").alias("n_pages"))
         .where(F.col("n_pages") > 1)
@@ -86,7 +88,7 @@ def page_chunks(
     if fetched_at.tzinfo:
         fetched_at = fetched_at.astimezone(timezone.utc)
     is_revisit = F.col("original") != F.col("record_id")
-    records = lookup_join(pages, originals, ["content"]).select(
+    records = lookup_join(pages, originals, ["content"], stored_keys=described).select(
         "record_id",
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
