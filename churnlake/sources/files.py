@@ -65,6 +65,13 @@ class Files:
         names = (e.getPath().getName() for e in self._entries(folder) if e.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def find(self, path: str) -> StoredFile | None:
+        """The file at just this path, if there is one. Nothing is listed."""
+        system, target = self._resolve(path)
+        if not system.exists(target) or (entry := system.getFileStatus(target)).isDirectory():
+            return None
+        return next(self._files_among([entry]))
+
     def matching(self, pattern: str) -> list[StoredFile]:
         """The files that match a pattern or lie anywhere below a match, except hidden ones."""
         system, target = self._resolve(pattern)
