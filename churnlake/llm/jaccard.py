@@ -72,6 +72,7 @@ def near_duplicates(
     shingle_words: int = 5,
     band_rows: int = BAND_ROWS,
     block_bytes: int = BLOCK_BYTES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -82,18 +83,21 @@ def near_duplicates(
     counts the other rows that it links with, and ``component_id`` is the smallest id that links
     lead to, its own included. A text without words, or a null one, links with nothing. Repeated
     rows link with each other; a shared id alone links nothing.
+
+    Without ``count_links`` there is no ``n_links``, and a huge group of near copies takes a few
+    tiles for each band instead of one for every two. The components are the same.
     """
     share = _as_fraction(threshold)
     members, rows = _incidence(docs, share, shingle_words, band_rows, block_bytes)
-    partners = _crossings(rows.withColumn("group", F.col("band")), share)
-    texts = _linked_texts(rows, _multiply(rows, partners.union(rows.select("band", "band")), share))
+    links = _all_links(rows, share) if count_links else _connecting_links(rows, share, band_rows)
     first_id = F.col("component.id")
-    return lookup_join(members, texts, ["digest"]).select(
+    linked = lookup_join(members, _linked_texts(rows, links), ["digest"]).select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.when(first_id != LAST_ID, first_id).otherwise(F.col("doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -314,6 +318,11 @@ def _crossings(rows: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
+def _all_links(rows: DataFrame, share: Fraction) -> DataFrame:
+    partners = _crossings(rows.withColumn("group", F.col("band")), share)
+    return _multiply(rows, partners.union(rows.select("band", "band")), share)
+
+
 def _connecting_links(rows: DataFrame, share: Fraction, band_rows: int) -> DataFrame:
     """Enough links to give the same components as all of them would."""
     # The bands of one leader have consecutive numbers.

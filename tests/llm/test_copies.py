@@ -111,6 +111,12 @@ def test_a_hot_group_and_a_long_chain_without_broadcasts(spark, no_broadcasts):
     assert rows_of(result) == all_links(rows, "0.8", 5)[0]
 
 
+def test_components_are_the_same_if_links_go_uncounted(spark):
+    rows = odd_corpus(seed=3) + hot_group_and_chain()
+    result = near_duplicates(documents(spark, rows), band_rows=8, count_links=False)
+    assert rows_of(result) == [row[:3] for row in all_links(rows, "0.8", 5)[0]]
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i"), (2, "A b c d e f g h"), (3, "b c d e f g h"), (4, "a b")]
     assert rows_of(near_duplicates(documents(spark, rows))) == [
