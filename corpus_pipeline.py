@@ -3,8 +3,12 @@
 Each stage takes the documents that the stage before kept, and the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return rows of their input, with all
 their columns. A stage that gets no rows returns none.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``. After a stop, run the same again.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from churnlake.llm.exact_dedup import drop_exact_copies
 from churnlake.llm.jaccard import drop_near_duplicates
 from churnlake.llm.quality import drop_low_quality
 from churnlake.llm.queries import MIN_QUALITY, TOKENIZER_FILE, quality_model, table, token_digests
-from churnlake.session import scratch_folder
-from churnlake.sources.files import join
+from churnlake.session import build_session, scratch_folder
+from churnlake.sources.files import Files, join
+from churnlake.sources.versioned import VersionedTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +67,35 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    folder, docs = scratch_folder(spark), table(spark, sf_dir, "documents")
+    *_, tokens = store_stages(spark, sf_dir, scratch_folder(spark)).values()
+    return tokens.read()
+
+
+def store_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, VersionedTable]:
+    """Store each stage's result under its name in ``output``, and return those tables.
+
+    Stages that an earlier call finished aren't run again, so give changed tables a new ``output``.
+    One that was made from another folder is refused.
+    """
+    source, docs = Files(spark).qualified(sf_dir), table(spark, sf_dir, "documents")
+    results = {name: VersionedTable(spark, join(output, name)) for name, _ in STAGES}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(join(folder, name))
-        docs = spark.read.parquet(join(folder, name))
-    return docs
+        if not results[name].exists():
+            results[name].commit(stage(spark, docs, sf_dir), source=source)
+        elif results[name].notes().get("source") != source:
+            raise ValueError(f"{output} holds the results of other tables than {sf_dir}")
+        docs = results[name].read()
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    options = parser.parse_args()
+    for name, result in store_stages(build_session(), options.tables, options.output).items():
+        print(f"{name}: {result.read().count()} rows in {next(result.history()).folder}")
+
+
+if __name__ == "__main__":
+    main()
