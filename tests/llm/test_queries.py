@@ -94,6 +94,25 @@ def test_the_pipeline_drops_what_was_planted_and_nothing_else(spark, planted_fol
     assert result.where(F.size("token_ids") != F.col("n_tokens")).isEmpty()
 
 
+def test_a_stopped_pipeline_resumes_at_the_unfinished_stage(
+    spark, planted_folder, sample_folder, tmp_path, monkeypatch
+):
+    def keeping(condition: str):
+        return lambda spark, docs, folder: docs.where(condition)
+
+    def store(folder: str, first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.store_stages(spark, folder, str(tmp_path))
+
+    failing = keeping("assert_true(doc_id < 0, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        store(planted_folder, keeping("doc_id < 3"), failing)
+    results = store(planted_folder, failing, keeping("doc_id > 0"))
+    assert rows_of(results["second"].read()) == PLANTED[1:3]
+    with pytest.raises(ValueError, match="other tables"):
+        store(sample_folder, failing, failing)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, planted_folder, name, stage):
     assert stage(spark, documents(spark, []), planted_folder).collect() == []
