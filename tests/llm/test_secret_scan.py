@@ -56,7 +56,7 @@ def strict_spans(text: str) -> list[tuple]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in rules
         for match in pattern.finditer(text)
         if len(match[group]) >= length
@@ -85,6 +85,14 @@ def test_the_strict_rules_are_always_reported_even_by_a_model_of_nothing(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_an_assignment_spans_its_keyword_but_is_judged_by_its_value(spark):
+    docs = documents(spark, [(1, "ñ\U0001f600 Api_Key' : 'abc123' password=short")])
+    (found,) = secret_scan.secret_candidates(docs).collect()
+    assert (found.kind, found.start, found.end, found.value) == ("assign", 3, 21, "abc123")
+    (row,) = queries.secret_report(docs, small_frame(spark, [], LABELLED)).collect()
+    assert row == (1, 1, 0, 0, sha256(b"assign:3:21").hexdigest(), "assign:3:21")
+
+
 def test_candidates_come_with_their_context(spark):
     text = "db://me:pa$$word@host ñ pin: '12!45678' tok3nWithMixedCase and alongwordwithoutdigits"
     found = secret_scan.secret_candidates(documents(spark, [(1, text), (2, None)])).collect()
