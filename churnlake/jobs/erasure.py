@@ -2,7 +2,8 @@
 
 Only the partitions that hold a matching row are rewritten. Their other rows are first saved in the
 shared folder and noted in the table's journal, so a stop in the middle of the swap loses none: the
-next erasure finishes it. Run that before any other job writes to the lake.
+next erasure finishes it. Run that before any other job uses the lake. Where the shared folder is on
+the lake's file system, the saved files are moved into place, so those rows are written only once.
 
 The landing folder, the summaries under ``merged`` and the state under ``streams`` are not touched.
 The summaries are rebuilt from the erased layers by their next job, but their old versions remain.
@@ -13,6 +14,7 @@ import logging
 import string
 import uuid
 from collections import Counter
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,7 @@ from churnlake.operators.loads import run_dates
 from churnlake.session import materialize, run_together, shared_folder, small_frame
 from churnlake.sources import catalog
 from churnlake.sources.files import Files, join
-from churnlake.sources.lake import Lake, Layer, overwrite_partitions
+from churnlake.sources.lake import Lake, Layer, overwrite_partitions, table_writer
 
 logger = logging.getLogger(__name__)
 
@@ -113,7 +115,13 @@ class _Swaps:
         name = uuid.uuid4().hex
         saved = join(shared_folder(self._spark), f"erasure-{name}")
         self._files.make_folder(saved)
-        rows.write.parquet(saved, mode="append")
+        table_writer(rows, self.columns).save(saved, mode="append")
+        # This marker reaches the journal only if files can be moved from there into the lake.
+        marker = f"{name}.json.movable"
+        self._files.touch(join(self._journal, f"{name}.begun"))
+        self._files.touch(join(saved, f"_{marker}"))
+        with suppress(OSError):
+            self._files.move(join(saved, f"_{marker}"), join(self._journal, marker))
         partitions = [dict(zip(self.columns, values)) for values in emptied if values]
         cleared = [
             (partition, catalog.describe(self._spark, self._table, partition)["location"])
@@ -128,9 +136,33 @@ class _Swaps:
         for plan in (n for n in names if n.endswith(".json") and f"{n}.done" not in names):
             saved, cleared = json.loads(self._files.read_text(join(self._journal, plan)))
             rows = self._spark.read.schema(self._spark.table(self._table).schema).parquet(saved)
-            overwrite_partitions(rows, self._path, self.columns)
+            no_rows = rows.drop(*self.columns).limit(0)
+            if f"{plan}.movable" in names:
+                moves = [partial(self._move_in, saved, f, no_rows) for f in self._folders(saved)]
+                run_together(self._spark, moves)
+            else:
+                overwrite_partitions(rows, self._path, self.columns)
             for partition, location in cleared:
-                rows.drop(*self.columns).limit(0).write.parquet(location, mode="overwrite")
+                no_rows.write.parquet(location, mode="overwrite")
                 catalog.drop_partition(self._spark, self._table, partition)
             self._spark.catalog.refreshTable(self._table)
             self._files.touch(join(self._journal, f"{plan}.done"))
+
+    def _folders(self, saved: str) -> list[tuple[str, ...]]:
+        """The steps from ``saved`` down to each of its partitions."""
+        folders = [()]
+        for _ in self.columns:
+            listed = ((steps, self._files.names(join(saved, *steps))) for steps in folders)
+            folders = [(*steps, name) for steps, names in listed for name in names if "=" in name]
+        return folders
+
+    def _move_in(self, saved: str, steps: tuple[str, ...], no_rows: DataFrame) -> None:
+        """Give a partition its saved files. Once one may be there, it is never emptied again."""
+        source, target = join(saved, *steps), join(self._path, *steps)
+        emptied = join(source, "_emptied")
+        if not self._files.exists(emptied):
+            overwrite_partitions(no_rows, target, partitions=())
+            self._files.touch(emptied)
+        for name in self._files.names(source):
+            if name.endswith(".parquet"):
+                self._files.move(join(source, name), join(target, name))

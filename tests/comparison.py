@@ -1,5 +1,6 @@
 """Inspect Spark results and compare them with DuckDB's."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -41,6 +42,24 @@ def recorded_executions(spark: SparkSession) -> Iterator[list]:
     executions += [execution.get() for execution in found if execution.isDefined()]
 
 
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[list]]:
+    """Fills a list with the metrics of the tasks of each stage that the enclosed code runs."""
+    context, tag, stages = spark._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        stages.append([task.get() for task in metrics if task.isDefined()])
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that doesn't depend on how they were computed."""
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

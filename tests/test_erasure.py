@@ -8,7 +8,8 @@ import pytest
 from churnlake.datasets import TRANSACTIONS
 from churnlake.jobs import cataloging, erasure
 from churnlake.session import small_frame
-from tests.comparison import rows_of
+from churnlake.sources.files import Files
+from tests.comparison import recorded_tasks, rows_of
 from tests.samples import (
     TODAY,
     ago,
@@ -65,6 +66,41 @@ def test_a_stop_that_loses_a_partition_in_the_swap_is_made_good(spark, lake, era
     assert stored_ids(lake.typed) == SURVIVORS
 
 
+def test_surviving_rows_are_written_once(spark, lake, erase):
+    lake.raw.write(NAME, raw_transactions(spark, ROWS))
+    with recorded_tasks(spark) as stages:
+        erase()
+    written = sum(task.outputMetrics().recordsWritten() for stage in stages for task in stage)
+    assert written == sum(load == ago(1) for load, _ in SURVIVORS)
+
+
+def test_a_stop_between_two_moved_files_loses_neither(spark, lake, erase, monkeypatch):
+    move = Files.move
+
+    def move_and_stop(files: Files, path: str, new_path: str) -> None:
+        move(files, path, new_path)
+        if path.endswith(".parquet"):
+            raise RuntimeError("simulated stop")
+
+    lake.raw.write(NAME, raw_transactions(spark, ROWS).repartitionByRange(8, "id_cliente"))
+    with monkeypatch.context() as patches, pytest.raises(RuntimeError, match="simulated stop"):
+        patches.setattr(Files, "move", move_and_stop)
+        erase()
+    erase()
+    assert stored_ids(lake.raw) == SURVIVORS
+
+
+def test_a_shared_folder_on_another_file_system_is_copied_from(
+    spark, lake, erase, tmp_path, monkeypatch
+):
+    mount = "fs.viewfs.mounttable.elsewhere.link./shared"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    monkeypatch.setattr(erasure, "shared_folder", lambda _: "viewfs://elsewhere/shared")
+    lake.raw.write(NAME, raw_transactions(spark, ROWS))
+    assert erase() == [(ago(2), 2, 0, 0), (ago(1), 1, 4, 2), (TODAY, 0, 1, 1)]
+    assert stored_ids(lake.raw) == SURVIVORS
+
+
 def test_tables_of_any_partitioning_are_erased(spark, lake, erase):
     rows = raw_transactions(spark, [*ROWS, transaction("gone", load=None)])
     cataloging.absorb_delivery(lake.raw, NAME, rows, "the bank's core")
