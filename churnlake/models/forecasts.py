@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from churnlake.functions.metrics import CHURN_DAYS
 from churnlake.models.features import amount_features, engagement_features
 from churnlake.operators.ranking import with_position
-from churnlake.session import materialize, materialize_measuring, persisted
+from churnlake.session import materialize_measuring, persisted
 from churnlake.sources.files import Files, join
+from churnlake.tasks import materialize_in_small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -147,7 +148,7 @@ def _fit_logistic(examples: DataFrame, n_features: int) -> GeneralizedLinearRegr
 
 def _examples(snapshots: DataFrame, features: list[Column], label: Column) -> DataFrame:
     columns = {"inputs": F.array(*features), "label": label.cast("double")}
-    return materialize(snapshots.withColumns(columns))
+    return materialize_in_small_tasks(snapshots.withColumns(columns))
 
 
 def _training_set(
