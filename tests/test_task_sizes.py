@@ -17,6 +17,7 @@ SCALED_DOWN = {
 
 QUERIES = [
     "churn_score_lift",
+    "predict_churn",
 ]
 
 
