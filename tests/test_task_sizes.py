@@ -18,6 +18,7 @@ SCALED_DOWN = {
 QUERIES = [
     "churn_score_lift",
     "predict_churn",
+    "predict_customer_amount",
 ]
 
 
