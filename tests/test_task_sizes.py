@@ -19,6 +19,7 @@ QUERIES = [
     "churn_score_lift",
     "predict_churn",
     "predict_customer_amount",
+    "predict_reactivation",
 ]
 
 
