@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from churnlake.functions.metrics import ABANDONED, customer_status
 from churnlake.models import features, forecasts
 from churnlake.run import Run
-from churnlake.session import materialize, run_together
+from churnlake.session import run_together
 from churnlake.sources.files import join
 from churnlake.sources.lake import Layer
+from churnlake.tasks import materialize_in_small_tasks, small_tasks
 
 CUSTOMER_SCORES = "puntajes_clientes"
 
@@ -27,7 +28,8 @@ def train_models(run: Run, folder: str) -> dict[str, dict]:
     The last horizon before the run date is held out, and quality is measured on it.
     """
     cutoff = run.run_date - features.HORIZON
-    snapshots = materialize(features.behaviour_snapshots(run.activity, run.known_ids, cutoff))
+    snapshots = features.behaviour_snapshots(run.activity, run.known_ids, cutoff)
+    snapshots = materialize_in_small_tasks(snapshots)
     fits = [partial(train, snapshots, join(folder, name)) for name, (train, _) in MODELS.items()]
     fitted = run_together(snapshots.sparkSession, fits)
     return {name: forecast.quality for name, forecast in zip(MODELS, fitted)}
@@ -53,4 +55,5 @@ def score_customers(run: Run, folder: str, target: Layer) -> int:
         F.when(status == ABANDONED, F.col("return_probability")).alias("return_probability"),
         "predicted_amount",
     )
-    return target.replace_run(CUSTOMER_SCORES, scores, run.run_date)
+    with small_tasks(scores):
+        return target.replace_run(CUSTOMER_SCORES, scores, run.run_date)

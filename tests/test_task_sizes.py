@@ -20,6 +20,7 @@ QUERIES = [
     "predict_churn",
     "predict_customer_amount",
     "predict_reactivation",
+    "score_current_customers",
 ]
 
 
