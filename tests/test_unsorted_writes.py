@@ -10,6 +10,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 QUERIES = [
     "erase_customers",
+    "catalog_schema_drift",
 ]
 
 
