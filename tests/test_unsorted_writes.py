@@ -11,6 +11,7 @@ OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 QUERIES = [
     "erase_customers",
     "catalog_schema_drift",
+    "backfill_with_restart",
 ]
 
 
