@@ -12,6 +12,7 @@ QUERIES = [
     "erase_customers",
     "catalog_schema_drift",
     "backfill_with_restart",
+    "quarantine_transactions",
 ]
 
 
