@@ -13,6 +13,7 @@ QUERIES = [
     "catalog_schema_drift",
     "backfill_with_restart",
     "quarantine_transactions",
+    "read_load_columns",
 ]
 
 
