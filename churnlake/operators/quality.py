@@ -12,6 +12,7 @@ from churnlake.functions.parsing import AMOUNT_NOISE, evaluate_once, parse_amoun
 from churnlake.functions.text import dataset_name, normalize_text
 from churnlake.operators.conform import typed_values
 from churnlake.operators.loads import calendar_of, run_dates
+from churnlake.tasks import materialize_in_small_tasks
 
 # Formats that amount cleaning misreads, in the order in which they are tested.
 MISREAD_AMOUNTS = {
@@ -115,7 +116,8 @@ def csv_shapes(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per load and column: nulls, distinct values, values that typing loses, and longest value.
 
-    Values are counted first, so each distinct one is parsed and measured only once.
+    Values are counted first, so each distinct one is parsed and measured only once. Ids and
+    amounts have many values, so the profile is computed at once, in small tasks.
     """
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
     unreadable = F.coalesce(
@@ -125,7 +127,7 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
             if kind != TEXT
         )
     )
-    return (
+    return materialize_in_small_tasks(
         raw.unpivot("fecha_rutina", dataset.columns, "column_name", "value")
         .groupBy("fecha_rutina", name, value)
         .count()

@@ -21,6 +21,7 @@ QUERIES = [
     "predict_customer_amount",
     "predict_reactivation",
     "score_current_customers",
+    "load_column_profile",
 ]
 
 
