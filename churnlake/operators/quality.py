@@ -186,7 +186,8 @@ def repeated_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that were delivered more than once, with their copies and the loads holding them.
 
     Each load is one bit of a mask. Counting bits takes a single shuffle of the table, where a
-    distinct count of loads would take two.
+    distinct count of loads would take two. Nearly every row is a group of its own, so the result is
+    computed at once, in small tasks.
     """
     loads = run_dates(raw)
     load_bit = F.expr(f"shiftleft(1L, load_no % {MASK_BITS})")
@@ -194,7 +195,7 @@ def repeated_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
         F.bit_or(F.when(F.floor(F.col("load_no") / MASK_BITS) == word, load_bit).otherwise(0))
         for word in range(len(loads) // MASK_BITS + 1)
     )
-    return (
+    return materialize_in_small_tasks(
         raw.join(calendar_of(raw.sparkSession, loads), "fecha_rutina")
         .groupBy(*dataset.columns)
         .agg(

@@ -33,8 +33,11 @@ def recorded_executions(spark: SparkSession) -> Iterator[list]:
 
     def last_id() -> int:
         bus.waitUntilEmpty()
-        count = store.executionsCount()
-        return store.executionsList(count - 1, 1).head().executionId() if count else -1
+        # Spark drops old records in the background, so a count may be stale by the next call.
+        while count := store.executionsCount():
+            if not (newest := store.executionsList(count - 1, 1)).isEmpty():
+                return newest.head().executionId()
+        return -1
 
     executions, before = [], last_id()
     yield executions

@@ -22,6 +22,7 @@ QUERIES = [
     "predict_reactivation",
     "score_current_customers",
     "load_column_profile",
+    "repeated_transactions",
 ]
 
 
