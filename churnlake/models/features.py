@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.amounts import total
@@ -21,6 +21,9 @@ ONLINE_CHANNELS = ("app", "web")
 # holds only misdated rows.
 BACKLOG_SHARE = 0.01
 
+# The active horizons that a snapshot can look into, counted back from the latest one before it.
+NEARBY_HORIZONS = {"following": -1, "own": 0, "previous": 1, "second_previous": 2}
+
 
 def horizons_of_history(activity: DataFrame, cutoff: date) -> int:
     """How many horizons before the cutoff the history covers.
@@ -49,56 +52,46 @@ def behaviour_snapshots(
     before the cutoff. Training on them can't leak what happened after it. Unless their number is
     given, their outcomes cover all ``horizons_of_history``.
 
-    Transactions are read once and reduced to customer-periods, which all snapshots share.
+    Transactions are read once and reduced to running totals per customer and horizon. Snapshots
+    are read off those row by row, so no task holds them, however many each customer has.
     """
     if earlier_snapshots is None:
         earlier_snapshots = horizons_of_history(activity, cutoff)
-    days_ago = days_since("fecha_transaccion", cutoff)
-    periods = activity.groupBy("id_cliente", F.floor(days_ago / PERIOD_DAYS).alias("period")).agg(
-        F.count("*").alias("count"),
-        F.count_if(F.col("canal").isin(*ONLINE_CHANNELS)).alias("online_count"),
-        F.count("monto").alias("amount_count"),
-        F.sum("monto").alias("amount"),
-        F.sum(F.log1p(F.abs("monto"))).alias("log_amount"),
-        F.min(days_ago).alias("newest"),
-        F.max(days_ago).alias("oldest"),
-    )
-    periods_back = F.col("snapshot") * HORIZON_PERIODS
-
-    def past(name: str) -> Column:
-        return F.when(F.col("age") >= 0, F.col(name))
-
-    def during(name: str, first_age: int, length: int) -> Column:
-        return F.when(F.col("age").between(first_age, first_age + length - 1), F.col(name))
-
-    def count_during(first_age: int, length: int) -> Column:
-        return F.coalesce(F.sum(during("count", first_age, length)), F.lit(0))
+    horizons = _active_horizons(activity, cutoff).join(known, "id_cliente", "left_semi")
+    # The totals up to a horizon hold for every snapshot until the customer is active again.
+    first = F.greatest(F.col("following.horizon") + 1, F.lit(0))
+    last = F.least(F.col("own.horizon"), F.lit(earlier_snapshots))
+    days_back = F.col("snapshot") * HORIZON.days
+
+    def during(name: str, horizons_ago: int) -> Column:
+        wanted = F.col("snapshot") + horizons_ago
+        reach = range(min(horizons_ago, 0), horizons_ago + 1)
+        near = (F.col(row) for row, back in NEARBY_HORIZONS.items() if back in reach)
+        return F.coalesce(*(F.when(row["horizon"] == wanted, row[name]) for row in near), F.lit(0))
 
     def amount_of_horizon(horizons_ago: int) -> Column:
-        return total(during("amount", horizons_ago * HORIZON_PERIODS, HORIZON_PERIODS))
+        return during("amount", horizons_ago)
 
-    mean_log_amount = F.try_divide(F.sum(past("log_amount")), F.sum(past("amount_count")))
+    mean_log_amount = F.try_divide("log_amount", "amount_count")
     return (
-        periods.join(known, "id_cliente")
-        .repartition("id_cliente")
-        .withColumn("snapshot", F.explode(F.lit(list(range(earlier_snapshots + 1)))))
-        .withColumn("age", F.col("period") - periods_back)
-        .groupBy("id_cliente", "snapshot")
-        .agg(
-            (F.min(past("newest")) - periods_back * PERIOD_DAYS).alias("idle_days"),
-            (F.max(past("oldest")) - periods_back * PERIOD_DAYS).alias("history_days"),
-            F.count(past("count")).alias("active_periods"),
-            F.sum(past("count")).alias("count"),
-            (F.sum(past("online_count")) / F.sum(past("count"))).alias("online_share"),
+        _running_totals(horizons)
+        .withColumn("snapshot", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .select(
+            "id_cliente",
+            "snapshot",
+            (F.col("newest") - days_back).alias("idle_days"),
+            (F.col("oldest") - days_back).alias("history_days"),
+            "active_periods",
+            "count",
+            (F.col("online_count") / F.col("count")).alias("online_share"),
             F.coalesce(mean_log_amount, F.lit(0.0)).alias("mean_log_amount"),
-            count_during(0, 1).alias("latest_count"),
-            count_during(1, 1).alias("prior_count"),
-            count_during(2, 4).alias("older_count"),
+            during("latest_count", 0).alias("latest_count"),
+            (during("count", 0) - during("latest_count", 0)).alias("prior_count"),
+            (during("count", 1) + during("count", 2)).alias("older_count"),
             F.array(*map(amount_of_horizon, range(3))).alias("past_amounts"),
-            count_during(-HORIZON_PERIODS, HORIZON_PERIODS).alias("next_count"),
+            during("count", -1).alias("next_count"),
             amount_of_horizon(-1).alias("next_amount"),
         )
-        .where(F.col("idle_days").isNotNull())
     )
 
 
@@ -136,6 +129,44 @@ def amount_features() -> list[Column]:
     return [estimate * still_there for estimate in estimates]
 
 
+def _active_horizons(activity: DataFrame, cutoff: date) -> DataFrame:
+    """Totals per customer and ``horizon`` with activity. Horizon 0 ends on the cutoff."""
+    days_ago = F.col("days_ago")
+    return (
+        activity.withColumn("days_ago", days_since("fecha_transaccion", cutoff))
+        .groupBy("id_cliente", F.floor(days_ago / HORIZON.days).cast("int").alias("horizon"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.pmod(days_ago, HORIZON.days) < PERIOD_DAYS).alias("latest_count"),
+            F.count_if(F.col("canal").isin(*ONLINE_CHANNELS)).alias("online_count"),
+            F.count("monto").alias("amount_count"),
+            total("monto").alias("amount"),
+            F.sum(F.log1p(F.abs("monto"))).alias("log_amount"),
+            F.min(days_ago).alias("newest"),
+            F.max(days_ago).alias("oldest"),
+        )
+    )
+
+
+def _running_totals(horizons: DataFrame) -> DataFrame:
+    """Each customer's totals up to the end of each active horizon, and its ``NEARBY_HORIZONS``."""
+    in_time = Window.partitionBy("id_cliente").orderBy(F.desc("horizon"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_both_periods = F.col("latest_count").between(1, F.col("count") - 1)
+    added = {
+        "active_periods": F.when(in_both_periods, 2).otherwise(1),
+        "alone": F.struct("horizon", "count", "latest_count", "amount"),
+    }
+    summed = ("active_periods", "count", "online_count", "amount_count", "log_amount")
+    return horizons.withColumns(added).select(
+        "id_cliente",
+        "newest",
+        F.max("oldest").over(so_far).alias("oldest"),
+        *(F.sum(name).over(so_far).alias(name) for name in summed),
+        *(F.lag("alone", back).over(in_time).alias(name) for name, back in NEARBY_HORIZONS.items()),
+    )
+
+
 def _active_span() -> Column:
     """Days from first to last transaction, plus a period so that a single day has some length."""
     return F.col("history_days") - F.col("idle_days") + PERIOD_DAYS
