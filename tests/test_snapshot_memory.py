@@ -18,6 +18,7 @@ ACTIVITY = "id_cliente string, fecha_transaccion date, monto decimal(18,2), cana
 FORECASTS = [
     forecasts.forecast_churn,
     forecasts.forecast_amount,
+    forecasts.forecast_reactivation,
 ]
 
 
