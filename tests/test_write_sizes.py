@@ -25,6 +25,7 @@ SCALED_DOWN = {
 # Each query, and the number of rows that it returns.
 QUERIES = {
     "catalog_schema_drift": 2 * N_ROWS,
+    "backfill_with_restart": N_ROWS,
 }
 
 
