@@ -26,6 +26,7 @@ SCALED_DOWN = {
 QUERIES = {
     "catalog_schema_drift": 2 * N_ROWS,
     "backfill_with_restart": N_ROWS,
+    "quarantine_transactions": N_ROWS // 2,
 }
 
 
