@@ -27,6 +27,7 @@ QUERIES = {
     "catalog_schema_drift": 2 * N_ROWS,
     "backfill_with_restart": N_ROWS,
     "quarantine_transactions": N_ROWS // 2,
+    "read_load_columns": N_ROWS // len(LOADS),
 }
 
 
