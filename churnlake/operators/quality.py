@@ -117,8 +117,10 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Per load and column: nulls, distinct values, values that typing loses, and longest value.
 
     Values are counted first, so each distinct one is parsed and measured only once. Ids and
-    amounts have many values, so the profile is computed at once, in small tasks.
+    amounts have many values, so the profile is computed at once, in small tasks. Each task reads
+    and counts a single column, which divides even a row group that can't be split by rows.
     """
+    cells = (raw.unpivot("fecha_rutina", c, "column_name", "value") for c in dataset.columns)
     name, value, count = F.col("column_name"), F.col("value"), F.col("count")
     unreadable = F.coalesce(
         *(
@@ -128,7 +130,7 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
         )
     )
     return materialize_in_small_tasks(
-        raw.unpivot("fecha_rutina", dataset.columns, "column_name", "value")
+        reduce(DataFrame.union, cells)
         .groupBy("fecha_rutina", name, value)
         .count()
         .groupBy(F.lit(dataset.name).alias("table_name"), "fecha_rutina", name)

@@ -1,7 +1,12 @@
 """Groupings with many groups get more tasks for more input, rather than larger ones."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
+from churnlake.datasets import TRANSACTIONS
+from churnlake.operators.quality import column_profile
 from churnlake.plans import ready_made_queries
 from churnlake.session import changed_settings
 from tests.comparison import recorded_tasks
@@ -35,3 +40,15 @@ def test_no_task_groups_much_more_than_the_task_size(spark, data_root, name):
     reads = [[task.shuffleReadMetrics().localBytesRead() for task in stage] for stage in stages]
     assert max(map(sum, reads)) > 4 * TASK_BYTES
     assert max(size for stage in reads for size in stage) < 2 * TASK_BYTES
+
+
+def test_a_profiling_task_holds_one_column_of_a_row_group(spark, tmp_path):
+    n_rows, path = 1000, str(tmp_path / "transactions")
+    values = (F.col("id").cast("string").alias(name) for name in TRANSACTIONS.columns)
+    load = F.lit(date(2024, 12, 15)).alias("fecha_rutina")
+    spark.range(0, n_rows, numPartitions=1).select(*values, load).write.parquet(path)
+    with recorded_tasks(spark) as stages:
+        profile = column_profile(spark.read.parquet(path), TRANSACTIONS).collect()
+    assert [row.n_distinct for row in profile] == [n_rows] * len(TRANSACTIONS.columns)
+    groups = (task.shuffleWriteMetrics().recordsWritten() for stage in stages for task in stage)
+    assert max(groups) == n_rows
