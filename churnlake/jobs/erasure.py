@@ -20,9 +20,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.operators.joins import lookup_join
+from churnlake.operators.joins import MeasuredTable, lookup_join, measure_table
 from churnlake.operators.loads import run_dates
-from churnlake.session import materialize, run_together, shared_folder, small_frame
+from churnlake.session import run_together, shared_folder, small_frame
 from churnlake.sources import catalog
 from churnlake.sources.files import Files, join
 from churnlake.sources.lake import Lake, Layer, overwrite_partitions, table_writer
@@ -59,7 +59,7 @@ def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
     and distinct ids that are read there afterwards. Erasing the same ids again changes nothing.
     """
     erased = ids.select(matching_form(F.col("id_cliente")).alias("_id")).dropna().distinct()
-    erased = materialize(erased.withColumn("_erased", F.lit(True)))
+    erased = measure_table(erased.withColumn("_erased", F.lit(True)))
     erasures = [
         partial(_erase_from_table, layer, name, erased)
         for layer in lake.layers
@@ -70,7 +70,7 @@ def erase_customers(lake: Lake, ids: DataFrame) -> DataFrame:
     return small_frame(lake.spark, [row for account in accounts for row in account], ACCOUNT)
 
 
-def _erase_from_table(layer: Layer, name: str, erased: DataFrame) -> list[tuple]:
+def _erase_from_table(layer: Layer, name: str, erased: MeasuredTable) -> list[tuple]:
     swaps = _Swaps(layer, name)
     swaps.finish_pending()
     rows = layer.read(name)

@@ -9,7 +9,7 @@ from churnlake.datasets import TRANSACTIONS
 from churnlake.jobs import cataloging, erasure
 from churnlake.session import small_frame
 from churnlake.sources.files import Files
-from tests.comparison import recorded_tasks, rows_of
+from tests.comparison import recorded_executions, recorded_tasks, rows_of
 from tests.samples import (
     TODAY,
     ago,
@@ -74,6 +74,25 @@ def test_surviving_rows_are_written_once(spark, lake, erase):
     assert written == sum(load == ago(1) for load, _ in SURVIVORS)
 
 
+def test_the_ids_are_measured_once_for_all_tables(spark, lake, erase):
+    for layer in lake.layers:
+        layer.write(NAME, raw_transactions(spark, ROWS))
+    with recorded_executions(spark) as executions:
+        erase()
+    assert sum("CollectMetrics" in step.physicalPlanDescription() for step in executions) == 1
+    assert [stored_ids(layer) for layer in lake.layers] == [SURVIVORS] * 3
+
+
+@pytest.mark.parametrize("ids", [[], [(None,), ("",), (" ",)]], ids=["none", "blank"])
+def test_without_an_id_to_match_nothing_is_erased(spark, lake, ids):
+    lake.raw.write(NAME, raw_transactions(spark, ROWS))
+    files = data_files(lake.root)
+    account = erasure.erase_customers(lake, small_frame(spark, ids, "id_cliente string"))
+    sizes = rows_of(account.drop("database", "table_name"))
+    assert sizes == [(ago(2), 0, 2, 2), (ago(1), 0, 5, 3), (TODAY, 0, 1, 1)]
+    assert data_files(lake.root) == files
+
+
 def test_a_stop_between_two_moved_files_loses_neither(spark, lake, erase, monkeypatch):
     move = Files.move
 
