@@ -37,8 +37,11 @@ ACCOUNT = (
 
 def matching_form(customer_id: Column) -> Column:
     """An id without ASCII case and surrounding spaces; null, matching nothing, if it is blank."""
-    folded = F.translate(F.trim(customer_id), string.ascii_lowercase, string.ascii_uppercase)
-    return F.nullif(folded, F.lit(""))
+    trimmed = F.trim(customer_id)
+    # Upper-casing costs much less than translating, but would change letters outside ASCII too.
+    is_ascii = F.octet_length(customer_id) == F.char_length(customer_id)
+    translated = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    return F.nullif(F.when(is_ascii, F.upper(trimmed)).otherwise(translated), F.lit(""))
 
 
 def departed_customers(snapshots: DataFrame) -> DataFrame:
@@ -80,16 +83,16 @@ def _erase_from_table(layer: Layer, name: str, erased: MeasuredTable) -> list[tu
     keyed = rows.withColumn("_id", matching_form(F.col("id_cliente")))
     marked = lookup_join(keyed, erased, ["_id"])
     sizes = (
-        marked.groupBy(run_date, partition.alias("partition"))
-        .agg(F.count("*").alias("n_rows"), F.count("_erased").alias("n_erased"))
+        marked.groupBy(run_date, *swaps.columns)
+        .agg(partition, F.count("*"), F.count("_erased"))
         .collect()
     )
 
     n_erased, n_left = Counter(), Counter()
-    for size in sizes:
-        n_erased[size.run_date] += size.n_erased
-        n_left[tuple(size.partition)] += size.n_rows - size.n_erased
-    touched = {tuple(size.partition) for size in sizes if size.n_erased}
+    for day, *_, values, n_rows, n_matches in sizes:
+        n_erased[day] += n_matches
+        n_left[tuple(values)] += n_rows - n_matches
+    touched = {tuple(values) for *_, values, _, n_matches in sizes if n_matches}
     if touched:
         is_touched = partition.isin([F.lit(list(key)).cast("array<string>") for key in touched])
         survivors = marked.where(is_touched & F.col("_erased").isNull()).select(*rows.columns)

@@ -1,9 +1,11 @@
 """Erasing made-up customers from a stored lake."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnlake.datasets import TRANSACTIONS
 from churnlake.jobs import cataloging, erasure
@@ -83,6 +85,15 @@ def test_the_ids_are_measured_once_for_all_tables(spark, lake, erase):
     assert [stored_ids(layer) for layer in lake.layers] == [SURVIVORS] * 3
 
 
+def test_rows_are_counted_without_spelling_out_their_partition(spark, lake, erase):
+    lake.raw.write(NAME, raw_transactions(spark, ROWS))
+    with recorded_executions(spark) as executions:
+        erase()
+    plans = "".join(step.physicalPlanDescription() for step in executions)
+    projections = re.findall(r"^Output .*", plans, re.MULTILINE)
+    assert projections and not any("cast(fecha_rutina" in columns for columns in projections)
+
+
 @pytest.mark.parametrize("ids", [[], [(None,), ("",), (" ",)]], ids=["none", "blank"])
 def test_without_an_id_to_match_nothing_is_erased(spark, lake, ids):
     lake.raw.write(NAME, raw_transactions(spark, ROWS))
@@ -130,6 +141,21 @@ def test_tables_of_any_partitioning_are_erased(spark, lake, erase):
     assert lake.model.read("no_customers").count() == len(ROWS) + 1
 
 
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_ids_lose_only_ascii_case_and_spaces_in_any_locale(spark, language):
+    ids = [f" i{letter} " for letter in [*map(chr, range(128)), *"ñßıſｃ\u00a0\U0001d41c"]]
+    expected = {text: text.strip(" ").encode().upper().decode() for text in ids}
+    expected |= {None: None, "": None, "  ": None}
+    rows = small_frame(spark, [(text,) for text in expected], "id string").repartition(2)
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        assert dict(rows.select("id", erasure.matching_form(F.col("id"))).collect()) == expected
+    finally:
+        locales.setDefault(usual)
+
+
 def test_departed_customers_are_missing_from_the_latest_snapshot_in_any_spelling(spark):
     earlier = [customer(name, load=ago(9)) for name in ("left", "respelled", "ñ", " ", None)]
     snapshots = typed_customers(spark, [*earlier, customer(" RESPELLED"), customer("Ñ")])
