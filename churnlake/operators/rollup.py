star_volume_rollup: shuffle only keys for each customer

Symptom: The rollup shuffled nearly four times the bytes of its input.
Evidence: Exact customer counts send over 4 million rows through two shuffles, of 144 and 136 MB. Each row also carried a count, an amount and two category names.
Fix: Those rows now hold only keys. A second grouping set in the same scan takes each cell's totals, and category names are joined to the result. A busy account is still reduced before it is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 610 s, shuffle 3.00 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 2367 -> 2273 s, shuffle 18.21 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 514 -> 514 s, shuffle 2.54 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -18,6 +18,9 @@ def rollup_with_customers(transactions: DataFrame, levels: Sequence[str]) -> Dat
     each customer's cells are put in level order, where a cell opens a new group at every depth
     below the levels that it shares with the cell before. Such openings simply add up, so only a
     small table of sums is rolled up.
+
+    Customers' cells are nearly as many as transactions, so they are shuffled without any totals.
+    Each cell's count and amount travel in one extra row that has no customer.
     """
     in_level_order = per_customer(*levels)
     # Entry n says whether the cell differs from the one before it at depth n.
@@ -27,9 +30,14 @@ def rollup_with_customers(transactions: DataFrame, levels: Sequence[str]) -> Dat
     openings = {f"opens_{depth}": flag for depth, flag in enumerate(differs)}
 
     identified = F.col("id_cliente").isNotNull()
+    by_customer = [*levels, "id_cliente"]
+    whole_cell = F.grouping("id_cliente") == 1
     cells = (
-        transactions.groupBy("id_cliente", *levels)
-        .agg(F.count("*").alias("n_transactions"), F.sum("monto").alias("amount"))
+        transactions.groupingSets([by_customer, levels], *by_customer)
+        .agg(
+            F.count_if(whole_cell).alias("n_transactions"),
+            F.sum(F.when(whole_cell, F.col("monto"))).alias("amount"),
+        )
         .withColumns(openings)
         .groupBy(*levels)
         .agg(

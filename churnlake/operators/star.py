@@ -3,7 +3,7 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.dates import date_key, date_of_key, days_since, month_name
@@ -11,8 +11,10 @@ from churnlake.functions.metrics import CHURN_DAYS, age
 from churnlake.operators.joins import lookup_joins
 from churnlake.operators.ranking import with_position
 from churnlake.operators.rollup import rollup_with_customers
+from churnlake.session import materialize
 
 UNLISTED_CATEGORY = "otro"
+UNLISTED_CATEGORY_KEY = -1
 
 
 class Label(NamedTuple):
@@ -195,14 +197,38 @@ def resolve_fact(
 
 
 def volume_rollup(transactions: DataFrame, categories: Categories) -> DataFrame:
-    """Volume by year, month, channel category and type category, with subtotals."""
-    lists = {
-        label.column: listed.withColumnRenamed("categoria", label.category)
-        for label, listed in zip(LABELS, categories)
-    }
+    """Volume by year, month, channel category and type category, with subtotals.
+
+    Categories pass through the shuffles as keys, and only the result gets their names.
+    """
+    lists = {label: _with_category_keys(listed, label) for label, listed in zip(LABELS, categories)}
+    keys = {label.column: listed.select(label.column, label.key) for label, listed in lists.items()}
     levels = {"tx_year": F.year("fecha_transaccion"), "tx_month": F.month("fecha_transaccion")}
     for label in LABELS:
-        category = F.coalesce(label.category, F.lit(UNLISTED_CATEGORY))
-        levels[label.category] = F.when(F.col(label.column).isNotNull(), category)
-    rows = lookup_joins(transactions, lists).withColumns(levels)
-    return rollup_with_customers(rows, list(levels))
+        key = F.coalesce(label.key, F.lit(UNLISTED_CATEGORY_KEY))
+        levels[label.category] = F.when(F.col(label.column).isNotNull(), key)
+    rows = lookup_joins(transactions, keys).withColumns(levels)
+    volumes = rollup_with_customers(rows, list(levels))
+    for label, listed in lists.items():
+        volumes = _with_category_names(volumes, label, listed)
+    return volumes
+
+
+def _with_category_keys(listed: DataFrame, label: Label) -> DataFrame:
+    """A category list with each ``entry`` numbered. A category's key is that of its first entry.
+
+    The list is stored, so that all its readers see the same numbers.
+    """
+    # Numbered after the shuffle, entries stay distinct even if a task is run again.
+    entries = listed.repartition("categoria").withColumn("entry", F.monotonically_increasing_id())
+    first_entry = F.min("entry").over(Window.partitionBy("categoria"))
+    key = F.when(F.col("categoria") != UNLISTED_CATEGORY, first_entry)
+    return materialize(entries.withColumn(label.key, key.otherwise(UNLISTED_CATEGORY_KEY)))
+
+
+def _with_category_names(rows: DataFrame, label: Label, listed: DataFrame) -> DataFrame:
+    """Replace the keys in a label's category column by the names that they stand for."""
+    key = F.col(label.category)
+    name = F.when(key.isNotNull(), F.coalesce("categoria", F.lit(UNLISTED_CATEGORY)))
+    named = rows.join(listed, key == F.col("entry"), "left").withColumn(label.category, name)
+    return named.select(*rows.columns)
